@@ -1,0 +1,70 @@
+"""The dashboard's panels over a capture of the enriched feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from odograph.analytics import dashboard
+from odograph.operators.messages import decode_feed
+from odograph.sources.tables import DASHBOARD_TOPIC, read_table
+
+
+def _whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_feed(read_table(spark, data_dir, DASHBOARD_TOPIC))
+
+
+def _buffer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.event_buffer(read_table(spark, data_dir, DASHBOARD_TOPIC))
+
+
+def dashboard_message_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as typed rows, with null for every unusable value."""
+    return _whole_feed(spark, data_dir).drop("kafka_time")
+
+
+def dashboard_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of the whole feed."""
+    return dashboard.key_metrics(_whole_feed(spark, data_dir)).drop("buffered")
+
+
+def dashboard_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of statuses in the whole feed."""
+    return dashboard.status_shares(_whole_feed(spark, data_dir))
+
+
+def dashboard_delay_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time against delayed events in the whole feed."""
+    return dashboard.delay_shares(_whole_feed(spark, data_dir))
+
+
+def dashboard_vehicle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeds and delays of every vehicle in the whole feed."""
+    return dashboard.vehicle_stats(_whole_feed(spark, data_dir))
+
+
+def dashboard_speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feed's speeds in 20 bins."""
+    return dashboard.speed_histogram(_whole_feed(spark, data_dir))
+
+
+def dashboard_geo_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre and span of the positions in the whole feed."""
+    return dashboard.geo_spread(_whole_feed(spark, data_dir))
+
+
+def dashboard_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rate and mean speed of the whole feed, minute by minute."""
+    return dashboard.minute_trend(_whole_feed(spark, data_dir))
+
+
+def dashboard_vehicle_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten vehicles among the feed's last 1,000 events."""
+    return dashboard.vehicle_panel(_buffer(spark, data_dir))
+
+
+def dashboard_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map's points among the feed's last 1,000 events."""
+    return dashboard.map_points(_buffer(spark, data_dir))
+
+
+def dashboard_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 events of the feed that arrived last."""
+    return dashboard.latest_events(_buffer(spark, data_dir))

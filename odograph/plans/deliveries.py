@@ -1,0 +1,36 @@
+"""The course of the archive's deliveries."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from odograph.analytics import deliveries
+from odograph.plans.inputs import timed_events, timed_points
+
+
+def delivery_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per delivery, from its first event to its confirmation."""
+    return deliveries.lifecycles(timed_events(spark, data_dir))
+
+
+def delivery_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that each delivery spent in each status."""
+    return deliveries.status_periods(timed_events(spark, data_dir))
+
+
+def delivery_status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which deliveries pass through their statuses."""
+    return deliveries.status_paths(timed_events(spark, data_dir))
+
+
+def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the arrival estimate is from the time that deliveries took."""
+    return deliveries.eta_accuracy(timed_events(spark, data_dir))
+
+
+def concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries are under way at once, hour by hour."""
+    return deliveries.concurrency(timed_events(spark, data_dir))
+
+
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed deliveries and their durations between zones of the map."""
+    return deliveries.origin_destination_flows(timed_points(spark, data_dir))

@@ -1,0 +1,24 @@
+"""Approximate answers over the archive, in bounded memory."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from odograph.analytics import sketches
+from odograph.plans.inputs import raw_events, timed_events
+from odograph.storage import materialize
+
+
+def approx_rolling_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vehicles and deliveries per day and trailing week, from stored daily sketches."""
+    stored = materialize(sketches.daily_sketches(timed_events(spark, data_dir)), "daily-sketches")
+    return sketches.rolling_distincts(stored)
+
+
+def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of speed and arrival estimate per status and hour of the day."""
+    return sketches.speed_quantiles(timed_events(spark, data_dir))
+
+
+def approx_dominant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared or placeholder ids that fill more than 1 % of the archive."""
+    ids = ("vehicle_id", "delivery_id", "driver_name")
+    return sketches.dominant_values(raw_events(spark, data_dir), ids)

@@ -1,0 +1,73 @@
+"""Enriched events and fleet-wide metrics over the archive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from odograph.analytics import fleet
+from odograph.operators.prepare import with_time_parts
+from odograph.plans.inputs import cleaned_events, enriched_events, raw_events, timed_events
+from odograph.schema import EVENT_FIELDS
+
+
+def event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable event with its delay flag, arrival estimate and type tag."""
+    return enriched_events(spark, data_dir)
+
+
+def event_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's time, hour, weekday, date and minute in UTC."""
+    return with_time_parts(raw_events(spark, data_dir)).drop(*EVENT_FIELDS)
+
+
+def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeds, positions, arrival estimates and distinct counts of the whole fleet."""
+    return fleet.summary(enriched_events(spark, data_dir))
+
+
+def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and their means per status."""
+    return fleet.status_breakdown(enriched_events(spark, data_dir))
+
+
+def delay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed against on-schedule events, by means and approximate medians."""
+    return fleet.delay_comparison(enriched_events(spark, data_dir))
+
+
+def vehicle_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates, speeds and delays per vehicle and driver."""
+    return fleet.vehicle_performance(enriched_events(spark, data_dir))
+
+
+def status_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event between the previous and the next status of its delivery."""
+    return fleet.status_neighbors(cleaned_events(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each status follows each other one."""
+    return fleet.status_transitions(cleaned_events(spark, data_dir))
+
+
+def spatial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre, extent and spread of all positions."""
+    return fleet.spatial_spread(cleaned_events(spark, data_dir))
+
+
+def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, mean speed and delays per hour of the day."""
+    return fleet.hourly(enriched_events(spark, data_dir))
+
+
+def safety_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeding and crawling events, and the vehicles that went above 100 km/h."""
+    return fleet.safety(cleaned_events(spark, data_dir))
+
+
+def deliveries_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery updates per five minutes of event time."""
+    return fleet.window_counts(timed_events(spark, data_dir))
+
+
+def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity by date and hour, by date, by weekday and hour, and in total."""
+    return fleet.calendar_rollup(timed_events(spark, data_dir))

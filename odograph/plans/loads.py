@@ -1,0 +1,81 @@
+"""The batch jobs, run into a scratch folder. Each plan returns a view of what its job stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from odograph.jobs import history, intake, tracking
+from odograph.operators.messages import decode_events
+from odograph.operators.sections import SECTION
+from odograph.plans.inputs import raw_events
+from odograph.schema import MESSAGE_ID
+from odograph.sinks.reports import read_report
+from odograph.sinks.topics import FolderTopic
+from odograph.sources.tables import API_LOG, POSITION_TOPIC, TRACKING_TABLE, read_table
+from odograph.storage import scratch_folder
+
+_REPORT_GROUPS = ("prev_status", "status", "delay_flag", "vehicle_id", "hour_of_day")
+_REPORT_FIGURES = (
+    "total_events",
+    "center_latitude",
+    "speeding_events",
+    "count",
+    "total_updates",
+    "transition_count",
+    "events",
+)
+
+
+def history_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the metrics report over the archive, and list each record's group and main figure."""
+    folder = history.report_history(raw_events(spark, data_dir), scratch_folder(spark, "report"))
+    columns = [f"{name} string" for name in (*_REPORT_GROUPS, "driver_name")]
+    columns += [f"{name} double" for name in _REPORT_FIGURES]
+    next_status = F.when(F.col("prev_status").isNotNull(), F.col("status"))
+    return read_report(spark, folder, ", ".join(columns)).select(
+        SECTION,
+        F.coalesce(*_REPORT_GROUPS).alias("group_a"),
+        F.coalesce("driver_name", next_status).alias("group_b"),
+        F.coalesce(*_REPORT_FIGURES).alias("figure"),
+    )
+
+
+def event_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history table, reload its fullest date, and give the stored totals per date."""
+    table, archive = scratch_folder(spark, "history"), raw_events(spark, data_dir)
+    history.load_history(archive, table)
+
+    sizes = history.read_history(spark, table).groupBy("event_date").count()
+    fullest = sizes.orderBy(F.desc("count"), F.asc_nulls_last("event_date"))
+    dates = [date for (date,) in fullest.select(F.col("event_date").cast("string")).take(1)]
+    history.load_history(archive, table, dates)
+    return history.daily_totals(history.read_history(spark, table))
+
+
+def gps_contract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the position messages for required fields, and give the verdict on each."""
+    messages = read_table(spark, data_dir, POSITION_TOPIC)
+    screening = intake.screen_messages(messages, scratch_folder(spark, "screening"))
+    accepted = screening.accepted.select(
+        *MESSAGE_ID, F.lit(True).alias("accepted"), F.lit("").alias("bad_fields")
+    )
+    return accepted.union(screening.quarantined.select(*MESSAGE_ID, F.lit(False), "bad_fields"))
+
+
+def api_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the events in the position service's log, and decode what was published."""
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"), intake.RESPONSE_ORIGIN)
+    topic.publish(intake.response_messages(read_table(spark, data_dir, API_LOG)), batch_id=0)
+    return decode_events(topic.read()).drop("value")
+
+
+def tracking_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the position topic into a copy of the tracking table, and give the copy."""
+    stored = read_table(spark, data_dir, TRACKING_TABLE)
+    messages = read_table(spark, data_dir, POSITION_TOPIC)
+    return tracking.merge_messages(stored, messages, scratch_folder(spark, "merge")).table
+
+
+def tracking_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a repaired tracking table, and give its rows with what was corrected."""
+    stored = read_table(spark, data_dir, TRACKING_TABLE)
+    return tracking.repair_table(stored, scratch_folder(spark, "repair")).audit

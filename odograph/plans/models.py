@@ -1,0 +1 @@
+"""Models trained on the archive."""

@@ -1,0 +1,36 @@
+"""The archive on the map."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from odograph.analytics import places
+from odograph.plans.inputs import points, timed_points
+
+
+def congestion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed and delays per map cell and hour of the day."""
+    return places.congestion_grid(timed_points(spark, data_dir))
+
+
+def congestion_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow spots of the map, joined into connected zones."""
+    return places.congestion_zones(points(spark, data_dir))
+
+
+def local_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeds that are unusual for their place."""
+    return places.speed_outliers(points(spark, data_dir))
+
+
+def map_status_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable, weighted sample of 1,000 positions per status, for plotting."""
+    return places.status_sample(points(spark, data_dir))
+
+
+def dropoff_hub_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight hub sites at the centres of the drop-off points."""
+    return places.dropoff_hubs(points(spark, data_dir))
+
+
+def cell_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest travel time from the busiest map cell to every other."""
+    return places.travel_times(timed_points(spark, data_dir))

@@ -1,0 +1,58 @@
+"""The health of the archive, the topics and the sinks."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from odograph.analytics import quality
+from odograph.operators.messages import decode_events
+from odograph.operators.sections import stack_sections
+from odograph.plans.inputs import raw_events
+from odograph.schema import EVENT_FIELDS, FEED_FIELDS, MESSAGE_ID
+from odograph.sources.tables import DASHBOARD_TOPIC, POSITION_TOPIC, TRACKING_TABLE, read_table
+
+_DECLARED_FIELDS = {POSITION_TOPIC: EVENT_FIELDS, DASHBOARD_TOPIC: FEED_FIELDS}
+
+
+def gps_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position message as a typed event; a broken one has only nulls."""
+    events = decode_events(read_table(spark, data_dir, POSITION_TOPIC))
+    return events.select(*MESSAGE_ID, *EVENT_FIELDS)
+
+
+def cleaning_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each vehicle's events cleaning removes, and why."""
+    return quality.cleaning_outcomes(raw_events(spark, data_dir))
+
+
+def event_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive without resent events, with conflicting reports flagged."""
+    return quality.deduplicate(raw_events(spark, data_dir))
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and JSON types that occur in both topics, to spot schema drift."""
+    profiles = {
+        topic: quality.payload_profile(read_table(spark, data_dir, topic), declared)
+        for topic, declared in _DECLARED_FIELDS.items()
+    }
+    return stack_sections(profiles, "feed")
+
+
+def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late events reach the position topic, hour by hour."""
+    return quality.ingest_lag(read_table(spark, data_dir, POSITION_TOPIC))
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that are missing from the captures of both topics."""
+    gaps = {
+        topic: quality.offset_gaps(read_table(spark, data_dir, topic))
+        for topic in (POSITION_TOPIC, DASHBOARD_TOPIC)
+    }
+    return stack_sections(gaps, "feed")
+
+
+def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that the dashboard feed or the tracking table lost or doubled."""
+    return quality.reconcile_sinks(
+        read_table(spark, data_dir, DASHBOARD_TOPIC), read_table(spark, data_dir, TRACKING_TABLE)
+    )

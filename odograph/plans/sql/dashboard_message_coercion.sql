@@ -1,0 +1 @@
+SELECT * EXCLUDE (kafka_time) FROM feed

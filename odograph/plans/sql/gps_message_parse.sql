@@ -1,0 +1 @@
+SELECT * EXCLUDE (kafka_time, event_time) FROM decoded

@@ -1,0 +1,201 @@
+"""The streaming jobs, run over a captured topic in a scratch folder.
+
+The whole capture is replayed in order of arrival, as several micro-batches with a restart from the
+checkpoint between them. Each plan returns what its job finally holds.
+"""
+
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from odograph.functions import times
+from odograph.functions.columns import named
+from odograph.operators.messages import with_payload
+from odograph.operators.sections import SECTION, stack_sections
+from odograph.plans.inputs import cleaned_events
+from odograph.schema import FEED_EVENT, MESSAGE_ID
+from odograph.settings import configured_sinks
+from odograph.sinks.reports import ReportSink
+from odograph.sinks.tables import BATCH_ID
+from odograph.sinks.topics import FeedSink, FolderTopic
+from odograph.sinks.tracking import FolderTrackingSink
+from odograph.sources.tables import DASHBOARD_TOPIC, POSITION_TOPIC, read_table
+from odograph.storage import scratch_folder, temporary_folder
+from odograph.streaming import aggregates, deliveries, vehicles
+from odograph.streaming.dashboard import LiveDashboard
+from odograph.streaming.deduplication import Deduplication
+from odograph.streaming.fanout import Fanout
+from odograph.streaming.job import StreamJob
+from odograph.streaming.replay import daily_steps, even_steps, replay
+
+Job = TypeVar("Job", bound=StreamJob)
+
+
+def _replay(job: Job, data_dir: str, topic: str = POSITION_TOPIC, daily: bool = False) -> Job:
+    messages = read_table(job.spark, data_dir, topic)
+    with temporary_folder(job.spark, "replay") as staging:
+        replay(messages, job, daily_steps() if daily else even_steps(messages), staging)
+    return job
+
+
+def _result(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    return _replay(job_type(spark, scratch_folder(spark, "job")), data_dir).result()
+
+
+def gps_stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job with all its sinks, and measure what each of them holds."""
+    folder = scratch_folder(spark, "fanout")
+    settings = {
+        "REPORT_DIR": f"{folder}/reports",
+        "TRACKING_DIR": f"{folder}/tracking",
+        "FEED_DIR": f"{folder}/feed",
+    }
+    _replay(Fanout(spark, folder, configured_sinks(spark, settings, folder)), data_dir)
+
+    reports = ReportSink(spark, settings["REPORT_DIR"]).read(
+        "total_events bigint, average_speed double, max_eta_minutes double,"
+        " delay_flag boolean, count bigint"
+    )
+    stored = FolderTrackingSink(spark, settings["TRACKING_DIR"]).read()
+    published = with_payload(FolderTopic(spark, settings["FEED_DIR"]).read(), FEED_EVENT)
+
+    per_event = (F.lit(1), F.col("delay_flag").cast("long"), "speed", "eta_minutes")
+    contributions = {
+        ReportSink.name: reports.select(
+            "total_events",
+            F.when(F.col("delay_flag"), F.col("count")),
+            F.col("total_events") * F.col("average_speed"),
+            "max_eta_minutes",
+        ),
+        FolderTrackingSink.name: stored.select(*per_event),
+        FeedSink.name: published.select("payload.*").select(*per_event),
+    }
+    totals = {
+        "events": F.coalesce(F.sum("events"), F.lit(0)),
+        "delayed_events": F.coalesce(F.sum("delayed"), F.lit(0)),
+        "avg_speed": F.sum("speed_sum") / F.sum("events"),
+        "max_eta_minutes": F.max("eta"),
+    }
+    measured = {
+        sink: rows.toDF("events", "delayed", "speed_sum", "eta").agg(*named(totals))
+        for sink, rows in contributions.items()
+    }
+    return stack_sections(measured, "sink")
+
+
+def micro_batch_metrics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a metrics report for each day's micro-batch, and give a digest of every report."""
+    folder = scratch_folder(spark, "reports")
+    reports = ReportSink(spark, f"{folder}/reports")
+    _replay(Fanout(spark, folder, [reports]), data_dir, daily=True)
+
+    records = reports.read(
+        "first_arrival timestamp, total_events bigint, average_speed double,"
+        " unique_vehicles bigint, delay_flag boolean, count bigint, speeding_events bigint,"
+        " center_latitude double, transition_count bigint"
+    )
+    digest = {
+        "batch_day": times.utc_date(F.max("first_arrival")),
+        "total_events": F.max("total_events"),
+        "average_speed": F.max("average_speed"),
+        "unique_vehicles": F.max("unique_vehicles"),
+        "status_groups": F.count_if(F.col(SECTION) == "status_breakdown"),
+        "vehicle_groups": F.count_if(F.col(SECTION) == "vehicle_performance"),
+        "delayed_events": F.sum(F.when(F.col("delay_flag"), F.col("count")).otherwise(0)),
+        "speeding_events": F.max("speeding_events"),
+        "center_latitude": F.max("center_latitude"),
+        "hour_groups": F.count_if(F.col(SECTION) == "time_based_metrics"),
+        "transitions": F.coalesce(F.sum("transition_count"), F.lit(0)),
+    }
+    return records.groupBy(BATCH_ID).agg(*named(digest)).drop(BATCH_ID)
+
+
+def tracking_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the usable events into an empty tracking table, and give its rows."""
+    folder = scratch_folder(spark, "tracking")
+    table = FolderTrackingSink(spark, f"{folder}/table")
+    _replay(Fanout(spark, folder, [table]), data_dir)
+    return table.read()
+
+
+def dashboard_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the usable events for the dashboard, and give the published JSON."""
+    folder = scratch_folder(spark, "feed")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    _replay(Fanout(spark, folder, [FeedSink(topic)]), data_dir)
+    payloads = topic.read().select(*MESSAGE_ID, F.col("value").cast("string").alias("payload"))
+    return payloads.withColumn("field_count", F.size(F.json_object_keys("payload")))
+
+
+def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard's panels along the enriched feed, and give the last key metrics."""
+    job = LiveDashboard(spark, scratch_folder(spark, "dashboard"))
+    return _replay(job, data_dir, DASHBOARD_TOPIC).panel("key_metrics")
+
+
+def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute event counts, corrected for late events."""
+    return _result(aggregates.WindowCounts, spark, data_dir)
+
+
+def stream_sliding_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, speed and delay rate per status over a sliding quarter of an hour."""
+    return _result(aggregates.SlidingDelayRate, spark, data_dir)
+
+
+def stream_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals per status."""
+    return _result(aggregates.StatusTotals, spark, data_dir)
+
+
+def stream_approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active vehicles, deliveries and drivers per hour."""
+    return _result(aggregates.ActiveFleet, spark, data_dir)
+
+
+def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute trend, with each minute emitted once, ten minutes after its end."""
+    return _result(aggregates.ClosedMinutes, spark, data_dir)
+
+
+def stream_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable events without those resent within a day."""
+    return _result(Deduplication, spark, data_dir)
+
+
+def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that came over ten minutes behind their vehicle's newest."""
+    return _result(vehicles.LateMessages, spark, data_dir)
+
+
+def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's latest position and status."""
+    return _result(vehicles.VehiclePositions, spark, data_dir)
+
+
+def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's sessions of activity."""
+    return _result(vehicles.VehicleSessions, spark, data_dir)
+
+
+def stream_vehicle_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime performance per vehicle and driver: the archive's totals plus the stream."""
+    job = vehicles.VehicleTotals(spark, scratch_folder(spark, "totals"))
+    job.seed(cleaned_events(spark, data_dir))
+    return _replay(job, data_dir).result()
+
+
+def stream_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status transitions, including those that cross micro-batches."""
+    return _result(deliveries.StatusTransitions, spark, data_dir)
+
+
+def stream_stalled_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for unconfirmed deliveries that fell silent for half an hour."""
+    return _result(deliveries.StalledDeliveries, spark, data_dir)
+
+
+def stream_arrival_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival notice with the confirmation that followed it within 15 minutes."""
+    return _result(deliveries.ArrivalMatching, spark, data_dir)

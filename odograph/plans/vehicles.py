@@ -1,0 +1,56 @@
+"""The archive's vehicles, their tracks and their drivers."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from odograph.analytics import drivers, encounters, tracks
+from odograph.plans.inputs import cleaned_events, timed_events, timed_points
+
+
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's trips, with their length and speed."""
+    return tracks.trips(timed_points(spark, data_dir))
+
+
+def speed_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken stretches of speeding or crawling."""
+    return tracks.speed_episodes(timed_events(spark, data_dir))
+
+
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves that no vehicle could make."""
+    return tracks.position_jumps(timed_points(spark, data_dir))
+
+
+def track_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's position at each whole minute."""
+    return tracks.resample(timed_points(spark, data_dir))
+
+
+def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points needed to draw each delivery route."""
+    return tracks.simplified_routes(timed_points(spark, data_dir))
+
+
+def vehicle_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's delay rate over a trailing week, beside the fleet's."""
+    return tracks.rolling_delay(timed_events(spark, data_dir))
+
+
+def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vehicles that came within 50 metres and 30 seconds of each other."""
+    return encounters.vehicle_encounters(timed_points(spark, data_dir))
+
+
+def driver_safety_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers ranked week by week by their share of speeding."""
+    return drivers.safety_ranking(timed_events(spark, data_dir))
+
+
+def driver_assignment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers reported on two vehicles at once."""
+    return drivers.assignment_conflicts(timed_events(spark, data_dir))
+
+
+def vehicle_driver_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pools of vehicles that shared drivers link together."""
+    return drivers.vehicle_pools(cleaned_events(spark, data_dir))
