@@ -90,18 +90,25 @@ def status_paths(events: DataFrame) -> DataFrame:
     return paths.select("path", "deliveries", share.alias("share"), "completed")
 
 
-def awaiting_confirmation(events: DataFrame) -> Sequences:
-    """Each delivery's events with ``delivered_time``, its next strictly later confirmation."""
+def in_delivery_order(events: DataFrame) -> Sequences:
+    """Each delivery's events by time, with confirmations ahead of other reports of their instant."""
     reports = events.where(all_present("delivery_id")).withColumn("is_open", ~is_delivered())
-    # Confirmations sort first within an instant, so those after an open report are strictly later.
-    ordered = Sequences.of(reports, ["delivery_id"], ["event_time", "is_open", "event_id"])
-    return ordered.after(delivered_time=min_of(F.when(is_delivered(), F.col("event_time"))))
+    return Sequences.of(reports, ["delivery_id"], ["event_time", "is_open", "event_id"])
 
 
-def is_confirmed_within(horizon: timedelta) -> Column:
-    """For rows of :func:`awaiting_confirmation`: an open report whose confirmation came in time."""
+def confirmed_reports(deliveries: Sequences, horizon: timedelta) -> DataFrame:
+    """The open reports that a strictly later confirmation follows within ``horizon``.
+
+    ``deliveries`` come from :func:`in_delivery_order`. Each report gets the ``delivered_time`` of
+    the next confirmation, and the ``actual_minutes`` until then.
+    """
+    confirmation_time = F.when(is_delivered(), F.col("event_time"))
     wait = times.micros_between("event_time", "delivered_time")
-    return F.col("is_open") & (wait <= times.micros(horizon))
+    return (
+        deliveries.after(delivered_time=min_of(confirmation_time))
+        .rows.where(F.col("is_open") & (wait <= times.micros(horizon)))
+        .withColumn("actual_minutes", times.minutes_between("event_time", "delivered_time"))
+    )
 
 
 def eta_accuracy(events: DataFrame, horizon: timedelta = times.DAY) -> DataFrame:
@@ -110,23 +117,16 @@ def eta_accuracy(events: DataFrame, horizon: timedelta = times.DAY) -> DataFrame
     A report is scored if the vehicle was moving and the delivery was confirmed within ``horizon``.
     A positive error means that the estimate was too long.
     """
-    actual = times.minutes_between("event_time", "delivered_time")
-    scored = (
-        awaiting_confirmation(events)
-        .rows.where(is_confirmed_within(horizon) & (F.col("speed") > 0))
-        .select(
-            "status",
-            speeds.is_delayed().alias("delay_flag"),
-            actual.alias("actual"),
-            (speeds.eta_minutes() - actual).alias("error"),
-        )
+    scored = confirmed_reports(in_delivery_order(events), horizon).where(F.col("speed") > 0)
+    scored = scored.withColumns(
+        {"delay_flag": speeds.is_delayed(), "error": speeds.eta_minutes() - F.col("actual_minutes")}
     )
     keys = ["status", "delay_flag"]
     errors = value_distribution(
         scored.withColumn("miss", F.abs("error")),
         keys,
         "miss",
-        F.sum("actual").alias("actual_sum"),
+        F.sum("actual_minutes").alias("actual_sum"),
         F.sum("error").alias("error_sum"),
     )
     count = F.sum("frequency")

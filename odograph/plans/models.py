@@ -1 +1,60 @@
-"""Models trained on the archive."""
+"""Models learned from the archive. Those that predict are tried on a period they have not seen."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from odograph.models import (
+    common_routes,
+    driver_styles,
+    missing_status,
+    next_delay,
+    remaining_time,
+    tracker_anomalies,
+    volume_forecast,
+)
+from odograph.plans.inputs import cleaned_events, raw_events, timed_events, timed_points
+
+# Models are trained on what was known before this moment, and predict what came after it.
+HOLDOUT = datetime(2025, 3, 17, tzinfo=UTC)
+
+
+def remaining_time_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT
+) -> DataFrame:
+    """Predicted and actual minutes until delivery."""
+    return remaining_time.backtest(timed_events(spark, data_dir), cutoff)
+
+
+def next_delay_model(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT) -> DataFrame:
+    """The predicted chance that a delivery's next report is delayed, and whether it was."""
+    return next_delay.backtest(timed_events(spark, data_dir), cutoff)
+
+
+def missing_status_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT
+) -> DataFrame:
+    """The status that each event's track suggests, beside the one it reported."""
+    return missing_status.backtest(timed_events(spark, data_dir), cutoff)
+
+
+def hourly_volume_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT
+) -> DataFrame:
+    """A week of predicted and actual events per zone and hour."""
+    return volume_forecast.forecast_week(timed_points(spark, data_dir), cutoff)
+
+
+def driver_style_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers in three styles, by speed, speeding and delays."""
+    return driver_styles.segment_drivers(cleaned_events(spark, data_dir))
+
+
+def telemetry_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's days, scored for signs of a faulty or tampered tracker."""
+    return tracker_anomalies.score_vehicle_days(raw_events(spark, data_dir))
+
+
+def common_route_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries grouped into common routes, with those marked that stray."""
+    return common_routes.discover_routes(timed_points(spark, data_dir))
