@@ -1,16 +1,33 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each pass,
-every node merges into the neighbour, or itself, with the least hash. That removes a constant share
-of the nodes whatever the graph's shape, so even a long chain takes few passes, each on a smaller
-graph. A node's neighbours are only ever aggregated, never gathered.
+every node draws a hash and merges into the node with the least draw that it can see. That removes a
+constant share of the nodes whatever the graph's shape, so even a long chain takes few passes, each
+on a smaller graph.
+
+A node sees at least its neighbours. As a map-side combine, each task first follows the edges that
+it happens to hold, which lets nodes see further and saves most of the passes. Edges are spread by
+both their ends, so those of a hub do not gather in one task.
 """
 
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.storage import materialize
 
+# Executors receive this module's functions with the task and need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How many Arrow batches of edges a task follows at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
+
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one member's id, shared by exactly the connected nodes.
@@ -41,12 +58,35 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``source`` node, the ``target`` that it merges into."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("a", "b")).alias("source"))
-    return offers.groupBy("source").agg(F.min("offer")["node"].alias("target"))
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = drawn.mapInArrow(_offers, f"source {node_type}, target {node_type}, draw bigint")
+    best = F.min(F.struct("draw", "target"))
+    return offers.groupBy("source").agg(best["target"].alias("target"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer every node the one with the least draw that these edges connect it to."""
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        draws = np.empty(len(nodes), dtype=np.int64)
+        draws[numbers] = np.concatenate([batch[f"{end}_draw"] for end in "ab" for batch in chunk])
+
+        by_draw = np.argsort(draws)
+        rank = np.argsort(by_draw)
+        best = by_draw[_least_connected(*np.split(rank[numbers], 2), len(nodes))[rank]]
+        yield pa.record_batch({"source": nodes, "target": nodes.take(best), "draw": draws[best]})
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered from 0, the least number that the edges connect each one to."""
+    least = np.arange(size)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ ordinary window.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -29,12 +30,15 @@ from odograph.functions.columns import ColumnOrName, as_column, same_values
 # Keys with fewer rows than this are not worth slicing.
 SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
+# Nor are keys with a smaller share of all rows; by default, that of one shuffle partition.
+HOT_SHARE_SETTING = "spark.odograph.hotKeyShare"
 
 _SPANS_PER_SLICE = 8
-_SLICES_PER_SHUFFLE_PARTITION = 8
+_MARKS_PER_PARTITION = 128
 # Bounds everything that is collected or broadcast here, at any size of the input.
 _MAX_MARKS = 131_072
 
+_SPAN = "_span"
 _SLICE = "_slice"
 _UNSLICED = -1
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -69,9 +73,21 @@ def min_of(value: ColumnOrName) -> Fold:
 
 
 @dataclass(frozen=True)
-class _Slicing:
+class _Marks:
+    """The sampled rows of the hot keys, as a balanced search tree with one array per level."""
+
     is_hot: Column
-    span: Column
+    place: Column
+    levels: list[Column]
+
+    def with_span(self, rows: DataFrame) -> DataFrame:
+        """Add the number of marks that sort before each row of a hot key; null for other rows."""
+        span = F.col(_SPAN)
+        rows = rows.withColumn(_SPAN, F.when(self.is_hot, 0))
+        for level in self.levels:
+            is_beyond = F.coalesce(F.get(level, span) < self.place, F.lit(False))
+            rows = rows.withColumn(_SPAN, 2 * span + is_beyond.cast("int"))
+        return rows
 
 
 @dataclass(frozen=True)
@@ -85,12 +101,12 @@ class Sequences:
     _frame: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _slicing: _Slicing | None
+    _marks: _Marks | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Look for hot keys, which takes one sampling pass over ``rows``."""
-        return cls(rows, tuple(keys), tuple(order), _find_slicing(rows, keys, order))
+        return cls(rows, tuple(keys), tuple(order), _find_marks(rows, keys, order))
 
     @property
     def rows(self) -> DataFrame:
@@ -98,7 +114,7 @@ class Sequences:
 
     @property
     def is_sliced(self) -> bool:
-        return self._slicing is not None
+        return self._marks is not None
 
     def derive(self, **columns: Column) -> Sequences:
         """Add columns computed from each row alone."""
@@ -166,10 +182,10 @@ class Sequences:
 
         frame = self._frame
         if _SLICE not in frame.columns:
-            frame = frame.withColumn(_SLICE, _slice_of(self._slicing.span))
+            frame = self._marks.with_span(frame).withColumn(_SLICE, _own_slice()).drop(_SPAN)
         identity = [*self._keys, _SLICE]
         totals = (
-            frame.where(self._slicing.is_hot)
+            frame.where(self._marks.is_hot)
             .groupBy(*identity)
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
@@ -191,29 +207,26 @@ class Sequences:
 
     def _with_edge_copies(self, last_spans: int, first_spans: int) -> DataFrame:
         """Every row in its own slice (``_copy`` 0), and edge rows again in the adjacent slice."""
-        span = F.col("_span")
-        own, place = _slice_of(span), span % _SPANS_PER_SLICE
+        own, place = _own_slice(), F.col(_SPAN) % _SPANS_PER_SLICE
         slices = (
             F.when(place >= _SPANS_PER_SLICE - last_spans, F.array(own, own + 1))
             .when((place < first_spans) & (own > 0), F.array(own, own - 1))
             .otherwise(F.array(own))
         )
-        return (
-            self.rows.withColumn("_span", self._slicing.span)
-            .select("*", F.posexplode(slices).alias("_copy", _SLICE))
-            .drop("_span")
-        )
+        spanned = self._marks.with_span(self.rows)
+        return spanned.select("*", F.posexplode(slices).alias("_copy", _SLICE)).drop(_SPAN)
 
 
-def _slice_of(span: Column) -> Column:
-    return F.coalesce((span / _SPANS_PER_SLICE).cast("int"), F.lit(_UNSLICED))
+def _own_slice() -> Column:
+    return F.coalesce((F.col(_SPAN) / _SPANS_PER_SLICE).cast("int"), F.lit(_UNSLICED))
 
 
-def _find_slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Slicing | None:
-    """Sample the marks and keep those of keys that fill more than one slice."""
+def _find_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Marks | None:
+    """Sample the rows. A key is hot if it overfills both a slice and a shuffle partition."""
     settings = rows.sparkSession.conf
     slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_SHUFFLE_PARTITION
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    hot_share = float(settings.get(HOT_SHARE_SETTING, str(1 / partitions)))
 
     key_hash = F.xxhash64(*keys)
     # Hashing only the tie-breaker lets the sample be drawn before event times are parsed.
@@ -223,34 +236,21 @@ def _find_slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         rows.where(draw % max(1, slice_rows // _SPANS_PER_SLICE) == 0)
         .select(key_hash.alias("key_hash"), draw.alias("draw"), place.alias("mark"))
         .orderBy("draw")
-        .limit(min(slices * _SPANS_PER_SLICE, _MAX_MARKS))
-    )
-    hot = (
-        sample.groupBy("key_hash")
-        .agg(F.collect_list("mark").alias("marks"))
-        .where(F.size("marks") > _SPANS_PER_SLICE)
+        .limit(min(partitions * _MARKS_PER_PARTITION, _MAX_MARKS))
     )
-    found = hot.agg(
-        F.collect_list("key_hash").alias("key_hashes"),
-        F.sum(F.size("marks")).alias("size"),
-        F.to_json(F.sort_array(F.flatten(F.collect_list("marks"))), _EXACT_TIMES).alias("marks"),
-    ).first()
-    if not found.key_hashes:
+    # As JSON, marks return to Spark exactly as they were, whatever Python would make of their types.
+    drawn = sample.orderBy("mark").select("key_hash", F.to_json("mark", _EXACT_TIMES)).collect()
+    enough = max(_SPANS_PER_SLICE, hot_share * len(drawn))
+    hot_keys = {key for key, count in Counter(key for key, _ in drawn).items() if count > enough}
+    if not hot_keys:
         return None
 
-    mark_type = sample.schema["mark"].dataType
-    marks = F.from_json(F.lit(found.marks), ArrayType(mark_type), _EXACT_TIMES)
-    is_hot = key_hash.isin(found.key_hashes)
-    return _Slicing(is_hot, F.when(is_hot, _count_below(marks, found.size, place)))
-
-
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(
-            F.get(ascending, below + step - 1) < value, below + step
-        ).otherwise(below),
+    marks = [mark for key, mark in drawn if key in hot_keys]
+    level_type = ArrayType(sample.schema["mark"].dataType)
+    strides = [1 << depth for depth in reversed(range(len(marks).bit_length()))]
+    levels = [",".join(marks[stride - 1 :: 2 * stride]) for stride in strides]
+    return _Marks(
+        is_hot=key_hash.isin(sorted(hot_keys)),
+        place=place,
+        levels=[F.from_json(F.lit(f"[{level}]"), level_type, _EXACT_TIMES) for level in levels],
     )

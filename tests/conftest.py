@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from odograph.operators.sequences import SLICE_ROWS_SETTING
+from odograph.operators.sequences import HOT_SHARE_SETTING, SLICE_ROWS_SETTING
 from odograph.session import create_session
 from tests.support import settings
 
@@ -41,5 +41,5 @@ def large_data_dir() -> str:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make a key of a dozen rows count as hot, so that small inputs take the sliced path."""
-    with settings(spark, {SLICE_ROWS_SETTING: "8"}):
+    with settings(spark, {SLICE_ROWS_SETTING: "8", HOT_SHARE_SETTING: "0"}):
         yield
