@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions import geo, speeds, times
 from odograph.functions.columns import all_present, named
-from odograph.operators.quantiles import percentile, value_distribution
+from odograph.operators.quantiles import aggregate_with_percentiles
 from odograph.operators.sequences import Sequences, count_of, min_of
 from odograph.schema import DELIVERED, EVENT_ORDER
 from odograph.storage import materialize
@@ -118,24 +118,18 @@ def eta_accuracy(events: DataFrame, horizon: timedelta = times.DAY) -> DataFrame
     A positive error means that the estimate was too long.
     """
     scored = confirmed_reports(in_delivery_order(events), horizon).where(F.col("speed") > 0)
-    scored = scored.withColumns(
-        {"delay_flag": speeds.is_delayed(), "error": speeds.eta_minutes() - F.col("actual_minutes")}
-    )
-    keys = ["status", "delay_flag"]
-    errors = value_distribution(
-        scored.withColumn("miss", F.abs("error")),
-        keys,
-        "miss",
-        F.sum("actual_minutes").alias("actual_sum"),
-        F.sum("error").alias("error_sum"),
-    )
-    count = F.sum("frequency")
-    return errors.groupBy(*keys).agg(
-        count.alias("events"),
-        (F.sum("actual_sum") / count).alias("avg_actual_minutes"),
-        (F.sum("error_sum") / count).alias("mean_error"),
-        (F.sum(F.col("miss") * F.col("frequency")) / count).alias("mean_abs_error"),
-        percentile("miss", 50).alias("median_abs_error"),
+    error = speeds.eta_minutes() - F.col("actual_minutes")
+    errors = scored.select(
+        "status", speeds.is_delayed().alias("delay_flag"), "actual_minutes", error.alias("error")
+    ).withColumn("miss", F.abs("error"))
+    measures = {
+        "events": F.count("*"),
+        "avg_actual_minutes": F.avg("actual_minutes"),
+        "mean_error": F.avg("error"),
+        "mean_abs_error": F.avg("miss"),
+    }
+    return aggregate_with_percentiles(
+        errors, ["status", "delay_flag"], measures, "miss", {"median_abs_error": 50}
     )
 
 
@@ -196,12 +190,7 @@ def origin_destination_flows(points: DataFrame) -> DataFrame:
     }
     minutes = times.minutes_between("origin.event_time", "destination.event_time")
     durations = journeys.select(*named(zones), minutes.alias("minutes"))
-    return (
-        value_distribution(durations, list(zones), "minutes")
-        .groupBy(*zones)
-        .agg(
-            F.sum("frequency").alias("deliveries"),
-            percentile("minutes", 50).alias("median_minutes"),
-            percentile("minutes", 90).alias("p90_minutes"),
-        )
+    percents = {"median_minutes": 50, "p90_minutes": 90}
+    return aggregate_with_percentiles(
+        durations, list(zones), {"deliveries": F.count("*")}, "minutes", percents
     )

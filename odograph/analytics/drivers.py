@@ -10,6 +10,7 @@ from odograph.functions.columns import all_present
 from odograph.operators.buckets import pair_across_owners
 from odograph.operators.components import with_components
 from odograph.operators.sequences import Sequences, sum_of
+from odograph.operators.sessions import join_sessions, sessions
 from odograph.storage import materialize
 
 # The width of the time slots through which overlapping assignments find each other.
@@ -55,6 +56,31 @@ def safety_ranking(timed_events: DataFrame) -> DataFrame:
     )
 
 
+def shifts(
+    timed_events: DataFrame,
+    rest: timedelta = timedelta(hours=6),
+    pause: timedelta = timedelta(minutes=15),
+    longest_stint: timedelta = timedelta(hours=4, minutes=30),
+) -> DataFrame:
+    """Each driver's shifts and working time, for checking rules on hours and breaks.
+
+    A silence longer than ``pause`` is a break and ends a stint; one longer than ``rest`` ends the
+    shift. ``missed_break`` marks a shift with a stint longer than ``longest_stint``.
+    """
+    stints = sessions(timed_events.where(F.col("driver_name") != ""), ["driver_name"], pause)
+    length = times.micros_between("start_time", "end_time")
+    per_minute = times.micros(times.MINUTE)
+    return join_sessions(
+        stints,
+        ["driver_name"],
+        rest,
+        (F.count("*") - 1).alias("breaks"),
+        (F.sum(length) / per_minute).alias("working_minutes"),
+        (F.max(length) / per_minute).alias("longest_stint_minutes"),
+        (F.max(length) > times.micros(longest_stint)).alias("missed_break"),
+    )
+
+
 def assignment_conflicts(timed_events: DataFrame) -> DataFrame:
     """Pairs of vehicles on which one driver was reported during the same part of a day.
 

@@ -2,19 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import geo, times
 from odograph.functions.columns import all_present
 from odograph.operators.buckets import pair_across_owners
+from odograph.operators.cubes import CUBE, CubeGrid
 from odograph.storage import materialize
 
-_AXES = ("x", "y", "z")
-
-# A bucket's size as multiples of the search radius and of the time tolerance. Larger buckets mean
-# fewer copies of each point and more candidate pairs.
-_CUBE_RADII = 4
+# A time slot's length as a multiple of the tolerance. Longer slots mean fewer copies of each point
+# and more candidate pairs.
 _SLOT_TOLERANCES = 3
 
 
@@ -24,42 +22,28 @@ def vehicle_encounters(
     """For each pair of vehicles that met: how often, when first and last, and how closely.
 
     Two timed points meet if they are within ``radius_m`` and ``tolerance`` of each other. Points
-    are bucketed by time slot and by cube of an Earth-centred grid, which needs no special case for
-    the poles or the date line. Each point searches only the buckets that its radius reaches, and
+    are bucketed by place and time slot. Each searches only the buckets that its radius reaches, and
     only forwards in time, so every meeting is found once.
     """
     fixes = points.where(all_present("vehicle_id"))
     fixes = fixes.select("vehicle_id", "event_time", "latitude", "longitude").distinct()
-    fixes = materialize(fixes, "fixes").withColumns(geo.earth_centred_metres())
+    fixes = materialize(fixes, "fixes")
 
-    # The straight line is never longer than the arc; the margin absorbs rounding.
-    reach = radius_m + 0.001
+    grid = CubeGrid(radius_m)
     slot = max(tolerance * _SLOT_TOLERANCES, timedelta(seconds=1))
-
-    def cube(metres: Column) -> Column:
-        return F.floor(metres / (reach * _CUBE_RADII))
-
-    home = [*(cube(F.col(axis)) for axis in _AXES), times.slot_number("event_time", slot)]
-    searched = {
-        f"cube_{axis}": F.sequence(cube(F.col(axis) - reach), cube(F.col(axis) + reach))
-        for axis in _AXES
-    }
-    deadline = times.shifted("event_time", tolerance)
-    searched["slot"] = F.sequence(home[-1], times.slot_number(deadline, slot))
-    visitors = fixes
-    for name, choices in searched.items():
-        visitors = visitors.withColumn(name, F.explode(choices))
-
+    own_slot = times.slot_number("event_time", slot)
+    last_slot = times.slot_number(times.shifted("event_time", tolerance), slot)
+    searching = fixes.withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
     candidates = pair_across_owners(
-        residents=fixes.withColumn("bucket", F.xxhash64(*home)),
-        visitors=visitors.withColumn("bucket", F.xxhash64(*searched)),
+        residents=grid.in_own_cube(fixes).withColumn("bucket", F.xxhash64(*CUBE, own_slot)),
+        visitors=grid.in_reached_cubes(searching).withColumn("bucket", F.xxhash64(*CUBE, "slot")),
         bucket=["bucket"],
         owner="vehicle_id",
     )
-    return _summarise(_meetings(candidates, radius_m, reach, tolerance))
+    return _summarise(_meetings(candidates, grid, tolerance))
 
 
-def _meetings(pairs: DataFrame, radius_m: float, reach: float, tolerance: timedelta) -> DataFrame:
+def _meetings(pairs: DataFrame, grid: CubeGrid, tolerance: timedelta) -> DataFrame:
     """The candidate pairs that meet. The cheap tests come before the trigonometry."""
     lead = times.micros_between("visitor.event_time", "resident.event_time")
     is_first = (lead > 0) | (F.col("visitor.vehicle_id") < F.col("resident.vehicle_id"))
@@ -70,8 +54,8 @@ def _meetings(pairs: DataFrame, radius_m: float, reach: float, tolerance: timede
     return pairs.where(
         lead.between(0, times.micros(tolerance))
         & is_first
-        & (F.abs(northing) <= reach / (geo.EARTH_RADIUS_KM * 1000))
-        & (distance <= radius_m)
+        & (F.abs(northing) <= grid.reach_m / (geo.EARTH_RADIUS_KM * 1000))
+        & (distance <= grid.radius_m)
     ).withColumn("distance_m", distance)
 
 

@@ -1,6 +1,7 @@
 """Fleet-wide metrics. The first eight are the sections of the metrics report.
 
-Unless a function says otherwise, it takes cleaned and enriched events.
+Unless a function says otherwise, it takes cleaned and enriched events. Rows come in any order:
+sorting takes another shuffle, which is left to whoever shows them.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from odograph.functions import speeds, times
 from odograph.functions.columns import named
-from odograph.operators.prepare import with_time_parts
 from odograph.operators.sequences import Sequences
 
 # An approximate median lies within 1 / MEDIAN_ACCURACY of the middle, by rank.
@@ -81,7 +81,7 @@ def safety(events: DataFrame) -> DataFrame:
 
 
 def status_breakdown(events: DataFrame) -> DataFrame:
-    """Count, mean speed, mean arrival estimate and mean position per status, commonest first."""
+    """Count, mean speed, mean arrival estimate and mean position per status."""
     measures = {
         "count": F.count("*"),
         "avg_speed": _mean("speed", 2),
@@ -89,7 +89,7 @@ def status_breakdown(events: DataFrame) -> DataFrame:
         "avg_latitude": _mean("latitude", 4),
         "avg_longitude": _mean("longitude", 4),
     }
-    return events.groupBy("status").agg(*named(measures)).orderBy(F.desc("count"), "status")
+    return events.groupBy("status").agg(*named(measures))
 
 
 def delay_comparison(events: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
@@ -109,7 +109,7 @@ def delay_comparison(events: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> Data
 
 
 def vehicle_performance(events: DataFrame) -> DataFrame:
-    """Updates, speeds, delays and mean position per vehicle and driver, busiest first."""
+    """Updates, speeds, delays and mean position per vehicle and driver."""
     updates, delayed = F.count("*"), F.count_if("delay_flag")
     measures = {
         "total_updates": updates,
@@ -123,8 +123,7 @@ def vehicle_performance(events: DataFrame) -> DataFrame:
         "avg_longitude": _mean("longitude", 4),
         "delay_percentage": F.round(100 * delayed / updates, 2),
     }
-    keys = ("vehicle_id", "driver_name")
-    return events.groupBy(*keys).agg(*named(measures)).orderBy(F.desc("total_updates"), *keys)
+    return events.groupBy("vehicle_id", "driver_name").agg(*named(measures))
 
 
 def hourly(events: DataFrame) -> DataFrame:
@@ -134,8 +133,8 @@ def hourly(events: DataFrame) -> DataFrame:
         "avg_speed": _mean("speed", 2),
         "delays": F.count_if("delay_flag"),
     }
-    by_hour = with_time_parts(events).groupBy("hour_of_day")
-    return by_hour.agg(*named(measures)).orderBy("hour_of_day")
+    hour = times.utc_hour(times.parse_event_time("timestamp")).alias("hour_of_day")
+    return events.groupBy(hour).agg(*named(measures))
 
 
 def _in_reported_order(events: DataFrame, tie_break: Sequence[str]) -> Sequences:
@@ -161,9 +160,9 @@ def count_transitions(steps: DataFrame) -> DataFrame:
 
 
 def status_transitions(events: DataFrame, tie_break: Sequence[str] = ("event_id",)) -> DataFrame:
-    """How often each status follows each other one within a delivery, commonest first."""
+    """How often each status follows each other one within a delivery."""
     steps = _in_reported_order(events, tie_break).neighbours(previous=["status"]).rows
-    return count_transitions(steps).orderBy(F.desc("transition_count"), "prev_status", "status")
+    return count_transitions(steps)
 
 
 def window_counts(timed_events: DataFrame, duration: str = "5 minutes") -> DataFrame:

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.analytics.deliveries import is_delivered
+from odograph.analytics.tracks import DELIVERY_TRACK, legs
 from odograph.functions import geo, speeds, times
 from odograph.functions.columns import all_of, all_present, named, same_values
 from odograph.operators.clustering import nearest_centre, refine_centres
 from odograph.operators.components import with_components
+from odograph.operators.cubes import CUBE, CubeGrid
 from odograph.operators.sequences import Sequences, max_of
+from odograph.operators.sessions import sessions
 from odograph.operators.shortest_paths import grid_distances
 from odograph.schema import EVENT_ORDER
 from odograph.storage import materialize
@@ -50,6 +53,35 @@ def congestion_grid(timed_points: DataFrame) -> DataFrame:
     )
 
 
+def coverage_gaps(
+    timed_points: DataFrame,
+    shortest: timedelta = timedelta(minutes=3),
+    longest: timedelta = timedelta(hours=2),
+) -> DataFrame:
+    """The map cells in which trackers fall silent during a delivery, which points to dead spots.
+
+    A silence is a wait longer than ``shortest`` for the next report, and is put down to the cell
+    of the last one. A wait over ``longest`` is a reused id or a wrong clock and does not count.
+    """
+    wait = F.col("gap_seconds")
+    is_silence = wait > shortest.total_seconds()
+    cell = (geo.grid_index(f"prev_{axis}", geo.CELLS_PER_DEGREE) for axis in _POSITION)
+    measures = {
+        "reports": F.count("*"),
+        "silences": F.count_if(is_silence),
+        "silent_vehicles": F.count_distinct(F.when(is_silence, F.col("vehicle_id"))),
+        "silence_share": F.count_if(is_silence) / F.count("*"),
+        "avg_silence_seconds": F.avg(F.when(is_silence, wait)),
+    }
+    return (
+        legs(timed_points, track=DELIVERY_TRACK)
+        .rows.where((wait > 0) & (wait <= longest.total_seconds()))
+        .groupBy(*named(dict(zip(_CELL, cell))))
+        .agg(*named(measures))
+        .where(F.col("silences") > 0)
+    )
+
+
 def speed_outliers(points: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Events whose speed is more than ``threshold`` standard deviations from their cell's mean."""
     placed = _in_cells(points)
@@ -149,6 +181,30 @@ def dropoff_hubs(points: DataFrame, hubs: int = 8, iterations: int = 10) -> Data
     return listed.toDF("hub_no", *_POSITION, "points")
 
 
+def site_visits(
+    timed_points: DataFrame,
+    sites: DataFrame,
+    site: str,
+    radius_m: float = 500.0,
+    gap: timedelta = timedelta(minutes=5),
+) -> DataFrame:
+    """Geofencing: each stay of a vehicle within ``radius_m`` of a site.
+
+    ``sites``, of any number, have a latitude, a longitude and the id column ``site``. A visit ends
+    when the vehicle has not reported from there for longer than ``gap``.
+    """
+    grid = CubeGrid(radius_m)
+    fences = grid.in_reached_cubes(sites).select(site, *CUBE, F.struct(*_POSITION).alias("centre"))
+    distance_m = 1000 * geo.great_circle_km(*_POSITION, "centre.latitude", "centre.longitude")
+    inside = (
+        grid.in_own_cube(timed_points.where(all_present("vehicle_id")))
+        .join(materialize(fences, "fences"), list(CUBE))
+        .where(distance_m <= radius_m)
+    )
+    visits = sessions(inside, [site, "vehicle_id"], gap)
+    return visits.withColumn("dwell_seconds", times.seconds_between("start_time", "end_time"))
+
+
 def travel_times(
     timed_points: DataFrame, longest_move: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
@@ -157,11 +213,11 @@ def travel_times(
     Going from a cell to one that touches it costs the mean time that vehicles took between entering
     the first and entering the second on one delivery.
     """
-    placed = _in_cells(timed_points.where(all_present("vehicle_id", "delivery_id")))
+    placed = _in_cells(timed_points.where(all_present(*DELIVERY_TRACK)))
     placed = placed.withColumn("cell", F.struct(*_CELL))
     enters = ~F.col("prev_cell").eqNullSafe(F.col("cell"))
     visits = (
-        Sequences.of(placed, ["vehicle_id", "delivery_id"], EVENT_ORDER)
+        Sequences.of(placed, DELIVERY_TRACK, EVENT_ORDER)
         .neighbours(previous=["cell"])
         .before(last_entry=max_of(F.when(enters, F.col("event_time"))))
         .rows

@@ -1,6 +1,6 @@
 """Checks on the data itself: faulty trackers, resends, schema drift, lag and lost messages."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql.types import MapType, StringType, VariantType
 
 from odograph.functions import times
 from odograph.functions.columns import all_present, is_finite, named
-from odograph.functions.payloads import json_type
+from odograph.functions.payloads import json_outline, json_type
 from odograph.operators.messages import decode_events, with_payload
-from odograph.operators.prepare import has_coordinates, timed
-from odograph.operators.quantiles import percentile, value_distribution
+from odograph.operators.prepare import CLOCK_TOLERANCE, has_coordinates, timed
+from odograph.operators.quantiles import aggregate_with_percentiles
 from odograph.operators.sections import stack_sections
 from odograph.operators.sequences import Sequences
 from odograph.schema import EVENT_FIELDS, EVENT_IDENTITY
@@ -53,9 +53,40 @@ def deduplicate(raw_events: DataFrame) -> DataFrame:
     return firsts.select("event_id", *EVENT_FIELDS, "copies", "conflicting")
 
 
+def spelling_variants(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Values of text fields that differ from a commoner one only in case, padding or Unicode form.
+
+    The metrics compare text exactly, so each variant splits a vehicle's or a driver's figures. This
+    lists them beside the ``usual`` spelling, as a table for correcting them.
+    """
+    spellings = (
+        rows.unpivot([], list(fields), "field_name", "spelling")
+        .where(F.trim("spelling") != "")
+        .groupBy("field_name", "spelling")
+        .agg(F.count("*").alias("events"))
+    )
+    spellings = materialize(spellings, "spellings")
+    folded = spellings.withColumn("folded", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    commonest = F.min(F.struct(-F.col("events"), "spelling"))["spelling"]
+    ambiguous = (
+        folded.groupBy("field_name", "folded")
+        .agg(commonest.alias("usual"), F.max("events").alias("usual_events"))
+        .where(F.count("*") > 1)
+    )
+    return (
+        folded.join(materialize(ambiguous, "usual-spellings"), ["field_name", "folded"])
+        .where(F.col("spelling") != F.col("usual"))
+        .drop("folded")
+    )
+
+
 def payload_profile(messages: DataFrame, declared: Collection[str]) -> DataFrame:
-    """Which top-level keys occur with which JSON types, and in what share of the objects."""
-    objects = with_payload(messages, MapType(StringType(), VariantType()))
+    """Which top-level keys occur with which JSON types, and in what share of the objects.
+
+    Finding types is slow, so messages are counted by outline and each outline is parsed once.
+    """
+    outlines = messages.groupBy(json_outline("value").alias("value")).count()
+    objects = with_payload(outlines, MapType(StringType(), VariantType()))
     typed_keys = F.transform(
         F.map_entries("payload"),
         lambda entry: F.struct(
@@ -66,9 +97,9 @@ def payload_profile(messages: DataFrame, declared: Collection[str]) -> DataFrame
     entries = F.array_append(F.array_distinct(typed_keys), F.lit(None))
     counts = (
         objects.where(all_present("payload"))
-        .select(F.inline(entries))
+        .select("count", F.inline(entries))
         .groupBy("field_name", "json_type")
-        .agg(F.count("*").alias("messages"))
+        .agg(F.sum("count").alias("messages"))
     )
     counts = materialize(counts, "field-counts")
     object_count = counts.agg(F.max("messages")).scalar()
@@ -86,17 +117,41 @@ def ingest_lag(messages: DataFrame, late_after: timedelta = timedelta(minutes=10
         times.floor_time("kafka_time", times.HOUR).alias("arrival_hour"),
         times.seconds_between("event_time", "kafka_time").alias("lag"),
     )
-    lag, frequency = F.col("lag"), F.col("frequency")
+    counts = {
+        "messages": F.count("*"),
+        "early_messages": F.count_if(F.col("lag") < 0),
+        "late_messages": F.count_if(F.col("lag") > late_after.total_seconds()),
+    }
+    percents = {"median_lag_seconds": 50, "p95_lag_seconds": 95}
+    measures = counts | {"max_lag_seconds": F.max("lag")}
+    hours = aggregate_with_percentiles(lags, ["arrival_hour"], measures, "lag", percents)
+    return hours.select("arrival_hour", *counts, *percents, "max_lag_seconds")
+
+
+def clock_offsets(messages: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE) -> DataFrame:
+    """Per vehicle and UTC date of arrival, how far its tracker's clock is from the broker's.
+
+    A slow network delays some messages; a wrong clock shifts most. The ``clock`` is therefore
+    'ahead', 'behind' or 'right' by the median of event time minus arrival time.
+    """
+    events = timed(decode_events(messages, ["vehicle_id", "timestamp"]))
+    offsets = events.where(all_present("vehicle_id")).select(
+        "vehicle_id",
+        times.utc_date("kafka_time").alias("arrival_date"),
+        times.seconds_between("kafka_time", "event_time").alias("offset"),
+    )
+    limit = tolerance.total_seconds()
     measures = {
-        "messages": F.sum(frequency),
-        "early_messages": F.sum(F.when(lag < 0, frequency).otherwise(0)),
-        "late_messages": F.sum(F.when(lag > late_after.total_seconds(), frequency).otherwise(0)),
-        "median_lag_seconds": percentile("lag", 50),
-        "p95_lag_seconds": percentile("lag", 95),
-        "max_lag_seconds": F.max(lag),
+        "messages": F.count("*"),
+        "postdated_messages": F.count_if(F.col("offset") > limit),
+        "stale_messages": F.count_if(F.col("offset") < -limit),
     }
-    distribution = value_distribution(lags, ["arrival_hour"], "lag")
-    return distribution.groupBy("arrival_hour").agg(*named(measures))
+    days = aggregate_with_percentiles(
+        offsets, ["vehicle_id", "arrival_date"], measures, "offset", {"median_offset_seconds": 50}
+    )
+    median = F.col("median_offset_seconds")
+    clock = F.when(median > limit, "ahead").when(median < -limit, "behind").otherwise("right")
+    return days.withColumn("clock", clock)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

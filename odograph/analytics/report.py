@@ -27,7 +27,8 @@ def metrics_report(
     """The records of all sections in one table, told apart by ``section``.
 
     As one table the report is one Spark job, whose sections are computed side by side and are
-    committed together or not at all. ``tie_break`` orders events with equal timestamps.
+    committed together or not at all. ``tie_break`` orders events with equal timestamps. Within a
+    partition, and so within a written file, groups come largest first and hours in their order.
     """
     grouped = {
         "status_breakdown": fleet.status_breakdown(events),
@@ -37,7 +38,9 @@ def metrics_report(
         "time_based_metrics": fleet.hourly(events),
     }
     fleet_wide = _fleet_wide(events, also_in_summary)
-    return stack_sections(grouped).unionByName(fleet_wide, allowMissingColumns=True)
+    records = stack_sections(grouped).unionByName(fleet_wide, allowMissingColumns=True)
+    size = F.coalesce("count", "total_updates", "transition_count")
+    return records.sortWithinPartitions(SECTION, size.desc(), "hour_of_day")
 
 
 def _fleet_wide(events: DataFrame, also_in_summary: dict[str, Column]) -> DataFrame:

@@ -14,23 +14,32 @@ from odograph.functions import geo, speeds, times
 from odograph.functions.columns import all_present, named
 from odograph.operators import polylines
 from odograph.operators.sequences import Sequences, count_of, max_of
-from odograph.schema import EVENT_ORDER
+from odograph.schema import DELIVERED, EVENT_ORDER, MEASUREMENTS
 from odograph.storage import materialize
 
 # A move shorter than this is within the noise of a position fix, however little time it took.
 FIX_NOISE_KM = 0.1
+# A leg slower than this, in km/h, is the drift of a standing vehicle's fixes.
+STANDING_BELOW = 3
 
+# What identifies a track: all that a vehicle reported, or what it reported for one delivery.
+VEHICLE_TRACK = ("vehicle_id",)
+DELIVERY_TRACK = ("vehicle_id", "delivery_id")
 
-def _by_vehicle(events: DataFrame) -> Sequences:
-    return Sequences.of(events.where(all_present("vehicle_id")), ["vehicle_id"], EVENT_ORDER)
 
+def _in_order(events: DataFrame, track: Sequence[str] = VEHICLE_TRACK) -> Sequences:
+    return Sequences.of(events.where(all_present(*track)), track, EVENT_ORDER)
 
-def legs(points: DataFrame, also_previous: Sequence[str] = ()) -> Sequences:
-    """Each vehicle's points with ``distance_km`` and ``gap_seconds`` from the point before."""
+
+def legs(
+    points: DataFrame, also_previous: Sequence[str] = (), track: Sequence[str] = VEHICLE_TRACK
+) -> Sequences:
+    """Each track's points with ``distance_km`` and ``gap_seconds`` from the point before."""
     previous = ["event_time", "latitude", "longitude", *also_previous]
     distance = geo.great_circle_km("prev_latitude", "prev_longitude", "latitude", "longitude")
     gap = times.seconds_between("prev_event_time", "event_time")
-    return _by_vehicle(points).neighbours(previous).derive(distance_km=distance, gap_seconds=gap)
+    paired = _in_order(points, track).neighbours(previous)
+    return paired.derive(distance_km=distance, gap_seconds=gap)
 
 
 def implied_kmh() -> Column:
@@ -71,13 +80,58 @@ def trips(points: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFr
     )
 
 
+def utilisation(points: DataFrame, max_gap: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """How long each vehicle moved and stood on each UTC date, and how far it went.
+
+    A leg belongs to the date on which it ends. It tells nothing if it is a jump or spans a silence
+    longer than ``max_gap``.
+    """
+    is_tracked = (F.col("gap_seconds") <= max_gap.total_seconds()) & ~is_jump()
+    is_moving = implied_kmh() >= STANDING_BELOW
+
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(is_tracked & condition, F.col(column)).otherwise(0.0))
+
+    moving, standing = total("gap_seconds", is_moving) / 60, total("gap_seconds", ~is_moving) / 60
+    days = legs(points).rows.groupBy("vehicle_id", times.utc_date("event_time").alias("event_date"))
+    return days.agg(
+        F.count("*").alias("events"),
+        moving.alias("moving_minutes"),
+        standing.alias("standing_minutes"),
+        F.try_divide(moving, moving + standing).alias("moving_share"),
+        total("distance_km", is_moving).alias("distance_km"),
+    )
+
+
+def detours(points: DataFrame) -> DataFrame:
+    """The distance driven for each confirmed delivery, against the direct line between its ends.
+
+    ``detour_factor`` is null where it cannot be trusted: if the track has a jump, or ends where it
+    started.
+    """
+    fix = F.struct(*EVENT_ORDER, "latitude", "longitude")
+    ends = (pick(fix)[axis] for pick in (F.min, F.max) for axis in ("latitude", "longitude"))
+    measures = {
+        "is_confirmed": F.bool_or(F.col("status") == DELIVERED),
+        "events": F.count("*"),
+        "jumps": F.count_if(is_jump()),
+        "driven_km": F.sum(F.when(~is_jump(), F.col("distance_km")).otherwise(0.0)),
+        "direct_km": geo.great_circle_km(*ends),
+    }
+    journeys = legs(points, track=DELIVERY_TRACK).rows.groupBy(*DELIVERY_TRACK)
+    confirmed = journeys.agg(*named(measures)).where("is_confirmed").drop("is_confirmed")
+    is_sound = (F.col("jumps") == 0) & (F.col("direct_km") > FIX_NOISE_KM)
+    factor = F.when(is_sound, F.col("driven_km") / F.col("direct_km"))
+    return confirmed.withColumn("detour_factor", factor)
+
+
 def speed_episodes(events: DataFrame, pause: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Unbroken stretches of speeding or of crawling, with no silence longer than ``pause``."""
     kind = F.when(speeds.is_speeding(), "speeding").when(speeds.is_crawling(), "slow")
     is_prompt = times.micros_between("prev_event_time", "event_time") <= times.micros(pause)
     continues = F.coalesce((F.col("kind") == F.col("prev_kind")) & is_prompt, F.lit(False))
     numbered = (
-        _by_vehicle(events.withColumn("kind", kind))
+        _in_order(events.withColumn("kind", kind))
         .neighbours(previous=["kind", "event_time"])
         .so_far(episode_no=count_of(~continues))
         .rows.where(all_present("kind"))
@@ -107,10 +161,10 @@ def resample(
     Values between two points at most ``max_gap`` apart are interpolated; longer gaps stay empty.
     Of several reports for one instant, the one with the smallest event id counts.
     """
-    numbers = ("latitude", "longitude", "speed")
-    point = F.struct("event_time", F.bitwise_not("event_id").alias("earliest"), *numbers, "status")
+    earliest = F.bitwise_not("event_id").alias("earliest")
+    point = F.struct("event_time", earliest, *MEASUREMENTS, "status")
     gap = times.micros_between("last.event_time", "event_time")
-    paired = _by_vehicle(points).before(last=max_of(point)).rows.where(~gap.eqNullSafe(0))
+    paired = _in_order(points).before(last=max_of(point)).rows.where(~gap.eqNullSafe(0))
 
     # A point accounts for the steps after its predecessor, up to and including its own instant.
     covered_after = F.when(gap <= times.micros(max_gap), F.col("last.event_time")).otherwise(
@@ -124,7 +178,7 @@ def resample(
     progress = times.micros_between("last.event_time", sample_time) / gap
     between = {
         name: F.col(f"last.{name}") + (F.col(name) - F.col(f"last.{name}")) * progress
-        for name in numbers
+        for name in MEASUREMENTS
     } | {"status": F.col("last.status")}
     values = {name: F.when(observed, F.col(name)).otherwise(between[name]) for name in between}
     return samples.select(

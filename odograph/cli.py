@@ -6,22 +6,26 @@ import os
 import signal
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from odograph import plans, schema
 from odograph.jobs import history, intake, tracking
 from odograph.operators.prepare import clean
-from odograph.session import create_session
-from odograph.settings import MissingSettings, check_sink_settings, configured_sinks
-from odograph.sinks.topics import FolderTopic, KafkaTopic
+from odograph.session import KAFKA_PACKAGE, create_session
+from odograph.settings import MissingSettings, check_sink_settings, configured_sinks, sink_packages
+from odograph.sinks.console import preview
+from odograph.sinks.topics import FolderTopic, KafkaTopic, Topic
 from odograph.sources import kafka
-from odograph.sources.tables import DASHBOARD_TOPIC, POSITION_TOPIC
+from odograph.sources.captures import read_capture, stream_capture
+from odograph.sources.tables import POSITION_TOPIC
+from odograph.storage import scratch_folder
 from odograph.streaming import aggregates, deliveries, vehicles
 from odograph.streaming.dashboard import LiveDashboard
 from odograph.streaming.deduplication import Deduplication
 from odograph.streaming.fanout import Fanout
 from odograph.streaming.job import StreamJob, run_to_end
-from odograph.streaming.replay import daily_steps, even_steps, replay
+from odograph.streaming.replay import daily_steps, replay
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "dashboard": LiveDashboard,
@@ -32,6 +36,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "closed-minutes": aggregates.ClosedMinutes,
     "deduplication": Deduplication,
     "late-messages": vehicles.LateMessages,
+    "speeding-alerts": vehicles.SpeedingAlerts,
     "vehicle-positions": vehicles.VehiclePositions,
     "vehicle-sessions": vehicles.VehicleSessions,
     "vehicle-totals": vehicles.VehicleTotals,
@@ -46,35 +51,36 @@ logger = logging.getLogger("odograph")
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
-    try:
-        needs_kafka = _check(args)
-    except MissingSettings as error:
-        parser.error(str(error))
+    packages = {KAFKA_PACKAGE} if getattr(args, "kafka", None) else set()
+    if args.command == "fanout":
+        try:
+            check_sink_settings(os.environ)
+        except MissingSettings as error:
+            parser.error(str(error))
+        packages |= sink_packages(os.environ)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     signal.signal(signal.SIGTERM, signal.default_int_handler)
-    spark = create_session(f"odograph {args.command}", args.master, with_kafka=needs_kafka)
+    name = f"odograph {args.command}"
+    spark = create_session(name, args.master, sorted(packages), dict(args.conf))
     try:
         args.run(spark, args)
     except KeyboardInterrupt:
         logger.info("interrupted; a streaming job resumes when it is started again")
         raise SystemExit(130) from None
+    except AnalysisException as error:
+        raise SystemExit(f"odograph: {error}") from error
     finally:
         spark.stop()
 
 
-def _check(args: argparse.Namespace) -> bool:
-    """Check the settings before Spark starts, and say whether the command uses Kafka."""
-    publishes = args.command == "fanout" and not os.environ.get("FEED_DIR")
-    if args.command == "fanout":
-        check_sink_settings(os.environ)
-    return publishes or bool(getattr(args, "kafka", None))
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="odograph", description="Fleet telemetry analytics.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run, **paths: str) -> argparse.ArgumentParser:
@@ -101,32 +107,53 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--archive", metavar="PATH", help="events that vehicle-totals starts from")
     _add_source(stream)
 
+    trial = command("preview", _preview)
+    trial.add_argument("job", choices=STREAM_JOBS)
+    _add_source(trial)
+
+    command("expired", _expired, folder=folder).add_argument("job", choices=STREAM_JOBS)
+
     command("report", _report, archive=archive, output=output)
     backfill = command("backfill", _backfill, archive=archive, table="the history table")
     backfill.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="load only these")
     command("screen", _screen, capture=capture, output=output)
     command("merge", _merge, table=table, capture=capture, output=output)
     command("repair", _repair, table=table, output=output)
-
-    ingest = command("ingest", _ingest, log="logged responses", folder="topic folder or receipts")
-    ingest.add_argument("--batch", type=int, required=True, help="number that identifies this log")
-    ingest.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka, not to the folder")
-    ingest.add_argument("--topic", default=POSITION_TOPIC)
+    _add_destination(command("ingest", _ingest, log="logged responses"))
+    _add_destination(command("recover", _recover, screened="the output folder of screen"))
     return parser
 
 
 def _add_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="follow a live topic")
+    source.add_argument("--watch", metavar="PATH", help="follow a folder that stands in for one")
     source.add_argument("--capture", metavar="PATH", help="replay a captured topic, then end")
     parser.add_argument("--topic", help="the live topic, if not the usual one")
     parser.add_argument("--starting-offsets", default="latest", help="where a new job starts")
     parser.add_argument("--every", default="3 seconds", help="time between live micro-batches")
-    parser.add_argument("--steps", type=int, help="micro-batches of a replay; default one per day")
+    parser.add_argument("--max-messages", type=int, help="the most messages in a live micro-batch")
+    parser.add_argument("--daily", action="store_true", help="replay one micro-batch per day")
+
 
+def _add_destination(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--folder", required=True, metavar="PATH", help="topic folder or receipts")
+    parser.add_argument("--batch", type=int, required=True, help="number that identifies this load")
+    parser.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka, not to the folder")
+    parser.add_argument("--topic", default=POSITION_TOPIC)
 
-def _messages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schema.MESSAGE).parquet(path)
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _destination(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic, args.folder)
+    return FolderTopic(spark, args.folder)
 
 
 def _archive(spark: SparkSession, path: str) -> DataFrame:
@@ -137,15 +164,24 @@ def _tracking_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.TRACKING_ROW).parquet(path)
 
 
-def _follow(job: StreamJob, args: argparse.Namespace, usual_topic: str) -> None:
+def _live_messages(job: StreamJob, args: argparse.Namespace) -> DataFrame:
+    if args.watch:
+        return stream_capture(job.spark, args.watch)
+    # With a task per core at least, a topic partition that is fuller than the rest is split.
+    options = {
+        "startingOffsets": args.starting_offsets,
+        "minPartitions": str(job.spark.sparkContext.defaultParallelism),
+    }
+    if args.max_messages:
+        options["maxOffsetsPerTrigger"] = str(args.max_messages)
+    return kafka.subscribe(job.spark, args.kafka, args.topic or job.topic, options)
+
+
+def _follow(job: StreamJob, args: argparse.Namespace) -> None:
     if args.capture:
-        messages = _messages(job.spark, args.capture)
-        step = even_steps(messages, args.steps) if args.steps else daily_steps()
-        replay(messages, job, step, f"{job.folder}/replay")
+        replay(job, args.capture, f"{job.folder}/replay", daily_steps() if args.daily else None)
     else:
-        options = {"startingOffsets": args.starting_offsets}
-        stream = kafka.subscribe(job.spark, args.kafka, args.topic or usual_topic, options)
-        run_to_end(job.start(stream, processingTime=args.every))
+        run_to_end(job.start(_live_messages(job, args), processingTime=args.every))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,7 +196,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _fanout(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed position events to the reports, the tracking table, the dashboard and the console."""
     sinks = configured_sinks(spark, os.environ, args.folder)
-    _follow(Fanout(spark, args.folder, sinks, args.require), args, POSITION_TOPIC)
+    _follow(Fanout(spark, args.folder, sinks, args.require), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,7 +204,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAM_JOBS[args.job](spark, args.folder)
     if isinstance(job, vehicles.VehicleTotals) and args.archive:
         job.seed(clean(_archive(spark, args.archive)))
-    _follow(job, args, DASHBOARD_TOPIC if isinstance(job, LiveDashboard) else POSITION_TOPIC)
+    _follow(job, args)
+
+
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the stream that a job works on, such as its running counts, and store nothing."""
+    job = STREAM_JOBS[args.job](spark, scratch_folder(spark, "job"))
+    messages = stream_capture(spark, args.capture) if args.capture else _live_messages(job, args)
+    trigger = {"availableNow": True} if args.capture else {"processingTime": args.every}
+    run_to_end(preview(job.transform(messages), job.output_mode).trigger(**trigger).start())
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a streaming job no longer needs, for a retention job to remove."""
+    for folder in STREAM_JOBS[args.job](spark, args.folder).expired_folders():
+        print(folder)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -183,12 +233,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Separate complete position messages from those that lack a required field."""
-    intake.screen_messages(_messages(spark, args.capture), args.output)
+    intake.screen_messages(read_capture(spark, args.capture), args.output)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert captured position messages into a copy of the tracking table."""
-    stored, messages = _tracking_table(spark, args.table), _messages(spark, args.capture)
+    stored, messages = _tracking_table(spark, args.table), read_capture(spark, args.capture)
     tracking.merge_messages(stored, messages, args.output)
 
 
@@ -199,9 +249,11 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish one message for each event in a log of the position service."""
-    if args.kafka:
-        topic = KafkaTopic(spark, args.kafka, args.topic, args.folder)
-    else:
-        topic = FolderTopic(spark, args.folder, intake.RESPONSE_ORIGIN)
-    responses = spark.read.schema(schema.API_RESPONSE).parquet(args.log)
-    topic.publish(intake.response_messages(responses), args.batch)
+    messages = intake.response_messages(spark.read.schema(schema.API_RESPONSE).parquet(args.log))
+    _destination(spark, args).publish(messages, args.batch)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the quarantined messages that only misspell an event, and publish them again."""
+    messages = intake.recover_messages(intake.read_screening(spark, args.screened).quarantined)
+    _destination(spark, args).publish(messages, args.batch)

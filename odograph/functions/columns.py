@@ -38,6 +38,16 @@ def is_finite(number: ColumnOrName) -> Column:
     return number.isNotNull() & (number > -math.inf) & (number < math.inf)
 
 
+def round_half_up(number: Column, decimals: int) -> Column:
+    """The same as Spark's ``round``, for use on every row.
+
+    Spark rounds by way of decimal text, which is slow and matters only next to a midpoint.
+    """
+    scaled = number * 10**decimals
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.499) & scaled.between(0, 1e12)
+    return F.when(is_clear, F.rint(scaled) / 10**decimals).otherwise(F.round(number, decimals))
+
+
 def same_values(left_alias: str, right_alias: str, names: Iterable[str]) -> Column:
     """Join condition on equally named columns under which null matches null."""
     return all_of(

@@ -48,16 +48,3 @@ def great_circle_km(
     half_angle = F.asin(F.sqrt(F.pow(north, 2) + narrowing * F.pow(east, 2)))
     # Rounding can push the sine just above 1 for opposite points.
     return 2 * EARTH_RADIUS_KM * F.nanvl(half_angle, F.pi() / 2)
-
-
-def earth_centred_metres(
-    latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
-) -> dict[str, Column]:
-    """A position as x, y and z from the Earth's centre: a frame without poles or a date line."""
-    radius = EARTH_RADIUS_KM * 1000
-    north, east = F.radians(latitude), F.radians(longitude)
-    return {
-        "x": radius * F.cos(north) * F.cos(east),
-        "y": radius * F.cos(north) * F.sin(east),
-        "z": radius * F.sin(north),
-    }

@@ -12,6 +12,12 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _DECIMAL_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _TEXT_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 
+# One key of an object with its text, number or literal. Each match starts where the last ended, so
+# nothing inside a string, and nothing after a nested or broken value, is ever taken for one.
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_PLAIN_VALUE = rf'("){_CHARACTERS}"|-?(?!0\d)(\d)\d*+(?:\.\d++)?+|(true|false|null)'
+_PLAIN_MEMBER = rf'\G([{{,] *+"{_CHARACTERS}": *+)(?:{_PLAIN_VALUE})(?=[,}}])'
+
 
 def parse_enclosed(payload: ColumnOrName, shape: StructType | MapType) -> Column:
     """Parse UTF-8 bytes or text as the first element of ``[<payload>,null]``.
@@ -54,6 +60,15 @@ def json_objects(text: ColumnOrName) -> Column:
     return F.when(is_list, listed).when(is_object, F.array(text))
 
 
+def json_outline(payload: ColumnOrName) -> Column:
+    """A payload with its texts emptied and its numbers cut to one digit, as far as that is easy.
+
+    Keys, types and well-formedness stay as they are, and most messages share a few outlines.
+    """
+    text = F.try_validate_utf8(as_column(payload).cast("string"))
+    return F.regexp_replace(text, _PLAIN_MEMBER, "$1$2$2$3$4")
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from odograph.functions.columns import ColumnOrName, as_column
+from odograph.functions.columns import ColumnOrName, as_column, round_half_up
 
 # Speed thresholds in km/h. Every comparison with them is strict.
 CRAWLING_BELOW = 10
@@ -39,4 +39,4 @@ def delay_label(flag: ColumnOrName) -> Column:
 
 def eta_minutes(speed: ColumnOrName = "speed", distance_km: float = DEFAULT_DISTANCE_KM) -> Column:
     """Minutes to cover the distance at this speed, to two decimals; null when standing."""
-    return F.round(F.try_divide(F.lit(float(distance_km)), speed) * 60, 2)
+    return round_half_up(F.try_divide(F.lit(float(distance_km)), speed) * 60, 2)

@@ -17,6 +17,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Date, 'T' or a space, time, an optional fraction, and an optional 'Z' or offset.
 _ISO_8601 = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
+_DAY_FIRST = r"^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z"
+_EPOCH_SECONDS = r"^\d{10}\z"
 
 
 def parse_event_time(text: ColumnOrName) -> Column:
@@ -29,6 +31,15 @@ def parse_event_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_8601), zoned.try_cast("timestamp"))
 
 
+def respelled_time(text: ColumnOrName) -> Column:
+    """ISO-8601 text for 'DD/MM/YYYY hh:mm' or seconds since the epoch; other text as it is."""
+    text = as_column(text)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    counted = F.timestamp_add("SECOND", text.try_cast("long"), epoch).cast("string")
+    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4:00")
+    return F.when(text.rlike(_EPOCH_SECONDS), counted).otherwise(year_first)
+
+
 def micros(span: timedelta) -> int:
     return span // MICROSECOND
 

@@ -2,17 +2,27 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructType
 
-from odograph.functions.columns import all_present
-from odograph.functions.payloads import json_objects
-from odograph.operators.messages import check_required_fields, decode_events
-from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS
+from odograph.functions.columns import all_present, named
+from odograph.functions.payloads import json_objects, lenient_number
+from odograph.functions.times import respelled_time
+from odograph.operators.messages import check_required_fields, decode_events, with_payload
+from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, MEASUREMENTS, MESSAGE
 from odograph.storage import replace_table
 
-# The columns that say which response a message was taken from.
-RESPONSE_ORIGIN = "response_id bigint, item_index int, fetched_at timestamp"
+# What stands in for the position and arrival time of a message that is taken from a response.
+RESPONSE_ORIGIN = {
+    "response_id": "kafka_offset",
+    "item_index": "kafka_partition",
+    "fetched_at": "kafka_time",
+}
+
+_SCREENED_TABLE = "screened"
+_VERDICT = StructType().add("bad_fields", "string").add("value", "binary").add("outcome", "string")
+_SCREENED_ROW = StructType([*(MESSAGE[name] for name in ARRIVAL_ORDER), *EVENT, *_VERDICT])
 
 
 def response_messages(responses: DataFrame) -> DataFrame:
@@ -25,7 +35,8 @@ def response_messages(responses: DataFrame) -> DataFrame:
     items = calls.distinct().select(
         "response_id", "fetched_at", F.posexplode(json_objects("body")).alias("item_index", "value")
     )
-    return items.where(all_present("value")).withColumn("value", F.col("value").cast("binary"))
+    messages = items.where(all_present("value")).withColumnsRenamed(RESPONSE_ORIGIN)
+    return messages.withColumn("value", F.col("value").cast("binary"))
 
 
 class Screening(NamedTuple):
@@ -48,10 +59,38 @@ def screen_messages(messages: DataFrame, output_dir: str) -> Screening:
         F.when(~is_accepted, F.col("value")).alias("value"),
         F.when(is_accepted, "accepted").otherwise("quarantined").alias("outcome"),
     )
-    stored = replace_table(rows, output_dir, "screened", partition_by="outcome")
+    replace_table(rows, output_dir, _SCREENED_TABLE, partition_by="outcome")
+    return read_screening(messages.sparkSession, output_dir)
+
+
+def read_screening(spark: SparkSession, output_dir: str) -> Screening:
+    stored = spark.read.schema(_SCREENED_ROW).parquet(f"{output_dir}/{_SCREENED_TABLE}")
     return Screening(
         accepted=stored.where("outcome = 'accepted'").select(*ARRIVAL_ORDER, *EVENT_FIELDS),
         quarantined=stored.where("outcome = 'quarantined'").select(
             *ARRIVAL_ORDER, "bad_fields", "value"
         ),
     )
+
+
+def recover_messages(quarantined: DataFrame) -> DataFrame:
+    """Corrected messages for the quarantined ones that hold a complete event, wrongly spelled.
+
+    Keys in another case, quoted numbers, day-first or epoch times and a list around a single event
+    are put right. Nothing is guessed: a message that lacks a value gives no row.
+    """
+    objects = json_objects(F.col("value").cast("string"))
+    listed = quarantined.select(*ARRIVAL_ORDER, objects.alias("objects"))
+    unwrapped = listed.withColumn("value", F.when(F.size("objects") == 1, F.get("objects", 0)))
+
+    def corrected(name: str) -> Column:
+        entries = F.filter(F.map_entries("payload"), lambda entry: F.lower(entry["key"]) == name)
+        text = F.when(F.size(entries) == 1, F.get(entries, 0)["value"])
+        if name == "timestamp":
+            return respelled_time(text)
+        return lenient_number(text) if name in MEASUREMENTS else text
+
+    parsed = with_payload(unwrapped, MapType(StringType(), StringType()))
+    events = parsed.select(*ARRIVAL_ORDER, *named({name: corrected(name) for name in EVENT_FIELDS}))
+    value = F.to_json(F.struct(*EVENT_FIELDS)).cast("binary").alias("value")
+    return check_required_fields(events).where("accepted").select(*ARRIVAL_ORDER, value)

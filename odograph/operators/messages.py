@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField, Stru
 from odograph.functions.columns import computed_once
 from odograph.functions.payloads import enclosed_object, lenient_number, parse_enclosed
 from odograph.functions.times import parse_event_time
-from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, FEED_EVENT, FEED_FIELDS, MESSAGE_ID
+from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, FEED_EVENT, FEED_FIELDS
 
 _FEED_NUMBERS = [field.name for field in FEED_EVENT if field.dataType == DoubleType()]
 _FEED_WITH_NUMBERS_AS_TEXT = StructType(
@@ -41,11 +41,12 @@ def decode_events(
     return decoded.select(*messages.columns, "payload.*")
 
 
-def decode_feed(messages: DataFrame) -> DataFrame:
+def decode_feed(messages: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
     """Typed rows from the dashboard feed, one for each message that is a JSON object.
 
     The feed has had several writers, so numbers may be quoted. Whatever is no finite number, no
-    JSON boolean or no readable time becomes null. Nothing is recomputed from the speed.
+    JSON boolean or no readable time becomes null. Nothing is recomputed from the speed. Parsing
+    costs more than anything that follows it, so ask only for the ``fields`` that are needed.
     """
 
     def coerced(name: str) -> Column:
@@ -54,18 +55,18 @@ def decode_feed(messages: DataFrame) -> DataFrame:
             return parse_event_time(field).alias("event_time")
         return (lenient_number(field) if name in _FEED_NUMBERS else field).alias(name)
 
-    decoded = with_payload(messages, _FEED_WITH_NUMBERS_AS_TEXT)
-    objects = decoded.where(F.col("payload").isNotNull())
-    return objects.select(*ARRIVAL_ORDER, *map(coerced, FEED_FIELDS))
+    shape = StructType([_FEED_WITH_NUMBERS_AS_TEXT[name] for name in fields])
+    objects = with_payload(messages, shape).where(F.col("payload").isNotNull())
+    return objects.select(*ARRIVAL_ORDER, *map(coerced, fields))
 
 
 def encode_feed(enriched: DataFrame) -> DataFrame:
-    """One dashboard message per enriched event, beside the position of the message it came from.
+    """One dashboard message per enriched event, beside the arrival of the message it came from.
 
     Null fields are left out of the JSON.
     """
     payload = F.to_json(F.struct(*FEED_FIELDS), {"ignoreNullFields": "true"})
-    return enriched.select(*MESSAGE_ID, payload.cast("binary").alias("value"))
+    return enriched.select(*ARRIVAL_ORDER, payload.cast("binary").alias("value"))
 
 
 def check_required_fields(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from odograph.functions import speeds, times
 from odograph.functions.columns import computed_once, is_finite, named
 from odograph.functions.geo import is_on_globe
-from odograph.schema import GPS_UPDATE, TRACKING_ROW
+from odograph.schema import GPS_UPDATE, MEASUREMENTS, TRACKING_ROW
 
 # How far a tracker's clock may run ahead of the broker's before it is distrusted.
 CLOCK_TOLERANCE = timedelta(minutes=5)
@@ -38,9 +38,7 @@ def enrich(events: DataFrame, distance_km: float = speeds.DEFAULT_DISTANCE_KM) -
 
     Coordinates and speed come out as doubles whichever numeric type they had.
     """
-    typed = events.withColumns(
-        {name: F.col(name).cast("double") for name in ("latitude", "longitude", "speed")}
-    )
+    typed = events.withColumns({name: F.col(name).cast("double") for name in MEASUREMENTS})
     return typed.withColumns(
         {
             "delay_flag": speeds.is_delayed(),

@@ -1,34 +1,67 @@
-"""Exact percentiles of groups that need not fit into one task."""
+"""Exact percentiles of groups that need not fit into one task.
 
-from collections.abc import Sequence
+Spark's own exact percentile holds all values of a group in one task's memory. Here a sketch first
+brackets each percentile. Moving every value outside the bracket to its nearer end leaves the
+percentile where it is, so a second pass has to count and order only the few values in between.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions.columns import named
 from odograph.operators.sequences import Sequences, sum_of
 from odograph.storage import materialize
 
+# The sketch errs by at most 1 / SKETCH_ACCURACY in rank; a bracket allows three times that.
+SKETCH_ACCURACY = 1000
+
 
-def value_distribution(
-    rows: DataFrame, keys: Sequence[str], value: str, *partials: Column
+def aggregate_with_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Column],
+    value: str,
+    percents: Mapping[str, int],
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """Each group's distinct values with their place in its order.
+    """One row per group, with the aggregates ``measures`` and the named percentiles of ``value``.
 
-    Beside the keys, the value and any further ``partials`` aggregated per value, a row has
-    ``frequency``, ``frequency_so_far`` and ``group_size``. Group the result by the keys and
-    aggregate it with :func:`percentile`. Spark's own exact percentile would instead hold all
-    values of a group in one task's memory.
+    A percentile is the value at place ceil(percent / 100 * n), counted from 1. ``value`` is never
+    null. ``rows`` are stored for the two passes, so give them only the columns that are needed.
     """
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"), *partials)
-    return (
-        Sequences.of(materialize(counted, "distribution"), keys, [value])
-        .so_far(frequency_so_far=sum_of("frequency"))
-        .overall(group_size=sum_of("frequency"))
-        .rows
+    # As a struct, the keys match in a join even where they are null.
+    rows = materialize(rows, "values").withColumn("group", F.struct(*keys))
+    brackets = F.array(*(_bracket(value, percent, accuracy) for percent in set(percents.values())))
+    groups = materialize(
+        rows.groupBy(*keys).agg(*named(measures), brackets.alias("brackets")), "brackets"
+    ).withColumn("group", F.struct(*keys))
+
+    clamped = F.least(F.greatest(value, "low"), "high").alias("candidate")
+    candidates = (
+        rows.join(groups.select("group", F.inline("brackets")), "group")
+        .groupBy(*keys, "percent", "place", clamped)
+        .count()
+    )
+    reached = (
+        Sequences.of(materialize(candidates, "candidates"), [*keys, "percent"], ["candidate"])
+        .so_far(last_place=sum_of("count"))
+        .rows.where(F.col("last_place") >= F.col("place"))
     )
+    firsts = {
+        name: F.min(F.when(F.col("percent") == percent, F.col("candidate")))
+        for name, percent in percents.items()
+    }
+    found = reached.groupBy(F.struct(*keys).alias("group")).agg(*named(firsts))
+    return groups.join(found, "group").select(*keys, *measures, *percents)
 
 
-def percentile(value: str, percent: int) -> Column:
-    """Aggregate of a distribution: the value at place ceil(percent / 100 * n), counted from 1."""
-    reached = F.col("frequency_so_far") * 100 >= F.col("group_size") * percent
-    return F.min(F.when(reached, F.col(value)))
+def _bracket(value: str, percent: int, accuracy: int) -> Column:
+    """Aggregate: the ``place`` of a percentile, and values ``low`` and ``high`` that enclose it."""
+    margin = 3 / accuracy
+    fractions = [max(percent / 100 - margin, 0.0), min(percent / 100 + margin, 1.0)]
+    ends = F.percentile_approx(value, fractions, accuracy)
+    place = F.call_function("div", F.count("*") * percent + 99, F.lit(100))
+    parts = {"percent": F.lit(percent), "place": place, "low": ends[0], "high": ends[1]}
+    return F.struct(*named(parts))

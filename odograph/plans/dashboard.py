@@ -7,8 +7,9 @@ from odograph.operators.messages import decode_feed
 from odograph.sources.tables import DASHBOARD_TOPIC, read_table
 
 
-def _whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_feed(read_table(spark, data_dir, DASHBOARD_TOPIC))
+def _whole_feed(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Every event's speed, which all panels need, and its ``fields``."""
+    return decode_feed(read_table(spark, data_dir, DASHBOARD_TOPIC), ["speed", *fields])
 
 
 def _buffer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,27 +18,28 @@ def _buffer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_message_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as typed rows, with null for every unusable value."""
-    return _whole_feed(spark, data_dir).drop("kafka_time")
+    return decode_feed(read_table(spark, data_dir, DASHBOARD_TOPIC)).drop("kafka_time")
 
 
 def dashboard_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the whole feed."""
-    return dashboard.key_metrics(_whole_feed(spark, data_dir)).drop("buffered")
+    feed = _whole_feed(spark, data_dir, "vehicle_id", "status", "delay_flag")
+    return dashboard.key_metrics(feed).drop("buffered")
 
 
 def dashboard_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of statuses in the whole feed."""
-    return dashboard.status_shares(_whole_feed(spark, data_dir))
+    return dashboard.status_shares(_whole_feed(spark, data_dir, "status"))
 
 
 def dashboard_delay_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time against delayed events in the whole feed."""
-    return dashboard.delay_shares(_whole_feed(spark, data_dir))
+    return dashboard.delay_shares(_whole_feed(spark, data_dir, "delay_flag"))
 
 
 def dashboard_vehicle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds and delays of every vehicle in the whole feed."""
-    return dashboard.vehicle_stats(_whole_feed(spark, data_dir))
+    return dashboard.vehicle_stats(_whole_feed(spark, data_dir, "vehicle_id", "delay_flag"))
 
 
 def dashboard_speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +49,12 @@ def dashboard_speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_geo_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and span of the positions in the whole feed."""
-    return dashboard.geo_spread(_whole_feed(spark, data_dir))
+    return dashboard.geo_spread(_whole_feed(spark, data_dir, "latitude", "longitude"))
 
 
 def dashboard_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event rate and mean speed of the whole feed, minute by minute."""
-    return dashboard.minute_trend(_whole_feed(spark, data_dir))
+    return dashboard.minute_trend(_whole_feed(spark, data_dir, "vehicle_id", "timestamp"))
 
 
 def dashboard_vehicle_panel(spark: SparkSession, data_dir: str) -> DataFrame:

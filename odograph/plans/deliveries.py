@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.analytics import deliveries
+from odograph.analytics import deliveries, tracks
 from odograph.plans.inputs import timed_events, timed_points
 
 
@@ -34,3 +34,8 @@ def concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed deliveries and their durations between zones of the map."""
     return deliveries.origin_destination_flows(timed_points(spark, data_dir))
+
+
+def delivery_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much further than the direct line each confirmed delivery was driven."""
+    return tracks.detours(timed_points(spark, data_dir))

@@ -1,6 +1,7 @@
 """Enriched events and fleet-wide metrics over the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odograph.analytics import fleet
 from odograph.operators.prepare import with_time_parts
@@ -24,8 +25,9 @@ def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and their means per status."""
-    return fleet.status_breakdown(enriched_events(spark, data_dir))
+    """Events and their means per status, commonest first."""
+    statuses = fleet.status_breakdown(enriched_events(spark, data_dir))
+    return statuses.orderBy(F.desc("count"), "status")
 
 
 def delay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,9 @@ def delay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates, speeds and delays per vehicle and driver."""
-    return fleet.vehicle_performance(enriched_events(spark, data_dir))
+    """Updates, speeds and delays per vehicle and driver, busiest first."""
+    vehicles = fleet.vehicle_performance(enriched_events(spark, data_dir))
+    return vehicles.orderBy(F.desc("total_updates"), "vehicle_id", "driver_name")
 
 
 def status_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +47,9 @@ def status_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each status follows each other one."""
-    return fleet.status_transitions(cleaned_events(spark, data_dir))
+    """How often each status follows each other one, commonest first."""
+    transitions = fleet.status_transitions(cleaned_events(spark, data_dir))
+    return transitions.orderBy(F.desc("transition_count"), "prev_status", "status")
 
 
 def spatial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def spatial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, mean speed and delays per hour of the day."""
-    return fleet.hourly(enriched_events(spark, data_dir))
+    return fleet.hourly(enriched_events(spark, data_dir)).orderBy("hour_of_day")
 
 
 def safety_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

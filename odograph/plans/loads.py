@@ -7,7 +7,7 @@ from odograph.jobs import history, intake, tracking
 from odograph.operators.messages import decode_events
 from odograph.operators.sections import SECTION
 from odograph.plans.inputs import raw_events
-from odograph.schema import MESSAGE_ID
+from odograph.schema import EVENT_FIELDS, MESSAGE_ID
 from odograph.sinks.reports import read_report
 from odograph.sinks.topics import FolderTopic
 from odograph.sources.tables import API_LOG, POSITION_TOPIC, TRACKING_TABLE, read_table
@@ -61,11 +61,21 @@ def gps_contract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.union(screening.quarantined.select(*MESSAGE_ID, F.lit(False), "bad_fields"))
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct and republish the quarantined messages that allow it, and decode what was sent."""
+    folder = scratch_folder(spark, "recovery")
+    screening = intake.screen_messages(read_table(spark, data_dir, POSITION_TOPIC), folder)
+    topic = FolderTopic(spark, f"{folder}/topic")
+    topic.publish(intake.recover_messages(screening.quarantined), batch_id=0)
+    return decode_events(topic.read()).select(*MESSAGE_ID, *EVENT_FIELDS)
+
+
 def api_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events in the position service's log, and decode what was published."""
-    topic = FolderTopic(spark, scratch_folder(spark, "topic"), intake.RESPONSE_ORIGIN)
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     topic.publish(intake.response_messages(read_table(spark, data_dir, API_LOG)), batch_id=0)
-    return decode_events(topic.read()).drop("value")
+    origin = (F.col(column).alias(name) for name, column in intake.RESPONSE_ORIGIN.items())
+    return decode_events(topic.read()).select(*origin, *EVENT_FIELDS)
 
 
 def tracking_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:

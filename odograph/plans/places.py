@@ -16,6 +16,11 @@ def congestion_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.congestion_zones(points(spark, data_dir))
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map cells in which trackers fall silent during deliveries."""
+    return places.coverage_gaps(timed_points(spark, data_dir))
+
+
 def local_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds that are unusual for their place."""
     return places.speed_outliers(points(spark, data_dir))
@@ -31,6 +36,12 @@ def dropoff_hub_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.dropoff_hubs(points(spark, data_dir))
 
 
+def hub_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay of a vehicle within 500 metres of one of the eight hub sites."""
+    hubs = dropoff_hub_centers(spark, data_dir)
+    return places.site_visits(timed_points(spark, data_dir), hubs, "hub_no")
+
+
 def cell_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest travel time from the busiest map cell to every other."""
     return places.travel_times(timed_points(spark, data_dir))

@@ -28,6 +28,12 @@ def event_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.deduplicate(raw_events(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids, names and statuses that are another spelling of a commoner one."""
+    fields = ("vehicle_id", "delivery_id", "driver_name", "status")
+    return quality.spelling_variants(raw_events(spark, data_dir), fields)
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that occur in both topics, to spot schema drift."""
     profiles = {
@@ -42,6 +48,11 @@ def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingest_lag(read_table(spark, data_dir, POSITION_TOPIC))
 
 
+def tracker_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each tracker's clock is off, day by day."""
+    return quality.clock_offsets(read_table(spark, data_dir, POSITION_TOPIC))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are missing from the captures of both topics."""
     gaps = {

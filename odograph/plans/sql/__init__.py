@@ -16,6 +16,7 @@ _SHARED = (
     "points",
     "timed_points",
     "legs",
+    "delivery_legs",
     "topic_json",
     "decoded",
     "live",

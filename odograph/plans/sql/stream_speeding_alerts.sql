@@ -1,0 +1,12 @@
+WITH fresh AS (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start
+    FROM live_plausible
+    WHERE vehicle_id IS NOT NULL AND event_time >= kafka_time - INTERVAL 5 MINUTE
+)
+SELECT vehicle_id, window_start, count(*) AS speeding_events, max(speed) AS max_speed,
+    last(latitude ORDER BY speed, latitude, longitude) AS latitude,
+    last(longitude ORDER BY speed, latitude, longitude) AS longitude
+FROM fresh
+WHERE speed > 80 AND window_start + INTERVAL 15 MINUTE <= (SELECT max(event_time) FROM fresh)
+GROUP BY vehicle_id, window_start
+HAVING count(*) >= 3

@@ -1,12 +1,11 @@
 """The streaming jobs, run over a captured topic in a scratch folder.
 
-The whole capture is replayed in order of arrival, as several micro-batches with a restart from the
-checkpoint between them. Each plan returns what its job finally holds.
+Each plan replays the whole capture and returns what its job finally holds.
 """
 
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions import times
@@ -20,22 +19,21 @@ from odograph.sinks.reports import ReportSink
 from odograph.sinks.tables import BATCH_ID
 from odograph.sinks.topics import FeedSink, FolderTopic
 from odograph.sinks.tracking import FolderTrackingSink
-from odograph.sources.tables import DASHBOARD_TOPIC, POSITION_TOPIC, read_table
+from odograph.sources.tables import table_path
 from odograph.storage import scratch_folder, temporary_folder
 from odograph.streaming import aggregates, deliveries, vehicles
 from odograph.streaming.dashboard import LiveDashboard
 from odograph.streaming.deduplication import Deduplication
 from odograph.streaming.fanout import Fanout
 from odograph.streaming.job import StreamJob
-from odograph.streaming.replay import daily_steps, even_steps, replay
+from odograph.streaming.replay import daily_steps, replay
 
 Job = TypeVar("Job", bound=StreamJob)
 
 
-def _replay(job: Job, data_dir: str, topic: str = POSITION_TOPIC, daily: bool = False) -> Job:
-    messages = read_table(job.spark, data_dir, topic)
+def _replay(job: Job, data_dir: str, step: Column | None = None) -> Job:
     with temporary_folder(job.spark, "replay") as staging:
-        replay(messages, job, daily_steps() if daily else even_steps(messages), staging)
+        replay(job, table_path(data_dir, job.topic), staging, step)
     return job
 
 
@@ -88,7 +86,7 @@ def micro_batch_metrics_reports(spark: SparkSession, data_dir: str) -> DataFrame
     """Write a metrics report for each day's micro-batch, and give a digest of every report."""
     folder = scratch_folder(spark, "reports")
     reports = ReportSink(spark, f"{folder}/reports")
-    _replay(Fanout(spark, folder, [reports]), data_dir, daily=True)
+    _replay(Fanout(spark, folder, [reports]), data_dir, step=daily_steps())
 
     records = reports.read(
         "first_arrival timestamp, total_events bigint, average_speed double,"
@@ -131,7 +129,7 @@ def dashboard_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard's panels along the enriched feed, and give the last key metrics."""
     job = LiveDashboard(spark, scratch_folder(spark, "dashboard"))
-    return _replay(job, data_dir, DASHBOARD_TOPIC).panel("key_metrics")
+    return _replay(job, data_dir).panel("key_metrics")
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +172,11 @@ def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result(vehicles.VehiclePositions, spark, data_dir)
 
 
+def stream_speeding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for vehicles that sped in three reports within five minutes."""
+    return _result(vehicles.SpeedingAlerts, spark, data_dir)
+
+
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's sessions of activity."""
     return _result(vehicles.VehicleSessions, spark, data_dir)

@@ -11,6 +11,11 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.trips(timed_points(spark, data_dir))
 
 
+def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's moving time, standing time and distance per day."""
+    return tracks.utilisation(timed_points(spark, data_dir))
+
+
 def speed_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken stretches of speeding or crawling."""
     return tracks.speed_episodes(timed_events(spark, data_dir))
@@ -46,6 +51,11 @@ def driver_safety_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.safety_ranking(timed_events(spark, data_dir))
 
 
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's shifts, with working time and missed breaks."""
+    return drivers.shifts(timed_events(spark, data_dir))
+
+
 def driver_assignment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers reported on two vehicles at once."""
     return drivers.assignment_conflicts(timed_events(spark, data_dir))

@@ -64,6 +64,7 @@ API_RESPONSE = StructType(
 EVENT_FIELDS = tuple(EVENT.names)
 TRACKING_FIELDS = tuple(TRACKING_ROW.names)
 FEED_FIELDS = tuple(FEED_EVENT.names)
+MEASUREMENTS = ("latitude", "longitude", "speed")
 
 MESSAGE_ID = ("kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_time", *MESSAGE_ID)

@@ -1,30 +1,61 @@
-"""The Spark session of the command-line entry points."""
+"""Starting a Spark session, and sharing one between actions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyspark
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Maven coordinates of the connectors. Kafka's must match the installed Spark.
+KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+POSTGRES_PACKAGE = "org.postgresql:postgresql:42.7.4"
 
-def kafka_package() -> str:
-    """Maven coordinates of the Kafka connector that matches the installed Spark."""
-    return f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+_DEFAULTS = {
+    # Results do not depend on the time zone; UTC only makes printed times match them.
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 
 def create_session(
     app_name: str = "odograph",
     master: str | None = None,
-    with_kafka: bool = False,
+    packages: Sequence[str] = (),
     config: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session, or join the running one.
-
-    Results do not depend on the session's time zone; UTC only makes printed times match them.
-    """
-    settings = {"spark.sql.session.timeZone": "UTC"}
+    """Start a session, or join the running one. ``config`` overrides the library's defaults."""
+    settings = dict(_DEFAULTS)
     if master:
         settings["spark.master"] = master
-    if with_kafka:
-        settings["spark.jars.packages"] = kafka_package()
+    if packages:
+        settings["spark.jars.packages"] = ",".join(packages)
     settings.update(config or {})
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """During the block, fill in those of ``defaults`` that the session has not set itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side. Once all have ended, the first error is raised.
+
+    Their jobs stay in the caller's job group, so stopping a streaming query cancels them too.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from odograph.session import KAFKA_PACKAGE, POSTGRES_PACKAGE
 from odograph.sinks.base import Sink
 from odograph.sinks.console import ConsoleSink
 from odograph.sinks.reports import ReportSink
@@ -38,8 +39,14 @@ def check_sink_settings(settings: Mapping[str, str]) -> None:
         raise MissingSettings(missing)
 
 
+def sink_packages(settings: Mapping[str, str]) -> set[str]:
+    """The connectors that the configured sinks need."""
+    replaced_by = {POSTGRES_PACKAGE: "TRACKING_DIR", KAFKA_PACKAGE: "FEED_DIR"}
+    return {package for package, folder in replaced_by.items() if not settings.get(folder)}
+
+
 def configured_sinks(spark: SparkSession, settings: Mapping[str, str], job_dir: str) -> list[Sink]:
-    """Reports, tracking table, dashboard feed and console, for the job that lives in ``job_dir``."""
+    """Reports, tracking table, dashboard feed and console, for the job in ``job_dir``."""
     check_sink_settings(settings)
     return [
         ReportSink(spark, settings["REPORT_DIR"]),

@@ -1,9 +1,20 @@
 """A preview of the stream for whoever is watching the job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from odograph.schema import FEED_FIELDS
 from odograph.sinks.base import Sink
+from odograph.storage import scratch_folder
+
+PREVIEW_ROWS = 10
+
+
+def preview(stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
+    """A writer that prints the first rows of any stream's batches, untruncated."""
+    checkpoint = scratch_folder(stream.sparkSession, "preview")
+    writer = stream.writeStream.format("console").outputMode(output_mode)
+    return writer.options(numRows=PREVIEW_ROWS, truncate=False, checkpointLocation=checkpoint)
 
 
 class ConsoleSink(Sink):
@@ -11,7 +22,7 @@ class ConsoleSink(Sink):
 
     name = "console"
 
-    def __init__(self, rows: int = 10) -> None:
+    def __init__(self, rows: int = PREVIEW_ROWS) -> None:
         self.rows = rows
 
     def write(self, events: DataFrame, batch_id: int) -> None:

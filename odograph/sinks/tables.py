@@ -34,12 +34,6 @@ def committed_batches(spark: SparkSession, folder: str, before: int | None = Non
     return ids
 
 
-def matching(rows: DataFrame, probe: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``probe`` in all its columns; null matches null."""
-    condition = same_values("stored", "probe", probe.columns)
-    return rows.alias("stored").join(probe.distinct().alias("probe"), condition, "left_semi")
-
-
 class AppendTable:
     """A table to which every batch adds rows."""
 
@@ -55,13 +49,12 @@ class AppendTable:
     def batch_ids(self, before: int | None = None) -> list[int]:
         return committed_batches(self.spark, self.folder, before)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that were there when batch ``before`` began."""
-        return self.read_batches(self.batch_ids(before)).drop(BATCH_ID)
+    def read(self) -> DataFrame:
+        return self.read_batches(self.batch_ids()).drop(BATCH_ID)
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """Only the rows of the most recent batch, for a small state that each batch restates."""
-        return self.read_batches(self.batch_ids(before)[-1:]).drop(BATCH_ID)
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, for a state that every batch restates; none before the first."""
+        return self.read_batches([batch_id] if batch_id >= 0 else []).drop(BATCH_ID)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their ``batch_id``."""
@@ -123,8 +116,13 @@ class KeyedTable:
         return self._newest(self._versions(before))
 
     def lookup(self, probe: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match ``probe``, whose columns must never change for a key."""
-        return self._newest(matching(self._versions(before), probe))
+        """The rows that equal some row of ``probe`` in all its columns; null matches null.
+
+        The values of those columns must never change for a key.
+        """
+        versions, wanted = self._versions(before).alias("stored"), probe.distinct().alias("probe")
+        condition = same_values("stored", "probe", probe.columns)
+        return self._newest(versions.join(wanted, condition, "left_semi"))
 
     def expired_folders(self) -> list[str]:
         """Folders that neither a reader nor a replay needs, for a retention job to clear."""

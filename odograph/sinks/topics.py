@@ -5,9 +5,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from odograph import storage
 from odograph.operators.messages import encode_feed
+from odograph.schema import ARRIVAL_ORDER, MESSAGE, MESSAGE_ID
 from odograph.sinks.base import Sink
 from odograph.sinks.tables import AppendTable, batch_folder
 
@@ -19,22 +21,18 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Publish each row's ``value``, unless this batch has been published before.
 
-        The other columns say where a message came from.
+        A row's time, partition and offset are those of the message or response it was made from.
         """
 
 
 class FolderTopic:
-    """Messages as Parquet files. ``origin`` declares the columns that go with each ``value``."""
+    """Messages as Parquet files, which other jobs read like any captured topic."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        origin: str = "kafka_partition int, kafka_offset bigint",
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._messages = AppendTable(spark, folder, f"{origin}, value binary")
+        shape = StructType([MESSAGE[name] for name in (*ARRIVAL_ORDER, "value")])
+        self._messages = AppendTable(spark, folder, shape)
 
     def open(self) -> None:
         storage.make_folder(self.spark, self.folder)
@@ -75,8 +73,7 @@ class KafkaTopic:
         receipt = batch_folder(self.receipts_folder, batch_id)
         if storage.exists(self.spark, receipt):
             return
-        origin = F.struct(*(name for name in messages.columns if name != "value"))
-        self._send(messages.select(F.to_json(origin).alias("key"), "value"))
+        self._send(messages.select(F.concat_ws(":", *MESSAGE_ID).alias("key"), "value"))
         storage.make_folder(self.spark, receipt)
 
     def _send(self, records: DataFrame) -> None:

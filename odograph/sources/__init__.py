@@ -1 +1 @@
-"""Where events come from: live Kafka topics and stored tables."""
+"""Where events come from: live Kafka topics, captures of them, and stored tables."""

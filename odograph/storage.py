@@ -27,6 +27,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target) and file_system.getFileStatus(target).isFile()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has been committed."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -47,7 +47,7 @@ class WindowCounts(RunningAggregate):
         self.duration = duration
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return window_counts(timed(usable_events(messages)), self.duration)
+        return window_counts(timed(usable_events(messages, "timestamp")), self.duration)
 
 
 class SlidingDelayRate(RunningAggregate):
@@ -79,7 +79,7 @@ class SlidingDelayRate(RunningAggregate):
             "avg_speed": F.avg("speed"),
         }
         return (
-            timed(usable_events(messages))
+            timed(usable_events(messages, "status", "timestamp"))
             .groupBy(F.window("event_time", self.duration, self.slide), "status")
             .agg(*named(measures))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -104,7 +104,7 @@ class StatusTotals(RunningAggregate):
             "avg_latitude": F.avg("latitude"),
             "avg_longitude": F.avg("longitude"),
         }
-        return usable_events(messages).groupBy("status").agg(*named(measures))
+        return usable_events(messages, "status").groupBy("status").agg(*named(measures))
 
 
 class ActiveFleet(RunningAggregate):
@@ -123,7 +123,7 @@ class ActiveFleet(RunningAggregate):
             for name, column in ids.items()
         }
         return (
-            timed(usable_events(messages))
+            timed(usable_events(messages, *ids.values(), "timestamp"))
             .groupBy(times.floor_time("event_time", times.HOUR).alias("hour_start"))
             .agg(F.count("*").alias("events"), *named(estimates))
         )
@@ -136,6 +136,8 @@ class ClosedMinutes(StreamJob):
     minute are dropped.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self, spark: SparkSession, folder: str, lateness: timedelta = timedelta(minutes=10)
     ) -> None:
@@ -146,7 +148,7 @@ class ClosedMinutes(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return (
-            not_postdated(timed(usable_events(messages)))
+            not_postdated(timed(usable_events(messages, "timestamp")))
             .withWatermark("event_time", times.interval_text(self.lateness))
             .groupBy(F.window("event_time", "1 minute"))
             .agg(F.count("*").alias("events"), F.avg("speed").alias("avg_speed"))

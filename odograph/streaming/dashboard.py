@@ -7,6 +7,7 @@ from odograph.analytics.dashboard import BUFFER_SIZE, PANELS, event_buffer, last
 from odograph.operators.sections import SECTION, stack_sections
 from odograph.sinks.reports import read_report, write_report
 from odograph.sinks.tables import AppendTable, batch_folder, committed_batches
+from odograph.sources.tables import DASHBOARD_TOPIC
 from odograph.streaming.job import StreamJob
 
 _BUFFER = """
@@ -19,6 +20,8 @@ _BUFFER = """
 class LiveDashboard(StreamJob):
     """Keeps the feed's last events, and writes all panels as a JSON report after each batch."""
 
+    topic = DASHBOARD_TOPIC
+
     def __init__(self, spark: SparkSession, folder: str, buffer_size: int = BUFFER_SIZE) -> None:
         super().__init__(spark, folder)
         self.buffer_size = buffer_size
@@ -29,18 +32,18 @@ class LiveDashboard(StreamJob):
         return messages
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.buffer.read_latest(before=batch_id)
+        earlier = self.buffer.read_batch(batch_id - 1)
         candidates = event_buffer(batch, self.buffer_size).unionByName(earlier)
         self.buffer.append(last_arrivals(candidates, self.buffer_size), batch_id)
 
         # The buffer has a fixed size; as one partition its panels need no shuffle.
-        events = self.buffer.read_latest(before=batch_id + 1).coalesce(1)
+        events = self.buffer.read_batch(batch_id).coalesce(1)
         panels = stack_sections({name: panel(events) for name, panel in PANELS.items()})
         write_report(panels, batch_folder(self.panels_folder, batch_id), PANELS)
 
     def panel(self, name: str) -> DataFrame:
         """One panel as it was last written; before the first refresh, as for an empty feed."""
-        blank = PANELS[name](self.buffer.read(before=0))
+        blank = PANELS[name](self.buffer.read_batch(-1))
         refreshes = committed_batches(self.spark, self.panels_folder)
         if not refreshes:
             return blank

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from odograph.functions import times
 from odograph.functions.columns import all_present
-from odograph.schema import EVENT, MESSAGE, MESSAGE_ID
+from odograph.schema import EVENT, EVENT_FIELDS, MESSAGE, MESSAGE_ID
 from odograph.sinks.tables import AppendTable
 from odograph.streaming.job import StreamJob, usable_events
 
@@ -25,6 +25,9 @@ class Deduplication(StreamJob):
     all its copies to one task. They are therefore thinned under a salt first.
     """
 
+    needs_arrival_order = True
+    has_large_state = True
+
     def __init__(self, spark: SparkSession, folder: str, memory: timedelta = times.DAY) -> None:
         super().__init__(spark, folder)
         self.memory = memory
@@ -35,7 +38,7 @@ class Deduplication(StreamJob):
         identity = ["vehicle_id", "timestamp"]
         own_key = F.when(~all_present(*identity), F.concat_ws(":", *MESSAGE_ID))
         return (
-            usable_events(messages)
+            usable_events(messages, *EVENT_FIELDS)
             .withColumns({"own_key": own_key, "salt": F.pmod(F.hash(*MESSAGE_ID), F.lit(_SALTS))})
             .withWatermark("kafka_time", times.interval_text(self.memory))
             .dropDuplicatesWithinWatermark([*identity, "own_key", "salt"])

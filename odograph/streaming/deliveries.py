@@ -6,7 +6,7 @@ can be spread over many tasks.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.analytics.deliveries import is_delivered
@@ -16,13 +16,15 @@ from odograph.functions.columns import all_present
 from odograph.operators.prepare import not_postdated, timed
 from odograph.operators.sequences import Sequences, max_of, min_of
 from odograph.schema import ARRIVAL_ORDER, ARRIVING, DELIVERED, MESSAGE_ID
-from odograph.sinks.tables import AppendTable, KeyedTable, matching
+from odograph.session import concurrently
+from odograph.sinks.tables import AppendTable, KeyedTable
 from odograph.storage import cached
 from odograph.streaming.job import StreamJob, continued, usable_events
 
 
-def _delivery_events(messages: DataFrame) -> DataFrame:
-    return usable_events(messages).where(all_present("delivery_id"))
+def _delivery_events(messages: DataFrame, *fields: str) -> DataFrame:
+    events = usable_events(messages, "delivery_id", "status", *fields)
+    return events.where(all_present("delivery_id"))
 
 
 class StatusTransitions(StreamJob):
@@ -32,6 +34,8 @@ class StatusTransitions(StreamJob):
     event is skipped, since the transition around it has already been counted.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.last_accepted = KeyedTable(
@@ -48,7 +52,7 @@ class StatusTransitions(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        events = not_postdated(timed(_delivery_events(messages)))
+        events = not_postdated(timed(_delivery_events(messages, "timestamp")))
         return events.select(*ARRIVAL_ORDER, "delivery_id", "event_time", "status")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +65,12 @@ class StatusTransitions(StreamJob):
                 .rows.where(F.col("event_time") >= F.col("last.event_time"))
                 .withColumn("prev_status", F.col("last.status"))
             )
-            self.counts.merge(count_transitions(accepted), batch_id, self._add_up)
             last = rows.groupBy("delivery_id").agg(F.max(report).alias("last"))
-            self.last_accepted.upsert(last.select("delivery_id", "last.*"), batch_id)
+            concurrently(
+                self.spark,
+                lambda: self.counts.merge(count_transitions(accepted), batch_id, self._add_up),
+                lambda: self.last_accepted.upsert(last.select("delivery_id", "last.*"), batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -81,6 +88,7 @@ class StalledDeliveries(StreamJob):
     watched; of a confirmed delivery, just the id is remembered.
     """
 
+    needs_arrival_order = True
     _REPORT = "vehicle_id string, status string, latitude double, longitude double"
 
     def __init__(
@@ -100,11 +108,11 @@ class StalledDeliveries(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return _delivery_events(messages).select(*self.watched.schema.names)
+        return _delivery_events(messages, "vehicle_id").select(*self.watched.schema.names)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         with continued(batch, self.confirmed, batch_id) as rows:
-            rows = rows.unionByName(self.watched.read_latest(before=batch_id))
+            rows = rows.unionByName(self.watched.read_batch(batch_id - 1))
             clock = F.lit(rows.agg(F.max(F.unix_micros("kafka_time"))).first()[0]).cast("long")
             heard_again = F.coalesce("next_kafka_time", F.timestamp_micros(clock))
             silence = times.micros_between("kafka_time", heard_again)
@@ -117,11 +125,14 @@ class StalledDeliveries(StreamJob):
                 .where(is_stalled | F.col("next_kafka_time").isNull())
                 .withColumn("silent_since", F.col("kafka_time"))
             )
+            confirmations = batch.where(is_delivered()).select("delivery_id", "status").distinct()
             with cached(quiet):
-                self.alerts.append(quiet.where(is_stalled), batch_id)
+                concurrently(
+                    self.spark,
+                    lambda: self.alerts.append(quiet.where(is_stalled), batch_id),
+                    lambda: self.confirmed.upsert(confirmations, batch_id),
+                )
                 self.watched.append(quiet.where(~is_stalled), batch_id)
-            confirmations = batch.where(is_delivered()).select("delivery_id", "status")
-            self.confirmed.upsert(confirmations.distinct(), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -134,9 +145,9 @@ class ArrivalMatching(StreamJob):
     a time slot as long as ``patience``. A batch revisits only the slots next to its own events.
     """
 
-    _EVENT = """
+    _SCHEMA = """
         kafka_partition int, kafka_offset bigint, delivery_id string, slot bigint,
-        event_time timestamp, is_confirmation boolean
+        event_time timestamp, is_confirmation boolean, delivered_time timestamp
     """
 
     def __init__(
@@ -144,14 +155,11 @@ class ArrivalMatching(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.patience = patience
-        self.confirmations = AppendTable(spark, f"{folder}/confirmations", self._EVENT)
-        self.notices = KeyedTable(
-            spark, f"{folder}/notices", f"{self._EVENT}, delivered_time timestamp", MESSAGE_ID
-        )
+        self.messages = KeyedTable(spark, f"{folder}/messages", self._SCHEMA, MESSAGE_ID)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        events = timed(_delivery_events(messages).where(F.col("status").isin(ARRIVING, DELIVERED)))
-        return events.select(
+        events = _delivery_events(messages, "timestamp")
+        return timed(events.where(F.col("status").isin(ARRIVING, DELIVERED))).select(
             *MESSAGE_ID,
             "delivery_id",
             times.slot_number("event_time", self.patience).alias("slot"),
@@ -160,21 +168,20 @@ class ArrivalMatching(StreamJob):
         )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(self._with_counterparts(batch, batch_id)) as rows:
-            # A notice sorts ahead of a confirmation of the same instant, which thus matches it.
-            order = ["event_time", "is_confirmation", *MESSAGE_ID]
-            confirmation_time = F.when(F.col("is_confirmation"), F.col("event_time"))
-            notices = (
-                Sequences.of(rows, ["delivery_id"], order)
-                .after(confirmed_at=min_of(confirmation_time))
-                .rows.where(~F.col("is_confirmation"))
-            )
-            earliest = F.least("delivered_time", self._if_in_time("confirmed_at"))
-            self.notices.upsert(notices.withColumn("delivered_time", earliest), batch_id)
-            self.confirmations.append(batch.where("is_confirmation"), batch_id)
+        # A notice sorts ahead of a confirmation of the same instant, which thus matches it.
+        order = ["event_time", "is_confirmation", *MESSAGE_ID]
+        confirmation_time = F.when(F.col("is_confirmation"), F.col("event_time"))
+        in_time = times.micros_between("event_time", "confirmed_at") <= times.micros(self.patience)
+        earliest = F.least("delivered_time", F.when(in_time, F.col("confirmed_at")))
+        with cached(batch), cached(self._counterparts(batch, batch_id)) as stored:
+            rows = batch.unionByName(stored, allowMissingColumns=True)
+            ordered = Sequences.of(rows, ["delivery_id"], order)
+            matched = ordered.after(confirmed_at=min_of(confirmation_time)).rows
+            self.messages.upsert(matched.withColumn("delivered_time", earliest), batch_id)
 
     def result(self) -> DataFrame:
-        return self.notices.read().select(
+        notices = self.messages.read().where(~F.col("is_confirmation"))
+        return notices.select(
             *MESSAGE_ID,
             "delivery_id",
             F.col("event_time").alias("arriving_time"),
@@ -182,20 +189,12 @@ class ArrivalMatching(StreamJob):
             times.seconds_between("event_time", "delivered_time").alias("wait_seconds"),
         )
 
-    def _if_in_time(self, confirmed_at: str) -> Column:
-        wait = times.micros_between("event_time", confirmed_at)
-        return F.when(wait <= times.micros(self.patience), F.col(confirmed_at))
-
-    def _with_counterparts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch, and the stored messages that could match one of its own."""
-
-        def slots(events: DataFrame, direction: int) -> DataFrame:
-            nearby = F.array(F.col("slot"), F.col("slot") + direction)
-            return events.select("delivery_id", F.explode(nearby).alias("slot"))
-
-        is_confirmation = F.col("is_confirmation")
-        notices = self.notices.lookup(slots(batch.where(is_confirmation), -1), before=batch_id)
-        confirmations = matching(
-            self.confirmations.read(before=batch_id), slots(batch.where(~is_confirmation), 1)
+    def _counterparts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored messages that could match one of the batch."""
+        adjacent = F.col("slot") + F.when(F.col("is_confirmation"), -1).otherwise(1)
+        wanted = batch.select(
+            "delivery_id",
+            (~F.col("is_confirmation")).alias("is_confirmation"),
+            F.explode(F.array("slot", adjacent)).alias("slot"),
         )
-        return batch.unionByName(confirmations).unionByName(notices, allowMissingColumns=True)
+        return self.messages.lookup(wanted, before=batch_id)

@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from odograph.functions.speeds import DEFAULT_DISTANCE_KM
 from odograph.operators.prepare import enrich
-from odograph.schema import ARRIVAL_ORDER, FEED_FIELDS
+from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS, FEED_FIELDS
+from odograph.session import concurrently
 from odograph.sinks.base import Sink
 from odograph.storage import cached
 from odograph.streaming.job import StreamJob, usable_events
@@ -19,9 +21,9 @@ logger = logging.getLogger(__name__)
 class Fanout(StreamJob):
     """Feeds all sinks from one query, so that each message is read and parsed once.
 
-    An error in any sink fails the batch and stops the job; the restart replays that batch. A sink
-    that cannot be opened is logged and skipped, and misses the events of this run. Name it in
-    ``required`` to refuse to start without it.
+    The sinks write side by side. An error in any fails the batch and stops the job; the restart
+    replays that batch. A sink that cannot be opened is logged and skipped, and misses the events
+    of this run. Name it in ``required`` to refuse to start without it.
     """
 
     def __init__(
@@ -47,17 +49,16 @@ class Fanout(StreamJob):
         return super().start(messages, **trigger)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        enriched = enrich(usable_events(messages), self.distance_km)
+        enriched = enrich(usable_events(messages, *EVENT_FIELDS), self.distance_km)
         return enriched.select(*ARRIVAL_ORDER, *FEED_FIELDS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if batch.isEmpty():
-                logger.info("batch %d has no usable events", batch_id)
-                return
-            for sink in self._open_sinks:
-                sink.write(batch, batch_id)
-                logger.info("batch %d is in %s", batch_id, sink.name)
+            events = batch.count()
+            if events:
+                writes = (partial(sink.write, batch, batch_id) for sink in self._open_sinks)
+                concurrently(self.spark, *writes)
+        logger.info("batch %d is done, with %d usable events", batch_id, events)
 
     def _opens(self, sink: Sink) -> bool:
         try:

@@ -10,14 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from odograph.operators.messages import decode_events
 from odograph.operators.prepare import clean
-from odograph.schema import ARRIVAL_ORDER
+from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS, MEASUREMENTS
+from odograph.session import default_settings
 from odograph.sinks.tables import KeyedTable
+from odograph.sources.tables import POSITION_TOPIC
 from odograph.storage import cached
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def usable_events(messages: DataFrame) -> DataFrame:
-    """The cleaned events of position messages, each with its arrival time and topic position."""
-    return clean(decode_events(messages.select(*ARRIVAL_ORDER, "value"))).drop("value")
+
+def usable_events(messages: DataFrame, *fields: str) -> DataFrame:
+    """The cleaned events of position messages, each with its arrival time and topic position.
+
+    Only the coordinates, the speed and ``fields`` are parsed.
+    """
+    wanted = [name for name in EVENT_FIELDS if name in (*MEASUREMENTS, *fields)]
+    return clean(decode_events(messages.select(*ARRIVAL_ORDER, "value"), wanted)).drop("value")
 
 
 @contextmanager
@@ -50,7 +64,12 @@ class StreamJob(ABC):
     A new instance for the same folder carries on where the last one stopped.
     """
 
+    topic = POSITION_TOPIC
     output_mode = "append"
+    # Whether the result is wrong if a batch holds messages that arrived before the last batch's.
+    needs_arrival_order = False
+    # Whether Spark's state for the job grows with the fleet, and so belongs outside the heap.
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -72,4 +91,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.process_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def expired_folders(self) -> list[str]:
+        """Outdated parts of the job's keyed tables. The job never removes them itself."""
+        tables = (value for value in vars(self).values() if isinstance(value, KeyedTable))
+        return [folder for table in tables for folder in table.expired_folders()]

@@ -1,19 +1,46 @@
-"""Replaying a captured topic through a streaming job, in the order the messages arrived.
+"""Running a streaming job over a captured topic, to backfill it or to try it out.
 
-A capture is a table whose rows lie in any order. A replay sorts them into *steps* of arrival time
-with one partitioned write, without a shuffle. Each step then becomes one micro-batch, read in
-parallel, and the job is stopped after it and resumed from its checkpoint for the next.
+A capture's rows lie in any order. Most jobs do not mind, and stream its files where they are. For a
+job that needs arrival order, the capture is first sorted into *steps* of arrival time by one
+partitioned write. Each step then becomes one micro-batch, which is read in parallel.
+
+Either way, a replay that is interrupted carries on when it is started again.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph import storage
 from odograph.functions import times
+from odograph.sources.captures import as_pattern, read_capture, stream_capture
 from odograph.streaming.job import StreamJob, run_to_end
 
-STEPS_SETTING = "spark.odograph.replaySteps"
-DEFAULT_STEPS = 3
+# About how many bytes of a capture go into one micro-batch.
+BATCH_BYTES_SETTING = "spark.odograph.replayBatchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
+
+def replay(job: StreamJob, capture: str, staging: str, step: Column | None = None) -> None:
+    """Feed all messages of ``capture`` to ``job``.
+
+    ``step`` cuts the batches in place of their size, and must not fall as ``kafka_time`` rises.
+    Steps, if any are needed, are kept below ``staging``, which belongs to this one capture.
+    """
+    spark = job.spark
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    if step is None and not job.needs_arrival_order:
+        run_to_end(job.start(stream_capture(spark, capture, batch_bytes), availableNow=True))
+        return
+
+    steps = f"{staging}/steps"
+    if not storage.is_complete(spark, steps):
+        _write_steps(spark, capture, staging, step, batch_bytes)
+    folders = [name for name in storage.child_names(spark, steps) if name.startswith("step=")]
+    for folder in sorted(folders, key=lambda name: int(name.removeprefix("step="))):
+        messages = stream_capture(spark, as_pattern(f"{steps}/{folder}"))
+        run_to_end(job.start(messages, availableNow=True))
 
 
 def daily_steps() -> Column:
@@ -21,29 +48,23 @@ def daily_steps() -> Column:
     return times.slot_number("kafka_time", times.DAY)
 
 
-def even_steps(messages: DataFrame, count: int | None = None) -> Column:
-    """At most ``count`` steps of about equal size. Messages of one instant share a step."""
-    count = count or int(messages.sparkSession.conf.get(STEPS_SETTING, str(DEFAULT_STEPS)))
+def even_steps(messages: DataFrame, count: int) -> Column:
+    """``count`` steps of equal duration, from the first arrival to the last."""
     arrival = F.unix_millis("kafka_time")
-    fractions = [number / count for number in range(1, count)]
-    cuts = messages.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
-    return sum(((arrival > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
+    return F.width_bucket(arrival, F.lit(first or 0), F.lit((last or 0) + 1), count)
 
 
-def replay(messages: DataFrame, job: StreamJob, step: Column, staging: str) -> None:
-    """Feed the table ``messages`` to ``job``, one step at a time.
-
-    ``step`` must not fall as ``kafka_time`` rises. ``staging`` is a new folder that belongs to
-    this capture: calling again with the same folder continues a replay that was interrupted.
-    """
-    spark = messages.sparkSession
-    if not storage.is_complete(spark, staging):
-        messages.withColumn("step", step).write.partitionBy("step").parquet(staging)
-    folders = [name for name in storage.child_names(spark, staging) if name.startswith("step=")]
-    folders.sort(key=lambda name: int(name.removeprefix("step=")))
-
-    for released in range(1, len(folders) + 1):
-        # The file source remembers what it has read, so only the newest folder is new to it.
-        visible = f"{staging}/{{{','.join(folders[:released])}}}"
-        stream = spark.readStream.schema(messages.schema).parquet(visible)
-        run_to_end(job.start(stream, availableNow=True))
+def _write_steps(
+    spark: SparkSession, capture: str, staging: str, step: Column | None, batch_bytes: int
+) -> None:
+    messages = read_capture(spark, capture)
+    batches = math.ceil(storage.size_in_bytes(spark, capture) / batch_bytes)
+    if step is None:
+        # Traffic peaks at about twice its mean, so steps are made half as long as the mean allows.
+        step = even_steps(messages, 2 * max(batches, 1))
+    stepped = messages.withColumn("step", step)
+    if batches > 1:
+        # Otherwise every task of a large capture would write a small file for every step.
+        stepped = stepped.hint("rebalance", "step")
+    storage.replace_table(stepped, staging, "steps", partition_by="step")

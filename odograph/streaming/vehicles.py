@@ -1,8 +1,9 @@
 """Jobs that follow each vehicle across micro-batches.
 
-Their state is a keyed table. A batch reads the rows of the vehicles it mentions, combines them with
-its events by ordinary aggregations and windows, and upserts the outcome. Unlike a per-key state
-function, this never hands all events of a flooding tracker to one task.
+Where a streaming aggregate cannot hold it, their state is a keyed table. A batch reads the rows of
+the vehicles it mentions, combines them with its events by ordinary aggregations and windows, and
+upserts the outcome. Unlike a per-key state function, this never hands all events of a flooding
+tracker to one task.
 """
 
 from datetime import timedelta
@@ -13,45 +14,88 @@ from pyspark.sql.types import StructType
 
 from odograph.functions import speeds, times
 from odograph.functions.columns import all_present, named
-from odograph.operators.prepare import not_postdated, timed
+from odograph.operators.prepare import CLOCK_TOLERANCE, not_postdated, timed
 from odograph.operators.sequences import Sequences, max_of
-from odograph.schema import ARRIVAL_ORDER, EVENT, MESSAGE, MESSAGE_ID
+from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, MESSAGE, MESSAGE_ID
+from odograph.session import concurrently
 from odograph.sinks.tables import AppendTable, KeyedTable
 from odograph.storage import cached
+from odograph.streaming.aggregates import RunningAggregate
 from odograph.streaming.job import StreamJob, continued, is_new, usable_events
 
 
-def _vehicle_events(messages: DataFrame) -> DataFrame:
-    return timed(usable_events(messages).where(all_present("vehicle_id")))
+def _vehicle_events(messages: DataFrame, *fields: str) -> DataFrame:
+    events = usable_events(messages, "vehicle_id", "timestamp", *fields)
+    return timed(events.where(all_present("vehicle_id")))
 
 
-class VehiclePositions(StreamJob):
+class VehiclePositions(RunningAggregate):
     """Every vehicle's latest report by event time. An older report never replaces a newer one."""
 
-    _REPORT = ("delivery_id", "driver_name", "latitude", "longitude", "speed", "status")
+    has_large_state = True
+    schema = """
+        vehicle_id string, event_time timestamp, delivery_id string, driver_name string,
+        latitude double, longitude double, speed double, status string, delay_flag boolean,
+        eta_minutes double
+    """
+    keys = ("vehicle_id",)
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        report = ("delivery_id", "driver_name", "latitude", "longitude", "speed", "status")
+        return (
+            not_postdated(_vehicle_events(messages, *report))
+            .groupBy("vehicle_id")
+            .agg(F.max(F.struct("event_time", *ARRIVAL_ORDER, *report)).alias("latest"))
+            .select("vehicle_id", "latest.*")
+            .withColumns({"delay_flag": speeds.is_delayed(), "eta_minutes": speeds.eta_minutes()})
+        )
+
+
+class SpeedingAlerts(StreamJob):
+    """One alert per vehicle and five minutes in which it was speeding in ``min_events`` reports.
+
+    A report that took longer than ``freshness`` to arrive is no cause for an alarm and is ignored.
+    The watermark allows for all others, so the alerts do not depend on where batches are cut.
+    """
+
+    needs_arrival_order = True
+    has_large_state = True
     _SCHEMA = """
-        vehicle_id string, event_time timestamp, kafka_time timestamp, kafka_partition int,
-        kafka_offset bigint, delivery_id string, driver_name string, latitude double,
-        longitude double, speed double, status string
+        vehicle_id string, window_start timestamp, speeding_events bigint, max_speed double,
+        latitude double, longitude double
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_events: int = 3,
+        freshness: timedelta = timedelta(minutes=5),
+    ) -> None:
         super().__init__(spark, folder)
-        self.positions = KeyedTable(spark, f"{folder}/positions", self._SCHEMA, ["vehicle_id"])
+        self.min_events = min_events
+        self.freshness = freshness
+        self.alerts = AppendTable(spark, f"{folder}/alerts", self._SCHEMA)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return not_postdated(_vehicle_events(messages))
+        is_fresh = times.micros_between("event_time", "kafka_time") <= times.micros(self.freshness)
+        peak = F.max(F.struct(F.col("speed").alias("max_speed"), "latitude", "longitude"))
+        return (
+            not_postdated(_vehicle_events(messages))
+            .where(is_fresh)
+            .withWatermark("event_time", times.interval_text(self.freshness + CLOCK_TOLERANCE))
+            .groupBy("vehicle_id", F.window("event_time", "5 minutes"))
+            .agg(F.count_if(speeds.is_speeding()).alias("speeding_events"), peak.alias("peak"))
+            .where(F.col("speeding_events") >= self.min_events)
+            .select("*", F.col("window.start").alias("window_start"), "peak.*")
+        )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.positions.merge(self._latest(batch), batch_id, self._latest)
+        self.alerts.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        derived = {"delay_flag": speeds.is_delayed(), "eta_minutes": speeds.eta_minutes()}
-        return self.positions.read().drop(*ARRIVAL_ORDER).withColumns(derived)
-
-    def _latest(self, reports: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("event_time", *ARRIVAL_ORDER, *self._REPORT)).alias("latest")
-        return reports.groupBy("vehicle_id").agg(latest).select("vehicle_id", "latest.*")
+        """The alerts so far, each with the place of its highest speed."""
+        return self.alerts.read()
 
 
 class VehicleTotals(StreamJob):
@@ -74,7 +118,7 @@ class VehicleTotals(StreamJob):
         self.totals.seed(self._totals_of(archived_events, is_live=False))
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return usable_events(messages).select(*self._KEYS, "speed")
+        return usable_events(messages, *self._KEYS).select(*self._KEYS, "speed")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.merge(self._totals_of(batch, is_live=True), batch_id, self._add_up)
@@ -177,6 +221,8 @@ class VehicleSessions(StreamJob):
 class LateMessages(StreamJob):
     """Routes events to a side table if they are over ``lateness`` behind their vehicle's newest."""
 
+    needs_arrival_order = True
+
     def __init__(
         self, spark: SparkSession, folder: str, lateness: timedelta = timedelta(minutes=10)
     ) -> None:
@@ -191,7 +237,7 @@ class LateMessages(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return not_postdated(_vehicle_events(messages))
+        return not_postdated(_vehicle_events(messages, *EVENT_FIELDS))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         with continued(batch, self.newest, batch_id) as rows:
@@ -199,11 +245,14 @@ class LateMessages(StreamJob):
             judged = ordered.before(newest_time=max_of("event_time")).rows.where(is_new())
             behind = times.micros_between("event_time", "newest_time")
             is_late = F.coalesce(behind > times.micros(self.lateness), F.lit(False))
+            newest = rows.groupBy("vehicle_id").agg(F.max("event_time").alias("event_time"))
             with cached(judged):
                 self.late.append(judged.where(is_late), batch_id)
-                self.on_time.append(judged.where(~is_late), batch_id)
-            newest = rows.groupBy("vehicle_id").agg(F.max("event_time").alias("event_time"))
-            self.newest.upsert(newest, batch_id)
+                concurrently(
+                    self.spark,
+                    lambda: self.on_time.append(judged.where(~is_late), batch_id),
+                    lambda: self.newest.upsert(newest, batch_id),
+                )
 
     def result(self) -> DataFrame:
         """The late messages, and how far behind each one was."""
