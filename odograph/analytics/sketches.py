@@ -91,8 +91,10 @@ def dominant_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
     most = F.lit(min(int(1 / cut_off) + 1, TRACKED_VALUES))
     merged = {x: F.call_function("approx_top_k_combine", x, tracked) for x in fields}
     tops = {x: F.call_function("approx_top_k_estimate", merged[x], most) for x in fields}
+    # Spark cannot combine no sketches at all; with a constant key, no input makes no group.
     candidates = (
-        partials.agg(F.sum("total_events").alias("total_events"), *named(tops))
+        partials.groupBy(F.lit("all"))
+        .agg(F.sum("total_events").alias("total_events"), *named(tops))
         .unpivot("total_events", list(fields), "field_name", "top")
         .select("field_name", F.inline("top").alias("field_value", "approx_events"), "total_events")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from odograph.functions.columns import ColumnOrName, as_column, is_finite
 
@@ -19,20 +19,20 @@ _PLAIN_VALUE = rf'("){_CHARACTERS}"|-?(?!0\d)(\d)\d*+(?:\.\d++)?+|(true|false|nu
 _PLAIN_MEMBER = rf'\G([{{,] *+"{_CHARACTERS}": *+)(?:{_PLAIN_VALUE})(?=[,}}])'
 
 
-def parse_enclosed(payload: ColumnOrName, shape: StructType | MapType) -> Column:
+def parse_enclosed(payload: ColumnOrName, shape: StructType | MapType | ArrayType) -> Column:
     """Parse UTF-8 bytes or text as the first element of ``[<payload>,null]``.
 
     On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``{}`` from
-    broken text. Enclosed like this, only a single well-formed object gives a two-element array
-    with a first element, which :func:`enclosed_object` extracts.
+    broken text. Enclosed like this, only a single well-formed value of the given shape gives a
+    two-element array with a first element, which :func:`enclosed_value` extracts.
     """
     text = F.try_validate_utf8(as_column(payload).cast("string"))
     enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
     return F.from_json(enclosed, ArrayType(shape), _JSON_OPTIONS)
 
 
-def enclosed_object(parsed: ColumnOrName) -> Column:
-    """The object that :func:`parse_enclosed` found; null if the payload was anything else."""
+def enclosed_value(parsed: ColumnOrName) -> Column:
+    """The value that :func:`parse_enclosed` found; null if the payload was anything else."""
     return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
 
 
@@ -42,7 +42,7 @@ def json_objects(text: ColumnOrName) -> Column:
     Elements of a list that are not objects become null, so that the others keep their places.
     """
     text = as_column(text)
-    elements = F.from_json(text, "array<string>", _JSON_OPTIONS)
+    elements = _parse_whole(text, ArrayType(StringType()))
     # A quoted element loses its quotes above and could pass for an object. Only the rare lists
     # that may hold one are parsed a second time, with types.
     typed = F.from_json(text, "array<variant>", _JSON_OPTIONS)
@@ -54,10 +54,13 @@ def json_objects(text: ColumnOrName) -> Column:
             element.startswith("{") & (json_type(value) != "string"), element
         ),
     )
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    is_list = trimmed.startswith("[") & trimmed.endswith("]")
-    is_object = enclosed_object(parse_enclosed(text, StructType())).isNotNull()
-    return F.when(is_list, listed).when(is_object, F.array(text))
+    is_object = _parse_whole(text, StructType()).isNotNull()
+    return F.when(text.rlike(r"^\s*\["), listed).when(is_object, F.array(text))
+
+
+def _parse_whole(text: Column, shape: StructType | ArrayType) -> Column:
+    # Passing the parsed array through a lambda keeps Spark from parsing it once per mention.
+    return F.transform(F.array(parse_enclosed(text, shape)), enclosed_value)[0]
 
 
 def json_outline(payload: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
 from odograph.functions.columns import computed_once
-from odograph.functions.payloads import enclosed_object, lenient_number, parse_enclosed
+from odograph.functions.payloads import enclosed_value, lenient_number, parse_enclosed
 from odograph.functions.times import parse_event_time
 from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, FEED_EVENT, FEED_FIELDS
 
@@ -23,7 +23,7 @@ _FEED_WITH_NUMBERS_AS_TEXT = StructType(
 def with_payload(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Add ``payload``: the JSON object in ``value``, or null if the value is anything else."""
     parsed = messages.withColumn("payload", computed_once(parse_enclosed("value", shape)))
-    return parsed.withColumn("payload", enclosed_object("payload"))
+    return parsed.withColumn("payload", enclosed_value("payload"))
 
 
 def decode_events(

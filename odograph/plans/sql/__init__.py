@@ -34,7 +34,11 @@ def has_statement(plan: str) -> bool:
 
 def statement(plan: str) -> str:
     """The complete SQL statement for a plan. Its timestamps are in UTC and carry no zone."""
-    body = files(__name__).joinpath(f"{plan}.sql").read_text(encoding="utf-8")
+    return with_shared(files(__name__).joinpath(f"{plan}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared(body: str) -> str:
+    """A query preceded by the shared table expressions that it uses."""
     definitions: list[str] = []
     for name in reversed(_SHARED):
         if re.search(rf"\b(?:FROM|JOIN) {name}\b", " ".join([body, *definitions])):

@@ -7,6 +7,7 @@ Each application makes one folder of its own there, which is removed when the ap
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +109,12 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def _reads_from(rows: DataFrame, folder: str) -> bool:
+    file_system, target = _resolve(rows.sparkSession, folder)
+    location = file_system.makeQualified(target).toUri().getRawPath()
+    return any(urlsplit(file).path.startswith(f"{location}/") for file in rows.inputFiles())
+
+
 def replace_table(
     rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
@@ -116,6 +123,8 @@ def replace_table(
     Anything else in ``output_dir`` is left alone.
     """
     folder = f"{output_dir}/{name}"
+    if exists(rows.sparkSession, folder) and _reads_from(rows, folder):
+        raise ValueError(f"the job would replace its own input in {folder}; choose another folder")
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

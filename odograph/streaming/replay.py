@@ -38,9 +38,10 @@ def replay(job: StreamJob, capture: str, staging: str, step: Column | None = Non
     if not storage.is_complete(spark, steps):
         _write_steps(spark, capture, staging, step, batch_bytes)
     folders = [name for name in storage.child_names(spark, steps) if name.startswith("step=")]
-    for folder in sorted(folders, key=lambda name: int(name.removeprefix("step="))):
-        messages = stream_capture(spark, as_pattern(f"{steps}/{folder}"))
-        run_to_end(job.start(messages, availableNow=True))
+    folders.sort(key=lambda name: int(name.removeprefix("step=")))
+    # An empty capture has no steps, but the job still starts once and opens its sinks.
+    for path in [as_pattern(f"{steps}/{folder}") for folder in folders] or [capture]:
+        run_to_end(job.start(stream_capture(spark, path), availableNow=True))
 
 
 def daily_steps() -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from odograph.operators.sequences import HOT_SHARE_SETTING, SLICE_ROWS_SETTING
 from odograph.session import create_session
-from tests.support import settings
+from tests import odd_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,32 +15,61 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     session = create_session(
         "odograph-tests",
-        master="local[*]",
+        # A task gets a second attempt, as on a cluster.
+        master="local[*,2]",
         config={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(home / "shared"))
     return session
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_data_dir() -> str:
+def large_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make a key of a dozen rows count as hot, so that small inputs take the sliced path."""
     with settings(spark, {SLICE_ROWS_SETTING: "8", HOT_SHARE_SETTING: "0"}):
         yield
+
+
+@pytest.fixture
+def far_time_zone(spark: SparkSession) -> Iterator[None]:
+    """A session zone that is not a whole number of hours from UTC."""
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        yield
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each folder of tables in turn. The odd one is also run under awkward settings."""
+    if request.param == "odd":
+        request.getfixturevalue("tiny_slices")
+        request.getfixturevalue("far_time_zone")
+    return request.getfixturevalue(f"{request.param}_dir")

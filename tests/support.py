@@ -2,19 +2,23 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from odograph import schema
 from odograph.operators import prepare
-from odograph.sources.tables import SCHEMAS
+from odograph.plans import sql
+from odograph.sources.tables import SCHEMAS, table_path
 
 START = datetime(2025, 3, 3, 8, tzinfo=UTC)
 
@@ -83,6 +87,18 @@ def messages(
     return frame(spark, message_rows(values, arrivals), schema.MESSAGE)
 
 
+def write_capture(path: Path, captured: Iterable[Mapping]) -> str:
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(captured, schema.MESSAGE), path)
+    return str(path)
+
+
+def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind: str) -> list:
+    """What a column function makes of each value."""
+    inputs = frame(spark, [(value,) for value in values], f"x {kind}")
+    return [row["y"] for row in records(inputs.select(function(inputs.x).alias("y")))]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
@@ -99,14 +115,42 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Make ``folder`` a data folder. The tables that are not given are empty."""
+    for name, shape in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), shape), table_path(str(folder), name))
+    return str(folder)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
+def select(query: str, data_dir: str) -> list[dict]:
+    """The rows of a DuckDB query that may use the shared table expressions."""
+    return records(run_sql(sql.with_shared(query), data_dir))
+
+
+def report_section(report: Path, section: str) -> list[dict]:
+    """The records of one section of a JSON report, read without Spark."""
+    folder = report / f"section={section}"
+    assert folder.is_dir()
+    lines = (line for file in folder.glob("*.json") for line in file.read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
+
+
+def grouped(items: Iterable[dict], key: str | Callable[[dict], object]) -> dict[object, list[dict]]:
+    """Rows by the value of a column or function, each group in its given order."""
+    groups = defaultdict(list)
+    for item in items:
+        groups[item[key] if isinstance(key, str) else key(item)].append(item)
+    return dict(groups)
+
+
 def records(table: DataFrame | pa.Table) -> list[dict]:
     """Rows as dicts, with all times in UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
