@@ -10,7 +10,7 @@ from odograph.analytics.deliveries import is_delivered
 from odograph.analytics.tracks import DELIVERY_TRACK, legs
 from odograph.functions import geo, speeds, times
 from odograph.functions.columns import all_of, all_present, named, same_values
-from odograph.operators.clustering import nearest_centre, refine_centres
+from odograph.operators.clustering import refine_centres, with_nearest_centre
 from odograph.operators.components import with_components
 from odograph.operators.cubes import CUBE, CubeGrid
 from odograph.operators.sequences import Sequences, max_of
@@ -172,9 +172,9 @@ def dropoff_hubs(points: DataFrame, hubs: int = 8, iterations: int = 10) -> Data
 
     starts = [(row.latitude, row.longitude) for row in busiest]
     centres = refine_centres(dropoffs, _POSITION, starts, iterations)
-    assigned = dropoffs.select(nearest_centre(_POSITION, centres).alias("hub_no"))
+    assigned = with_nearest_centre(dropoffs, _POSITION, centres)
     sites = [
-        F.struct(F.lit(number), *map(F.lit, centre), F.count_if(F.col("hub_no") == number))
+        F.struct(F.lit(number), *map(F.lit, centre), F.count_if(F.col("centre_no") == number))
         for number, centre in enumerate(centres, start=1)
     ]
     listed = assigned.agg(F.array(*sites).alias("sites")).select(F.inline("sites"))

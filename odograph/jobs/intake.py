@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
-from odograph.functions.columns import all_present, named
+from odograph.functions.columns import all_present, computed_once, named
 from odograph.functions.payloads import json_objects, lenient_number
 from odograph.functions.times import respelled_time
 from odograph.operators.messages import check_required_fields, decode_events, with_payload
@@ -91,6 +91,7 @@ def recover_messages(quarantined: DataFrame) -> DataFrame:
         return lenient_number(text) if name in MEASUREMENTS else text
 
     parsed = with_payload(unwrapped, MapType(StringType(), StringType()))
-    events = parsed.select(*ARRIVAL_ORDER, *named({name: corrected(name) for name in EVENT_FIELDS}))
+    event = F.struct(*named({name: corrected(name) for name in EVENT_FIELDS}))
+    events = parsed.withColumn("event", computed_once(event)).select(*ARRIVAL_ORDER, "event.*")
     value = F.to_json(F.struct(*EVENT_FIELDS)).cast("binary").alias("value")
     return check_required_fields(events).where("accepted").select(*ARRIVAL_ORDER, value)

@@ -2,21 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions.columns import computed_once
+
 Centres = list[tuple[float, ...]]
 
 
-def nearest_centre(dimensions: Sequence[str], centres: Centres) -> Column:
-    """The number, from 1, of the centre nearest to each row. Ties go to the smaller number."""
-    distances = F.array(
-        *(
-            sum(F.pow(F.col(name) - value, 2) for name, value in zip(dimensions, centre))
-            for centre in centres
+def with_nearest_centre(
+    points: DataFrame, dimensions: Sequence[str], centres: Centres
+) -> DataFrame:
+    """Add ``centre_no``: the number, from 1, of the nearest centre. Ties go to the smaller number.
+
+    The centres enter as a column. As constants they would make Spark compile and warm up new code
+    in every iteration.
+    """
+    distances = (
+        " + ".join(
+            f"pow(`{name}` - centres[{number * len(dimensions) + axis}], 2)"
+            for axis, name in enumerate(dimensions)
         )
+        for number in range(len(centres))
+    )
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    return (
+        points.withColumn("centres", computed_once(F.lit(np.ravel(centres))))
+        .withColumn("distances", F.array(*map(F.expr, distances)))
+        .select(*points.columns, nearest.alias("centre_no"))
     )
-    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def refine_centres(
@@ -27,7 +42,7 @@ def refine_centres(
     A centre without points stays. Each iteration is one aggregation that returns a row per centre.
     """
     for _ in range(iterations):
-        members = points.groupBy(nearest_centre(dimensions, centres))
+        members = with_nearest_centre(points, dimensions, centres).groupBy("centre_no")
         means = {row[0]: tuple(row[1:]) for row in members.avg(*dimensions).collect()}
         moved = [means.get(number, centre) for number, centre in enumerate(centres, start=1)]
         if moved == centres:

@@ -27,10 +27,11 @@ from pyspark.sql.types import ArrayType
 
 from odograph.functions.columns import ColumnOrName, as_column, same_values
 
-# Keys with fewer rows than this are not worth slicing.
+# Slices hold at least about this many rows, and a key is not worth cutting into fewer than four.
 SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-# Nor are keys with a smaller share of all rows; by default, that of one shuffle partition.
+DEFAULT_SLICE_ROWS = 12_000
+_FEWEST_SLICES = 4
+# Nor is a key with a smaller share of all rows; by default, that of one shuffle partition.
 HOT_SHARE_SETTING = "spark.odograph.hotKeyShare"
 
 _SPANS_PER_SLICE = 8
@@ -222,7 +223,7 @@ def _own_slice() -> Column:
 
 
 def _find_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Marks | None:
-    """Sample the rows. A key is hot if it overfills both a slice and a shuffle partition."""
+    """Sample the rows. A key is hot if it fills several slices and a whole shuffle partition."""
     settings = rows.sparkSession.conf
     slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
@@ -240,7 +241,7 @@ def _find_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _
     )
     # As JSON, marks return to Spark exactly as they were, whatever Python would make of their types.
     drawn = sample.orderBy("mark").select("key_hash", F.to_json("mark", _EXACT_TIMES)).collect()
-    enough = max(_SPANS_PER_SLICE, hot_share * len(drawn))
+    enough = max(_FEWEST_SLICES * _SPANS_PER_SLICE, hot_share * len(drawn))
     hot_keys = {key for key, count in Counter(key for key, _ in drawn).items() if count > enough}
     if not hot_keys:
         return None

@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from odograph.functions import times
 from odograph.functions.columns import named
@@ -56,7 +57,8 @@ def gps_stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         " delay_flag boolean, count bigint"
     )
     stored = FolderTrackingSink(spark, settings["TRACKING_DIR"]).read()
-    published = with_payload(FolderTopic(spark, settings["FEED_DIR"]).read(), FEED_EVENT)
+    figures = StructType([FEED_EVENT[name] for name in ("speed", "delay_flag", "eta_minutes")])
+    published = with_payload(FolderTopic(spark, settings["FEED_DIR"]).read(), figures)
 
     per_event = (F.lit(1), F.col("delay_flag").cast("long"), "speed", "eta_minutes")
     contributions = {

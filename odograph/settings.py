@@ -16,7 +16,7 @@ from odograph.sinks.base import Sink
 from odograph.sinks.console import ConsoleSink
 from odograph.sinks.reports import ReportSink
 from odograph.sinks.topics import FeedSink, FolderTopic, KafkaTopic, Topic
-from odograph.sinks.tracking import FolderTrackingSink, JdbcTrackingSink, TrackingSink
+from odograph.sinks.tracking import FolderTrackingSink, JdbcTrackingSink
 from odograph.sources.tables import DASHBOARD_TOPIC, TRACKING_TABLE
 
 _DATABASE_SETTINGS = ("DB_HOST", "DB_PORT", "DB_NAME", "DB_USER", "DB_PASSWORD")
@@ -56,7 +56,7 @@ def configured_sinks(spark: SparkSession, settings: Mapping[str, str], job_dir:
     ]
 
 
-def _tracking_sink(spark: SparkSession, settings: Mapping[str, str]) -> TrackingSink:
+def _tracking_sink(spark: SparkSession, settings: Mapping[str, str]) -> Sink:
     if folder := settings.get("TRACKING_DIR"):
         return FolderTrackingSink(spark, folder)
     url = "jdbc:postgresql://{DB_HOST}:{DB_PORT}/{DB_NAME}".format_map(settings)

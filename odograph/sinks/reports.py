@@ -25,8 +25,8 @@ def write_report(records: DataFrame, folder: str, sections: Iterable[str]) -> No
     """Write stacked sections in place of an earlier report. An empty section is an empty folder."""
     spark = records.sparkSession
     stamped = records.withColumn("last_updated", instant(datetime.now(UTC)))
-    writer = stamped.write.options(partitionOverwriteMode="static", **_JSON_OPTIONS)
-    writer.mode("overwrite").partitionBy(SECTION).json(folder)
+    writer = storage.folder_writer(stamped, "overwrite").options(**_JSON_OPTIONS)
+    writer.partitionBy(SECTION).json(folder)
     written = storage.child_names(spark, folder)
     for name in {f"{SECTION}={section}" for section in sections}.difference(written):
         storage.make_folder(spark, f"{folder}/{name}")

@@ -1,8 +1,8 @@
 """Parquet tables that micro-batches write to.
 
 Each batch owns one folder, ``batch_id=<n>``, and counts only once Spark has committed it. A batch
-that is replayed reads what earlier batches wrote and rewrites its own folder, so it has the same
-effect however often it runs.
+that is replayed reads what earlier batches wrote and touches only its own folder, so it has the
+same effect however often it runs.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,12 +22,11 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder}/{BATCH_ID}={batch_id}"
 
 
-def committed_batches(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     """The ids of the batches that are completely written to ``folder``, ascending."""
     prefix = f"{BATCH_ID}="
     names = (name for name in storage.child_names(spark, folder) if name.startswith(prefix))
-    found = sorted(int(name.removeprefix(prefix)) for name in names)
-    ids = [batch_id for batch_id in found if before is None or batch_id < before]
+    ids = sorted(int(name.removeprefix(prefix)) for name in names)
     # A stream never moves past a batch that failed, so only the last can be half written.
     if ids and not storage.is_complete(spark, batch_folder(folder, ids[-1])):
         ids.pop()
@@ -43,17 +42,26 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.mode("overwrite").parquet(batch_folder(self.folder, batch_id))
+        """Store a batch's rows in place of whatever an earlier attempt at it stored."""
+        self._write(rows, batch_id, "overwrite")
+
+    def append_missing(self, rows: DataFrame, batch_id: int, identity: Sequence[str]) -> None:
+        """Store those of a batch's rows that no earlier attempt stored.
+
+        No file is ever replaced, so a reader that follows the folder sees each row once.
+        """
+        if storage.exists(self.spark, batch_folder(self.folder, batch_id)):
+            rows = rows.join(self.read_batch(batch_id), list(identity), "left_anti")
+        self._write(rows, batch_id, "append")
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        return committed_batches(self.spark, self.folder, before)
+    def batch_ids(self) -> list[int]:
+        return committed_batches(self.spark, self.folder)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batch_ids()).drop(BATCH_ID)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, for a state that every batch restates; none before the first."""
+        """The rows of one batch; none for the batch before the first."""
         return self.read_batches([batch_id] if batch_id >= 0 else []).drop(BATCH_ID)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
@@ -65,12 +73,17 @@ class AppendTable:
         folders = (batch_folder(self.folder, batch_id) for batch_id in batch_ids)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
 
+    def _write(self, rows: DataFrame, batch_id: int, mode: str) -> None:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        storage.folder_writer(typed, mode).parquet(batch_folder(self.folder, batch_id))
+
 
 class KeyedTable:
-    """A table with one row per key, which batches update.
+    """A table with one row per key, which every batch of one stream updates.
 
-    A batch writes only the rows it changes, to ``changes``. Every so often the whole table is
-    written to ``snapshots``, so a reader needs one snapshot and a few batches of changes.
+    A batch writes only the rows it changes, to ``changes``. Every ``snapshot_every`` batches, the
+    table as it was before is first written to ``snapshots``. A reader thus needs one snapshot and a
+    few batches of changes, and a batch knows which without listing any folder.
     """
 
     def __init__(
@@ -81,6 +94,7 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 20,
     ) -> None:
+        self.spark = spark
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         stored = StructType.fromDDL(f"{schema}, {_DELETED} boolean")
@@ -89,19 +103,18 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been started already."""
-        if not self._snapshots.batch_ids() and not self._changes.batch_ids():
-            self._write_snapshot(rows, -1)
+        if not self._is_seeded() and not self._changes.batch_ids():
+            self._write_snapshot(rows, 0)
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_if: Column | None = None) -> None:
         """Store ``rows``, one per key, in place of any earlier rows with their keys.
 
         A row that meets ``delete_if`` removes its key instead.
         """
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self._write_snapshot(self.read(before=batch_id), batch_id)
         deleted = F.lit(False) if delete_if is None else delete_if
         self._changes.append(rows.withColumn(_DELETED, deleted), batch_id)
-        _, changes = self._current_batches(before=batch_id + 1)
-        if len(changes) >= self.snapshot_every:
-            self._write_snapshot(self.read(before=batch_id + 1), batch_id)
 
     def merge(
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
@@ -113,9 +126,9 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was when batch ``before`` began."""
-        return self._newest(self._versions(before))
+        return self._newest(self._versions(self._last_batch() + 1 if before is None else before))
 
-    def lookup(self, probe: DataFrame, before: int | None = None) -> DataFrame:
+    def lookup(self, probe: DataFrame, before: int) -> DataFrame:
         """The rows that equal some row of ``probe`` in all its columns; null matches null.
 
         The values of those columns must never change for a key.
@@ -126,26 +139,31 @@ class KeyedTable:
 
     def expired_folders(self) -> list[str]:
         """Folders that neither a reader nor a replay needs, for a retention job to clear."""
-        snapshots = self._snapshots.batch_ids()
-        if len(snapshots) < 2:
-            return []
-        changes = self._changes.batch_ids(before=snapshots[-2] + 1)
-        return [batch_folder(self._snapshots.folder, number) for number in snapshots[:-2]] + [
-            batch_folder(self._changes.folder, number) for number in changes
+        first_needed = self._snapshot_before(self._last_batch())
+        return [
+            batch_folder(table.folder, batch_id)
+            for table in (self._snapshots, self._changes)
+            for batch_id in table.batch_ids()
+            if batch_id < first_needed
         ]
 
+    def _is_seeded(self) -> bool:
+        return storage.is_complete(self.spark, batch_folder(self._snapshots.folder, 0))
+
+    def _last_batch(self) -> int:
+        return max(self._changes.batch_ids(), default=-1)
+
+    def _snapshot_before(self, batch_id: int) -> int:
+        return max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every
+
     def _write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
         self._snapshots.append(rows.withColumn(_DELETED, F.lit(False)), batch_id)
 
-    def _current_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches of changes made since."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        changes = self._changes.batch_ids(before)
-        return snapshot, [number for number in changes if not snapshot or number > snapshot[0]]
-
-    def _versions(self, before: int | None) -> DataFrame:
-        snapshot, changes = self._current_batches(before)
-        return self._changes.read_batches(changes).union(self._snapshots.read_batches(snapshot))
+    def _versions(self, before: int) -> DataFrame:
+        first = self._snapshot_before(before)
+        snapshot = self._snapshots.read_batches([first] if first or self._is_seeded() else [])
+        changes = self._changes.read_batches(range(first, before))
+        return changes.union(snapshot.withColumn(BATCH_ID, F.lit(-1)))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one version per folder read.

@@ -19,7 +19,7 @@ class Topic(Protocol):
         """Raise if nothing can be published."""
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Publish each row's ``value``, unless this batch has been published before.
+        """Publish each row's ``value``, unless an earlier attempt at this batch has done so.
 
         A row's time, partition and offset are those of the message or response it was made from.
         """
@@ -38,8 +38,7 @@ class FolderTopic:
         storage.make_folder(self.spark, self.folder)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        if not storage.is_complete(self.spark, batch_folder(self.folder, batch_id)):
-            self._messages.append(messages, batch_id)
+        self._messages.append_missing(messages, batch_id, MESSAGE_ID)
 
     def read(self) -> DataFrame:
         return self._messages.read()

@@ -4,7 +4,6 @@ Beside its ten columns, each row records the batch and the topic position that i
 lets a replayed batch add just the rows that its earlier attempt did not get to store.
 """
 
-from abc import abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,62 +14,31 @@ from odograph import storage
 from odograph.operators.prepare import tracking_rows
 from odograph.schema import MESSAGE, MESSAGE_ID, TRACKING_FIELDS, TRACKING_ROW
 from odograph.sinks.base import Sink
-from odograph.sinks.tables import BATCH_ID, batch_folder
+from odograph.sinks.tables import BATCH_ID, AppendTable
 
-STORED_ROW = StructType([*TRACKING_ROW, *(MESSAGE[x] for x in MESSAGE_ID)]).add(BATCH_ID, "long")
+_STORED_ROW = StructType([*TRACKING_ROW, *(MESSAGE[name] for name in MESSAGE_ID)])
 
 
-class TrackingSink(Sink):
-    """Appends each message's event to the tracking table exactly once."""
+class FolderTrackingSink(Sink):
+    """The tracking table as Parquet files, partitioned by batch."""
 
     name = "tracking_table"
 
-    def write(self, events: DataFrame, batch_id: int) -> None:
-        rows = tracking_rows(events, *MESSAGE_ID).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        stored = self._stored_batch(batch_id)
-        if stored is not None:
-            rows = rows.join(stored.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
-        self._append(rows.select(*STORED_ROW.names), batch_id)
-
-    def read(self) -> DataFrame:
-        """The table's rows, without the bookkeeping columns."""
-        return self._stored().select(*TRACKING_FIELDS)
-
-    @abstractmethod
-    def _stored(self) -> DataFrame: ...
-
-    @abstractmethod
-    def _stored_batch(self, batch_id: int) -> DataFrame | None:
-        """What earlier attempts at the batch have stored, if anything."""
-
-    @abstractmethod
-    def _append(self, rows: DataFrame, batch_id: int) -> None: ...
-
-
-class FolderTrackingSink(TrackingSink):
-    """The tracking table as Parquet files, partitioned by batch."""
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
+        self._table = AppendTable(spark, folder, _STORED_ROW)
 
     def open(self) -> None:
-        storage.make_folder(self.spark, self.folder)
+        storage.make_folder(self._table.spark, self._table.folder)
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(STORED_ROW).parquet(self.folder)
-
-    def _stored_batch(self, batch_id: int) -> DataFrame | None:
-        folder = batch_folder(self.folder, batch_id)
-        if not storage.exists(self.spark, folder):
-            return None
-        return self.spark.read.schema(STORED_ROW).parquet(folder)
+    def write(self, events: DataFrame, batch_id: int) -> None:
+        self._table.append_missing(tracking_rows(events, *MESSAGE_ID), batch_id, MESSAGE_ID)
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.drop(BATCH_ID).write.mode("append").parquet(batch_folder(self.folder, batch_id))
+    def read(self) -> DataFrame:
+        """The table's rows, without the bookkeeping columns."""
+        return self._table.read().select(*TRACKING_FIELDS)
 
 
-class JdbcTrackingSink(TrackingSink):
+class JdbcTrackingSink(Sink):
     """The tracking table in a database, written by the executors over at most ``connections``.
 
     ``options`` go to Spark's JDBC connector, for example ``user``, ``password`` and ``driver``.
@@ -79,6 +47,8 @@ class JdbcTrackingSink(TrackingSink):
     the replay then completes.
     """
 
+    name = "tracking_table"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -95,14 +65,22 @@ class JdbcTrackingSink(TrackingSink):
 
     def open(self) -> None:
         """Create the table if it is absent; fail if it is unreachable or lacks a column."""
-        self._append(self.spark.createDataFrame([], STORED_ROW), batch_id=0)
+        self._insert(self.spark.createDataFrame([], _STORED_ROW), batch_id=0)
+
+    def write(self, events: DataFrame, batch_id: int) -> None:
+        rows = tracking_rows(events, *MESSAGE_ID)
+        stored = self._stored().where(F.col(BATCH_ID) == batch_id).select(*MESSAGE_ID)
+        if not stored.isEmpty():
+            rows = rows.join(stored, list(MESSAGE_ID), "left_anti")
+        self._insert(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """The table's rows, without the bookkeeping columns."""
+        return self._stored().select(*TRACKING_FIELDS)
 
     def _stored(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.options)
 
-    def _stored_batch(self, batch_id: int) -> DataFrame | None:
-        stored = self._stored().where(F.col(BATCH_ID) == batch_id)
-        return None if stored.isEmpty() else stored
-
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.jdbc(self.url, self.table, mode="append", properties=self.options)
+    def _insert(self, rows: DataFrame, batch_id: int) -> None:
+        numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        numbered.write.jdbc(self.url, self.table, mode="append", properties=self.options)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,8 +39,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def folder_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer that marks its commit and overwrites whole folders, whatever Spark's settings."""
+    options = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        "partitionOverwriteMode": "static",
+    }
+    return rows.write.options(**options).mode(mode)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` has been committed."""
+    """Whether a :func:`folder_writer` has committed to ``folder``."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -125,8 +134,7 @@ def replace_table(
     folder = f"{output_dir}/{name}"
     if exists(rows.sparkSession, folder) and _reads_from(rows, folder):
         raise ValueError(f"the job would replace its own input in {folder}; choose another folder")
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
+    folder_writer(rows, "overwrite").parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,7 +1,10 @@
 """Dropping resent events from the live stream."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,17 +15,12 @@ from odograph.schema import EVENT, EVENT_FIELDS, MESSAGE, MESSAGE_ID
 from odograph.sinks.tables import AppendTable
 from odograph.streaming.job import StreamJob, usable_events
 
-_SALTS = 1024
-
 
 class Deduplication(StreamJob):
     """Lets one message through per vehicle and timestamp text, remembering each for ``memory``.
 
     Memory is measured in arrival time, which a tracker's clock cannot disturb. A message that lacks
     its vehicle or timestamp cannot be recognised again and always passes.
-
-    Spark does not pre-aggregate before it deduplicates, so a tracker stuck on one report would send
-    all its copies to one task. They are therefore thinned under a salt first.
     """
 
     needs_arrival_order = True
@@ -35,14 +33,13 @@ class Deduplication(StreamJob):
         self.events = AppendTable(spark, f"{folder}/events", schema)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        identity = ["vehicle_id", "timestamp"]
-        own_key = F.when(~all_present(*identity), F.concat_ws(":", *MESSAGE_ID))
+        identity = ["vehicle_id", "timestamp", "own_key"]
+        own_key = F.when(~all_present("vehicle_id", "timestamp"), F.concat_ws(":", *MESSAGE_ID))
+        events = usable_events(messages, *EVENT_FIELDS).withColumn("own_key", own_key)
         return (
-            usable_events(messages, *EVENT_FIELDS)
-            .withColumns({"own_key": own_key, "salt": F.pmod(F.hash(*MESSAGE_ID), F.lit(_SALTS))})
+            _thinned(events, identity)
             .withWatermark("kafka_time", times.interval_text(self.memory))
-            .dropDuplicatesWithinWatermark([*identity, "own_key", "salt"])
-            .dropDuplicatesWithinWatermark([*identity, "own_key"])
+            .dropDuplicatesWithinWatermark(identity)
         )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -50,3 +47,19 @@ class Deduplication(StreamJob):
 
     def result(self) -> DataFrame:
         return self.events.read()
+
+
+def _thinned(events: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop the copies that share an Arrow batch, before they are shuffled.
+
+    Spark does not pre-aggregate when it deduplicates a stream, so a tracker that is stuck on one
+    report would otherwise send all its copies to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return events.mapInArrow(first_copies, events.schema)

@@ -21,7 +21,7 @@ from odograph.session import concurrently
 from odograph.sinks.tables import AppendTable, KeyedTable
 from odograph.storage import cached
 from odograph.streaming.aggregates import RunningAggregate
-from odograph.streaming.job import StreamJob, continued, is_new, usable_events
+from odograph.streaming.job import StreamJob, continued, usable_events
 
 
 def _vehicle_events(messages: DataFrame, *fields: str) -> DataFrame:
@@ -242,17 +242,17 @@ class LateMessages(StreamJob):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         with continued(batch, self.newest, batch_id) as rows:
             ordered = Sequences.of(rows, ["vehicle_id"], ARRIVAL_ORDER)
-            judged = ordered.before(newest_time=max_of("event_time")).rows.where(is_new())
+            judged = ordered.before(newest_time=max_of("event_time")).rows
             behind = times.micros_between("event_time", "newest_time")
-            is_late = F.coalesce(behind > times.micros(self.lateness), F.lit(False))
+            self.late.append(judged.where(behind > times.micros(self.lateness)), batch_id)
+
+            on_time = batch.join(self.late.read_batch(batch_id), list(MESSAGE_ID), "left_anti")
             newest = rows.groupBy("vehicle_id").agg(F.max("event_time").alias("event_time"))
-            with cached(judged):
-                self.late.append(judged.where(is_late), batch_id)
-                concurrently(
-                    self.spark,
-                    lambda: self.on_time.append(judged.where(~is_late), batch_id),
-                    lambda: self.newest.upsert(newest, batch_id),
-                )
+            concurrently(
+                self.spark,
+                lambda: self.on_time.append(on_time, batch_id),
+                lambda: self.newest.upsert(newest, batch_id),
+            )
 
     def result(self) -> DataFrame:
         """The late messages, and how far behind each one was."""

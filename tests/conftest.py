@@ -54,7 +54,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Make a key of a dozen rows count as hot, so that small inputs take the sliced path."""
+    """Make a key of a few dozen rows count as hot, so that small inputs take the sliced path."""
     with settings(spark, {SLICE_ROWS_SETTING: "8", HOT_SHARE_SETTING: "0"}):
         yield
 

@@ -74,6 +74,15 @@ def test_a_folder_topic_takes_a_batch_once(spark, tmp_path, batch):
     assert topic.read().count() == 24
 
 
+def test_a_folder_topic_loses_nothing_when_a_batch_number_is_used_again(spark, tmp_path, batch):
+    topic = FolderTopic(spark, str(tmp_path))
+    FeedSink(topic).write(batch.where("kafka_offset < 5"), 0)
+    first_files = topic.read().inputFiles()
+    FeedSink(topic).write(batch.where("kafka_offset > 2"), 0)
+    assert rows(topic.read(), "kafka_offset") == [(offset,) for offset in range(12)]
+    assert set(first_files) < set(topic.read().inputFiles())
+
+
 def test_a_kafka_topic_takes_a_batch_once(spark, tmp_path, batch, monkeypatch):
     sent = []
 
