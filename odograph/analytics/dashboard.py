@@ -33,10 +33,24 @@ def event_buffer(messages: DataFrame, size: int = BUFFER_SIZE) -> DataFrame:
     Broken messages take no place in the buffer. They are rare, so a tail of twice its size nearly
     always fills it and spares parsing the rest. If the tail falls short, everything is parsed.
     """
-    tail = decode_feed(last_arrivals(messages, 2 * size))
+    tail = decode_feed(last_arrivals(_last_seconds(messages, 2 * size), 2 * size))
     return last_arrivals(tail if tail.count() >= size else decode_feed(messages), size)
 
 
+def _last_seconds(messages: DataFrame, count: int) -> DataFrame:
+    """The messages of as many last seconds as it takes to have ``count``.
+
+    Finding those seconds reads only arrival times, and lets the scan skip all earlier payloads.
+    """
+    per_second = messages.groupBy(F.unix_seconds("kafka_time").alias("second")).count()
+    found = 0
+    for second, arrivals in per_second.orderBy(F.desc("second")).take(count):
+        found += arrivals
+        if found >= count:
+            return messages.where(F.col("kafka_time") >= F.timestamp_seconds(F.lit(second)))
+    return messages
+
+
 def key_metrics(feed: DataFrame) -> DataFrame:
     """One row of headline figures, with zeros and 'N/A' when there are no events.
 

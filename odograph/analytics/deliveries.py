@@ -91,7 +91,7 @@ def status_paths(events: DataFrame) -> DataFrame:
 
 
 def in_delivery_order(events: DataFrame) -> Sequences:
-    """Each delivery's events by time, with confirmations ahead of other reports of their instant."""
+    """Each delivery's events by time, with confirmations first among those of one instant."""
     reports = events.where(all_present("delivery_id")).withColumn("is_open", ~is_delivered())
     return Sequences.of(reports, ["delivery_id"], ["event_time", "is_open", "event_id"])
 

@@ -6,16 +6,13 @@ sorting takes another shuffle, which is left to whoever shows them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions import speeds, times
-from odograph.functions.columns import named
+from odograph.functions.columns import named, round_half_up
 from odograph.operators.sequences import Sequences
 
-# An approximate median lies within 1 / MEDIAN_ACCURACY of the middle, by rank.
-MEDIAN_ACCURACY = 20_000
-
 
 def _mean(column: str, decimals: int) -> Column:
     return F.round(F.avg(column), decimals)
@@ -92,20 +89,38 @@ def status_breakdown(events: DataFrame) -> DataFrame:
     return events.groupBy("status").agg(*named(measures))
 
 
-def delay_comparison(events: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """Count, means and approximate medians for delayed and for on-schedule events."""
+def delay_comparison(events: DataFrame) -> DataFrame:
+    """Count, means and medians for delayed and for on-schedule events.
+
+    Medians are given to two decimals, so they can be read exactly from one count per hundredth.
+    That is far less to merge than a sketch of similar accuracy from every task.
+    """
+    values = events.select("delay_flag", "speed", F.col("eta_minutes").alias("eta")).unpivot(
+        "delay_flag", ["speed", "eta"], "measure", "value"
+    )
+    hundredth = round_half_up(F.col("value"), 2).alias("hundredth")
+    counts = values.groupBy("delay_flag", "measure", hundredth).agg(
+        F.count("value").alias("events"), F.sum("value").alias("total")
+    )
+    series = Window.partitionBy("delay_flag", "measure")
+    reached = F.sum("events").over(series.orderBy("hundredth"))
+    upper_half = F.when(2 * reached >= F.sum("events").over(series), F.col("hundredth"))
 
-    def median(column: str) -> Column:
-        return F.round(F.percentile_approx(column, 0.5, accuracy), 2)
+    def of(measure: str, column: str) -> Column:
+        return F.when(F.col("measure") == measure, F.col(column))
+
+    def mean(measure: str) -> Column:
+        return F.round(F.try_divide(F.sum(of(measure, "total")), F.sum(of(measure, "events"))), 2)
 
     measures = {
-        "count": F.count("*"),
-        "avg_speed": _mean("speed", 2),
-        "avg_eta": _mean("eta_minutes", 2),
-        "median_speed": median("speed"),
-        "median_eta": median("eta_minutes"),
+        "count": F.sum(of("speed", "events")),
+        "avg_speed": mean("speed"),
+        "avg_eta": mean("eta"),
+        "median_speed": F.min(of("speed", "upper_half")),
+        "median_eta": F.min(of("eta", "upper_half")),
     }
-    return events.groupBy("delay_flag").agg(*named(measures))
+    ranked = counts.repartition("delay_flag").withColumn("upper_half", upper_half)
+    return ranked.groupBy("delay_flag").agg(*named(measures))
 
 
 def vehicle_performance(events: DataFrame) -> DataFrame:

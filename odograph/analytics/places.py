@@ -229,10 +229,8 @@ def travel_times(
     # Events that end no move are kept under a null origin, so this pass also measures the cells.
     ends = {axis: F.when(is_move, F.col("prev_cell")[axis]) for axis in _CELL}
     ends |= {"to_row": F.col("cell.cell_row"), "to_col": F.col("cell.cell_col")}
-    traffic = materialize(
-        visits.groupBy(*named(ends)).agg(F.count("*").alias("events"), F.avg(seconds).alias("cost")),
-        "cell-traffic",
-    )
+    measures = {"events": F.count("*"), "cost": F.avg(seconds)}
+    traffic = materialize(visits.groupBy(*named(ends)).agg(*named(measures)), "cell-traffic")
     busiest = (
         traffic.groupBy(F.col("to_row").alias("cell_row"), F.col("to_col").alias("cell_col"))
         .agg(F.sum("events").alias("events"))

@@ -178,7 +178,7 @@ def reconcile_sinks(feed_messages: DataFrame, tracking_rows: DataFrame) -> DataF
         "published": decode_events(feed_messages, EVENT_IDENTITY, objects_only=True),
         "stored": tracking_rows,
     }
-    both = stack_sections({name: rows.select(*EVENT_IDENTITY) for name, rows in sinks.items()}, "sink")
+    both = stack_sections(sinks, "sink")
     counts = both.groupBy(*EVENT_IDENTITY).agg(
         *(F.count_if(F.col("sink") == name).alias(name) for name in sinks)
     )

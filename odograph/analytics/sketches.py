@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions import speeds, times
 from odograph.functions.columns import all_present, named
+from odograph.operators.partitions import for_sketching
 
 # HyperLogLog with 2 ** 14 buckets: at most 16 KB, with a standard error of 0.8 %.
 DISTINCT_PRECISION = 14
@@ -16,7 +17,6 @@ QUANTILE_ACCURACY = 2_500
 TRACKED_VALUES = 6_000
 
 _COUNTED_IDS = {"vehicles": "vehicle_id", "deliveries": "delivery_id"}
-_MERGE_FAN_IN = 256
 
 
 def distinct_sketch(column: str) -> Column:
@@ -30,7 +30,7 @@ def distinct_sketch(column: str) -> Column:
 def daily_sketches(timed_events: DataFrame) -> DataFrame:
     """One small summary per UTC date: its event count and sketches of its ids."""
     sketches = {name: distinct_sketch(column) for name, column in _COUNTED_IDS.items()}
-    by_date = timed_events.groupBy(times.utc_date("event_time").alias("event_date"))
+    by_date = for_sketching(timed_events).groupBy(times.utc_date("event_time").alias("event_date"))
     return by_date.agg(F.count("*").alias("events"), *named(sketches))
 
 
@@ -64,7 +64,8 @@ def speed_quantiles(timed_events: DataFrame, accuracy: int = QUANTILE_ACCURACY)
         for place, percent in enumerate(percents)
     }
     return (
-        timed_events.withColumn("eta", speeds.eta_minutes())
+        for_sketching(timed_events)
+        .withColumn("eta", speeds.eta_minutes())
         .groupBy("status", times.utc_hour("event_time").alias("hour_of_day"))
         .agg(F.count("*").alias("events"), *named(estimates))
     )
@@ -74,27 +75,14 @@ def dominant_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
     """The values of text fields that occur in more than ``min_share`` of all rows.
 
     One pass fills a frequent-items sketch per field. Values down to three quarters of the share are
-    reported, so that the sketch's error cannot hide one. The tasks' sketches are merged in two
-    levels, since there may be too many for a single task.
+    reported, so that the sketch's error cannot hide one.
     """
     cut_off = 0.75 * min_share
-    tracked = F.lit(TRACKED_VALUES)
-    merger = (F.spark_partition_id() / _MERGE_FAN_IN).cast("int")
-    partials = (
-        rows.select(merger.alias("merger"), *fields)
-        .groupBy("merger")
-        .agg(
-            F.count("*").alias("total_events"),
-            *named({x: F.call_function("approx_top_k_accumulate", x, tracked) for x in fields}),
-        )
-    )
-    most = F.lit(min(int(1 / cut_off) + 1, TRACKED_VALUES))
-    merged = {x: F.call_function("approx_top_k_combine", x, tracked) for x in fields}
-    tops = {x: F.call_function("approx_top_k_estimate", merged[x], most) for x in fields}
-    # Spark cannot combine no sketches at all; with a constant key, no input makes no group.
+    most, tracked = F.lit(min(int(1 / cut_off) + 1, TRACKED_VALUES)), F.lit(TRACKED_VALUES)
+    tops = {name: F.call_function("approx_top_k", name, most, tracked) for name in fields}
     candidates = (
-        partials.groupBy(F.lit("all"))
-        .agg(F.sum("total_events").alias("total_events"), *named(tops))
+        for_sketching(rows)
+        .agg(F.count("*").alias("total_events"), *named(tops))
         .unpivot("total_events", list(fields), "field_name", "top")
         .select("field_name", F.inline("top").alias("field_value", "approx_events"), "total_events")
     )

@@ -31,7 +31,7 @@ def _features() -> dict[str, Column]:
 
 
 def examples(timed_events: DataFrame) -> DataFrame:
-    """All events with their features and ``known_status``, which is null if it is to be inferred."""
+    """All events with their features and ``known_status``, null where it is to be inferred."""
     tracks = (
         Sequences.of(timed_events, ["vehicle_id", "delivery_id"], EVENT_ORDER)
         .neighbours(previous=["speed"], following=["speed"], reach=2)

@@ -15,8 +15,8 @@ from odograph.analytics.deliveries import confirmed_reports, in_delivery_order,
 from odograph.functions import times
 from odograph.functions.columns import named
 from odograph.models.trees import SPEED_EDGES, binned, fit_mean, status_number
-from odograph.operators.sequences import count_of
-from odograph.schema import ARRIVING
+from odograph.operators.sequences import Sequences, count_of
+from odograph.schema import ARRIVING, EVENT_ORDER
 from odograph.storage import materialize
 
 # Longer waits are lost confirmations or reused ids rather than journeys.
@@ -35,9 +35,8 @@ def _features() -> dict[str, Column]:
     }
 
 
-def examples(timed_events: DataFrame) -> DataFrame:
-    """The open reports whose confirmation is known, with their features and ``actual_minutes``."""
-    progress = (
+def _with_progress(timed_events: DataFrame) -> Sequences:
+    return (
         in_delivery_order(timed_events)
         .neighbours(previous=["event_time"])
         .so_far(
@@ -46,7 +45,11 @@ def examples(timed_events: DataFrame) -> DataFrame:
             confirmations=count_of(is_delivered()),
         )
     )
-    return confirmed_reports(progress, LONGEST_WAIT).select(
+
+
+def examples(timed_events: DataFrame) -> DataFrame:
+    """The open reports whose confirmation is known, with their features and ``actual_minutes``."""
+    return confirmed_reports(_with_progress(timed_events), LONGEST_WAIT).select(
         "event_id", "event_time", "delivered_time", "actual_minutes", *named(_features())
     )
 
@@ -62,6 +65,27 @@ def predict(model: PipelineModel, reports: DataFrame) -> DataFrame:
     return model.transform(reports).select(*reports.columns, predicted)
 
 
+def expected_arrivals(model: PipelineModel, timed_events: DataFrame) -> DataFrame:
+    """When each unconfirmed delivery is expected, judged by its latest report."""
+    report = F.struct(*EVENT_ORDER, "vehicle_id", "status", *named(_features()))
+    latest = (
+        _with_progress(timed_events)
+        .rows.groupBy("delivery_id")
+        .agg(F.max(report).alias("latest"), F.bool_and("is_open").alias("is_open"))
+        .where("is_open")
+        .select("delivery_id", "latest.*")
+    )
+    wait = F.round(F.col("predicted_minutes") * 60).cast("long")
+    return predict(model, latest).select(
+        "delivery_id",
+        F.col("event_time").alias("last_time"),
+        "vehicle_id",
+        "status",
+        "predicted_minutes",
+        F.timestamp_seconds(F.unix_seconds("event_time") + wait).alias("expected_time"),
+    )
+
+
 def backtest(timed_events: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on what was delivered before ``cutoff``, and predict the reports from then on."""
     known = materialize(examples(timed_events), "wait-examples")

@@ -61,6 +61,7 @@ def _fit(tree: Estimator, cells: DataFrame, features: Sequence[str]) -> Pipeline
     """Fit the tree; with nothing to learn from, the model always predicts 0."""
     with cached(cells):
         if cells.isEmpty():
-            return PipelineModel([SQLTransformer(statement="SELECT *, 0D prediction FROM __THIS__")])
+            constant = SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
+            return PipelineModel([constant])
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         return Pipeline(stages=[assembler, tree]).fit(cells)

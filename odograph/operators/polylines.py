@@ -136,8 +136,8 @@ def _thin_long(points: DataFrame, keys: list[str], tolerance: float, limit: int)
     thinned = _thin(members, [*keys, "whole_line", "start"], tolerance)
     # A piece starts with the point that ends the piece before it.
     kept = thinned.where((F.col("point_no") > 1) | (F.col("start.place") == 1))
-    kept = materialize(kept.select(*keys, "point", F.col("whole_line").alias("line_points")), "kept")
-    return Sequences.of(kept, keys, ["point"]).so_far(point_no=count_of()).rows
+    kept = kept.select(*keys, "point", F.col("whole_line").alias("line_points"))
+    return Sequences.of(materialize(kept, "kept"), keys, ["point"]).so_far(point_no=count_of()).rows
 
 
 def _with_pieces(vertices: DataFrame, pieces: DataFrame, keys: list[str], block: int) -> DataFrame:

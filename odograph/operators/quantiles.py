@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.columns import named
+from odograph.operators.partitions import for_sketching
 from odograph.operators.sequences import Sequences, sum_of
 from odograph.storage import materialize
 
@@ -32,11 +33,11 @@ def aggregate_with_percentiles(
     null. ``rows`` are stored for the two passes, so give them only the columns that are needed.
     """
     # As a struct, the keys match in a join even where they are null.
-    rows = materialize(rows, "values").withColumn("group", F.struct(*keys))
+    group = F.struct(*keys).alias("group")
+    rows = materialize(rows, "values").select("*", group)
     brackets = F.array(*(_bracket(value, percent, accuracy) for percent in set(percents.values())))
-    groups = materialize(
-        rows.groupBy(*keys).agg(*named(measures), brackets.alias("brackets")), "brackets"
-    ).withColumn("group", F.struct(*keys))
+    groups = for_sketching(rows).groupBy(*keys).agg(*named(measures), brackets.alias("brackets"))
+    groups = materialize(groups, "brackets").select("*", group)
 
     clamped = F.least(F.greatest(value, "low"), "high").alias("candidate")
     candidates = (
@@ -53,7 +54,7 @@ def aggregate_with_percentiles(
         name: F.min(F.when(F.col("percent") == percent, F.col("candidate")))
         for name, percent in percents.items()
     }
-    found = reached.groupBy(F.struct(*keys).alias("group")).agg(*named(firsts))
+    found = reached.groupBy(group).agg(*named(firsts))
     return groups.join(found, "group").select(*keys, *measures, *percents)
 
 

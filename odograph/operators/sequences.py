@@ -17,15 +17,19 @@ ordinary window.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from odograph.functions.columns import ColumnOrName, as_column, same_values
+from odograph.operators.partitions import shuffle_partitions
 
 # Slices hold at least about this many rows, and a key is not worth cutting into fewer than four.
 SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
@@ -42,7 +46,6 @@ _MAX_MARKS = 131_072
 _SPAN = "_span"
 _SLICE = "_slice"
 _UNSLICED = -1
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -75,19 +78,20 @@ def min_of(value: ColumnOrName) -> Fold:
 
 @dataclass(frozen=True)
 class _Marks:
-    """The sampled rows of the hot keys, as a balanced search tree with one array per level."""
+    """The ``count`` sampled rows of the hot keys, as a sorted array of their places."""
 
+    places: Column
+    count: int
     is_hot: Column
-    place: Column
-    levels: list[Column]
+    own_place: Column
 
     def with_span(self, rows: DataFrame) -> DataFrame:
-        """Add the number of marks that sort before each row of a hot key; null for other rows."""
+        """Add, by binary search, how many marks sort before each row of a hot key; else null."""
         span = F.col(_SPAN)
         rows = rows.withColumn(_SPAN, F.when(self.is_hot, 0))
-        for level in self.levels:
-            is_beyond = F.coalesce(F.get(level, span) < self.place, F.lit(False))
-            rows = rows.withColumn(_SPAN, 2 * span + is_beyond.cast("int"))
+        for stride in (2**power for power in reversed(range(self.count.bit_length()))):
+            is_beyond = F.get(self.places, span + (stride - 1)) < self.own_place
+            rows = rows.withColumn(_SPAN, F.when(is_beyond, span + stride).otherwise(span))
         return rows
 
 
@@ -224,34 +228,32 @@ def _own_slice() -> Column:
 
 def _find_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Marks | None:
     """Sample the rows. A key is hot if it fills several slices and a whole shuffle partition."""
-    settings = rows.sparkSession.conf
-    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    hot_share = float(settings.get(HOT_SHARE_SETTING, str(1 / partitions)))
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    hot_share = float(spark.conf.get(HOT_SHARE_SETTING, str(1 / partitions)))
 
-    key_hash = F.xxhash64(*keys)
+    key_hash, place = F.xxhash64(*keys), F.struct(*dict.fromkeys([*keys, *order]))
     # Hashing only the tie-breaker lets the sample be drawn before event times are parsed.
     draw = F.xxhash64(*keys, order[-1])
-    place = F.struct(*keys, *order)
     sample = (
         rows.where(draw % max(1, slice_rows // _SPANS_PER_SLICE) == 0)
-        .select(key_hash.alias("key_hash"), draw.alias("draw"), place.alias("mark"))
+        .select(key_hash.alias("key_hash"), draw.alias("draw"), place.alias("place"))
+        # A limit merges every task's best in one task, so it must not directly follow a huge scan.
+        .repartition(math.isqrt(partitions), "draw")
         .orderBy("draw")
         .limit(min(partitions * _MARKS_PER_PARTITION, _MAX_MARKS))
     )
-    # As JSON, marks return to Spark exactly as they were, whatever Python would make of their types.
-    drawn = sample.orderBy("mark").select("key_hash", F.to_json("mark", _EXACT_TIMES)).collect()
+    drawn = sample.orderBy("place").toArrow()
     enough = max(_FEWEST_SLICES * _SPANS_PER_SLICE, hot_share * len(drawn))
-    hot_keys = {key for key, count in Counter(key for key, _ in drawn).items() if count > enough}
-    if not hot_keys:
+    hot = [key for key, count in Counter(drawn["key_hash"].to_pylist()).items() if count > enough]
+    if not hot:
         return None
 
-    marks = [mark for key, mark in drawn if key in hot_keys]
-    level_type = ArrayType(sample.schema["mark"].dataType)
-    strides = [1 << depth for depth in reversed(range(len(marks).bit_length()))]
-    levels = [",".join(marks[stride - 1 :: 2 * stride]) for stride in strides]
-    return _Marks(
-        is_hot=key_hash.isin(sorted(hot_keys)),
-        place=place,
-        levels=[F.from_json(F.lit(f"[{level}]"), level_type, _EXACT_TIMES) for level in levels],
+    marks = drawn["place"].filter(pc.is_in(drawn["key_hash"], pa.array(hot))).combine_chunks()
+    # As a one-row subquery and not a literal, the marks stay out of every printed and logged plan.
+    places = spark.createDataFrame(
+        pa.table({"places": pa.ListArray.from_arrays([0, len(marks)], marks)}),
+        StructType().add("places", ArrayType(sample.schema["place"].dataType)),
     )
+    return _Marks(places.scalar(), len(marks), is_hot=key_hash.isin(hot), own_place=place)

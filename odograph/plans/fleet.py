@@ -31,7 +31,7 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delayed against on-schedule events, by means and approximate medians."""
+    """Delayed against on-schedule events, by means and medians."""
     return fleet.delay_comparison(enriched_events(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Models learned from the archive. Those that predict are tried on a period they have not seen."""
+"""Models learned from the archive. A backtest tries one on a period that it has not seen."""
 
 from datetime import UTC, datetime
 
@@ -26,6 +26,13 @@ def remaining_time_model(
     return remaining_time.backtest(timed_events(spark, data_dir), cutoff)
 
 
+def expected_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each unconfirmed delivery is expected, learned from all the confirmed ones."""
+    events = timed_events(spark, data_dir)
+    model = remaining_time.train(remaining_time.examples(events))
+    return remaining_time.expected_arrivals(model, events)
+
+
 def next_delay_model(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT) -> DataFrame:
     """The predicted chance that a delivery's next report is delayed, and whether it was."""
     return next_delay.backtest(timed_events(spark, data_dir), cutoff)

@@ -1,5 +1,5 @@
-SELECT event_id, vehicle_id, delivery_id, driver_name, latitude, longitude, speed, status, "timestamp",
-    count(*) OVER report AS copies,
+SELECT event_id, vehicle_id, delivery_id, driver_name, latitude, longitude, speed, status,
+    "timestamp", count(*) OVER report AS copies,
     count(DISTINCT (delivery_id, driver_name, latitude, longitude, speed, status)) OVER report > 1
         AS conflicting
 FROM gps_events

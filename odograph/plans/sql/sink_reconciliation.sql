@@ -4,7 +4,8 @@ WITH in_feed AS (
     FROM feed_json WHERE doc IS NOT NULL GROUP BY ALL
 ),
 in_table AS (
-    SELECT vehicle_id, delivery_id, "timestamp", count(*) AS copies FROM vehicle_tracking GROUP BY ALL
+    SELECT vehicle_id, delivery_id, "timestamp", count(*) AS copies
+    FROM vehicle_tracking GROUP BY ALL
 )
 SELECT coalesce(f.vehicle_id, t.vehicle_id) AS vehicle_id,
     coalesce(f.delivery_id, t.delivery_id) AS delivery_id,

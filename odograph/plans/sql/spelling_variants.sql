@@ -11,6 +11,7 @@ WITH spellings AS (
 SELECT *, first(spelling) OVER alike AS usual, first(events) OVER alike AS usual_events
 FROM spellings
 WINDOW alike AS (
-    PARTITION BY field_name, lower(nfc_normalize(trim(spelling, ' '))) ORDER BY events DESC, spelling
+    PARTITION BY field_name, lower(nfc_normalize(trim(spelling, ' ')))
+    ORDER BY events DESC, spelling
 )
 QUALIFY spelling <> usual

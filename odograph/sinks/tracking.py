@@ -69,17 +69,21 @@ class JdbcTrackingSink(Sink):
 
     def write(self, events: DataFrame, batch_id: int) -> None:
         rows = tracking_rows(events, *MESSAGE_ID)
-        stored = self._stored().where(F.col(BATCH_ID) == batch_id).select(*MESSAGE_ID)
+        stored = self._select(self.table).where(F.col(BATCH_ID) == batch_id).select(*MESSAGE_ID)
         if not stored.isEmpty():
             rows = rows.join(stored, list(MESSAGE_ID), "left_anti")
         self._insert(rows, batch_id)
 
     def read(self) -> DataFrame:
-        """The table's rows, without the bookkeeping columns."""
-        return self._stored().select(*TRACKING_FIELDS)
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.table, properties=self.options)
+        """The table's rows without the bookkeeping columns, read in parallel by batch."""
+        bounds = f'(SELECT MIN("{BATCH_ID}") AS low, MAX("{BATCH_ID}") AS high FROM {self.table}) t'
+        low, high = self._select(bounds).first()
+        ranges = {"column": BATCH_ID, "lowerBound": low or 0, "upperBound": (high or 0) + 1}
+        stored = self._select(self.table, numPartitions=self.options["numPartitions"], **ranges)
+        return stored.select(*TRACKING_FIELDS)
+
+    def _select(self, relation: str, **partitioning: object) -> DataFrame:
+        return self.spark.read.jdbc(self.url, relation, properties=self.options, **partitioning)
 
     def _insert(self, rows: DataFrame, batch_id: int) -> None:
         numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))

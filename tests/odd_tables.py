@@ -12,7 +12,8 @@ from datetime import UTC, datetime, timedelta, timezone
 from odograph.schema import EVENT_FIELDS, MEASUREMENTS
 
 _DEPOTS = [(6.5, 3.3)] * 5 + [(6.56, 3.36), (-0.001, -0.001), (10.0, 179.9999), (89.9999, 20.0)]
-_DRIVERS = ["Ann", "Ann", "ANN", " Ann", "Zo\u00eb", "Zoe\u0308", 'Bo "B"\nRay', "\U0001f69a", "\uff21"]
+_DRIVERS = ["Ann", "Ann", "ANN", " Ann"]
+_DRIVERS += ["Zo\u00eb", "Zoe\u0308", 'Bo "B"\nRay', "\U0001f69a", "\uff21"]
 _WAITS = [0, 0.000001, 20, 30, 30, 30, 45.5, 60, 60, 60, 300, 300.000001, 600, 900, 1800, 1801]
 _SPEEDS = [0.0, 0.0, 3.3, 9.99, 10.0, 14.99, 15.0, 32.0, 47.25, 80.0, 80.01, 95.0, 100.0, 100.01]
 _ODD_VALUES = {

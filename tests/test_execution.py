@@ -96,7 +96,8 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_defaults_yield_to_the_sessions_own_settings(spark):
     with settings(spark, {"test.chosen": "own"}):
         with default_settings(spark, {"test.chosen": "default", "test.open": "default"}):
-            assert (spark.conf.get("test.chosen"), spark.conf.get("test.open")) == ("own", "default")
+            assert spark.conf.get("test.chosen") == "own"
+            assert spark.conf.get("test.open") == "default"
         assert (spark.conf.get("test.chosen"), spark.conf.get("test.open", None)) == ("own", None)
 
 

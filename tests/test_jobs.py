@@ -107,7 +107,8 @@ def test_repairing_twice_changes_nothing_more(spark, tmp_path):
     first = tracking.repair_table(stored, str(tmp_path / "first"))
     audit = rows(first.audit, "delay_flag", "eta_minutes", "copies", "flag_corrected")
     assert audit == [(False, 50.0, 1, False), (True, 150.0, 2, True)]
-    assert_same_rows(tracking.repair_table(first.table, str(tmp_path / "second")).table, first.table)
+    second = tracking.repair_table(first.table, str(tmp_path / "second"))
+    assert_same_rows(second.table, first.table)
 
 
 def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path):

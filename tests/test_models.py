@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from odograph.functions import times
@@ -17,7 +18,7 @@ from odograph.plans import models
 from odograph.plans.inputs import timed_events, timed_points
 from odograph.plans.models import HOLDOUT
 from odograph.schema import STATUSES
-from tests.support import archive, assert_same_rows, event, rows, select, timed_archive
+from tests.support import archive, assert_same_rows, at, event, rows, select, timed_archive
 
 WAITS = """
     SELECT report.event_id, report.event_time, confirmation.event_time AS known_at,
@@ -87,6 +88,16 @@ def test_remaining_time_beats_the_median(spark, large_dir):
     assert error <= 0.92 * (median - result.actual_minutes).abs().mean()
 
 
+def test_a_saved_model_expects_an_open_delivery_when_its_like_arrived(spark, tmp_path):
+    course = {0: "in_transit", 600: "arriving", 780: "delivered"}
+    done = [event(t, delivery_id=f"D{n}", status=x) for n in range(5) for t, x in course.items()]
+    under_way = [x | {"delivery_id": "open"} for x in done[:2]]
+    events = timed_archive(spark, done + under_way)
+    remaining_time.train(remaining_time.examples(events)).save(str(tmp_path / "model"))
+    expected = remaining_time.expected_arrivals(PipelineModel.load(str(tmp_path / "model")), events)
+    assert rows(expected, "delivery_id", "expected_time") == [("open", at(780))]
+
+
 def test_next_delay_beats_the_overall_share(spark, large_dir):
     result = models.next_delay_model(spark, large_dir).toArrow().to_pandas()
     share = np.mean(training_outcomes(NEXT_DELAYS, large_dir))
@@ -169,7 +180,11 @@ def test_planted_tracker_faults_are_found_and_named(spark):
         "jumps": lambda n: {"longitude": 3.3 + n % 2},
         "bad_speeds": lambda n: {"speed": -1.0} if n % 3 else {},
     }
-    healthy = {f"V{x}": lambda n: {"speed": None} if chance.random() < 0.02 else {} for x in range(60)}
+
+    def glitch(n):
+        return {"speed": None} if chance.random() < 0.02 else {}
+
+    healthy = {f"V{number}": glitch for number in range(60)}
     events = [
         event(30 * n, vehicle_id=vehicle, latitude=6.5 + 0.00225 * n) | fault(n)
         for vehicle, fault in (faults | healthy).items()
@@ -205,13 +220,21 @@ def test_a_planted_detour_strays_from_its_route(spark):
             "SELECT DISTINCT vehicle_id, event_time::DATE FROM archived"
             " WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL",
         ),
-        (models.common_route_discovery, "SELECT DISTINCT vehicle_id, delivery_id FROM delivery_legs"),
+        (
+            models.common_route_discovery,
+            "SELECT DISTINCT vehicle_id, delivery_id FROM delivery_legs",
+        ),
+        (
+            models.expected_arrivals,
+            "SELECT delivery_id, max(event_time) FROM timed WHERE delivery_id IS NOT NULL"
+            " GROUP BY 1 HAVING count(*) FILTER (status = 'delivered') = 0",
+        ),
         (
             models.driver_style_segments,
             "SELECT driver_name, count(*) FROM usable GROUP BY 1 HAVING count(driver_name) >= 20",
         ),
     ],
-    ids=["anomalies", "routes", "styles"],
+    ids=["anomalies", "routes", "arrivals", "styles"],
 )
 def test_every_subject_gets_one_row(spark, data_dir, plan, subjects):
     expected = sorted(tuple(row.values()) for row in select(subjects, data_dir))

@@ -32,7 +32,8 @@ def test_percentiles_are_exact_however_coarse_the_sketch(spark, tiny_slices, cha
     data = [(key, value) for key, values in groups.items() for value in values]
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
     table = frame(spark, data, "key string, x double").repartition(5)
-    result = aggregate_with_percentiles(table, ["key"], {"n": F.count("*")}, "x", percents, accuracy)
+    sizes = {"n": F.count("*")}
+    result = aggregate_with_percentiles(table, ["key"], sizes, "x", percents, accuracy)
     assert {row[0]: row[1:] for row in rows(result)} == {
         key: (len(x), *(sorted(x)[math.ceil(p * len(x) / 100) - 1] for p in percents.values()))
         for key, x in groups.items()
