@@ -93,7 +93,7 @@ def delay_comparison(events: DataFrame) -> DataFrame:
     """Count, means and medians for delayed and for on-schedule events.
 
     Medians are given to two decimals, so they can be read exactly from one count per hundredth.
-    That is far less to merge than a sketch of similar accuracy from every task.
+    Those counts grow with the range of the values, not with the number of events or tasks.
     """
     values = events.select("delay_flag", "speed", F.col("eta_minutes").alias("eta")).unpivot(
         "delay_flag", ["speed", "eta"], "measure", "value"

@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph import plans, schema
+from odograph import plans, schema, settings
 from odograph.jobs import history, intake, tracking
 from odograph.operators.prepare import clean
 from odograph.session import KAFKA_PACKAGE, create_session
-from odograph.settings import MissingSettings, check_sink_settings, configured_sinks, sink_packages
 from odograph.sinks.console import preview
 from odograph.sinks.topics import FolderTopic, KafkaTopic, Topic
 from odograph.sources import kafka
@@ -54,10 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     packages = {KAFKA_PACKAGE} if getattr(args, "kafka", None) else set()
     if args.command == "fanout":
         try:
-            check_sink_settings(os.environ)
-        except MissingSettings as error:
+            settings.check_sink_settings(os.environ)
+        except settings.MissingSettings as error:
             parser.error(str(error))
-        packages |= sink_packages(os.environ)
+        packages |= settings.sink_packages(os.environ)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
@@ -69,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except KeyboardInterrupt:
         logger.info("interrupted; a streaming job resumes when it is started again")
         raise SystemExit(130) from None
-    except AnalysisException as error:
+    except (AnalysisException, FileNotFoundError) as error:
         raise SystemExit(f"odograph: {error}") from error
     finally:
         spark.stop()
@@ -152,7 +151,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _destination(spark: SparkSession, args: argparse.Namespace) -> Topic:
     if args.kafka:
-        return KafkaTopic(spark, args.kafka, args.topic, args.folder)
+        options = settings.kafka_options(os.environ)
+        return KafkaTopic(spark, args.kafka, args.topic, args.folder, options)
     return FolderTopic(spark, args.folder)
 
 
@@ -168,7 +168,7 @@ def _live_messages(job: StreamJob, args: argparse.Namespace) -> DataFrame:
     if args.watch:
         return stream_capture(job.spark, args.watch)
     # With a task per core at least, a topic partition that is fuller than the rest is split.
-    options = {
+    options = settings.kafka_options(os.environ) | {
         "startingOffsets": args.starting_offsets,
         "minPartitions": str(job.spark.sparkContext.defaultParallelism),
     }
@@ -195,7 +195,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _fanout(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed position events to the reports, the tracking table, the dashboard and the console."""
-    sinks = configured_sinks(spark, os.environ, args.folder)
+    sinks = settings.configured_sinks(spark, os.environ, args.folder)
     _follow(Fanout(spark, args.folder, sinks, args.require), args)
 
 

@@ -11,7 +11,7 @@ from odograph.functions.payloads import json_objects, lenient_number
 from odograph.functions.times import respelled_time
 from odograph.operators.messages import check_required_fields, decode_events, with_payload
 from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, MEASUREMENTS, MESSAGE
-from odograph.storage import replace_table
+from odograph.storage import latest_version, write_version
 
 # What stands in for the position and arrival time of a message that is taken from a response.
 RESPONSE_ORIGIN = {
@@ -20,7 +20,6 @@ RESPONSE_ORIGIN = {
     "fetched_at": "kafka_time",
 }
 
-_SCREENED_TABLE = "screened"
 _VERDICT = StructType().add("bad_fields", "string").add("value", "binary").add("outcome", "string")
 _SCREENED_ROW = StructType([*(MESSAGE[name] for name in ARRIVAL_ORDER), *EVENT, *_VERDICT])
 
@@ -48,7 +47,7 @@ def screen_messages(messages: DataFrame, output_dir: str) -> Screening:
     """Split messages into a table of complete, typed events and a quarantine, in one pass.
 
     The quarantine keeps each rejected message's bytes, position and bad fields, so that it can be
-    corrected and sent again. A rerun replaces both tables.
+    corrected and sent again. Each run writes a new version of both tables.
     """
     checked = check_required_fields(decode_events(messages))
     is_accepted = F.col("accepted")
@@ -59,12 +58,16 @@ def screen_messages(messages: DataFrame, output_dir: str) -> Screening:
         F.when(~is_accepted, F.col("value")).alias("value"),
         F.when(is_accepted, "accepted").otherwise("quarantined").alias("outcome"),
     )
-    replace_table(rows, output_dir, _SCREENED_TABLE, partition_by="outcome")
+    write_version(rows, f"{output_dir}/screened", partition_by="outcome")
     return read_screening(messages.sparkSession, output_dir)
 
 
 def read_screening(spark: SparkSession, output_dir: str) -> Screening:
-    stored = spark.read.schema(_SCREENED_ROW).parquet(f"{output_dir}/{_SCREENED_TABLE}")
+    """The tables of the last screening that was completed."""
+    folder = latest_version(spark, f"{output_dir}/screened")
+    if folder is None:
+        raise FileNotFoundError(f"nothing has been screened into {output_dir}")
+    stored = spark.read.schema(_SCREENED_ROW).parquet(folder)
     return Screening(
         accepted=stored.where("outcome = 'accepted'").select(*ARRIVAL_ORDER, *EVENT_FIELDS),
         quarantined=stored.where("outcome = 'quarantined'").select(

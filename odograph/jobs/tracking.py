@@ -1,7 +1,7 @@
 """Maintenance of the tracking table.
 
-Both jobs write a new table below their output folder and leave the given one untouched, so a run
-that stops can simply be repeated.
+Both jobs write a new version of their tables below the output folder and leave the given table
+untouched, so a run that stops can simply be repeated.
 """
 
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from odograph.functions.columns import all_present
 from odograph.operators.messages import decode_events
 from odograph.operators.prepare import clean, enrich, tracking_rows
 from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS, EVENT_IDENTITY, MESSAGE_ID, TRACKING_FIELDS
-from odograph.storage import materialize, replace_table
+from odograph.storage import materialize, write_version
 
 
 class Merge(NamedTuple):
@@ -46,8 +46,8 @@ def merge_messages(stored: DataFrame, messages: DataFrame, output_dir: str) -> M
     written = upserts.join(known, key, "left").select(*TRACKING_FIELDS, action)
     kept = stored.join(upserts, key, "left_anti").select(*TRACKING_FIELDS, F.lit("kept"))
     return Merge(
-        quarantined=replace_table(incoming.where(~has_key), output_dir, "quarantine"),
-        table=replace_table(written.union(kept), output_dir, "merged", partition_by="action"),
+        quarantined=write_version(incoming.where(~has_key), f"{output_dir}/quarantine"),
+        table=write_version(written.union(kept), f"{output_dir}/merged", partition_by="action"),
     )
 
 
@@ -71,5 +71,5 @@ def repair_table(stored: DataFrame, output_dir: str) -> Repair:
         )
     )
     repaired = tracking_rows(enrich(events), "copies", "flag_corrected")
-    audit = replace_table(repaired, output_dir, "repair_audit")
-    return Repair(replace_table(audit.select(*TRACKING_FIELDS), output_dir, "repaired"), audit)
+    audit = write_version(repaired, f"{output_dir}/repair_audit")
+    return Repair(write_version(audit.select(*TRACKING_FIELDS), f"{output_dir}/repaired"), audit)

@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the main job needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

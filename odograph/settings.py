@@ -5,6 +5,8 @@
   ``DB_PORT``, ``DB_NAME``, ``DB_USER``, ``DB_PASSWORD`` and optionally ``DB_TABLE``.
 - The dashboard feed is the folder ``FEED_DIR`` or else a Kafka topic: ``KAFKA_SERVERS`` and
   optionally ``FEED_TOPIC``.
+- Each ``KAFKA_CLIENT_<OPTION>`` goes to every Kafka client, as ``KAFKA_CLIENT_SECURITY_PROTOCOL``
+  does for ``security.protocol``.
 """
 
 from collections.abc import Mapping
@@ -20,6 +22,7 @@ from odograph.sinks.tracking import FolderTrackingSink, JdbcTrackingSink
 from odograph.sources.tables import DASHBOARD_TOPIC, TRACKING_TABLE
 
 _DATABASE_SETTINGS = ("DB_HOST", "DB_PORT", "DB_NAME", "DB_USER", "DB_PASSWORD")
+_KAFKA_CLIENT = "KAFKA_CLIENT_"
 
 
 class MissingSettings(ValueError):
@@ -39,6 +42,15 @@ def check_sink_settings(settings: Mapping[str, str]) -> None:
         raise MissingSettings(missing)
 
 
+def kafka_options(settings: Mapping[str, str]) -> dict[str, str]:
+    """The settings for Kafka clients, such as credentials, as Spark's connector names them."""
+    return {
+        f"kafka.{name.removeprefix(_KAFKA_CLIENT).lower().replace('_', '.')}": value
+        for name, value in settings.items()
+        if name.startswith(_KAFKA_CLIENT)
+    }
+
+
 def sink_packages(settings: Mapping[str, str]) -> set[str]:
     """The connectors that the configured sinks need."""
     replaced_by = {POSTGRES_PACKAGE: "TRACKING_DIR", KAFKA_PACKAGE: "FEED_DIR"}
@@ -72,5 +84,5 @@ def _tracking_sink(spark: SparkSession, settings: Mapping[str, str]) -> Sink:
 def _feed_topic(spark: SparkSession, settings: Mapping[str, str], job_dir: str) -> Topic:
     if folder := settings.get("FEED_DIR"):
         return FolderTopic(spark, folder)
-    topic = settings.get("FEED_TOPIC") or DASHBOARD_TOPIC
-    return KafkaTopic(spark, settings["KAFKA_SERVERS"], topic, f"{job_dir}/published")
+    servers, topic = settings["KAFKA_SERVERS"], settings.get("FEED_TOPIC") or DASHBOARD_TOPIC
+    return KafkaTopic(spark, servers, topic, f"{job_dir}/published", kafka_options(settings))

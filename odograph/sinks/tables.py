@@ -24,9 +24,7 @@ def batch_folder(folder: str, batch_id: int) -> str:
 
 def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     """The ids of the batches that are completely written to ``folder``, ascending."""
-    prefix = f"{BATCH_ID}="
-    names = (name for name in storage.child_names(spark, folder) if name.startswith(prefix))
-    ids = sorted(int(name.removeprefix(prefix)) for name in names)
+    ids = storage.numbered_children(spark, folder, BATCH_ID)
     # A stream never moves past a batch that failed, so only the last can be half written.
     if ids and not storage.is_complete(spark, batch_folder(folder, ids[-1])):
         ids.pop()

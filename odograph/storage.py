@@ -4,16 +4,18 @@ Intermediate tables are written below ``spark.checkpoint.dir``, so that they out
 Each application makes one folder of its own there, which is removed when the application ends.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -67,6 +69,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(target)]
 
 
+def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """The numbers of the entries ``<label>=<n>`` directly inside ``folder``, ascending."""
+    entries = (name.partition("=") for name in child_names(spark, folder))
+    return sorted(int(number) for name, _, number in entries if name == label)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -118,31 +126,35 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def _reads_from(rows: DataFrame, folder: str) -> bool:
-    file_system, target = _resolve(rows.sparkSession, folder)
-    location = file_system.makeQualified(target).toUri().getRawPath()
-    return any(urlsplit(file).path.startswith(f"{location}/") for file in rows.inputFiles())
+def write_version(rows: DataFrame, table_dir: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as the next ``version=<n>`` of a table, and return them as stored.
 
+    Nothing is replaced, so a run may fail, or read an earlier version, without harm.
+    """
+    spark = rows.sparkSession
+    number = max(numbered_children(spark, table_dir, "version"), default=0) + 1
+    folder = f"{table_dir}/version={number}"
+    folder_writer(rows, "error").parquet(folder, partitionBy=partition_by)
+    logger.info("wrote %s", folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
-def replace_table(
-    rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
-) -> DataFrame:
-    """Write a job's table ``name`` in place of its last run's, and return it as stored.
 
-    Anything else in ``output_dir`` is left alone.
-    """
-    folder = f"{output_dir}/{name}"
-    if exists(rows.sparkSession, folder) and _reads_from(rows, folder):
-        raise ValueError(f"the job would replace its own input in {folder}; choose another folder")
-    folder_writer(rows, "overwrite").parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The folder of a table's newest complete version, if it has one."""
+    numbers = reversed(numbered_children(spark, table_dir, "version"))
+    folders = (f"{table_dir}/version={number}" for number in numbers)
+    return next((folder for folder in folders if is_complete(spark, folder)), None)
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors during the block. Lost blocks are recomputed."""
-    frame.persist()
+    """Keep ``frame`` on the executors during the block. Lost blocks are recomputed.
+
+    It is computed at once, so that the planner knows its size: a small batch is then broadcast to
+    the stored state that it looks up, instead of that state being shuffled.
+    """
     try:
+        frame.persist().count()
         yield frame
     finally:
         frame.unpersist()

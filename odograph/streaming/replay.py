@@ -34,13 +34,12 @@ def replay(job: StreamJob, capture: str, staging: str, step: Column | None = Non
         run_to_end(job.start(stream_capture(spark, capture, batch_bytes), availableNow=True))
         return
 
-    steps = f"{staging}/steps"
-    if not storage.is_complete(spark, steps):
+    if storage.latest_version(spark, staging) is None:
         _write_steps(spark, capture, staging, step, batch_bytes)
-    folders = [name for name in storage.child_names(spark, steps) if name.startswith("step=")]
-    folders.sort(key=lambda name: int(name.removeprefix("step=")))
+    staged = storage.latest_version(spark, staging)
+    numbers = storage.numbered_children(spark, staged, "step")
     # An empty capture has no steps, but the job still starts once and opens its sinks.
-    for path in [as_pattern(f"{steps}/{folder}") for folder in folders] or [capture]:
+    for path in [as_pattern(f"{staged}/step={number}") for number in numbers] or [capture]:
         run_to_end(job.start(stream_capture(spark, path), availableNow=True))
 
 
@@ -68,4 +67,4 @@ def _write_steps(
     if batches > 1:
         # Otherwise every task of a large capture would write a small file for every step.
         stepped = stepped.hint("rebalance", "step")
-    storage.replace_table(stepped, staging, "steps", partition_by="step")
+    storage.write_version(stepped, staging, partition_by="step")

@@ -9,6 +9,13 @@ from odograph.session import create_session
 from tests import odd_tables
 from tests.support import settings, write_tables
 
+# Small queries spend most of their time on Spark's own records, which no test looks at.
+_LESS_BOOKKEEPING = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,10 +27,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         config={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
+            **_LESS_BOOKKEEPING,
         },
     )
     session.sparkContext.setLogLevel("OFF")

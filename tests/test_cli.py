@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from odograph import cli, plans
 from odograph.plans import sql
@@ -23,11 +24,13 @@ SERVERS = {
     "DB_USER": "someone",
     "DB_PASSWORD": "not-a-password",
     "KAFKA_SERVERS": "broker.example:9092",
+    "KAFKA_CLIENT_SECURITY_PROTOCOL": "SSL",
 }
 
 
 @pytest.fixture
 def run(spark, monkeypatch):
+    monkeypatch.setattr(cli, "create_session", lambda *arguments: spark)
     monkeypatch.setattr(SparkSession, "stop", lambda session: None)
     monkeypatch.setattr(signal, "signal", lambda number, handler: None)
     for name in (*SERVERS, "TRACKING_DIR", "FEED_DIR"):
@@ -51,10 +54,25 @@ def test_settings_choose_the_database_and_the_broker(spark):
     _, tracking, feed, _ = configured_sinks(spark, SERVERS, "job")
     assert tracking.url == "jdbc:postgresql://db.example:5432/fleet"
     assert (tracking.table, feed.topic.options["topic"]) == ("vehicle_tracking", "dashboard_stream")
+    assert feed.topic.options["kafka.security.protocol"] == "SSL"
     assert sink_packages(SERVERS) == {KAFKA_PACKAGE, POSTGRES_PACKAGE}
     assert sink_packages(SERVERS | {"FEED_DIR": "feed"}) == {POSTGRES_PACKAGE}
 
 
+def test_a_job_subscribes_to_its_own_topic(run, tmp_path, monkeypatch):
+    asked = {}
+
+    def load(reader, **options):
+        asked.update(options)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    with pytest.raises(SystemExit, match="130"):
+        run("stream", "dashboard", kafka=SERVERS["KAFKA_SERVERS"], folder=tmp_path)
+    assert (asked["format"], asked["kafka.bootstrap.servers"]) == ("kafka", "broker.example:9092")
+    assert (asked["subscribe"], asked["startingOffsets"]) == ("dashboard_stream", "latest")
+
+
 def test_logged_responses_reach_the_dashboard(spark, run, odd_dir, tmp_path, monkeypatch):
     for name in ("REPORT_DIR", "TRACKING_DIR", "FEED_DIR"):
         monkeypatch.setenv(name, str(tmp_path / name))
@@ -73,7 +91,7 @@ def test_batch_commands_write_their_tables(run, odd_dir, tmp_path):
     run("screen", capture=capture, output=tmp_path)
     run("recover", screened=tmp_path, folder=tmp_path / "topic", batch=0)
     run("repair", table=table_path(odd_dir, TRACKING_TABLE), output=tmp_path)
-    run("merge", table=tmp_path / "repaired", capture=capture, output=tmp_path)
+    run("merge", table=tmp_path / "repaired" / "version=1", capture=capture, output=tmp_path)
 
     filled = {file.relative_to(tmp_path).parts[0] for file in tmp_path.rglob("part-*")}
     assert filled >= {"metrics_report", "screened", "topic", "repaired", "merged", "quarantine"}

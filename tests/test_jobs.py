@@ -111,9 +111,17 @@ def test_repairing_twice_changes_nothing_more(spark, tmp_path):
     assert_same_rows(second.table, first.table)
 
 
-def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path):
-    repaired = tracking.repair_table(tracking_table(spark, event()), str(tmp_path)).table
-    merged = tracking.merge_messages(repaired, messages(spark, []), str(tmp_path)).table
-    with pytest.raises(ValueError, match="its own input"):
-        tracking.merge_messages(merged.drop("action"), messages(spark, []), str(tmp_path))
-    assert merged.count() == 1
+def test_a_job_can_read_its_own_last_result_and_leaves_it_in_place(spark, tmp_path):
+    output = str(tmp_path)
+    first = tracking.merge_messages(tracking_table(spark), messages(spark, [event(0)]), output)
+    stored = first.table.drop("action")
+    second = tracking.merge_messages(stored, messages(spark, [event(1)]), output)
+    assert (first.table.count(), second.table.count()) == (1, 2)
+
+
+def test_a_failed_run_leaves_the_last_version_current(spark, tmp_path):
+    table = str(tmp_path)
+    storage.write_version(spark.range(3), table)
+    with pytest.raises(PySparkException, match="disk full"):
+        storage.write_version(spark.range(3).where(F.raise_error("disk full").isNull()), table)
+    assert storage.latest_version(spark, table) == f"{table}/version=1"
