@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 import signal
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from odograph import plans, schema, settings
 from odograph.jobs import history, intake, tracking
 from odograph.operators.prepare import clean
-from odograph.session import KAFKA_PACKAGE, create_session
+from odograph.session import KAFKA_PACKAGE, create_session, stop
 from odograph.sinks.console import preview
 from odograph.sinks.topics import FolderTopic, KafkaTopic, Topic
 from odograph.sources import kafka
@@ -20,6 +20,7 @@ from odograph.sources.captures import read_capture, stream_capture
 from odograph.sources.tables import POSITION_TOPIC
 from odograph.storage import scratch_folder
 from odograph.streaming import aggregates, deliveries, vehicles
+from odograph.streaming.archive import Archiving
 from odograph.streaming.dashboard import LiveDashboard
 from odograph.streaming.deduplication import Deduplication
 from odograph.streaming.fanout import Fanout
@@ -28,6 +29,7 @@ from odograph.streaming.replay import daily_steps, replay
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "dashboard": LiveDashboard,
+    "archive": Archiving,
     "window-counts": aggregates.WindowCounts,
     "sliding-delay-rate": aggregates.SlidingDelayRate,
     "status-totals": aggregates.StatusTotals,
@@ -71,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (AnalysisException, FileNotFoundError) as error:
         raise SystemExit(f"odograph: {error}") from error
     finally:
-        spark.stop()
+        stop(spark)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -82,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, **paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, **paths: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for option, meaning in paths.items():
@@ -94,7 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
     folder = "folder for the job's checkpoint and tables"
 
     query = command("query", _query, data="folder with the fleet's tables")
-    query.add_argument("name", choices=sorted(plans.catalog()), metavar="NAME", help="%(choices)s")
+    _add_choice(query, "name", plans.catalog())
     query.add_argument("--output", metavar="PATH", help="new Parquet table for the result")
 
     fanout = command("fanout", _fanout, folder=folder)
@@ -102,15 +104,15 @@ def build_parser() -> argparse.ArgumentParser:
     _add_source(fanout)
 
     stream = command("stream", _stream, folder=folder)
-    stream.add_argument("job", choices=STREAM_JOBS)
+    _add_choice(stream, "job", STREAM_JOBS)
     stream.add_argument("--archive", metavar="PATH", help="events that vehicle-totals starts from")
     _add_source(stream)
 
     trial = command("preview", _preview)
-    trial.add_argument("job", choices=STREAM_JOBS)
+    _add_choice(trial, "job", STREAM_JOBS)
     _add_source(trial)
 
-    command("expired", _expired, folder=folder).add_argument("job", choices=STREAM_JOBS)
+    _add_choice(command("expired", _expired, folder=folder), "job", STREAM_JOBS)
 
     command("report", _report, archive=archive, output=output)
     backfill = command("backfill", _backfill, archive=archive, table="the history table")
@@ -123,6 +125,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_choice(parser: argparse.ArgumentParser, name: str, choices: Mapping[str, object]) -> None:
+    """Add an argument that names one of ``choices``, and list in the help what each one does."""
+    parser.add_argument(name, choices=choices, metavar=name.upper(), help="one of those below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = (f"  {key:30}{value.__doc__.splitlines()[0]}" for key, value in choices.items())
+    parser.epilog = "\n".join(summaries)
+
+
 def _add_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="follow a live topic")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from odograph.functions import geo
 from odograph.functions.columns import all_present, named
-from odograph.schema import EVENT_ORDER
 from odograph.storage import materialize
 
-# The areas in which routes start and end are about 2.8 km wide.
-AREAS_PER_DEGREE = 40
+# The areas in which routes start and end are this many cells wide, about 3.3 km.
+AREA_CELLS = 3
 
 _TRACK = ["vehicle_id", "delivery_id"]
 _CELL = ["cell_row", "cell_col"]
@@ -29,15 +28,15 @@ def discover_routes(
     ``route_id`` names the areas at both ends, as 'row,col>row,col'. A track strays if its
     similarity is below ``stray_below`` times the mean of its route.
     """
-    area = F.concat_ws(",", *geo.grid_square("area", AREAS_PER_DEGREE).values()).alias("area")
-    stop = F.struct(*EVENT_ORDER, area)
     visits = materialize(
         timed_points.where(all_present(*_TRACK))
         .groupBy(*_TRACK, *named(geo.grid_square("cell", geo.CELLS_PER_DEGREE)))
-        .agg(F.min(stop).alias("first"), F.max(stop).alias("last")),
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")),
         "track-cells",
     )
-    ends = F.concat_ws(">", F.min("first")["area"], F.max("last")["area"])
+    area = F.concat_ws(",", *(F.floor(F.col(axis) / AREA_CELLS) for axis in _CELL))
+    first, last = (F.struct(time, *_CELL) for time in ("first", "last"))
+    ends = F.concat_ws(">", F.min_by(area, first), F.max_by(area, last))
     routes = visits.groupBy(*_TRACK).agg(ends.alias("route_id"))
     routed = visits.select(*_TRACK, *_CELL).join(materialize(routes, "track-ends"), _TRACK)
 

@@ -15,26 +15,35 @@ from odograph.operators.messages import with_payload
 from odograph.operators.sections import SECTION, stack_sections
 from odograph.plans.inputs import cleaned_events
 from odograph.schema import FEED_EVENT, MESSAGE_ID
+from odograph.session import default_settings
 from odograph.settings import configured_sinks
 from odograph.sinks.reports import ReportSink
 from odograph.sinks.tables import BATCH_ID
 from odograph.sinks.topics import FeedSink, FolderTopic
 from odograph.sinks.tracking import FolderTrackingSink
 from odograph.sources.tables import table_path
-from odograph.storage import scratch_folder, temporary_folder
+from odograph.storage import scratch_folder, size_in_bytes, temporary_folder
 from odograph.streaming import aggregates, deliveries, vehicles
+from odograph.streaming.archive import Archiving
 from odograph.streaming.dashboard import LiveDashboard
 from odograph.streaming.deduplication import Deduplication
 from odograph.streaming.fanout import Fanout
 from odograph.streaming.job import StreamJob
-from odograph.streaming.replay import daily_steps, replay
+from odograph.streaming.replay import batch_bytes, daily_steps, replay
 
 Job = TypeVar("Job", bound=StreamJob)
 
+_PARTITION_BYTES = 32 * 2**20
+
 
 def _replay(job: Job, data_dir: str, step: Column | None = None) -> Job:
-    with temporary_folder(job.spark, "replay") as staging:
-        replay(job, table_path(data_dir, job.topic), staging, step)
+    spark, capture = job.spark, table_path(data_dir, job.topic)
+    # Spark cannot merge the partitions of a stream's state, so its default of 200 seldom fits.
+    needed = min(size_in_bytes(spark, capture), batch_bytes(spark)) // _PARTITION_BYTES
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    sizing = {"spark.sql.shuffle.partitions": str(partitions)}
+    with default_settings(spark, sizing), temporary_folder(spark, "replay") as staging:
+        replay(job, capture, staging, step)
     return job
 
 
@@ -134,6 +143,11 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(job, data_dir).panel("key_metrics")
 
 
+def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's events as the archive stores them, uncleaned and each with an id."""
+    return _result(Archiving, spark, data_dir)
+
+
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute event counts, corrected for late events."""
     return _result(aggregates.WindowCounts, spark, data_dir)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyspark
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 # Maven coordinates of the connectors. Kafka's must match the installed Spark.
 KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
@@ -39,6 +41,12 @@ def create_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def stop(running: SparkSession | StreamingQuery) -> None:
+    """Stop a session or query, unless a signal to all the job's processes has already ended it."""
+    with suppress(ConnectionError, Py4JError):
+        running.stop()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """During the block, fill in those of ``defaults`` that the session has not set itself."""

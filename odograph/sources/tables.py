@@ -27,4 +27,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table's declared columns, without any others that it is partitioned by."""
+    declared = SCHEMAS[name]
+    return spark.read.schema(declared).parquet(table_path(data_dir, name)).select(*declared.names)

@@ -25,6 +25,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path, with its scheme."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)

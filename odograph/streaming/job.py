@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from odograph.operators.messages import decode_events
 from odograph.operators.prepare import clean
 from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS, MEASUREMENTS
-from odograph.session import default_settings
+from odograph.session import default_settings, stop
 from odograph.sinks.tables import KeyedTable
 from odograph.sources.tables import POSITION_TOPIC
 from odograph.storage import cached
@@ -49,7 +49,7 @@ def run_to_end(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
-        query.stop()
+        stop(query)
 
 
 class StreamJob(ABC):

@@ -7,6 +7,7 @@ partitioned write. Each step then becomes one micro-batch, which is read in para
 Either way, a replay that is interrupted carries on when it is started again.
 """
 
+import hashlib
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,23 +27,27 @@ def replay(job: StreamJob, capture: str, staging: str, step: Column | None = Non
     """Feed all messages of ``capture`` to ``job``.
 
     ``step`` cuts the batches in place of their size, and must not fall as ``kafka_time`` rises.
-    Steps, if any are needed, are kept below ``staging``, which belongs to this one capture.
+    Steps, if any are needed, are kept below ``staging``. Later captures may follow, in their order.
     """
     spark = job.spark
-    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     if step is None and not job.needs_arrival_order:
-        run_to_end(job.start(stream_capture(spark, capture, batch_bytes), availableNow=True))
+        run_to_end(job.start(stream_capture(spark, capture, batch_bytes(spark)), availableNow=True))
         return
 
-    if storage.latest_version(spark, staging) is None:
-        _write_steps(spark, capture, staging, step, batch_bytes)
-    staged = storage.latest_version(spark, staging)
+    table = _steps_table(spark, capture, staging)
+    if storage.latest_version(spark, table) is None:
+        _write_steps(spark, capture, table, step)
+    staged = storage.latest_version(spark, table)
     numbers = storage.numbered_children(spark, staged, "step")
     # An empty capture has no steps, but the job still starts once and opens its sinks.
     for path in [as_pattern(f"{staged}/step={number}") for number in numbers] or [capture]:
         run_to_end(job.start(stream_capture(spark, path), availableNow=True))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
 def daily_steps() -> Column:
     """One step per UTC day of arrival."""
     return times.slot_number("kafka_time", times.DAY)
@@ -55,11 +60,19 @@ def even_steps(messages: DataFrame, count: int) -> Column:
     return F.width_bucket(arrival, F.lit(first or 0), F.lit((last or 0) + 1), count)
 
 
-def _write_steps(
-    spark: SparkSession, capture: str, staging: str, step: Column | None, batch_bytes: int
-) -> None:
+def _steps_table(spark: SparkSession, capture: str, staging: str) -> str:
+    """Where a capture's steps belong. One that has grown is refused, lest messages count twice."""
+    name = hashlib.sha256(storage.qualified(spark, capture).encode()).hexdigest()[:16]
+    folder = f"{staging}/{name}"
+    size = storage.size_in_bytes(spark, capture)
+    if storage.numbered_children(spark, folder, "bytes") not in ([], [size]):
+        raise ValueError(f"{capture} has changed since its replay; put new messages elsewhere")
+    return f"{folder}/bytes={size}"
+
+
+def _write_steps(spark: SparkSession, capture: str, table: str, step: Column | None) -> None:
     messages = read_capture(spark, capture)
-    batches = math.ceil(storage.size_in_bytes(spark, capture) / batch_bytes)
+    batches = math.ceil(storage.size_in_bytes(spark, capture) / batch_bytes(spark))
     if step is None:
         # Traffic peaks at about twice its mean, so steps are made half as long as the mean allows.
         step = even_steps(messages, 2 * max(batches, 1))
@@ -67,4 +80,4 @@ def _write_steps(
     if batches > 1:
         # Otherwise every task of a large capture would write a small file for every step.
         stepped = stepped.hint("rebalance", "step")
-    storage.write_version(stepped, staging, partition_by="step")
+    storage.write_version(stepped, table, partition_by="step")

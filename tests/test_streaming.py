@@ -1,5 +1,6 @@
 """The streaming jobs across micro-batches, crashes and restarts."""
 
+import os
 from itertools import batched
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from odograph.sinks.base import Sink
 from odograph.sources.captures import read_capture, stream_capture
 from odograph.sources.tables import DASHBOARD_TOPIC, POSITION_TOPIC, table_path
 from odograph.streaming import aggregates, deliveries, vehicles
+from odograph.streaming.archive import Archiving
 from odograph.streaming.dashboard import LiveDashboard
 from odograph.streaming.deduplication import Deduplication
 from odograph.streaming.fanout import Fanout
@@ -73,11 +75,11 @@ def dying(job, in_batch=None):
     return job
 
 
-def send_in_thirds_with_a_crash(feed, capture):
+def send_in_thirds_with_a_crash(feed, capture, crash_in=1):
     order = [(name, "ascending") for name in ARRIVAL_ORDER]
     captured = pq.read_table(capture).sort_by(order).to_pylist()
     for number, third in enumerate(batched(captured, len(captured) // 3 + 1)):
-        feed.send_rows(third, crash=number == 1)
+        feed.send_rows(third, crash=number == crash_in)
     return feed.job()
 
 
@@ -106,6 +108,7 @@ def feed(spark, tmp_path):
 @pytest.mark.parametrize(
     "plan, job_type",
     {
+        "stream_event_archive": Archiving,
         "stream_window_counts": aggregates.WindowCounts,
         "stream_sliding_delay_rate": aggregates.SlidingDelayRate,
         "stream_status_breakdown": aggregates.StatusTotals,
@@ -127,6 +130,23 @@ def test_cuts_and_a_crash_do_not_change_the_result(spark, odd_dir, feed, plan, j
     assert_same_rows(job.result(), run_sql(sql.statement(plan), odd_dir))
 
 
+@pytest.mark.parametrize(
+    "job_type, columns",
+    [
+        (aggregates.ActiveFleet, ["*"]),
+        (aggregates.ClosedMinutes, ["*"]),
+        (Deduplication, ["vehicle_id", "timestamp"]),
+    ],
+)
+def test_a_crash_changes_nothing(spark, odd_dir, tmp_path_factory, job_type, columns):
+    def result(crash_in):
+        source = Feed(spark, tmp_path_factory.mktemp("stream"), job_type)
+        job = send_in_thirds_with_a_crash(source, table_path(odd_dir, POSITION_TOPIC), crash_in)
+        return job.result().select(*columns)
+
+    assert_same_rows(result(crash_in=1), result(crash_in=None))
+
+
 def test_every_sink_gets_every_event_once_despite_a_crash(spark, odd_dir, tmp_path, feed):
     folders = {name: str(tmp_path / name) for name in ("REPORT_DIR", "TRACKING_DIR", "FEED_DIR")}
     source = feed(lambda _, folder: Fanout(spark, folder, configured_sinks(spark, folders, folder)))
@@ -193,6 +213,29 @@ def test_a_large_capture_is_replayed_in_several_batches_without_a_copy(spark, tm
     assert not (tmp_path / "staging").exists()
 
 
+def test_a_large_capture_is_sorted_into_more_steps(spark, tmp_path):
+    captured = message_rows([event()] * 4, [30, 0, 20, 10])
+    capture = write_capture(tmp_path / "capture.parquet", captured)
+    job = Fanout(spark, str(tmp_path / "job"), [Recorder()])
+    job.needs_arrival_order = True
+    with settings(spark, {BATCH_BYTES_SETTING: str(os.path.getsize(capture) - 1)}):
+        replay(job, capture, str(tmp_path / "staging"))
+    assert job.sinks[0].batches == {0: [1], 1: [3], 2: [2], 3: [0]}
+
+
+def test_further_captures_follow_but_a_changed_one_is_refused(spark, tmp_path):
+    captured = message_rows([event()] * 3)
+    first, second = (write_capture(tmp_path / f"{n}.parquet", [captured[n]]) for n in (0, 1))
+    job = Fanout(spark, str(tmp_path / "job"), [Recorder()])
+    for capture in (first, second, f"file://{first}"):
+        replay(job, capture, str(tmp_path / "staging"), daily_steps())
+    assert job.sinks[0].batches == {0: [0], 1: [1]}
+
+    write_capture(tmp_path / "1.parquet", captured[1:])
+    with pytest.raises(ValueError, match="has changed"):
+        replay(job, second, str(tmp_path / "staging"), daily_steps())
+
+
 def test_a_late_event_joins_two_sessions(feed):
     source = feed(vehicles.VehicleSessions)
     assert source.send(event(0), event(1200)).result().count() == 2
