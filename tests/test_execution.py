@@ -6,13 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from odograph import plans, storage
-from odograph.analytics.places import status_sample
+from odograph.analytics.places import speed_outliers, status_sample
 from odograph.jobs.tracking import merge_messages
 from odograph.plans import sql
 from odograph.plans.inputs import points
 from odograph.session import concurrently, default_settings
+from odograph.sinks.tables import KeyedTable
 from odograph.sources.tables import POSITION_TOPIC, TRACKING_TABLE, read_table
 from tests.support import assert_same_rows, run_sql, settings
 
@@ -55,6 +57,37 @@ def test_no_more_shuffles_than_needed(physical_plan, name, shuffles):
     assert physical_plan(name).count("Exchange") == shuffles
 
 
+def test_a_hot_cell_is_split_when_its_lookup_is_too_large_to_broadcast(spark, capsys):
+    cell = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    events = spark.range(60_000, numPartitions=8).select(
+        F.col("id").alias("event_id"),
+        F.md5(F.col("id").cast("string")).alias("vehicle_id"),
+        (cell / 100).alias("latitude"),
+        F.lit(3.3).alias("longitude"),
+        (F.col("id") % 97).cast("double").alias("speed"),
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(spark, as_if_large):
+        outliers = speed_outliers(events)
+        outliers.collect()
+        outliers.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
+def test_a_small_batch_is_sent_to_the_state_and_not_the_reverse(spark, tmp_path, capsys):
+    state = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    state.seed(spark.range(100_000))
+    few = spark.range(10_000_000).where("id % 1000000 = 0")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), storage.cached(few):
+        state.lookup(few, before=0).explain()
+    assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+
+
 def test_the_map_sample_does_not_depend_on_how_the_input_is_split(spark, odd_dir):
     whole = points(spark, odd_dir)
     assert_same_rows(status_sample(whole.repartition(7), 20), status_sample(whole, 20))
