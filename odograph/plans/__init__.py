@@ -2,7 +2,7 @@
 
 A plan only wires a source to the library's analyses and jobs. Those that write tables or run a
 stream do so in a scratch folder and return what was written; to keep such output, call the job
-itself or use the command line.
+itself or use the command line. Where SQL can state a plan's result, ``<plan>.sql`` lies beside it.
 """
 
 import inspect

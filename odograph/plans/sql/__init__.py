@@ -1,12 +1,15 @@
 """What the plans return, stated a second time as plain SQL for DuckDB.
 
 The statements ignore scale on purpose: they use the most direct window, join or recursion, so that
-the tests can check each plan against an independent definition. ``<plan>.sql`` expects the fleet's
-tables as views and may use the common table expressions in ``shared``.
+the tests can check each plan against an independent definition. ``<plan>.sql`` lies beside its
+plan, expects the fleet's tables as views, and may use the common table expressions in ``shared``.
 """
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+from odograph.plans import catalog
 
 # In order of definition: each may use those before it.
 _SHARED = (
@@ -28,13 +31,17 @@ _SHARED = (
 )
 
 
+def _file(plan: str) -> Traversable:
+    return files(catalog()[plan].__module__) / f"{plan}.sql"
+
+
 def has_statement(plan: str) -> bool:
-    return files(__name__).joinpath(f"{plan}.sql").is_file()
+    return _file(plan).is_file()
 
 
 def statement(plan: str) -> str:
     """The complete SQL statement for a plan. Its timestamps are in UTC and carry no zone."""
-    return with_shared(files(__name__).joinpath(f"{plan}.sql").read_text(encoding="utf-8"))
+    return with_shared(_file(plan).read_text(encoding="utf-8"))
 
 
 def with_shared(body: str) -> str:

@@ -13,6 +13,7 @@ from odograph.plans import sql
 from odograph.session import KAFKA_PACKAGE, POSTGRES_PACKAGE
 from odograph.settings import configured_sinks, sink_packages
 from odograph.sources.tables import API_LOG, ARCHIVE, POSITION_TOPIC, TRACKING_TABLE, table_path
+from odograph.streaming.aggregates import StatusTotals
 from tests.support import assert_same_rows, report_section, run_sql
 
 # Made up for the test; nothing connects to these.
@@ -84,6 +85,24 @@ def test_logged_responses_reach_the_dashboard(spark, run, odd_dir, tmp_path, mon
     assert metrics["total_events"] == spark.read.parquet(str(tmp_path / "TRACKING_DIR")).count() > 0
 
 
+def test_the_archive_jobs_folder_is_a_data_folder(spark, run, odd_dir, tmp_path):
+    run("stream", "archive", capture=table_path(odd_dir, POSITION_TOPIC), folder=tmp_path)
+    run("query", "event_enrichment", data=tmp_path, output=tmp_path / "result")
+    enriched = spark.read.parquet(str(tmp_path / "result"))
+    expected = run_sql(sql.statement("tracking_table_append"), odd_dir)
+    assert_same_rows(enriched.drop("event_id", "delay_label", "data_type"), expected)
+
+
+def test_expired_folders_are_listed_and_left_in_place(spark, run, tmp_path, capsys):
+    table = StatusTotals(spark, str(tmp_path)).table
+    for batch_id in range(table.snapshot_every + 2):
+        table.upsert(table.read(before=0), batch_id)
+    run("expired", "status-totals", folder=tmp_path)
+    listed = [Path(line) for line in capsys.readouterr().out.splitlines()]
+    assert [x.name for x in listed] == [f"batch_id={n}" for n in range(table.snapshot_every)]
+    assert all(folder.exists() for folder in listed)
+
+
 def test_batch_commands_write_their_tables(run, odd_dir, tmp_path):
     archive, capture = table_path(odd_dir, ARCHIVE), table_path(odd_dir, POSITION_TOPIC)
     run("report", archive=archive, output=tmp_path)
