@@ -10,9 +10,9 @@ it happens to hold, which lets nodes see further and saves most of the passes. E
 both their ends, so those of a hub do not gather in one task.
 """
 
+import math
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +20,45 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.storage import materialize
+from odograph.storage import materialize, workspace
 
 # Executors receive this module's functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How many Arrow batches of edges a task follows at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 100
+# How many edges a task follows at a time, which bounds its memory.
+EDGES_AT_ONCE = 1_000_000
 
 
-def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_components(
+    nodes: DataFrame, node: str, edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE
+) -> DataFrame:
     """Add ``component`` to ``nodes``: one member's id, shared by exactly the connected nodes.
 
     ``edges`` has the columns ``a`` and ``b``, holding values of the column ``node``. Direction,
     repeats and loops make no difference.
     """
-    merges = []
-    while not (edges := materialize(_simple(edges), "edges")).isEmpty():
-        merge = materialize(_choose_targets(edges, seed=len(merges)), "merges")
-        edges = _renamed(_renamed(edges, "a", merge), "b", merge)
-        merges.append(merge)
-
-    labelled = nodes.withColumn("component", F.col(node))
-    if not merges:
-        return labelled
-    # Composed from the last pass backwards, so that each of the larger tables is joined only once.
-    final = merges.pop()
-    while merges:
-        final = _renamed(merges.pop(), "target", final)
-    return _renamed(labelled, "component", final)
+    labels = component_labels(edges, edges_at_once)
+    return relabelled(nodes.withColumn("component", F.col(node)), "component", labels)
+
+
+def component_labels(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """For each ``source`` node that has a neighbour, the ``target`` that labels its component."""
+    with workspace(edges.sparkSession, "components") as tables:
+        merges = []
+        edges = tables.store(_simple(edges), "edges")
+        while True:
+            tasks = max(1, math.ceil(edges.count() / edges_at_once))
+            labels = _choose_targets(edges.coalesce(tasks), len(merges), edges_at_once)
+            if tasks == 1:
+                break
+            merge = tables.store(labels, "merges")
+            merged = relabelled(relabelled(edges, "a", merge), "b", merge)
+            edges = tables.replace(edges, _simple(merged), "edges")
+            merges.append(merge)
+        # Composed from the last pass backwards, so that each larger table is joined only once.
+        for merge in reversed(merges):
+            labels = relabelled(merge, "target", labels)
+        return materialize(labels, "components")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -56,27 +66,37 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_targets(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """For each ``source`` node, the ``target`` that it merges into."""
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_at_once:
+                yield _offers(chunk)
+                chunk = []
+        if chunk:
+            yield _offers(chunk)
+
     node_type = edges.schema["a"].dataType.simpleString()
     drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    offers = drawn.mapInArrow(_offers, f"source {node_type}, target {node_type}, draw bigint")
+    offers = drawn.mapInArrow(offer, f"source {node_type}, target {node_type}, draw bigint")
     best = F.min(F.struct("draw", "target"))
     return offers.groupBy("source").agg(best["target"].alias("target"))
 
 
-def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _offers(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Offer every node the one with the least draw that these edges connect it to."""
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
-        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
-        draws = np.empty(len(nodes), dtype=np.int64)
-        draws[numbers] = np.concatenate([batch[f"{end}_draw"] for end in "ab" for batch in chunk])
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+    nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+    draws = np.empty(len(nodes), dtype=np.int64)
+    draws[numbers] = np.concatenate([batch[f"{end}_draw"] for end in "ab" for batch in chunk])
 
-        by_draw = np.argsort(draws)
-        rank = np.argsort(by_draw)
-        best = by_draw[_least_connected(*np.split(rank[numbers], 2), len(nodes))[rank]]
-        yield pa.record_batch({"source": nodes, "target": nodes.take(best), "draw": draws[best]})
+    by_draw = np.argsort(draws)
+    rank = np.argsort(by_draw)
+    best = by_draw[_least_connected(*np.split(rank[numbers], 2), len(nodes))[rank]]
+    return pa.record_batch({"source": nodes, "target": nodes.take(best), "draw": draws[best]})
 
 
 def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -89,7 +109,7 @@ def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def relabelled(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their targets, where they have one."""
     lookup = merge.select(F.col("source").alias(column), F.col("target").alias("_renamed"))
     joined = rows.join(lookup, column, "left")

@@ -5,6 +5,7 @@ Each application makes one folder of its own there, which is removed when the ap
 """
 
 import logging
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,8 +13,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from odograph.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 logger = logging.getLogger(__name__)
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -86,7 +92,8 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    # Only when Spark runs inside one process do all tasks see this machine's folders.
+    if re.fullmatch(r"local(\[.*\])?", context.master):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
@@ -126,10 +133,62 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     broadcasts it only if it is below the broadcast threshold, and otherwise shuffles it in a form
     whose skewed partitions adaptive execution can split.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, label)
+    return _written(frame, scratch_folder(frame.sparkSession, label))
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def materialize_bucketed(frame: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but the table can be grouped and joined by ``key`` unshuffled."""
+    spark = frame.sparkSession
+    name = f"odograph_{uuid4().hex}"
+    frame.write.bucketBy(buckets, key).saveAsTable(
+        name, "parquet", path=scratch_folder(spark, label), compression="zstd"
+    )
+    try:
+        return spark.table(name)
+    finally:
+        # The frame remembers the buckets, and the files of an external table outlive its name.
+        spark.sql(f"DROP TABLE {name}")
+
+
+class Workspace:
+    """The intermediate tables of one computation. See :func:`workspace`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._tables: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`, for as long as the workspace lasts."""
+        folder = f"{self._folder}/{label}-{uuid4().hex[:12]}"
+        with default_settings(self._spark, _FREE_SHUFFLE_FILES):
+            table = _written(frame, folder)
+        self._tables[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            file_system, target = _resolve(self._spark, self._tables.pop(table))
+            file_system.delete(target, True)
+
+    def replace(self, table: DataFrame, successor: DataFrame, label: str) -> DataFrame:
+        """Store ``successor``, which may read ``table``, and then release ``table``."""
+        stored = self.store(successor, label)
+        self.release(table)
+        return stored
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """Room for shared intermediate tables, all of which are removed on leaving the block."""
+    with temporary_folder(spark, label) as folder:
+        yield Workspace(spark, folder)
 
 
 def write_version(rows: DataFrame, table_dir: str, partition_by: str | None = None) -> DataFrame:
