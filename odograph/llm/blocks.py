@@ -20,11 +20,11 @@ _ODD_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB1
 def map_blocks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Mapping[str, Sequence]],
-    schema: StructType | str,
+    schema: str,
     block_bytes: int = MEGABYTE,
 ) -> DataFrame:
     """Apply ``function`` to :func:`blocks` of ``rows``. It returns the columns of ``schema``."""
-    shape = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    shape = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):

@@ -20,9 +20,10 @@ def texts(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def bounded_sample(docs: DataFrame, size: int, partitions: int) -> DataFrame:
-    """A repeatable sample of about ``size`` documents, and never more than twice as many."""
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
-    return docs.where(draw < size).limit(2 * size).repartition(partitions)
+    """A repeatable sample of about ``size`` documents, at most twice as many, in random order."""
+    draw = F.xxhash64("doc_id", "text")
+    sample = docs.where(F.pmod(draw, F.lit(max(docs.count(), 1))) < size).limit(2 * size)
+    return sample.repartition(partitions, "doc_id", "text").sortWithinPartitions(draw)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 The label model of :mod:`weak_labels` gives each document a probability of being good. Those soft
 labels train a logistic regression on hashed features, which then scores texts by itself and so also
 judges those on which the heuristics are silent or split.
+
+Each task fits the regression to its share of the training documents by stochastic gradient descent,
+and Spark averages the weights (Zinkevich et al., "Parallelized stochastic gradient descent", 2010).
 """
 
 import string
@@ -11,26 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from odograph.llm import weak_labels
-from odograph.llm.blocks import as_bytes, combined, gram_hashes, hashes, map_blocks
+from odograph.llm.blocks import MEGABYTE, as_bytes, combined, gram_hashes, hashes, map_blocks
 from odograph.llm.documents import bounded_sample, texts
 from odograph.llm.weak_labels import LABELLERS, Labeller, LabelModel
-from odograph.storage import workspace
 
 TRAINING_DOCS = 10_000
 FEATURES = 2**16
 
 _DOCS_PER_TASK = 1_500
-_REGULARISATION = 1e-4
-_ITERATIONS = 30
-# No label is taken as more certain than this, so that both classes are always present.
-_LEAST_DOUBT = 1e-3
+_TRAINING_BLOCK_BYTES = 16 * MEGABYTE
+_EPOCHS = 8
+_LEARNING_RATE = 0.5
 
 # A text's shape keeps its punctuation and spacing, and of other bytes only their class.
 _SHAPE = bytes.maketrans(
@@ -78,17 +76,19 @@ def train_scorer(
     label_model = weak_labels.fit_label_model(docs, labellers)
     sample = bounded_sample(texts(docs), training_docs, 1 + training_docs // _DOCS_PER_TASK)
     voted = sample.select("text", weak_labels.votes(F.col("text"), labellers).alias("votes"))
-    with workspace(docs.sparkSession, "quality") as tables:
-        examples = tables.store(_examples(voted, label_model), "examples")
-        if examples.isEmpty():
-            return QualityScorer(np.zeros(FEATURES), 0.0, label_model)
-        # A soft label is two weighted examples, one of each class.
-        both = F.posexplode(F.array(1 - F.col("belief"), "belief")).alias("label", "weight")
-        regression = LogisticRegression(
-            weightCol="weight", regParam=_REGULARISATION, maxIter=_ITERATIONS, standardization=False
-        )
-        fitted = regression.fit(examples.select("features", both))
-    return QualityScorer(fitted.coefficients.toArray(), fitted.intercept, label_model)
+    local = map_blocks(
+        voted,
+        lambda block: _descend(block, label_model),
+        "feature int, weight double, docs long",
+        _TRAINING_BLOCK_BYTES,
+    )
+    # At most one row per feature. The intercept is the last, and every block has it.
+    totals = (F.sum(F.col("weight") * F.col("docs")).alias("weight"), F.sum("docs").alias("docs"))
+    summed = local.groupBy("feature").agg(*totals).toArrow()
+    weights = np.zeros(FEATURES + 1)
+    weights[summed["feature"].to_numpy()] = summed["weight"].to_numpy()
+    weights /= summed["docs"].to_numpy().max(initial=1)
+    return QualityScorer(weights[:FEATURES], weights[FEATURES], label_model)
 
 
 def score_quality(docs: DataFrame, scorer: QualityScorer, threshold: float = 0.5) -> DataFrame:
@@ -111,18 +111,17 @@ def score_quality(docs: DataFrame, scorer: QualityScorer, threshold: float = 0.5
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
-def _examples(voted: DataFrame, label_model: LabelModel) -> DataFrame:
-    def vector(text: bytes) -> tuple:
-        indices, values = features(text)
-        distinct, places = np.unique(indices, return_inverse=True)
-        return VectorUDT().serialize(SparseVector(FEATURES, distinct, np.bincount(places, values)))
-
-    def describe(block: pa.RecordBatch) -> dict:
-        belief = label_model.posterior(np.array(block["votes"].to_pylist()))
-        return {
-            "features": list(map(vector, as_bytes(block["text"]))),
-            "belief": belief.clip(_LEAST_DOUBT, 1 - _LEAST_DOUBT),
-        }
-
-    shape = StructType().add("features", VectorUDT()).add("belief", "double")
-    return map_blocks(voted, describe, shape)
+def _descend(block: pa.RecordBatch, label_model: LabelModel) -> dict:
+    """The weights that minimise the cross-entropy to the label model's beliefs in one block."""
+    beliefs = label_model.posterior(np.array(block["votes"].to_pylist()))
+    examples = [
+        (np.append(indices, FEATURES), np.append(values, 1.0))
+        for indices, values in map(features, as_bytes(block["text"]))
+    ]
+    weights = np.zeros(FEATURES + 1)
+    for rate in np.linspace(_LEARNING_RATE, 0, _EPOCHS, endpoint=False):
+        for (indices, values), belief in zip(examples, beliefs):
+            error = belief - weak_labels.logistic(weights[indices] @ values)
+            np.add.at(weights, indices, rate * error * values)
+    used = np.union1d(np.flatnonzero(weights), [FEATURES])
+    return {"feature": used, "weight": weights[used], "docs": np.full(len(used), len(block))}
