@@ -28,7 +28,7 @@ FEATURES = 2**16
 _DOCS_PER_TASK = 1_500
 _TRAINING_BLOCK_BYTES = 16 * MEGABYTE
 _EPOCHS = 8
-_LEARNING_RATE = 0.5
+_LEARNING_RATE = 2.0
 
 # A text's shape keeps its punctuation and spacing, and of other bytes only their class.
 _SHAPE = bytes.maketrans(
@@ -49,20 +49,22 @@ class QualityScorer:
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features as indices, which may recur, and values: square roots of shares.
 
-    There are three families: words, three-byte shapes, and how often the text's word pairs recur.
+    There are three families: words, three-byte shapes, and the word pairs that occur at least 1, 2,
+    4 and so on times in the text.
     """
     words = hashes(text.lower().split())
     shape = np.frombuffer(b" %b " % text.translate(_SHAPE), np.uint8).astype(np.uint32)
     pair_counts = np.unique(gram_hashes(words, 2), return_counts=True)[1]
-    recurrence = np.bincount(np.log2(pair_counts).astype(int), weights=pair_counts)
-    families = [
+    recurring = np.bincount(np.log2(pair_counts).astype(int), pair_counts)[::-1].cumsum()[::-1]
+    items, counts = zip(
         np.unique(words, return_counts=True),
         np.unique(shape[:-2] << 16 | shape[1:-1] << 8 | shape[2:], return_counts=True),
-        (np.arange(len(recurrence), dtype=np.uint64), recurrence),
-    ]
-    family = np.repeat(np.arange(len(families), dtype=np.uint64), [len(x) for x, _ in families])
-    indices = combined(family, np.concatenate([items for items, _ in families])) % FEATURES
-    shares = np.concatenate([counts / max(counts.sum(), 1) for _, counts in families])
+        (np.arange(len(recurring), dtype=np.uint64), recurring),
+    )
+    sizes = list(map(len, items))
+    families = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    indices = combined(families, np.concatenate(items)) % FEATURES
+    shares = np.concatenate(counts) / np.repeat([len(words), len(text), len(words)], sizes)
     return indices.view(np.int64), np.sqrt(shares)
 
 
