@@ -9,7 +9,8 @@ keys by *range*, so that order survives:
    *slice*. The window is partitioned by key and slice.
 3. For ``lag`` and ``lead``, the spans at a slice's edge are also copied into the slice next to it.
    A span holds at least its mark, so every row finds its neighbours.
-4. For running aggregates, each slice's total is carried into the other slices of its key.
+4. For running aggregates, each slice's total is carried into the other slices of its key. That
+   reads the hot rows twice, so they are stored once, and all other rows go on in a plain window.
 
 Results are exact, and the same whichever rows are sampled. Without a hot key the plan is an
 ordinary window.
@@ -30,6 +31,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from odograph.functions.columns import ColumnOrName, as_column, same_values
 from odograph.operators.partitions import shuffle_partitions
+from odograph.storage import materialize
 
 # Slices hold at least about this many rows, and a key is not worth cutting into fewer than four.
 SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
@@ -107,15 +109,24 @@ class Sequences:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _marks: _Marks | None
+    _is_cheap_to_reread: bool
+    # Once ``_frame`` has only the stored rows of the hot keys, the rows of all other keys.
+    _ordinary: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Look for hot keys, which takes one sampling pass over ``rows``."""
-        return cls(rows, tuple(keys), tuple(order), _find_marks(rows, keys, order))
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_cached: bool = False
+    ) -> Sequences:
+        """Look for hot keys, which takes one sampling pass over ``rows``.
+
+        If they come from a cache, as a micro-batch does, ``is_cached`` spares storing hot rows.
+        """
+        return cls(rows, tuple(keys), tuple(order), _find_marks(rows, keys, order), is_cached)
 
     @property
     def rows(self) -> DataFrame:
-        return self._frame.drop(_SLICE)
+        whole = self._frame if self._ordinary is None else self._frame.unionByName(self._ordinary)
+        return whole.drop(_SLICE)
 
     @property
     def is_sliced(self) -> bool:
@@ -123,7 +134,7 @@ class Sequences:
 
     def derive(self, **columns: Column) -> Sequences:
         """Add columns computed from each row alone."""
-        return replace(self, _frame=self._frame.withColumns(columns))
+        return self._extended(self._frame.withColumns(columns), columns)
 
     def neighbours(
         self, previous: Sequence[str] = (), following: Sequence[str] = (), reach: int = 1
@@ -145,7 +156,7 @@ class Sequences:
             return self.derive(**columns)
         overlapping = self._with_edge_copies(reach if previous else 0, reach if following else 0)
         originals = overlapping.withColumns(columns).where(F.col("_copy") == 0).drop("_copy")
-        return replace(self, _frame=originals)
+        return self._extended(originals, columns)
 
     def so_far(self, **folds: Fold) -> Sequences:
         """Add aggregates over each row and the rows before it."""
@@ -165,6 +176,11 @@ class Sequences:
         folds = {name: replace(fold, combine=F.coalesce) for name, fold in folds.items()}
         return self._fold(folds, self._window(), whole_key)
 
+    def _extended(self, frame: DataFrame, columns: Mapping[str, Column]) -> Sequences:
+        """These sequences with a new ``frame``; rows that were split off just get ``columns``."""
+        ordinary = None if self._ordinary is None else self._ordinary.withColumns(columns)
+        return replace(self, _frame=frame, _ordinary=ordinary)
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, *([_SLICE] if self.is_sliced else []))
 
@@ -188,6 +204,12 @@ class Sequences:
         frame = self._frame
         if _SLICE not in frame.columns:
             frame = self._marks.with_span(frame).withColumn(_SLICE, _own_slice()).drop(_SPAN)
+        if not self._is_cheap_to_reread:
+            hot = materialize(frame.where(self._marks.is_hot), "hot-rows")
+            ordinary = frame.where(~self._marks.is_hot)
+            split = replace(self, _frame=hot, _ordinary=ordinary, _is_cheap_to_reread=True)
+            return split._fold(folds, rows, slices)
+
         identity = [*self._keys, _SLICE]
         totals = (
             frame.where(self._marks.is_hot)
@@ -208,7 +230,7 @@ class Sequences:
             fold.combine(F.col(f"rest.{name}"), F.col(f"own.{name}")).alias(name)
             for name, fold in folds.items()
         ]
-        return replace(self, _frame=joined.select(*unchanged, *combined))
+        return self._extended(joined.select(*unchanged, *combined), local)
 
     def _with_edge_copies(self, last_spans: int, first_spans: int) -> DataFrame:
         """Every row in its own slice (``_copy`` 0), and edge rows again in the adjacent slice."""
