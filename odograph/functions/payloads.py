@@ -1,5 +1,9 @@
 """Reading JSON payloads without failing on broken ones."""
 
+import json
+import re
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
@@ -9,6 +13,9 @@ from odograph.functions.columns import ColumnOrName, as_column, is_finite
 # Standard JSON, plus the bare NaN and Infinity that some trackers write.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# What follows a payload when it is parsed. No sender knows it, so no payload can supply it.
+_END_KEY, _END_VALUE = "_end", secrets.token_urlsafe(8)
+
 _DECIMAL_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _TEXT_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 
@@ -18,22 +25,40 @@ _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _PLAIN_VALUE = rf'("){_CHARACTERS}"|-?(?!0\d)(\d)\d*+(?:\.\d++)?+|(true|false|null)'
 _PLAIN_MEMBER = rf'\G([{{,] *+"{_CHARACTERS}": *+)(?:{_PLAIN_VALUE})(?=[,}}])'
 
+_TEXT_LIST = ArrayType(StringType())
+
+Shape = StructType | MapType | ArrayType
 
-def parse_enclosed(payload: ColumnOrName, shape: StructType | MapType | ArrayType) -> Column:
-    """Parse UTF-8 bytes or text as the first element of ``[<payload>,null]``.
+
+def parse_enclosed(payload: ColumnOrName, shape: Shape) -> Column:
+    """Parse UTF-8 bytes or text as the first element of ``[<payload>,<end mark>]``.
 
     On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``{}`` from
-    broken text. Enclosed like this, only a single well-formed value of the given shape gives a
-    two-element array with a first element, which :func:`enclosed_value` extracts.
+    broken text. Enclosed like this, only a single well-formed value of the given shape is directly
+    followed by the end mark, which :func:`enclosed_value` checks. Maps and arrays must hold text.
     """
+    mark = json.dumps([_END_VALUE] if isinstance(shape, ArrayType) else {_END_KEY: _END_VALUE})
+    if isinstance(shape, StructType):
+        shape = StructType([*shape]).add(_END_KEY, "string")
     text = F.try_validate_utf8(as_column(payload).cast("string"))
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    enclosed = F.concat(F.lit("["), text, F.lit(f",{mark}]"))
     return F.from_json(enclosed, ArrayType(shape), _JSON_OPTIONS)
 
 
-def enclosed_value(parsed: ColumnOrName) -> Column:
+def enclosed_value(parsed: ColumnOrName, shape: Shape) -> Column:
     """The value that :func:`parse_enclosed` found; null if the payload was anything else."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+    value, mark = F.get(parsed, 0), F.get(parsed, 1)
+    end = F.get(mark, 0) if isinstance(shape, ArrayType) else mark[_END_KEY]
+    if isinstance(shape, StructType):
+        return F.when(end == _END_VALUE, value).dropFields(_END_KEY)
+    return F.when(end == _END_VALUE, value)
+
+
+def standard_infinity(number: Column, key: str, payload: ColumnOrName) -> Column:
+    """A parsed number, or null if it is an infinity in one of the spellings that Spark adds."""
+    spelling = rf'"{re.escape(key)}"\s*+:\s*+"?+(?:\+Infinity|[+-]?+INF)'
+    is_misspelled = as_column(payload).cast("string").rlike(spelling)
+    return F.when(is_finite(number) | ~is_misspelled, number)
 
 
 def json_objects(text: ColumnOrName) -> Column:
@@ -42,25 +67,23 @@ def json_objects(text: ColumnOrName) -> Column:
     Elements of a list that are not objects become null, so that the others keep their places.
     """
     text = as_column(text)
-    elements = _parse_whole(text, ArrayType(StringType()))
+    elements = _parse_whole(text, _TEXT_LIST)
     # A quoted element loses its quotes above and could pass for an object. Only the rare lists
-    # that may hold one are parsed a second time, with types.
-    typed = F.from_json(text, "array<variant>", _JSON_OPTIONS)
-    typed_if_needed = F.coalesce(F.when(text.rlike(_TEXT_OPENING_WITH_BRACE), typed), F.array())
+    # that may hold one are parsed a second time, with no brace at the start of any text.
+    defused = F.regexp_replace(text, _TEXT_OPENING_WITH_BRACE, '"')
+    checks = F.when(text.rlike(_TEXT_OPENING_WITH_BRACE), _parse_whole(defused, _TEXT_LIST))
     listed = F.zip_with(
         elements,
-        typed_if_needed,
-        lambda element, value: F.when(
-            element.startswith("{") & (json_type(value) != "string"), element
-        ),
+        F.coalesce(checks, F.array()),
+        lambda element, check: F.when(F.coalesce(check, element).startswith("{"), element),
     )
-    is_object = _parse_whole(text, StructType()).isNotNull()
+    is_object = _parse_whole(text, MapType(StringType(), StringType())).isNotNull()
     return F.when(text.rlike(r"^\s*\["), listed).when(is_object, F.array(text))
 
 
-def _parse_whole(text: Column, shape: StructType | ArrayType) -> Column:
+def _parse_whole(text: Column, shape: Shape) -> Column:
     # Passing the parsed array through a lambda keeps Spark from parsing it once per mention.
-    return F.transform(F.array(parse_enclosed(text, shape)), enclosed_value)[0]
+    return F.transform(F.array(parse_enclosed(text, shape)), lambda x: enclosed_value(x, shape))[0]
 
 
 def json_outline(payload: ColumnOrName) -> Column:

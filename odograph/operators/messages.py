@@ -6,10 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
-from odograph.functions.columns import computed_once
-from odograph.functions.payloads import enclosed_value, lenient_number, parse_enclosed
+from odograph.functions.columns import computed_once, named
+from odograph.functions.payloads import (
+    enclosed_value,
+    lenient_number,
+    parse_enclosed,
+    standard_infinity,
+)
 from odograph.functions.times import parse_event_time
-from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, FEED_EVENT, FEED_FIELDS
+from odograph.schema import (
+    ARRIVAL_ORDER,
+    EVENT,
+    EVENT_FIELDS,
+    FEED_EVENT,
+    FEED_FIELDS,
+    MEASUREMENTS,
+)
 
 _FEED_NUMBERS = [field.name for field in FEED_EVENT if field.dataType == DoubleType()]
 _FEED_WITH_NUMBERS_AS_TEXT = StructType(
@@ -23,7 +35,7 @@ _FEED_WITH_NUMBERS_AS_TEXT = StructType(
 def with_payload(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Add ``payload``: the JSON object in ``value``, or null if the value is anything else."""
     parsed = messages.withColumn("payload", computed_once(parse_enclosed("value", shape)))
-    return parsed.withColumn("payload", enclosed_value("payload"))
+    return parsed.withColumn("payload", enclosed_value("payload", shape))
 
 
 def decode_events(
@@ -38,7 +50,10 @@ def decode_events(
     decoded = with_payload(messages, StructType([EVENT[name] for name in fields]))
     if objects_only:
         decoded = decoded.where(F.col("payload").isNotNull())
-    return decoded.select(*messages.columns, "payload.*")
+    values = {name: F.col("payload")[name] for name in fields}
+    for name in set(fields).intersection(MEASUREMENTS):
+        values[name] = standard_infinity(values[name], name, "value")
+    return decoded.select(*messages.columns, *named(values))
 
 
 def decode_feed(messages: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:

@@ -10,10 +10,11 @@ import pytest
 
 from odograph import schema
 from odograph.analytics import dashboard, fleet
+from odograph.functions.payloads import json_objects
 from odograph.operators import prepare
 from odograph.operators.messages import check_required_fields, decode_events, decode_feed
 from odograph.sources.kafka import as_messages
-from tests.support import archive, at, event, frame, messages, records, rows
+from tests.support import archive, at, evaluate, event, frame, messages, records, rows
 
 
 def decoded(spark, values):
@@ -45,6 +46,24 @@ def test_a_message_that_is_no_single_object_has_only_nulls(spark):
     assert decoded(spark, broken) == [dict.fromkeys(schema.EVENT_FIELDS)] * len(broken)
 
 
+def test_a_message_cannot_close_the_brackets_that_it_is_parsed_in(spark):
+    whole = json.dumps(event())
+    forged = [f"{whole},null] junk", f"{whole}]", f'{whole},{{"_end":""}}] junk']
+    assert decoded(spark, forged) == [dict.fromkeys(schema.EVENT_FIELDS)] * len(forged)
+
+
+def test_only_the_standard_spellings_of_infinity_are_numbers(spark):
+    spellings = ["Infinity", "-Infinity", "+Infinity", "+INF", "-INF"]
+    result = decoded(spark, [event(speed=text, status="+INF") for text in spellings])
+    speeds = [math.inf, -math.inf, None, None, None]
+    assert result == [event(speed=speed, status="+INF") for speed in speeds]
+
+
+def test_a_quoted_object_is_none_even_beside_a_repeated_key(spark):
+    (objects,) = evaluate(spark, json_objects, ['[{"a":1,"a":2}, "{}"]'], "string")
+    assert objects == ['{"a":1,"a":2}', None]
+
+
 def test_a_bad_field_leaves_the_others_intact(spark):
     values = ["6.5", "n/a", True, [6.5], {"degrees": 6.5}, None]
     result = decoded(spark, [event(latitude=value) for value in values])
