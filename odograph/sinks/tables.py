@@ -5,18 +5,31 @@ that is replayed reads what earlier batches wrote and touches only its own folde
 same effect however often it runs.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph import storage
+from odograph.functions import times
 from odograph.functions.columns import same_values
 
 BATCH_ID = "batch_id"
 _DELETED = "is_deleted"
 
+# A keyed row's period in seconds, since Parquet cannot skip by timestamps as Spark writes them.
+_PERIOD = ("first_second", "last_second")
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# A lookup is narrowed to at most so many stretches of time, made of at most so many slots.
+_MAX_STRETCHES = 32
+_MAX_SLOTS = 100_000
+_SLOT_SECONDS = 600
+
 
 def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder}/{BATCH_ID}={batch_id}"
@@ -34,9 +47,16 @@ def committed_batches(spark: SparkSession, folder: str) -> list[int]:
 class AppendTable:
     """A table to which every batch adds rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        write_options: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.write_options = write_options or {}
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -56,7 +76,10 @@ class AppendTable:
         return committed_batches(self.spark, self.folder)
 
     def read(self) -> DataFrame:
-        return self.read_batches(self.batch_ids()).drop(BATCH_ID)
+        committed = self.batch_ids()
+        if not committed:
+            return self.read_batch(-1)
+        return self._scan(self.folder).where(F.col(BATCH_ID) <= committed[-1]).drop(BATCH_ID)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none for the batch before the first."""
@@ -64,24 +87,31 @@ class AppendTable:
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their ``batch_id``."""
+        return self._scan(*(batch_folder(self.folder, batch_id) for batch_id in batch_ids))
+
+    def _scan(self, *folders: str) -> DataFrame:
         schema = StructType(list(self.schema)).add(BATCH_ID, "long")
-        if not batch_ids:
+        if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        folders = (batch_folder(self.folder, batch_id) for batch_id in batch_ids)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
 
     def _write(self, rows: DataFrame, batch_id: int, mode: str) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        storage.folder_writer(typed, mode).parquet(batch_folder(self.folder, batch_id))
+        writer = storage.folder_writer(typed, mode).options(**self.write_options)
+        writer.parquet(batch_folder(self.folder, batch_id))
 
 
 class KeyedTable:
     """A table with one row per key, which every batch of one stream updates.
 
-    A batch writes only the rows it changes, to ``changes``. Every ``snapshot_every`` batches, the
-    table as it was before is first written to ``snapshots``. A reader thus needs one snapshot and a
-    few batches of changes, and a batch knows which without listing any folder.
+    A batch writes only the rows it changes, to ``changes``. Every ``snapshot_every`` batches, those
+    are first merged into a snapshot, together with the earlier snapshots that cover no more batches
+    than it does. A row is thus rewritten once each time its age doubles, a reader needs few
+    folders, and a batch knows which without listing any.
+
+    A table that grows with history names the two time columns that give each row's ``period``. Its
+    files are sorted by time, so that a lookup skips all but the periods that it asks for.
     """
 
     def __init__(
@@ -91,28 +121,36 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 20,
+        period: tuple[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        stored = StructType.fromDDL(f"{schema}, {_DELETED} boolean")
-        self._changes = AppendTable(spark, f"{folder}/changes", stored)
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", stored)
+        self._period = dict(zip(_PERIOD, map(F.unix_seconds, period or ())))
+        stored = ", ".join([schema, f"{_DELETED} boolean", *(f"{x} bigint" for x in self._period)])
+        options = _SMALL_PAGES if period else None
+        self._changes = AppendTable(spark, f"{folder}/changes", stored, options)
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", stored, options)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been started already."""
         if not self._is_seeded() and not self._changes.batch_ids():
-            self._write_snapshot(rows, 0)
+            self._write_snapshot(rows.withColumn(_DELETED, F.lit(False)), 0)
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_if: Column | None = None) -> None:
         """Store ``rows``, one per key, in place of any earlier rows with their keys.
 
-        A row that meets ``delete_if`` removes its key instead.
+        A row that meets ``delete_if`` removes its key instead. A key's period must never shrink.
         """
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            self._write_snapshot(self.read(before=batch_id), batch_id)
-        deleted = F.lit(False) if delete_if is None else delete_if
-        self._changes.append(rows.withColumn(_DELETED, deleted), batch_id)
+            start = self._start_of_snapshot(batch_id)
+            merged = self._newest(self._versions(before=batch_id, since=start))
+            # A deletion is remembered for as long as an older snapshot may hold its key.
+            self._write_snapshot(merged if start else merged.where(~F.col(_DELETED)), batch_id)
+        rows = rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if)
+        if self._period:
+            rows = rows.withColumns(self._period).sortWithinPartitions(*_PERIOD)
+        self._changes.append(rows, batch_id)
 
     def merge(
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
@@ -124,25 +162,28 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was when batch ``before`` began."""
-        return self._newest(self._versions(self._last_batch() + 1 if before is None else before))
+        return self._current(self._versions(self._last_batch() + 1 if before is None else before))
 
-    def lookup(self, probe: DataFrame, before: int) -> DataFrame:
+    def lookup(self, probe: DataFrame, before: int, during: Column | None = None) -> DataFrame:
         """The rows that equal some row of ``probe`` in all its columns; null matches null.
 
-        The values of those columns must never change for a key.
+        The values of those columns must never change for a key. ``during``, a result of
+        :func:`periods_near`, limits the search to some periods.
         """
-        versions, wanted = self._versions(before).alias("stored"), probe.distinct().alias("probe")
+        versions = self._versions(before).where(F.lit(True) if during is None else during)
+        wanted = probe.distinct().alias("probe")
         condition = same_values("stored", "probe", probe.columns)
-        return self._newest(versions.join(wanted, condition, "left_semi"))
+        return self._current(versions.alias("stored").join(wanted, condition, "left_semi"))
 
     def expired_folders(self) -> list[str]:
         """Folders that neither a reader nor a replay needs, for a retention job to clear."""
-        first_needed = self._snapshot_before(self._last_batch())
+        needed = self._snapshots_before(self._last_batch())
+        newest = max(needed, default=0)
         return [
             batch_folder(table.folder, batch_id)
-            for table in (self._snapshots, self._changes)
+            for table, spared in ((self._snapshots, needed), (self._changes, ()))
             for batch_id in table.batch_ids()
-            if batch_id < first_needed
+            if batch_id < newest and batch_id not in spared
         ]
 
     def _is_seeded(self) -> bool:
@@ -151,20 +192,54 @@ class KeyedTable:
     def _last_batch(self) -> int:
         return max(self._changes.batch_ids(), default=-1)
 
-    def _snapshot_before(self, batch_id: int) -> int:
-        return max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every
+    def _start_of_snapshot(self, snapshot: int) -> int:
+        """The first batch that a snapshot covers: its number without the lowest binary 1."""
+        number = snapshot // self.snapshot_every
+        return (number & (number - 1)) * self.snapshot_every
+
+    def _snapshots_before(self, batch_id: int) -> list[int]:
+        """The snapshots that together hold all but the last few batches before this one."""
+        chain = [max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every]
+        while start := self._start_of_snapshot(chain[-1]):
+            chain.append(start)
+        return chain if chain[0] or self._is_seeded() else []
 
     def _write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
-        self._snapshots.append(rows.withColumn(_DELETED, F.lit(False)), batch_id)
+        if self._period:
+            rows = rows.withColumns(self._period).orderBy(*_PERIOD, *self.keys)
+        self._snapshots.append(rows, batch_id)
 
-    def _versions(self, before: int) -> DataFrame:
-        first = self._snapshot_before(before)
-        snapshot = self._snapshots.read_batches([first] if first or self._is_seeded() else [])
-        changes = self._changes.read_batches(range(first, before))
-        return changes.union(snapshot.withColumn(BATCH_ID, F.lit(-1)))
+    def _versions(self, before: int, since: int = 0) -> DataFrame:
+        chain = self._snapshots_before(before)
+        snapshots = self._snapshots.read_batches([x for x in chain if x > since or not since])
+        changes = self._changes.read_batches(range(max(chain, default=0), before))
+        return changes.union(snapshots.withColumn(BATCH_ID, F.col(BATCH_ID) - 1))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one version per folder read.
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_ID)))
-        newest = versions.withColumn("age", age).where(F.col("age") == 1)
-        return newest.where(~F.col(_DELETED)).drop("age", _DELETED, BATCH_ID)
+        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", BATCH_ID)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self._newest(versions).where(~F.col(_DELETED)).drop(_DELETED, *_PERIOD)
+
+
+def periods_near(rows: DataFrame, time: str, margin: timedelta = timedelta()) -> Column:
+    """A filter that keeps at least the keyed rows whose period is within ``margin`` of a ``time``.
+
+    It consists of a few ranges, which reach the Parquet scan. If the times are more scattered than
+    that, the ranges take in the shortest gaps between them.
+    """
+    slot = F.floor(F.unix_seconds(time) / _SLOT_SECONDS) * _SLOT_SECONDS
+    starts = [x for (x,) in rows.select(slot.alias("x")).distinct().sort("x").take(_MAX_SLOTS)]
+    if len(starts) in (0, _MAX_SLOTS):
+        return F.lit(bool(starts))
+    widest = sorted(pairwise(starts), key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+    edges = sorted([starts[0], starts[-1], *(edge for gap in widest for edge in gap)])
+    first, last = map(F.col, _PERIOD)
+    slack = int(margin.total_seconds()) + 1
+    overlaps = (
+        (last >= low - slack) & (first <= high + _SLOT_SECONDS + slack)
+        for low, high in zip(edges[::2], edges[1::2])
+    )
+    return reduce(operator.or_, overlaps)

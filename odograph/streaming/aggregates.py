@@ -133,10 +133,11 @@ class ClosedMinutes(StreamJob):
     """The minute trend, with each minute appended once and then forgotten.
 
     A minute closes when the stream has seen an event ``lateness`` past its end. Events for a closed
-    minute are dropped.
+    minute are dropped. Minutes close between batches, so a replay always cuts one batch per day.
     """
 
     needs_arrival_order = True
+    replay_step = times.DAY
 
     def __init__(
         self, spark: SparkSession, folder: str, lateness: timedelta = timedelta(minutes=10)

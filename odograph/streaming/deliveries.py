@@ -1,7 +1,8 @@
 """Jobs that follow each delivery across micro-batches.
 
-As in :mod:`odograph.streaming.vehicles`, state lives in tables, so that the placeholder delivery id
-can be spread over many tasks.
+Events are put in order by batch windows, so that the placeholder delivery id can be spread over
+many tasks. Deliveries pile up for ever, and a batch must not read them all. What a streaming
+aggregate can hold is therefore looked up in Spark's state store, and the rest is filed by time.
 """
 
 from datetime import timedelta
@@ -12,14 +13,14 @@ from pyspark.sql import functions as F
 from odograph.analytics.deliveries import is_delivered
 from odograph.analytics.fleet import count_transitions
 from odograph.functions import times
-from odograph.functions.columns import all_present
+from odograph.functions.columns import all_present, named
 from odograph.operators.prepare import not_postdated, timed
 from odograph.operators.sequences import Sequences, max_of, min_of
 from odograph.schema import ARRIVAL_ORDER, ARRIVING, DELIVERED, MESSAGE_ID
 from odograph.session import concurrently
-from odograph.sinks.tables import AppendTable, KeyedTable
+from odograph.sinks.tables import AppendTable, KeyedTable, periods_near
 from odograph.storage import cached
-from odograph.streaming.job import StreamJob, continued, usable_events
+from odograph.streaming.job import StreamJob, usable_events
 
 
 def _delivery_events(messages: DataFrame, *fields: str) -> DataFrame:
@@ -32,17 +33,23 @@ class StatusTransitions(StreamJob):
 
     A delivery's events are taken in order of arrival. One that is dated before the last accepted
     event is skipped, since the transition around it has already been counted.
+
+    The last accepted event is filed under the time at which its delivery was first heard of. The
+    state store remembers that time, and adds a row with it for each delivery of a batch.
     """
 
+    output_mode = "update"
     needs_arrival_order = True
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.last_accepted = KeyedTable(
             spark,
             f"{folder}/last_accepted",
-            "delivery_id string, event_time timestamp, status string",
+            "delivery_id string, first_heard timestamp, event_time timestamp, status string",
             ["delivery_id"],
+            period=("first_heard", "first_heard"),
         )
         self.counts = KeyedTable(
             spark,
@@ -53,28 +60,41 @@ class StatusTransitions(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         events = not_postdated(timed(_delivery_events(messages, "timestamp")))
-        return events.select(*ARRIVAL_ORDER, "delivery_id", "event_time", "status")
+        events = events.select(*ARRIVAL_ORDER, "delivery_id", "event_time", "status")
+        # The batch's own time comes first, so that a lagging message cannot change the answer.
+        first = F.min(F.struct("batch_time", "kafka_time"))["kafka_time"].alias("first_heard")
+        stamped = events.withColumn("batch_time", F.current_timestamp())
+        filed = stamped.groupBy("delivery_id").agg(first)
+        return events.unionByName(filed, allowMissingColumns=True)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Among any events, the last one accepted is the greatest by event time, then by arrival.
         report = F.struct("event_time", *ARRIVAL_ORDER, "status")
-        with continued(batch, self.last_accepted, batch_id) as rows:
+        latest = {"first_heard": F.max("first_heard"), "last": F.max(report)}
+        with cached(batch), cached(self._stored(batch, batch_id)) as stored:
+            rows = batch.unionByName(stored, allowMissingColumns=True)
+            events = rows.where(all_present("event_time"))
             accepted = (
-                Sequences.of(rows, ["delivery_id"], ARRIVAL_ORDER)
+                Sequences.of(events, ["delivery_id"], ARRIVAL_ORDER, is_cached=True)
                 .before(last=max_of(report))
                 .rows.where(F.col("event_time") >= F.col("last.event_time"))
                 .withColumn("prev_status", F.col("last.status"))
             )
-            last = rows.groupBy("delivery_id").agg(F.max(report).alias("last"))
+            last = rows.groupBy("delivery_id").agg(*named(latest))
             concurrently(
                 self.spark,
                 lambda: self.counts.merge(count_transitions(accepted), batch_id, self._add_up),
-                lambda: self.last_accepted.upsert(last.select("delivery_id", "last.*"), batch_id),
+                lambda: self.last_accepted.upsert(last.select("*", "last.*"), batch_id),
             )
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _stored(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        filed = batch.where(all_present("first_heard"))
+        during = periods_near(filed, "first_heard")
+        return self.last_accepted.lookup(filed.select("delivery_id"), batch_id, during)
+
     def _add_up(self, counts: DataFrame) -> DataFrame:
         total = F.sum("transition_count").alias("transition_count")
         return counts.groupBy(*self.counts.keys).agg(total)
@@ -85,10 +105,13 @@ class StalledDeliveries(StreamJob):
 
     The stream's clock is the latest arrival time of any usable message, so an alert is raised
     without waiting for the silent delivery. Only the last messages of the past ``patience`` are
-    watched; of a confirmed delivery, just the id is remembered.
+    watched. The state store remembers each delivery's first confirmation, and repeats it in every
+    batch that mentions the delivery.
     """
 
+    output_mode = "update"
     needs_arrival_order = True
+    has_large_state = True
     _REPORT = "vehicle_id string, status string, latitude double, longitude double"
 
     def __init__(
@@ -103,35 +126,34 @@ class StalledDeliveries(StreamJob):
         self.alerts = AppendTable(
             spark, f"{folder}/alerts", f"delivery_id string, silent_since timestamp, {self._REPORT}"
         )
-        self.confirmed = KeyedTable(
-            spark, f"{folder}/confirmed", "delivery_id string, status string", ["delivery_id"]
-        )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return _delivery_events(messages, "vehicle_id").select(*self.watched.schema.names)
+        events = _delivery_events(messages, "vehicle_id").select(*self.watched.schema.names)
+        confirmations = (
+            events.groupBy("delivery_id")
+            .agg(F.min(F.when(is_delivered(), F.struct(*ARRIVAL_ORDER, "status"))).alias("first"))
+            .where(all_present("first"))
+            .select("delivery_id", "first.*")
+        )
+        return events.unionByName(confirmations, allowMissingColumns=True)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with continued(batch, self.confirmed, batch_id) as rows:
-            rows = rows.unionByName(self.watched.read_batch(batch_id - 1))
+        with cached(batch):
+            rows = batch.unionByName(self.watched.read_batch(batch_id - 1))
             clock = F.lit(rows.agg(F.max(F.unix_micros("kafka_time"))).first()[0]).cast("long")
             heard_again = F.coalesce("next_kafka_time", F.timestamp_micros(clock))
             silence = times.micros_between("kafka_time", heard_again)
             is_stalled = silence > times.micros(self.patience)
             quiet = (
-                Sequences.of(rows, ["delivery_id"], ARRIVAL_ORDER)
+                Sequences.of(rows, ["delivery_id"], ARRIVAL_ORDER, is_cached=True)
                 .neighbours(following=["kafka_time"])
                 .so_far(is_confirmed=max_of(is_delivered()))
                 .rows.where(~F.col("is_confirmed"))
                 .where(is_stalled | F.col("next_kafka_time").isNull())
                 .withColumn("silent_since", F.col("kafka_time"))
             )
-            confirmations = batch.where(is_delivered()).select("delivery_id", "status").distinct()
             with cached(quiet):
-                concurrently(
-                    self.spark,
-                    lambda: self.alerts.append(quiet.where(is_stalled), batch_id),
-                    lambda: self.confirmed.upsert(confirmations, batch_id),
-                )
+                self.alerts.append(quiet.where(is_stalled), batch_id)
                 self.watched.append(quiet.where(~is_stalled), batch_id)
 
     def result(self) -> DataFrame:
@@ -155,7 +177,9 @@ class ArrivalMatching(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.patience = patience
-        self.messages = KeyedTable(spark, f"{folder}/messages", self._SCHEMA, MESSAGE_ID)
+        self.messages = KeyedTable(
+            spark, f"{folder}/messages", self._SCHEMA, MESSAGE_ID, period=("event_time",) * 2
+        )
 
     def transform(self, messages: DataFrame) -> DataFrame:
         events = _delivery_events(messages, "timestamp")
@@ -175,7 +199,7 @@ class ArrivalMatching(StreamJob):
         earliest = F.least("delivered_time", F.when(in_time, F.col("confirmed_at")))
         with cached(batch), cached(self._counterparts(batch, batch_id)) as stored:
             rows = batch.unionByName(stored, allowMissingColumns=True)
-            ordered = Sequences.of(rows, ["delivery_id"], order)
+            ordered = Sequences.of(rows, ["delivery_id"], order, is_cached=True)
             matched = ordered.after(confirmed_at=min_of(confirmation_time)).rows
             self.messages.upsert(matched.withColumn("delivered_time", earliest), batch_id)
 
@@ -197,4 +221,5 @@ class ArrivalMatching(StreamJob):
             (~F.col("is_confirmation")).alias("is_confirmation"),
             F.explode(F.array("slot", adjacent)).alias("slot"),
         )
-        return self.messages.lookup(wanted, before=batch_id)
+        during = periods_near(batch, "event_time", margin=self.patience)
+        return self.messages.lookup(wanted, batch_id, during)

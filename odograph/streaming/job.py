@@ -3,13 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from odograph.operators.messages import decode_events
+from odograph.operators.messages import with_payload
 from odograph.operators.prepare import clean
-from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS, MEASUREMENTS
+from odograph.schema import ARRIVAL_ORDER, EVENT, MEASUREMENTS
 from odograph.session import default_settings, stop
 from odograph.sinks.tables import KeyedTable
 from odograph.sources.tables import POSITION_TOPIC
@@ -29,8 +31,8 @@ def usable_events(messages: DataFrame, *fields: str) -> DataFrame:
 
     Only the coordinates, the speed and ``fields`` are parsed.
     """
-    wanted = [name for name in EVENT_FIELDS if name in (*MEASUREMENTS, *fields)]
-    return clean(decode_events(messages.select(*ARRIVAL_ORDER, "value"), wanted)).drop("value")
+    wanted = StructType([field for field in EVENT if field.name in (*MEASUREMENTS, *fields)])
+    return clean(with_payload(messages, wanted).select(*ARRIVAL_ORDER, "payload.*"))
 
 
 @contextmanager
@@ -62,6 +64,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether the result is wrong if a batch holds messages that arrived before the last batch's.
     needs_arrival_order = False
+    # If the result depends on where batches are cut, the arrival time that each covers in a replay.
+    replay_step: timedelta | None = None
     # Whether Spark's state for the job grows with the fleet, and so belongs outside the heap.
     has_large_state = False
 

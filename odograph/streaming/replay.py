@@ -30,6 +30,8 @@ def replay(job: StreamJob, capture: str, staging: str, step: Column | None = Non
     Steps, if any are needed, are kept below ``staging``. Later captures may follow, in their order.
     """
     spark = job.spark
+    if step is None and job.replay_step:
+        step = times.slot_number("kafka_time", job.replay_step)
     if step is None and not job.needs_arrival_order:
         run_to_end(job.start(stream_capture(spark, capture, batch_bytes(spark)), availableNow=True))
         return

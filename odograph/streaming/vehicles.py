@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 
 from odograph.functions import speeds, times
 from odograph.functions.columns import all_present, named
-from odograph.operators.prepare import CLOCK_TOLERANCE, not_postdated, timed
+from odograph.operators.prepare import not_postdated, timed
 from odograph.operators.sequences import Sequences, max_of
 from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, MESSAGE, MESSAGE_ID
 from odograph.session import concurrently
-from odograph.sinks.tables import AppendTable, KeyedTable
+from odograph.sinks.tables import AppendTable, KeyedTable, periods_near
 from odograph.storage import cached
 from odograph.streaming.aggregates import RunningAggregate
 from odograph.streaming.job import StreamJob, continued, usable_events
@@ -54,14 +54,19 @@ class VehiclePositions(RunningAggregate):
 class SpeedingAlerts(StreamJob):
     """One alert per vehicle and five minutes in which it was speeding in ``min_events`` reports.
 
-    A report that took longer than ``freshness`` to arrive is no cause for an alarm and is ignored.
-    The watermark allows for all others, so the alerts do not depend on where batches are cut.
+    The alert is raised in the batch that brings the last of those reports, however late that is. A
+    resent report counts once. Only the first ``min_events`` reports of a window are remembered.
     """
 
     needs_arrival_order = True
-    has_large_state = True
-    _SCHEMA = """
-        vehicle_id string, window_start timestamp, speeding_events bigint, max_speed double,
+    _WINDOW = ("vehicle_id", "window_start")
+    _REPORT = ("event_time", "speed", "latitude", "longitude")
+    _REPORTS = """
+        vehicle_id string, window_start timestamp, report_no int, event_time timestamp,
+        speed double, latitude double, longitude double
+    """
+    _ALERTS = """
+        vehicle_id string, window_start timestamp, raised_at timestamp, max_speed double,
         latitude double, longitude double
     """
 
@@ -70,33 +75,52 @@ class SpeedingAlerts(StreamJob):
         spark: SparkSession,
         folder: str,
         min_events: int = 3,
-        freshness: timedelta = timedelta(minutes=5),
+        window: timedelta = timedelta(minutes=5),
     ) -> None:
         super().__init__(spark, folder)
         self.min_events = min_events
-        self.freshness = freshness
-        self.alerts = AppendTable(spark, f"{folder}/alerts", self._SCHEMA)
+        self.window = window
+        keys, period = [*self._WINDOW, "report_no"], ("window_start", "window_start")
+        self.reports = KeyedTable(spark, f"{folder}/reports", self._REPORTS, keys, period=period)
+        self.alerts = AppendTable(spark, f"{folder}/alerts", self._ALERTS)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        is_fresh = times.micros_between("event_time", "kafka_time") <= times.micros(self.freshness)
-        peak = F.max(F.struct(F.col("speed").alias("max_speed"), "latitude", "longitude"))
-        return (
-            not_postdated(_vehicle_events(messages))
-            .where(is_fresh)
-            .withWatermark("event_time", times.interval_text(self.freshness + CLOCK_TOLERANCE))
-            .groupBy("vehicle_id", F.window("event_time", "5 minutes"))
-            .agg(F.count_if(speeds.is_speeding()).alias("speeding_events"), peak.alias("peak"))
-            .where(F.col("speeding_events") >= self.min_events)
-            .select("*", F.col("window.start").alias("window_start"), "peak.*")
-        )
+        speeding = _vehicle_events(messages).where(speeds.is_speeding()).drop("timestamp")
+        return speeding.withColumn("window_start", times.floor_time("event_time", self.window))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append(batch, batch_id)
+        is_new = F.col("stored_no").isNull()
+        completes = is_new & (F.col("report_no") == self.min_events)
+        alert = {
+            "raised_at": F.max(F.when(completes, F.col("arrival.kafka_time"))),
+            "peak": F.max(F.struct(F.col("speed").alias("max_speed"), "latitude", "longitude")),
+        }
+        with cached(batch), cached(self._first_reports(batch, batch_id)) as reports:
+            alerts = reports.groupBy(*self._WINDOW).agg(*named(alert)).dropna(subset="raised_at")
+            concurrently(
+                self.spark,
+                lambda: self.alerts.append(alerts.select("*", "peak.*"), batch_id),
+                lambda: self.reports.upsert(reports.where(is_new), batch_id),
+            )
 
     def result(self) -> DataFrame:
-        """The alerts so far, each with the place of its highest speed."""
+        """The alerts so far, each with the highest speed among its reports and where that was."""
         return self.alerts.read()
 
+    def _first_reports(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The first distinct reports of the batch's windows. Each task passes on only its first."""
+        during = periods_near(batch, "window_start")
+        stored = self.reports.lookup(batch.select(*self._WINDOW), batch_id, during)
+        order = Window.partitionBy(*self._WINDOW).orderBy(F.asc_nulls_last("stored_no"), "arrival")
+        first = {"stored_no": F.min("report_no"), "arrival": F.min(F.struct(*ARRIVAL_ORDER))}
+        return (
+            batch.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self._WINDOW, *self._REPORT)
+            .agg(*named(first))
+            .withColumn("report_no", F.row_number().over(order))
+            .where(F.col("report_no") <= self.min_events)
+        )
+
 
 class VehicleTotals(StreamJob):
     """Lifetime performance per vehicle and driver, stored as sums that new events are added to."""
@@ -157,7 +181,8 @@ class VehicleTotals(StreamJob):
 class VehicleSessions(StreamJob):
     """Each vehicle's sessions of activity, ended by a silence longer than ``gap``.
 
-    No event is too late: one that falls between two stored sessions joins them.
+    No event is too late: one that falls between two stored sessions joins them. A batch reads only
+    the sessions that lie near its own events in time.
     """
 
     _SCHEMA = """
@@ -170,8 +195,8 @@ class VehicleSessions(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        keys = ["vehicle_id", "session_start"]
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", self._SCHEMA, keys)
+        keys, period = ["vehicle_id", "session_start"], ("session_start", "session_end")
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", self._SCHEMA, keys, period=period)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return _vehicle_events(messages).select("vehicle_id", "event_time", "speed")
@@ -188,7 +213,8 @@ class VehicleSessions(StreamJob):
             F.lit(False).alias("is_stored"),
         )
         with cached(fragments):
-            stored = self.sessions.lookup(fragments.select("vehicle_id"), before=batch_id)
+            during = periods_near(fragments, "session_start", margin=2 * self.gap)
+            stored = self.sessions.lookup(fragments.select("vehicle_id"), batch_id, during)
             stored = stored.withColumn("is_stored", F.lit(True))
             changes = self._changes(fragments.select(*stored.columns).union(stored))
             self.sessions.upsert(changes, batch_id, delete_if=~F.col("is_first"))
@@ -241,7 +267,7 @@ class LateMessages(StreamJob):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         with continued(batch, self.newest, batch_id) as rows:
-            ordered = Sequences.of(rows, ["vehicle_id"], ARRIVAL_ORDER)
+            ordered = Sequences.of(rows, ["vehicle_id"], ARRIVAL_ORDER, is_cached=True)
             judged = ordered.before(newest_time=max_of("event_time")).rows
             behind = times.micros_between("event_time", "newest_time")
             self.late.append(judged.where(behind > times.micros(self.lateness)), batch_id)

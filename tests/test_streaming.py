@@ -14,6 +14,7 @@ from odograph.plans.inputs import cleaned_events
 from odograph.schema import ARRIVAL_ORDER
 from odograph.settings import configured_sinks
 from odograph.sinks.base import Sink
+from odograph.sinks.tables import KeyedTable
 from odograph.sources.captures import read_capture, stream_capture
 from odograph.sources.tables import DASHBOARD_TOPIC, POSITION_TOPIC, table_path
 from odograph.streaming import aggregates, deliveries, vehicles
@@ -250,6 +251,76 @@ def test_a_closed_minute_is_never_revised(feed):
     assert rows(source.send(event(30), arrivals=[700]).result()) == [(at(0), 1, 30.0)]
 
 
+def test_closed_minutes_do_not_depend_on_the_size_of_the_capture(spark, tmp_path):
+    # The second and the last event are late, by an hour and by a day.
+    sent = [event(HOUR), event(0), event(25 * HOUR), event(1)]
+    captured = message_rows(sent, [HOUR, 12 * HOUR, 25 * HOUR, 26 * HOUR])
+    capture = write_capture(tmp_path / "capture.parquet", captured)
+    for batch_bytes in ("100", "1000000"):
+        job = aggregates.ClosedMinutes(spark, str(tmp_path / batch_bytes))
+        with settings(spark, {BATCH_BYTES_SETTING: batch_bytes}):
+            replay(job, capture, f"{job.folder}/staging")
+        assert rows(job.result()) == [(at(0), 1, 30.0), (at(HOUR), 1, 30.0)]
+
+
+def test_an_alert_comes_once_with_the_third_distinct_report_however_late(feed):
+    source, first = feed(vehicles.SpeedingAlerts), event(0, speed=90.0)
+    assert source.send(first, first, event(10, speed=120.0), event(20)).result().isEmpty()
+    assert source.send(first, event(300, speed=99.0), arrivals=[400, 401]).result().isEmpty()
+    expected = [("V1", at(0), at(48 * HOUR), 120.0, 6.5, 3.3)]
+    assert rows(source.send(event(299, speed=81.0), arrivals=[48 * HOUR]).result()) == expected
+    assert rows(source.send(event(5, speed=150.0), arrivals=[49 * HOUR]).result()) == expected
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [
+        vehicles.SpeedingAlerts,
+        vehicles.VehicleSessions,
+        deliveries.ArrivalMatching,
+        deliveries.StatusTransitions,
+        deliveries.StalledDeliveries,
+    ],
+)
+def test_a_batch_reads_no_more_state_after_a_hundred_times_the_history(
+    spark, tmp_path_factory, monkeypatch, job_type
+):
+    def rows_read(history):
+        # The same vehicle, with a delivery and a session of its own every half hour.
+        past = [-1800 * number for number in range(history)]
+        old = [event(time, delivery_id=f"D{time}", status="delivered", speed=90) for time in past]
+        source = Feed(spark, tmp_path_factory.mktemp("stream"), job_type)
+        source.send(*old, arrivals=past)
+        counts = []
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "lookup", counting(KeyedTable.lookup, counts))
+            source.send(event(1, delivery_id="D0", status="arriving", speed=90), arrivals=[1])
+        return sum(counts)
+
+    # A lookup reads whole pages of 1,000 rows, here at most one from each of eight files.
+    assert rows_read(100_000) <= rows_read(1_000) + 8_000
+
+
+def counting(lookup, counts):
+    def counted(*arguments, **options):
+        found = lookup(*arguments, **options)
+        counts.append(scanned_rows(found))
+        return found
+
+    return counted
+
+
+def scanned_rows(lookup):
+    """How many rows Parquet hands to Spark for a lookup."""
+    with settings(lookup.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = lookup.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    counts = (x.metrics().apply("numOutputRows") for x in scans if "is_deleted" in x.toString())
+    return sum(count.value() for count in counts)
+
+
 def test_copies_are_remembered_for_a_day_and_then_forgotten(feed):
     source, nameless = feed(Deduplication), event(vehicle_id=None)
     source.send(event(), nameless, nameless)
