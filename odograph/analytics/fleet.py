@@ -77,16 +77,19 @@ def safety(events: DataFrame) -> DataFrame:
     return events.agg(*named(safety_measures()))
 
 
-def status_breakdown(events: DataFrame) -> DataFrame:
-    """Count, mean speed, mean arrival estimate and mean position per status."""
-    measures = {
+def status_measures() -> dict[str, Column]:
+    return {
         "count": F.count("*"),
         "avg_speed": _mean("speed", 2),
         "avg_eta": _mean("eta_minutes", 2),
         "avg_latitude": _mean("latitude", 4),
         "avg_longitude": _mean("longitude", 4),
     }
-    return events.groupBy("status").agg(*named(measures))
+
+
+def status_breakdown(events: DataFrame) -> DataFrame:
+    """Count, mean speed, mean arrival estimate and mean position per status."""
+    return events.groupBy("status").agg(*named(status_measures()))
 
 
 def delay_comparison(events: DataFrame) -> DataFrame:
@@ -123,10 +126,9 @@ def delay_comparison(events: DataFrame) -> DataFrame:
     return ranked.groupBy("delay_flag").agg(*named(measures))
 
 
-def vehicle_performance(events: DataFrame) -> DataFrame:
-    """Updates, speeds, delays and mean position per vehicle and driver."""
+def vehicle_measures() -> dict[str, Column]:
     updates, delayed = F.count("*"), F.count_if("delay_flag")
-    measures = {
+    return {
         "total_updates": updates,
         "avg_speed": _mean("speed", 2),
         "max_speed": F.round(F.max("speed"), 2),
@@ -138,28 +140,38 @@ def vehicle_performance(events: DataFrame) -> DataFrame:
         "avg_longitude": _mean("longitude", 4),
         "delay_percentage": F.round(100 * delayed / updates, 2),
     }
-    return events.groupBy("vehicle_id", "driver_name").agg(*named(measures))
 
 
-def hourly(events: DataFrame) -> DataFrame:
-    """Events, mean speed and delays per UTC hour of the day; unreadable times form a null hour."""
-    measures = {
+def vehicle_performance(events: DataFrame) -> DataFrame:
+    """Updates, speeds, delays and mean position per vehicle and driver."""
+    return events.groupBy("vehicle_id", "driver_name").agg(*named(vehicle_measures()))
+
+
+def hour_of_day() -> Column:
+    return times.utc_hour(times.parse_event_time("timestamp")).alias("hour_of_day")
+
+
+def hourly_measures() -> dict[str, Column]:
+    return {
         "events": F.count("*"),
         "avg_speed": _mean("speed", 2),
         "delays": F.count_if("delay_flag"),
     }
-    hour = times.utc_hour(times.parse_event_time("timestamp")).alias("hour_of_day")
-    return events.groupBy(hour).agg(*named(measures))
 
 
-def _in_reported_order(events: DataFrame, tie_break: Sequence[str]) -> Sequences:
+def hourly(events: DataFrame) -> DataFrame:
+    """Events, mean speed and delays per UTC hour of the day; unreadable times form a null hour."""
+    return events.groupBy(hour_of_day()).agg(*named(hourly_measures()))
+
+
+def in_reported_order(events: DataFrame, tie_break: Sequence[str]) -> Sequences:
     """Each delivery's events by their timestamp text, so that unreadable times have a place too."""
     return Sequences.of(events, ["delivery_id"], ["timestamp", *tie_break])
 
 
 def status_neighbors(events: DataFrame, tie_break: Sequence[str] = ("event_id",)) -> DataFrame:
     """Every event with the status that its delivery reported directly before and after it."""
-    ordered = _in_reported_order(events, tie_break)
+    ordered = in_reported_order(events, tie_break)
     return ordered.neighbours(previous=["status"], following=["status"]).rows.select(
         *tie_break, "delivery_id", "vehicle_id", "timestamp", "status", "prev_status", "next_status"
     )
@@ -176,7 +188,7 @@ def count_transitions(steps: DataFrame) -> DataFrame:
 
 def status_transitions(events: DataFrame, tie_break: Sequence[str] = ("event_id",)) -> DataFrame:
     """How often each status follows each other one within a delivery."""
-    steps = _in_reported_order(events, tie_break).neighbours(previous=["status"]).rows
+    steps = in_reported_order(events, tie_break).neighbours(previous=["status"]).rows
     return count_transitions(steps)
 
 

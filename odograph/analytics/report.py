@@ -1,13 +1,14 @@
 """The eight-section fleet metrics report, for a micro-batch or for the whole archive."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.analytics import fleet
-from odograph.functions.columns import named
-from odograph.operators.sections import SECTION, stack_sections
+from odograph.functions import speeds
+from odograph.functions.columns import all_present, named
+from odograph.operators.sections import SECTION, Report
 
 SECTIONS = (
     "summary",
@@ -20,41 +21,114 @@ SECTIONS = (
     "safety_metrics",
 )
 
+# The keys and measures of the sections that are plain groupings of the events.
+_GROUPED = {
+    "status_breakdown": (["status"], fleet.status_measures),
+    "vehicle_performance": (["vehicle_id", "driver_name"], fleet.vehicle_measures),
+    "time_based_metrics": (["hour_of_day"], fleet.hourly_measures),
+}
+_TRANSITION = ["prev_status", "status", "transition_count"]
+
 
 def metrics_report(
     events: DataFrame, tie_break: Sequence[str] = ("event_id",), **also_in_summary: Column
-) -> DataFrame:
-    """The records of all sections in one table, told apart by ``section``.
+) -> Report:
+    """All sections, from three scans of ``events`` and one to sample them.
 
     As one table the report is one Spark job, whose sections are computed side by side and are
     committed together or not at all. ``tie_break`` orders events with equal timestamps. Within a
     partition, and so within a written file, groups come largest first and hours in their order.
     """
-    grouped = {
-        "status_breakdown": fleet.status_breakdown(events),
-        "delay_metrics": fleet.delay_comparison(events),
-        "vehicle_performance": fleet.vehicle_performance(events),
-        "status_transitions": fleet.status_transitions(events, tie_break),
-        "time_based_metrics": fleet.hourly(events),
-    }
-    fleet_wide = _fleet_wide(events, also_in_summary)
-    records = stack_sections(grouped).unionByName(fleet_wide, allowMissingColumns=True)
-    size = F.coalesce("count", "total_updates", "transition_count")
-    return records.sortWithinPartitions(SECTION, size.desc(), "hour_of_day")
-
-
-def _fleet_wide(events: DataFrame, also_in_summary: dict[str, Column]) -> DataFrame:
-    """The three single-record sections, from one aggregation."""
-    sections = {
+    fleet_wide = {
         "summary": fleet.summary_measures() | also_in_summary,
         "spatial_metrics": fleet.spatial_measures(),
         "safety_metrics": fleet.safety_measures(),
     }
-    totals = events.agg(*(column for measures in sections.values() for column in named(measures)))
-    only_in_own_section = {
-        name: F.when(F.col(SECTION) == section, F.col(name))
-        for section, measures in sections.items()
-        for name in measures
+    grouped = {name: measures() for name, (_, measures) in _GROUPED.items()}
+    groups = _groups(events, _flattened(grouped), _flattened(fleet_wide)).unionByName(
+        _transitions(events, tie_break), allowMissingColumns=True
+    )
+    delays = fleet.delay_comparison(events)
+    records = _with_fleet_wide(groups, list(fleet_wide)).unionByName(
+        delays.withColumn(SECTION, F.lit("delay_metrics")), allowMissingColumns=True
+    )
+
+    columns = {name: list(measures) for name, measures in fleet_wide.items()}
+    columns |= {name: [*keys, *grouped[name]] for name, (keys, _) in _GROUPED.items()}
+    columns |= {"delay_metrics": delays.columns, "status_transitions": _TRANSITION}
+    size = F.when(F.col(SECTION) != "time_based_metrics", F.coalesce("count", "transition_count"))
+    return Report(records.sortWithinPartitions(SECTION, size.desc(), "hour_of_day"), columns)
+
+
+def _flattened(sections: Mapping[str, Mapping[str, Column]]) -> dict[str, Column]:
+    return {name: measure for measures in sections.values() for name, measure in measures.items()}
+
+
+def _distinct_counts() -> dict[str, Column]:
+    """The fleet's distinct counts, taken from the groups so that no event is copied for them."""
+    severe_offender = F.when(F.col("sped_severely"), F.col("vehicle_id"))
+    return {
+        "unique_statuses": F.count(F.when(F.col(SECTION) == "status_breakdown", F.col("status"))),
+        "unique_vehicles": F.count_distinct("vehicle_id"),
+        "unique_deliveries": F.coalesce(F.sum("deliveries"), F.lit(0)),
+        "unique_drivers": F.count_distinct("driver_name"),
+        "vehicles_exceeding_100kmh": F.count_distinct(severe_offender),
     }
-    per_section = totals.withColumn(SECTION, F.explode(F.lit(list(sections))))
-    return per_section.withColumns(only_in_own_section)
+
+
+def _groups(
+    events: DataFrame, measures: Mapping[str, Column], fleet_wide: Mapping[str, Column]
+) -> DataFrame:
+    """The records of the grouped sections, and one row without a section that has ``totals``."""
+    sets = [keys for keys, _ in _GROUPED.values()]
+    labels = (F.when(F.grouping(keys[0]) == 0, name) for name, keys in zip(_GROUPED, sets))
+    later = _distinct_counts()
+    totals = F.struct(*named({name: x for name, x in fleet_wide.items() if name not in later}))
+    section = F.coalesce(*labels)
+    return (
+        events.select("*", fleet.hour_of_day())
+        .groupingSets([*sets, []], *(key for keys in sets for key in keys))
+        .agg(
+            section.alias(SECTION),
+            *named(measures),
+            F.bool_or(speeds.is_severely_speeding()).alias("sped_severely"),
+            F.when(section.isNull(), totals).alias("totals"),
+        )
+    )
+
+
+def _transitions(events: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+    """The records of the transitions, and rows without a section that count the ``deliveries``."""
+    ordered = fleet.in_reported_order(events, tie_break)
+    is_first = all_present("delivery_id") & ~all_present("prev_delivery_id")
+    return (
+        ordered.neighbours(previous=["status", "delivery_id"])
+        .rows.groupBy("prev_status", "status")
+        .agg(F.count("*").alias("transition_count"), F.count_if(is_first).alias("deliveries"))
+        .withColumn(SECTION, F.when(all_present("prev_status"), "status_transitions"))
+    )
+
+
+def _with_fleet_wide(groups: DataFrame, sections: list[str]) -> DataFrame:
+    """The groups' records, and a record of the whole fleet for each of ``sections``.
+
+    Every group is listed twice, as its own record and under null for the fleet's. One aggregation
+    then serves both, where two would each compute the groups anew.
+    """
+    own = [name for name in groups.columns if name not in ("totals", "sped_severely", "deliveries")]
+    # Without events, one blank row still makes the fleet's record.
+    blank = groups.sparkSession.range(1, numPartitions=1).select()
+    counts = _distinct_counts()
+    listings = F.array(F.when(all_present(SECTION), F.struct(*own)), F.lit(None))
+    tallied = (
+        groups.unionByName(blank, allowMissingColumns=True)
+        .withColumn("own", F.explode(F.array_distinct(listings)))
+        .groupBy("own")
+        .agg(F.max("totals").alias("totals"), *named(counts))
+    )
+    values = {name: F.col("own")[name] for name in own} | {name: F.col(name) for name in counts}
+    values["total_events"] = F.lit(0)
+    for name in groups.schema["totals"].dataType.names:
+        values[name] = F.coalesce(F.col("totals")[name], values.get(name, F.lit(None)))
+    labels = F.when(all_present("own"), F.array(values[SECTION])).otherwise(F.lit(sections))
+    return tallied.select(*named(values | {SECTION: F.explode(labels)}))

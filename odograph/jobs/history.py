@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph import storage
-from odograph.analytics.report import SECTIONS, metrics_report
+from odograph.analytics.report import metrics_report
 from odograph.functions import times
 from odograph.operators.prepare import clean, enrich
 from odograph.schema import ARCHIVED_EVENT, FEED_EVENT
@@ -54,8 +54,8 @@ def daily_totals(history: DataFrame) -> DataFrame:
 def report_history(raw_events: DataFrame, output_dir: str) -> str:
     """Write the metrics report over all events, replacing the last one, and return its folder.
 
-    The events are not cached: each section reads only its own few columns from the archive.
+    The events are not cached: each of the few scans reads only the columns that it needs.
     """
     folder = f"{output_dir}/metrics_report"
-    write_report(metrics_report(enrich(clean(raw_events))), folder, SECTIONS)
+    write_report(metrics_report(enrich(clean(raw_events))), folder)
     return folder

@@ -1,7 +1,8 @@
 """Tables of different shapes as the sections of one table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,17 @@ from pyspark.sql import functions as F
 SECTION = "section"
 
 
+class Report(NamedTuple):
+    """Stacked ``records``, and for each section the ``columns`` that belong to it."""
+
+    records: DataFrame
+    columns: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def of(cls, sections: Mapping[str, DataFrame]) -> "Report":
+        return cls(stack_sections(sections), {name: x.columns for name, x in sections.items()})
+
+
 def stack_sections(sections: Mapping[str, DataFrame], label: str = SECTION) -> DataFrame:
     """The rows of all tables, each with its table's name in ``label``. Absent columns are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in sections.items())

@@ -9,6 +9,8 @@ class Sink(ABC):
     """A destination for micro-batches of cleaned, enriched events."""
 
     name: str
+    # Whether writing a batch evaluates it more than once.
+    rereads_batch = False
 
     def open(self) -> None:
         """Prepare the destination, and raise if it cannot be used."""

@@ -1,30 +1,35 @@
 """Reports as JSON.
 
 A report is a folder with one ``section=<name>`` folder per section, which executors fill with one
-JSON record per line. Every record carries the report's ``last_updated`` time; null is left out.
+JSON record per line. A record has all columns of its section, null or not, and the report's
+``last_updated`` time.
 """
 
-from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
 from odograph import storage
-from odograph.analytics.report import SECTIONS, metrics_report
+from odograph.analytics.report import metrics_report
 from odograph.functions.times import instant
-from odograph.operators.sections import SECTION
+from odograph.operators.sections import SECTION, Report
 from odograph.schema import ARRIVAL_ORDER
 from odograph.sinks.base import Sink
 from odograph.sinks.tables import BATCH_ID, batch_folder
 
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON_OPTIONS = {"timestampFormat": f"{_TIME_FORMAT}XXX", "timeZone": "UTC"}
 
 
-def write_report(records: DataFrame, folder: str, sections: Iterable[str]) -> None:
-    """Write stacked sections in place of an earlier report. An empty section is an empty folder."""
+def write_report(report: Report, folder: str) -> None:
+    """Write a report in place of an earlier one. An empty section is an empty folder."""
+    records, sections = report
     spark = records.sparkSession
-    stamped = records.withColumn("last_updated", instant(datetime.now(UTC)))
+    fields = [field for field in records.schema if field.name != SECTION]
+    values = records.selectExpr(SECTION, *(_json_value(field, report) for field in fields))
+    stamped = values.withColumn("last_updated", instant(datetime.now(UTC)))
     writer = storage.folder_writer(stamped, "overwrite").options(**_JSON_OPTIONS)
     writer.partitionBy(SECTION).json(folder)
     written = storage.child_names(spark, folder)
@@ -32,6 +37,17 @@ def write_report(records: DataFrame, folder: str, sections: Iterable[str]) -> No
         storage.make_folder(spark, f"{folder}/{name}")
 
 
+def _json_value(field: StructField, report: Report) -> str:
+    """SQL for a column as a variant. The writer leaves SQL's null out, but writes JSON's null."""
+    value = f"`{field.name}`"
+    if field.dataType == TimestampType():
+        in_utc = f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01')"
+        value = f"""date_format({in_utc}, "{_TIME_FORMAT}'Z'")"""
+    owners = ", ".join(repr(name) for name, own in report.columns.items() if field.name in own)
+    present = f"coalesce({value}::variant, parse_json('null'))"
+    return f"if({SECTION} IN ({owners}), {present}, null) AS `{field.name}`"
+
+
 def read_report(spark: SparkSession, folder: str, columns: str) -> DataFrame:
     """The records below ``folder`` with their ``section``; ``columns`` declares what to read."""
     return spark.read.schema(f"{columns}, {SECTION} string").options(**_JSON_OPTIONS).json(folder)
@@ -41,6 +57,7 @@ class ReportSink(Sink):
     """Writes a metrics report for each batch alone. Its summary says when the batch arrived."""
 
     name = "metrics_reports"
+    rereads_batch = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -52,7 +69,7 @@ class ReportSink(Sink):
     def write(self, events: DataFrame, batch_id: int) -> None:
         period = {"first_arrival": F.min("kafka_time"), "last_arrival": F.max("kafka_time")}
         report = metrics_report(events, tie_break=ARRIVAL_ORDER, **period)
-        write_report(report, batch_folder(self.folder, batch_id), SECTIONS)
+        write_report(report, batch_folder(self.folder, batch_id))
 
     def read(self, columns: str) -> DataFrame:
         """The declared columns of all reports' records, with ``batch_id`` and ``section``."""

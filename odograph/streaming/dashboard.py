@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.analytics.dashboard import BUFFER_SIZE, PANELS, event_buffer, last_arrivals
-from odograph.operators.sections import SECTION, stack_sections
+from odograph.operators.sections import SECTION, Report
 from odograph.sinks.reports import read_report, write_report
 from odograph.sinks.tables import AppendTable, batch_folder, committed_batches
 from odograph.sources.tables import DASHBOARD_TOPIC
@@ -38,8 +38,8 @@ class LiveDashboard(StreamJob):
 
         # The buffer has a fixed size; as one partition its panels need no shuffle.
         events = self.buffer.read_batch(batch_id).coalesce(1)
-        panels = stack_sections({name: panel(events) for name, panel in PANELS.items()})
-        write_report(panels, batch_folder(self.panels_folder, batch_id), PANELS)
+        panels = Report.of({name: panel(events) for name, panel in PANELS.items()})
+        write_report(panels, batch_folder(self.panels_folder, batch_id))
 
     def panel(self, name: str) -> DataFrame:
         """One panel as it was last written; before the first refresh, as for an empty feed."""

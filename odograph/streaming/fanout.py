@@ -12,7 +12,6 @@ from odograph.operators.prepare import enrich
 from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS, FEED_FIELDS
 from odograph.session import concurrently
 from odograph.sinks.base import Sink
-from odograph.storage import cached
 from odograph.streaming.job import StreamJob, usable_events
 
 logger = logging.getLogger(__name__)
@@ -53,12 +52,15 @@ class Fanout(StreamJob):
         return enriched.select(*ARRIVAL_ORDER, *FEED_FIELDS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            events = batch.count()
-            if events:
-                writes = (partial(sink.write, batch, batch_id) for sink in self._open_sinks)
+        writes = [partial(sink.write, batch, batch_id) for sink in self._open_sinks]
+        is_reread = len(writes) > 1 or self._open_sinks[0].rereads_batch
+        try:
+            has_events = batch.persist().count() > 0 if is_reread else not batch.isEmpty()
+            if has_events:
                 concurrently(self.spark, *writes)
-        logger.info("batch %d is done, with %d usable events", batch_id, events)
+        finally:
+            batch.unpersist()
+        logger.info("batch %d is %s", batch_id, "stored" if has_events else "without usable events")
 
     def _opens(self, sink: Sink) -> bool:
         try:

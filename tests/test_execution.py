@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from odograph import plans, storage
 from odograph.analytics.places import speed_outliers, status_sample
+from odograph.analytics.report import metrics_report
 from odograph.jobs.tracking import merge_messages
 from odograph.plans import sql
-from odograph.plans.inputs import points
+from odograph.plans.inputs import enriched_events, points
 from odograph.session import concurrently, default_settings
 from odograph.sinks.tables import KeyedTable
 from odograph.sources.tables import POSITION_TOPIC, TRACKING_TABLE, read_table
@@ -21,9 +22,9 @@ from tests.support import assert_same_rows, run_sql, settings
 
 @pytest.fixture
 def physical_plan(spark, sample_dir, capsys):
-    def explain(name):
+    def explain(name, data_dir=sample_dir):
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            plans.catalog()[name](spark, sample_dir).explain()
+            plans.catalog()[name](spark, data_dir).explain()
         return capsys.readouterr().out
 
     return explain
@@ -57,6 +58,30 @@ def test_no_more_shuffles_than_needed(physical_plan, name, shuffles):
     assert physical_plan(name).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize("name", ["vehicle_trips", "speed_episodes", "delivery_status_history"])
+def test_only_the_stored_rows_of_a_hot_key_are_reread(physical_plan, odd_dir, tiny_slices, name):
+    plan = physical_plan(name, odd_dir)
+    assert (plan.count("gps_events.parquet"), plan.count("/hot-rows-")) == (1, 2)
+    # One shuffle of the ordinary rows, one of the hot rows, and three of partial aggregates.
+    assert plan.count("Exchange hashpartitioning") <= 5
+
+
+def test_the_report_scans_the_archive_three_times_after_sampling_it(spark, sample_dir, capsys):
+    metrics_report(enriched_events(spark, sample_dir)).records.explain()
+    assert capsys.readouterr().out.count("FileScan") == 3
+
+
+def test_a_workspace_frees_superseded_tables_at_once_and_the_rest_at_its_end(spark):
+    def folder_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).parent
+
+    with storage.workspace(spark, "work") as tables:
+        first = tables.store(spark.range(5), "numbers")
+        second = tables.replace(first, first.where("id > 2"), "numbers")
+        assert not folder_of(first).exists() and second.count() == 2
+    assert not folder_of(second).exists()
+
+
 def test_a_hot_cell_is_split_when_its_lookup_is_too_large_to_broadcast(spark, capsys):
     cell = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     events = spark.range(60_000, numPartitions=8).select(
@@ -120,8 +145,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     assert (tmp_path / "foreign").exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
         storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
 

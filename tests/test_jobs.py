@@ -12,9 +12,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from odograph import schema, storage
+from odograph.analytics import fleet
 from odograph.analytics.report import SECTIONS
 from odograph.jobs import history, intake, tracking
-from tests.support import archive, assert_same_rows, event, frame, messages, report_section, rows
+from odograph.operators.prepare import enrich
+from tests.support import (
+    archive,
+    assert_same_rows,
+    event,
+    frame,
+    messages,
+    records,
+    report_section,
+    rows,
+)
 
 DAY = 86_400
 
@@ -52,6 +63,25 @@ def test_an_empty_report_replaces_the_last_and_nothing_else(spark, tmp_path):
     assert (output / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("events", [[], [event(speed=0.0, status=None, timestamp=None)]])
+def test_a_report_spells_out_its_null_measures(spark, tmp_path, events):
+    enriched = enrich(archive(spark, events))
+    metrics = {
+        "summary": fleet.summary,
+        "status_breakdown": fleet.status_breakdown,
+        "delay_metrics": fleet.delay_comparison,
+        "vehicle_performance": fleet.vehicle_performance,
+        "spatial_metrics": fleet.spatial_spread,
+        "time_based_metrics": fleet.hourly,
+        "safety_metrics": fleet.safety,
+    }
+    report = Path(history.report_history(archive(spark, events), str(tmp_path)))
+    for section, metric in metrics.items():
+        written = report_section(report, section)
+        assert all(record.pop("last_updated") for record in written)
+        assert written == records(metric(enriched))
+
+
 def test_a_failed_section_fails_the_report(spark, tmp_path):
     events = archive(spark, [event()]).repartition(2)
     faulty = events.withColumn("driver_name", F.raise_error("bad block").cast("string"))
