@@ -15,6 +15,7 @@ from odograph.operators.prepare import clean
 from odograph.session import KAFKA_PACKAGE, create_session, stop
 from odograph.sinks.console import preview
 from odograph.sinks.topics import FolderTopic, KafkaTopic, Topic
+from odograph.sinks.tracking import ExistingFolderSink
 from odograph.sources import kafka
 from odograph.sources.captures import read_capture, stream_capture
 from odograph.sources.tables import POSITION_TOPIC
@@ -103,6 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
     fanout.add_argument("--require", nargs="+", default=[], metavar="SINK", help="never skip these")
     _add_source(fanout)
 
+    _add_source(command("append", _append, table=table, folder=folder))
+
     stream = command("stream", _stream, folder=folder)
     _add_choice(stream, "job", STREAM_JOBS)
     stream.add_argument("--archive", metavar="PATH", help="events that vehicle-totals starts from")
@@ -209,6 +212,12 @@ def _fanout(spark: SparkSession, args: argparse.Namespace) -> None:
     _follow(Fanout(spark, args.folder, sinks, args.require), args)
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Continue an existing Parquet tracking table from the position topic, keeping its columns."""
+    table = ExistingFolderSink(spark, args.table, staging=f"{args.folder}/staging")
+    _follow(Fanout(spark, args.folder, [table], required=[table.name]), args)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the other streaming jobs."""
     job = STREAM_JOBS[args.job](spark, args.folder)
@@ -264,6 +273,6 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Correct the quarantined messages that only misspell an event, and publish them again."""
-    messages = intake.recover_messages(intake.read_screening(spark, args.screened).quarantined)
-    _destination(spark, args).publish(messages, args.batch)
+    """Correct the quarantined messages that only misspell an event, and publish the lost ones."""
+    quarantined = intake.read_screening(spark, args.screened).quarantined
+    intake.republish(quarantined, _destination(spark, args), args.batch, args.screened)

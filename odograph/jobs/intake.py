@@ -10,7 +10,9 @@ from odograph.functions.columns import all_present, computed_once, named
 from odograph.functions.payloads import json_objects, lenient_number
 from odograph.functions.times import respelled_time
 from odograph.operators.messages import check_required_fields, decode_events, with_payload
+from odograph.operators.prepare import is_usable
 from odograph.schema import ARRIVAL_ORDER, EVENT, EVENT_FIELDS, MEASUREMENTS, MESSAGE
+from odograph.sinks.topics import Topic
 from odograph.storage import latest_version, write_version
 
 # What stands in for the position and arrival time of a message that is taken from a response.
@@ -80,10 +82,13 @@ def recover_messages(quarantined: DataFrame) -> DataFrame:
     """Corrected messages for the quarantined ones that hold a complete event, wrongly spelled.
 
     Keys in another case, quoted numbers, day-first or epoch times and a list around a single event
-    are put right. Nothing is guessed: a message that lacks a value gives no row.
+    are put right. Nothing is guessed: a message that lacks a value gives no row. ``was_used`` says
+    whether the original passed cleaning, and so has reached the sinks as it was.
     """
+    origin = [*ARRIVAL_ORDER, "was_used"]
     objects = json_objects(F.col("value").cast("string"))
-    listed = quarantined.select(*ARRIVAL_ORDER, objects.alias("objects"))
+    judged = decode_events(quarantined, MEASUREMENTS).withColumn("was_used", is_usable())
+    listed = judged.select(*origin, objects.alias("objects"))
     unwrapped = listed.withColumn("value", F.when(F.size("objects") == 1, F.get("objects", 0)))
 
     def corrected(name: str) -> Column:
@@ -95,6 +100,17 @@ def recover_messages(quarantined: DataFrame) -> DataFrame:
 
     parsed = with_payload(unwrapped, MapType(StringType(), StringType()))
     event = F.struct(*named({name: corrected(name) for name in EVENT_FIELDS}))
-    events = parsed.withColumn("event", computed_once(event)).select(*ARRIVAL_ORDER, "event.*")
+    events = parsed.withColumn("event", computed_once(event)).select(*origin, "event.*")
     value = F.to_json(F.struct(*EVENT_FIELDS)).cast("binary").alias("value")
-    return check_required_fields(events).where("accepted").select(*ARRIVAL_ORDER, value)
+    return check_required_fields(events).where("accepted").select(*origin, value)
+
+
+def republish(quarantined: DataFrame, topic: Topic, batch_id: int, output_dir: str) -> DataFrame:
+    """Publish the recovered events that the main stream had to drop, and return the others.
+
+    Sending those again would make the sinks count them twice. They are corrections to events that
+    are already stored, and stay in the table ``recovered`` under ``was_used=true``.
+    """
+    recovered = write_version(recover_messages(quarantined), f"{output_dir}/recovered", "was_used")
+    topic.publish(recovered.where(~F.col("was_used")), batch_id)
+    return recovered.where("was_used").drop("was_used")

@@ -18,6 +18,15 @@ def has_coordinates() -> Column:
     return is_finite("latitude") & is_finite("longitude")
 
 
+def has_speed() -> Column:
+    return is_finite("speed") & (F.col("speed") >= 0)
+
+
+def is_usable() -> Column:
+    """Whether :func:`clean` keeps an event; never null."""
+    return has_coordinates() & has_speed()
+
+
 def drop_bad_coordinates(events: DataFrame) -> DataFrame:
     """Keep events whose latitude and longitude are finite. Their range is not checked."""
     return events.where(has_coordinates())
@@ -25,7 +34,7 @@ def drop_bad_coordinates(events: DataFrame) -> DataFrame:
 
 def drop_bad_speeds(events: DataFrame) -> DataFrame:
     """Keep events with a finite speed of at least 0."""
-    return events.where(is_finite("speed") & (F.col("speed") >= 0))
+    return events.where(has_speed())
 
 
 def clean(events: DataFrame) -> DataFrame:

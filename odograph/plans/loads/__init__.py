@@ -62,11 +62,11 @@ def gps_contract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct and republish the quarantined messages that allow it, and decode what was sent."""
+    """Correct and republish the misspelled events that cleaning lost, and decode what was sent."""
     folder = scratch_folder(spark, "recovery")
     screening = intake.screen_messages(read_table(spark, data_dir, POSITION_TOPIC), folder)
     topic = FolderTopic(spark, f"{folder}/topic")
-    topic.publish(intake.recover_messages(screening.quarantined), batch_id=0)
+    intake.republish(screening.quarantined, topic, batch_id=0, output_dir=folder)
     return decode_events(topic.read()).select(*MESSAGE_ID, *EVENT_FIELDS)
 
 

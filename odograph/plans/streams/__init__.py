@@ -20,8 +20,8 @@ from odograph.settings import configured_sinks
 from odograph.sinks.reports import ReportSink
 from odograph.sinks.tables import BATCH_ID
 from odograph.sinks.topics import FeedSink, FolderTopic
-from odograph.sinks.tracking import FolderTrackingSink
-from odograph.sources.tables import table_path
+from odograph.sinks.tracking import ExistingFolderSink, FolderTrackingSink
+from odograph.sources.tables import TRACKING_TABLE, read_table, table_path
 from odograph.storage import scratch_folder, size_in_bytes, temporary_folder
 from odograph.streaming import aggregates, deliveries, vehicles
 from odograph.streaming.archive import Archiving
@@ -128,6 +128,15 @@ def tracking_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def existing_tracking_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the usable events onto a copy of the stored tracking table, and give all its rows."""
+    folder = scratch_folder(spark, "tracking")
+    table = ExistingFolderSink(spark, f"{folder}/table", staging=f"{folder}/staging")
+    read_table(spark, data_dir, TRACKING_TABLE).write.parquet(table.folder)
+    _replay(Fanout(spark, folder, [table], required=[table.name]), data_dir)
+    return table.read()
+
+
 def dashboard_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the usable events for the dashboard, and give the published JSON."""
     folder = scratch_folder(spark, "feed")

@@ -1,8 +1,10 @@
 """Publishing messages, to Kafka or to a folder that stands in for a topic."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,9 @@ from odograph.schema import ARRIVAL_ORDER, MESSAGE, MESSAGE_ID
 from odograph.sinks.base import Sink
 from odograph.sinks.tables import AppendTable, batch_folder
 
+_BYTES = "org.apache.kafka.common.serialization.ByteArraySerializer"
+_PROBE_SETTINGS = {"key.serializer": _BYTES, "value.serializer": _BYTES, "max.block.ms": "15000"}
+
 
 class Topic(Protocol):
     def open(self) -> None:
@@ -65,8 +70,15 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}
 
     def open(self) -> None:
+        """Ask the broker for the topic's partitions, which fails if it cannot be reached."""
         storage.make_folder(self.spark, self.receipts_folder)
-        self._send(self.spark.createDataFrame([], "key string, value binary"))
+        given = {
+            name.removeprefix("kafka."): value
+            for name, value in self.options.items()
+            if name.startswith("kafka.")
+        }
+        with closing(_producer(self.spark, _PROBE_SETTINGS | given)) as producer:
+            producer.partitionsFor(self.options["topic"])
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         receipt = batch_folder(self.receipts_folder, batch_id)
@@ -79,6 +91,11 @@ class KafkaTopic:
         records.write.save(format="kafka", mode="append", **self.options)
 
 
+def _producer(spark: SparkSession, settings: Mapping[str, str]) -> JavaObject:
+    """A producer of the Kafka client that comes with Spark's connector."""
+    return spark._jvm.org.apache.kafka.clients.producer.KafkaProducer(settings)
+
+
 class FeedSink(Sink):
     """Publishes every event as a JSON message for the dashboard."""
 

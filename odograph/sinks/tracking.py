@@ -1,11 +1,15 @@
 """The tracking table, in a database or in a folder.
 
-Beside its ten columns, each row records the batch and the topic position that it came from. That
-lets a replayed batch add just the rows that its earlier attempt did not get to store.
+A replayed batch must add just the rows that its earlier attempt did not store. A table of the
+job's own records each row's batch and topic position for that. A table that has only its ten
+columns, as other writers left it, gets its rows by way of a staging area instead.
 """
 
 from collections.abc import Mapping
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,9 +18,10 @@ from odograph import storage
 from odograph.operators.prepare import tracking_rows
 from odograph.schema import MESSAGE, MESSAGE_ID, TRACKING_FIELDS, TRACKING_ROW
 from odograph.sinks.base import Sink
-from odograph.sinks.tables import BATCH_ID, AppendTable
+from odograph.sinks.tables import BATCH_ID, AppendTable, batch_folder
 
 _STORED_ROW = StructType([*TRACKING_ROW, *(MESSAGE[name] for name in MESSAGE_ID)])
+_SQL_COLUMNS = ", ".join(f'"{name}"' for name in TRACKING_FIELDS)
 
 
 class FolderTrackingSink(Sink):
@@ -38,13 +43,50 @@ class FolderTrackingSink(Sink):
         return self._table.read().select(*TRACKING_FIELDS)
 
 
+class ExistingFolderSink(Sink):
+    """An existing tracking table: a folder of Parquet files with the ten columns and no key.
+
+    A batch is first written below ``staging``, and its finished files are then moved into the
+    table. A replay moves those that are left. ``staging`` belongs to one job, like its checkpoint,
+    and must be on the table's file system.
+    """
+
+    name = "tracking_table"
+
+    def __init__(self, spark: SparkSession, folder: str, staging: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.staging = staging
+
+    def open(self) -> None:
+        """Fail unless the table exists and has exactly the ten columns."""
+        found = self.spark.read.parquet(self.folder).schema
+        if {x.name: x.dataType for x in found} != {x.name: x.dataType for x in TRACKING_ROW}:
+            raise ValueError(f"{self.folder} is no tracking table: it holds {found.simpleString()}")
+
+    def write(self, events: DataFrame, batch_id: int) -> None:
+        attempts = batch_folder(self.staging, batch_id)
+        if storage.latest_version(self.spark, attempts) is None:
+            storage.write_version(tracking_rows(events), attempts)
+        staged = storage.latest_version(self.spark, attempts)
+        # Spark names its files uniquely. One may be in both places if a move is a copy, as on S3.
+        for name in storage.child_names(self.spark, staged):
+            if name.startswith("part-") and not storage.exists(self.spark, f"{self.folder}/{name}"):
+                storage.move_file(self.spark, f"{staged}/{name}", f"{self.folder}/{name}")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(TRACKING_ROW).parquet(self.folder)
+
+
 class JdbcTrackingSink(Sink):
-    """The tracking table in a database, written by the executors over at most ``connections``.
+    """The tracking table in a database. It needs its ten columns only, and no key.
+
+    The executors insert a batch into a staging table, over at most ``connections``. One transaction
+    then copies the rows to the tracking table, marks them as copied, and clears earlier batches.
+    The staging table's unique index turns a task that Spark retries after its commit into a failed
+    batch, which the replay completes. Each job needs a staging table of its own.
 
     ``options`` go to Spark's JDBC connector, for example ``user``, ``password`` and ``driver``.
-    Give the table a unique index on (batch_id, kafka_partition, kafka_offset). It makes the replay
-    check cheap, and it turns a task that Spark retries after its commit into a failed batch, which
-    the replay then completes.
     """
 
     name = "tracking_table"
@@ -56,35 +98,73 @@ class JdbcTrackingSink(Sink):
         table: str,
         options: Mapping[str, str] | None = None,
         connections: int = 16,
+        staging_table: str | None = None,
     ) -> None:
         self.spark = spark
         self.url = url
         self.table = table
+        self.staging_table = staging_table or f"{table}_odograph_staging"
         tuning = {"numPartitions": str(connections), "batchsize": "10000", "fetchsize": "10000"}
         self.options = {**tuning, **(options or {})}
 
     def open(self) -> None:
-        """Create the table if it is absent; fail if it is unreachable or lacks a column."""
-        self._insert(self.spark.createDataFrame([], _STORED_ROW), batch_id=0)
+        """Create the tables if absent; fail if the target is unreachable or lacks a column."""
+        self._insert(self.spark.createDataFrame([], TRACKING_ROW), self.table)
+        try:
+            self._select(self.staging_table)
+        except (PySparkException, Py4JJavaError):
+            self._create_staging_table()
 
     def write(self, events: DataFrame, batch_id: int) -> None:
         rows = tracking_rows(events, *MESSAGE_ID)
-        stored = self._select(self.table).where(F.col(BATCH_ID) == batch_id).select(*MESSAGE_ID)
-        if not stored.isEmpty():
-            rows = rows.join(stored, list(MESSAGE_ID), "left_anti")
-        self._insert(rows, batch_id)
+        staged = self._select(self.staging_table).where(F.col(BATCH_ID) == batch_id)
+        if not staged.isEmpty():
+            rows = rows.join(staged.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
+        bookkeeping = {BATCH_ID: F.lit(batch_id).cast("long"), "is_copied": F.lit(False)}
+        self._insert(rows.withColumns(bookkeeping), self.staging_table)
+
+        is_waiting = f'"{BATCH_ID}" = {batch_id:d} AND NOT "is_copied"'
+        self._transaction(
+            f"INSERT INTO {self.table} ({_SQL_COLUMNS})"
+            f" SELECT {_SQL_COLUMNS} FROM {self.staging_table} WHERE {is_waiting}",
+            f'UPDATE {self.staging_table} SET "is_copied" = TRUE WHERE {is_waiting}',
+            f'DELETE FROM {self.staging_table} WHERE "{BATCH_ID}" <> {batch_id:d} AND "is_copied"',
+        )
 
     def read(self) -> DataFrame:
-        """The table's rows without the bookkeeping columns, read in parallel by batch."""
-        bounds = f'(SELECT MIN("{BATCH_ID}") AS low, MAX("{BATCH_ID}") AS high FROM {self.table}) t'
-        low, high = self._select(bounds).first()
-        ranges = {"column": BATCH_ID, "lowerBound": low or 0, "upperBound": (high or 0) + 1}
+        """The table's rows. For want of a key, they are read in parallel by ranges of speed."""
+        ranges = {"column": "speed", "lowerBound": 0, "upperBound": 100}
         stored = self._select(self.table, numPartitions=self.options["numPartitions"], **ranges)
         return stored.select(*TRACKING_FIELDS)
 
+    def _create_staging_table(self) -> None:
+        key = {BATCH_ID: "BIGINT", "kafka_partition": "INTEGER", "kafka_offset": "BIGINT"}
+        key_columns = ", ".join(f'CAST(0 AS {kind}) AS "{name}"' for name, kind in key.items())
+        key_names = ", ".join(f'"{name}"' for name in key)
+        index = f"{self.staging_table.rpartition('.')[2]}_key"
+        self._transaction(
+            f"CREATE TABLE {self.staging_table} AS SELECT {_SQL_COLUMNS}, {key_columns},"
+            f' FALSE AS "is_copied" FROM {self.table} WITH NO DATA',
+            f"CREATE UNIQUE INDEX {index} ON {self.staging_table} ({key_names})",
+        )
+
     def _select(self, relation: str, **partitioning: object) -> DataFrame:
         return self.spark.read.jdbc(self.url, relation, properties=self.options, **partitioning)
 
-    def _insert(self, rows: DataFrame, batch_id: int) -> None:
-        numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        numbered.write.jdbc(self.url, self.table, mode="append", properties=self.options)
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        rows.write.jdbc(self.url, table, mode="append", properties=self.options)
+
+    def _transaction(self, *statements: str) -> None:
+        """Run statements inside the database, all or none. No row passes through this process."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.options)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise

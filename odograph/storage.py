@@ -73,6 +73,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
+def move_file(spark: SparkSession, path: str, destination: str) -> None:
+    """Rename a file within one file system."""
+    file_system, source = _resolve(spark, path)
+    if not file_system.rename(source, _resolve(spark, destination)[1]):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; none if it does not exist."""
     file_system, target = _resolve(spark, folder)

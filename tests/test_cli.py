@@ -10,11 +10,21 @@ from pyspark.sql.streaming import DataStreamReader
 
 from odograph import cli, plans
 from odograph.plans import sql
+from odograph.schema import TRACKING_ROW
 from odograph.session import KAFKA_PACKAGE, POSTGRES_PACKAGE
 from odograph.settings import configured_sinks, sink_packages
 from odograph.sources.tables import API_LOG, ARCHIVE, POSITION_TOPIC, TRACKING_TABLE, table_path
 from odograph.streaming.aggregates import StatusTotals
-from tests.support import assert_same_rows, report_section, run_sql
+from tests.support import (
+    assert_same_rows,
+    event,
+    frame,
+    message_rows,
+    report_section,
+    rows,
+    run_sql,
+    write_capture,
+)
 
 # Made up for the test; nothing connects to these.
 SERVERS = {
@@ -85,6 +95,22 @@ def test_logged_responses_reach_the_dashboard(spark, run, odd_dir, tmp_path, mon
     assert metrics["total_events"] == spark.read.parquet(str(tmp_path / "TRACKING_DIR")).count() > 0
 
 
+def test_recovered_events_reach_the_table_and_none_twice(spark, run, tmp_path):
+    # The first two messages are quarantined, but the second is usable all the same.
+    sent = [event(speed="30"), event(timestamp="03/03/2025 08:01", speed=31), event(speed=32)]
+    capture = write_capture(tmp_path / "capture.parquet", message_rows(sent))
+    table = str(tmp_path / "table")
+    frame(spark, [], TRACKING_ROW).write.parquet(table)
+    run("append", table=table, capture=capture, folder=tmp_path / "first")
+    run("screen", capture=capture, output=tmp_path)
+    run("recover", screened=tmp_path, folder=tmp_path / "topic", batch=0)
+    run("append", table=table, capture=tmp_path / "topic", folder=tmp_path / "second")
+
+    assert rows(spark.read.parquet(table), "speed") == [(30.0,), (31.0,), (32.0,)]
+    corrections = spark.read.parquet(str(tmp_path / "recovered" / "version=1" / "was_used=true"))
+    assert rows(corrections, "kafka_offset") == [(1,)]
+
+
 def test_the_archive_jobs_folder_is_a_data_folder(spark, run, odd_dir, tmp_path):
     run("stream", "archive", capture=table_path(odd_dir, POSITION_TOPIC), folder=tmp_path)
     run("query", "event_enrichment", data=tmp_path, output=tmp_path / "result")

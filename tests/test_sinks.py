@@ -1,6 +1,7 @@
 """Each sink ends up with a batch exactly once, however often it is handed over."""
 
 from datetime import UTC, datetime
+from unittest.mock import Mock, call
 from uuid import uuid4
 
 import pytest
@@ -8,15 +9,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from odograph import storage
 from odograph.analytics import fleet
 from odograph.analytics.report import SECTIONS
 from odograph.operators.prepare import enrich
 from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS, TRACKING_FIELDS
+from odograph.sinks import topics
 from odograph.sinks.console import ConsoleSink
 from odograph.sinks.reports import ReportSink
 from odograph.sinks.tables import KeyedTable, committed_batches
 from odograph.sinks.topics import FeedSink, FolderTopic, KafkaTopic
-from odograph.sinks.tracking import FolderTrackingSink, JdbcTrackingSink
+from odograph.sinks.tracking import ExistingFolderSink, FolderTrackingSink, JdbcTrackingSink
 from odograph.streaming.job import usable_events
 from tests.support import assert_same_rows, event, frame, messages, records, report_section, rows
 
@@ -57,6 +60,60 @@ def test_a_replay_completes_a_half_written_batch(tracking, batch):
     assert_same_rows(tracking.read(), batch.select(*TRACKING_FIELDS))
 
 
+def test_a_database_table_keeps_its_ten_columns_and_its_rows(spark, batch):
+    url, earlier = f"jdbc:derby:memory:{uuid4().hex};create=true", batch.select(*TRACKING_FIELDS)
+    earlier.write.jdbc(url, "vehicle_tracking")
+    sink = JdbcTrackingSink(spark, url, "vehicle_tracking")
+    for batch_id in (0, 0, 1, 1):
+        sink.open()
+        sink.write(batch, batch_id)
+    assert_same_rows(spark.read.jdbc(url, sink.table), earlier.union(earlier).union(earlier))
+    staged = spark.read.jdbc(url, sink.staging_table)
+    assert rows(staged, "batch_id") == [(1,)] * 12
+
+    retried_task = spark.createDataFrame(staged.take(1), staged.schema)
+    with pytest.raises(Exception, match="duplicate key"):
+        retried_task.write.jdbc(url, sink.staging_table, mode="append")
+
+
+def test_a_replay_moves_only_the_files_that_are_left(spark, tmp_path, batch, monkeypatch):
+    def move_one_and_die(*arguments):
+        move_file(*arguments)
+        raise OSError("power cut")
+
+    earlier, move_file = batch.select(*TRACKING_FIELDS), storage.move_file
+    sink = ExistingFolderSink(spark, str(tmp_path / "table"), str(tmp_path / "staging"))
+    earlier.write.parquet(sink.folder)
+    first_files = set(sink.read().inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(storage, "move_file", move_one_and_die)
+        sink.write(batch.repartition(3), 0)
+    assert 12 < sink.read().count() < 24
+    for _ in range(2):
+        sink.open()
+        sink.write(batch.repartition(2), 0)
+    assert_same_rows(spark.read.parquet(sink.folder, mergeSchema=True), earlier.union(earlier))
+    assert first_files < set(sink.read().inputFiles())
+
+
+def test_a_missing_or_different_table_cannot_be_opened(spark, tmp_path, batch):
+    sink = ExistingFolderSink(spark, str(tmp_path / "table"), str(tmp_path / "staging"))
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        sink.open()
+    batch.write.parquet(sink.folder)
+    with pytest.raises(ValueError, match="no tracking table"):
+        sink.open()
+
+
+def test_an_unreachable_broker_is_noticed_on_opening(spark, tmp_path, monkeypatch):
+    producer = Mock(**{"partitionsFor.side_effect": TimeoutError("no metadata")})
+    monkeypatch.setattr(topics, "_producer", connect := Mock(return_value=producer))
+    with pytest.raises(TimeoutError):
+        KafkaTopic(spark, "broker.example:9092", "feed", str(tmp_path)).open()
+    assert connect.call_args.args[1]["bootstrap.servers"] == "broker.example:9092"
+    assert producer.method_calls == [call.partitionsFor("feed"), call.close()]
+
+
 def test_absent_columns_are_stored_as_null_and_false(tracking, batch):
     tracking.write(batch.drop("status", "delay_flag"), 0)
     assert rows(tracking.read(), "status", "delay_flag") == [(None, False)] * 12
@@ -133,6 +190,15 @@ def test_keyed_table_upserts_and_deletes_across_snapshots(spark, keyed):
     assert rows(keyed.read(before=2)) == [(None, 1), ("a", 2)]
 
 
+def test_a_snapshot_rewrites_only_recent_batches_and_remembers_deletions(spark, tmp_path, keyed):
+    keyed.seed(numbers(spark, *((f"old {n}", 1) for n in range(50))))
+    for batch_id in range(8):
+        pair = ("old 0", 0) if batch_id == 4 else ("new", batch_id + 1)
+        keyed.upsert(numbers(spark, pair), batch_id, delete_if=F.col("n") == 0)
+    assert spark.read.parquet(str(tmp_path / "snapshots" / "batch_id=6")).count() == 2
+    assert rows(keyed.read()) == sorted([("new", 8), *((f"old {n}", 1) for n in range(1, 50))])
+
+
 def test_a_replayed_merge_counts_once(spark, keyed):
     def add_up(versions):
         return versions.groupBy("key").agg(F.sum("n").alias("n"))
