@@ -1,65 +1,126 @@
 """Common routes, and the deliveries that stray from them.
 
-A track is the set of map cells that a vehicle passed on one delivery. Tracks that start in one area
-and end in one area form a route, if there are enough of them. A track's similarity is the share of
-its cells that another track of the route also passed, averaged over all the others. That equals
-the mean popularity of its cells, so it takes one count per route and cell and no pairs of tracks.
+A track is the set of map cells that a vehicle passed on one delivery, and two tracks are as similar
+as the share of their cells that both passed. Tracks with the same start and end area are put into
+buckets by MinHash bands of their cells. Each bucket proposes its most typical track as a prototype,
+and a track follows the most typical proposal that it really resembles. That takes a few comparisons
+per track, and none of all pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions import geo
 from odograph.functions.columns import all_present, named
-from odograph.storage import materialize
+from odograph.storage import Workspace, materialize, workspace
 
 # The areas in which routes start and end are this many cells wide, about 3.3 km.
 AREA_CELLS = 3
 
+# Tracks that have half their cells in common share a bucket 99 times in 100.
+_BANDS, _HASHES_PER_BAND = 16, 2
+
 _TRACK = ["vehicle_id", "delivery_id"]
 _CELL = ["cell_row", "cell_col"]
 
 
 def discover_routes(
-    timed_points: DataFrame, min_deliveries: int = 3, stray_below: float = 0.5
+    timed_points: DataFrame, min_deliveries: int = 3, min_similarity: float = 0.5
 ) -> DataFrame:
-    """One row per track, with its route, if it has a common one, and how well it follows it.
+    """One row per track, with its route, if any, and its similarity to the route's prototype.
 
-    ``route_id`` names the areas at both ends, as 'row,col>row,col'. A track strays if its
-    similarity is below ``stray_below`` times the mean of its route.
+    A route is a prototype that ``min_deliveries`` tracks resemble by ``min_similarity``. Its id
+    names the areas at both ends and its rank between them, as 'row,col>row,col#rank'. Where most
+    tracks between two areas follow a route, the others stray from the busiest one, and are counted
+    among its ``route_deliveries``.
     """
-    visits = materialize(
+    with workspace(timed_points.sparkSession, "routes") as tables:
+        tracks = tables.store(_tracks(timed_points), "tracks")
+        followed = tables.store(_with_prototypes(tracks, min_similarity, tables), "followed")
+        routes = tables.store(_routes(followed, max(min_deliveries, 2)), "routes")
+
+        own = routes.select("prototype", F.col("route").alias("own"))
+        usual = routes.where("is_usual").select("ends", F.col("route").alias("usual"))
+        placed = (
+            followed.join(own, "prototype", "left")
+            .join(usual, "ends", "left")
+            .withColumn("route", F.coalesce("own", "usual"))
+            .select("track", "cells", "route.route_id", _similarity("route.shape"))
+        )
+        placed = tables.store(placed, "placed")
+        totals = placed.groupBy("route_id").agg(
+            F.count("*").alias("route_deliveries"), F.avg("similarity").alias("route_similarity")
+        )
+        result = placed.join(tables.store(totals, "totals"), "route_id", "left").select(
+            "track.*",
+            F.size("cells").cast("long").alias("track_cells"),
+            "route_id",
+            "route_deliveries",
+            "similarity",
+            "route_similarity",
+            F.coalesce(F.col("similarity") < min_similarity, F.lit(False)).alias("is_stray"),
+        )
+        return materialize(result, "routes")
+
+
+def _similarity(shape: str) -> Column:
+    shared, either = F.array_intersect("cells", shape), F.array_union("cells", shape)
+    return (F.array_size(shared) / F.array_size(either)).alias("similarity")
+
+
+def _tracks(timed_points: DataFrame) -> DataFrame:
+    """Each ``track`` with its ``ends``, its ``buckets`` and its ``cells``, which the map bounds."""
+    visits = (
         timed_points.where(all_present(*_TRACK))
         .groupBy(*_TRACK, *named(geo.grid_square("cell", geo.CELLS_PER_DEGREE)))
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")),
-        "track-cells",
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     )
     area = F.concat_ws(",", *(F.floor(F.col(axis) / AREA_CELLS) for axis in _CELL))
     first, last = (F.struct(time, *_CELL) for time in ("first", "last"))
     ends = F.concat_ws(">", F.min_by(area, first), F.max_by(area, last))
-    routes = visits.groupBy(*_TRACK).agg(ends.alias("route_id"))
-    routed = visits.select(*_TRACK, *_CELL).join(materialize(routes, "track-ends"), _TRACK)
-
-    popularity = routed.groupBy("route_id", *_CELL).agg((F.count("*") - 1).alias("others"))
-    scored = materialize(
-        routed.join(materialize(popularity, "route-cells"), ["route_id", *_CELL])
-        .groupBy(*_TRACK, "route_id")
-        .agg(F.count("*").alias("track_cells"), F.avg("others").alias("others")),
-        "tracks",
+    tracks = visits.groupBy(F.struct(*_TRACK).alias("track")).agg(
+        ends.alias("ends"), F.collect_list(F.xxhash64(*_CELL)).alias("cells")
     )
-    common = (
-        scored.groupBy("route_id")
-        .agg(F.count("*").alias("route_deliveries"), F.avg("others").alias("usual_others"))
-        .where(F.col("route_deliveries") >= max(min_deliveries, 2))
-    )
-    all_others = F.col("route_deliveries") - 1
-    is_stray = F.col("others") < stray_below * F.col("usual_others")
-    return scored.join(materialize(common, "routes"), "route_id", "left").select(
-        *_TRACK,
-        "track_cells",
-        F.when(all_present("route_deliveries"), F.col("route_id")).alias("route_id"),
-        "route_deliveries",
-        (F.col("others") / all_others).alias("similarity"),
-        (F.col("usual_others") / all_others).alias("route_similarity"),
-        F.coalesce(is_stray, F.lit(False)).alias("is_stray"),
+
+    def least_hash(band: Column, row: int) -> Column:
+        return F.array_min(F.transform("cells", lambda cell: F.xxhash64(cell, band, F.lit(row))))
+
+    def bucket(band: Column) -> Column:
+        return F.xxhash64("ends", *(least_hash(band, row) for row in range(_HASHES_PER_BAND)))
+
+    return tracks.withColumn("buckets", F.transform(F.lit(list(range(_BANDS))), bucket))
+
+
+def _with_prototypes(tracks: DataFrame, min_similarity: float, tables: Workspace) -> DataFrame:
+    """Each track with the ``prototype`` that it follows, else itself, and that one's ``shape``."""
+    members = tracks.select("track", F.explode("buckets").alias("bucket"))
+    sizes = tables.store(members.groupBy("bucket").count().where("count > 1"), "buckets")
+    # The fuller a track's buckets, the more tracks resemble it.
+    company = F.sum("count").over(Window.partitionBy("track"))
+    members = tables.store(members.join(sizes, "bucket").withColumn("company", company), "members")
+    leader = F.max(F.struct("company", F.col("track").alias("prototype"))).alias("leader")
+    leaders = tables.store(members.groupBy("bucket").agg(leader), "leaders")
+
+    alone = tracks.select("track", F.lit(0).alias("company"), F.col("track").alias("prototype"))
+    proposals = members.join(leaders, "bucket").select("track", "leader.*").distinct().union(alone)
+    shapes = tracks.select(F.col("track").alias("prototype"), F.col("cells").alias("shape"))
+    return (
+        proposals.join(shapes, "prototype")
+        .join(tracks, "track")
+        .where(_similarity("shape") >= min_similarity)
+        .groupBy("track", "ends", "cells")
+        .agg(F.max(F.struct("company", "prototype", "shape")).alias("best"))
+        .select("track", "ends", "cells", "best.prototype", "best.shape")
     )
+
+
+def _routes(followed: DataFrame, min_deliveries: int) -> DataFrame:
+    """The prototypes with enough followers. ``is_usual`` marks the route that others stray from."""
+    counted = followed.groupBy("ends", "prototype", "shape").count()
+    traffic = followed.groupBy("ends").agg(F.count("*").alias("traffic"))
+    between = Window.partitionBy("ends")
+    rank = F.row_number().over(between.orderBy(F.desc("count"), "prototype"))
+    is_usual = (rank == 1) & (2 * F.sum("count").over(between) > F.col("traffic"))
+    route = F.struct(F.concat_ws("#", "ends", rank).alias("route_id"), "shape")
+    common = counted.where(F.col("count") >= min_deliveries).join(traffic, "ends")
+    return common.select("ends", "prototype", route.alias("route"), is_usual.alias("is_usual"))

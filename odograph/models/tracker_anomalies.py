@@ -2,18 +2,21 @@
 
 Every tracker glitches now and then. The model learns how often a normal one shows each symptom, and
 scores a day by how unlikely its excess of symptoms is at those rates.
+
+Events with an unreadable time form a vehicle's day without a date, and those of a wrong clock form
+days of their own. As the true day is unknown, both are weighed against all events of the vehicle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.analytics import tracks
 from odograph.functions import geo, speeds, times
-from odograph.functions.columns import all_present, is_finite, named
-from odograph.operators.prepare import timed
+from odograph.functions.columns import all_present, computed_once, is_finite, named
 from odograph.schema import STATUSES
 from odograph.storage import materialize
 
+CLOCK_SYMPTOMS = ("unreadable_times", "wrong_dates")
 SYMPTOMS = (
     "bad_positions",
     "bad_speeds",
@@ -23,6 +26,7 @@ SYMPTOMS = (
     "frozen_positions",
     "speed_mismatches",
     "driver_changes",
+    *CLOCK_SYMPTOMS,
 )
 
 # A score is a log-likelihood ratio: by chance alone, hardly one day in a million reaches this.
@@ -31,6 +35,8 @@ ANOMALOUS_FROM = 17.0
 _MISMATCH_KMH = 60
 _LONGEST_COMPARABLE_SECONDS = 300
 _LEAST_RATE = 1e-4
+# A date is wrong if it lies so many interquartile ranges, and days, beyond the fleet's quartiles.
+_DATE_FENCE_RANGES, _DATE_FENCE_DAYS = 3, 14
 
 
 def daily_symptoms(raw_events: DataFrame) -> DataFrame:
@@ -40,13 +46,15 @@ def daily_symptoms(raw_events: DataFrame) -> DataFrame:
     """
     has_position = F.coalesce(geo.is_on_globe(), F.lit(False))
     has_speed = is_finite("speed") & F.col("speed").between(0, speeds.IMPOSSIBLE_ABOVE)
-    masked = timed(raw_events).withColumns(
+    event_time = computed_once(times.parse_event_time("timestamp"))
+    masked = raw_events.withColumn("event_time", event_time).withColumns(
         {
             "latitude": F.when(has_position, F.col("latitude")),
             "longitude": F.when(has_position, F.col("longitude")),
             "speed": F.when(has_speed, F.col("speed")),
         }
     )
+    follows = all_present("gap_seconds")
     is_comparable = F.col("gap_seconds").between(1, _LONGEST_COMPARABLE_SECONDS)
     claims_to_move = F.col("speed") >= speeds.DELAYED_BELOW
     disagrees = F.abs(tracks.implied_kmh() - F.col("speed")) > _MISMATCH_KMH
@@ -55,16 +63,34 @@ def daily_symptoms(raw_events: DataFrame) -> DataFrame:
         "bad_speeds": ~all_present("speed"),
         "unknown_statuses": ~F.col("status").isin(*STATUSES).eqNullSafe(True),
         "repeated_times": F.col("gap_seconds") == 0,
-        "jumps": tracks.is_jump(),
+        "jumps": follows & tracks.is_jump(),
         "frozen_positions": is_comparable & claims_to_move & (F.col("distance_km") == 0),
         "speed_mismatches": is_comparable & disagrees & ~tracks.is_jump(),
-        "driver_changes": F.col("driver_name") != F.col("prev_driver_name"),
+        "driver_changes": follows & (F.col("driver_name") != F.col("prev_driver_name")),
+        "unreadable_times": ~all_present("event_time"),
     }
-    return (
+    days = materialize(
         tracks.legs(masked, also_previous=["driver_name"])
         .rows.groupBy("vehicle_id", times.utc_date("event_time").alias("event_date"))
-        .agg(F.count("*").alias("events"), *named({x: F.count_if(shown[x]) for x in SYMPTOMS}))
+        .agg(F.count("*").alias("events"), *named({x: F.count_if(shown[x]) for x in shown}))
+        .withColumn("vehicle_events", F.sum("events").over(Window.partitionBy("vehicle_id"))),
+        "symptoms",
     )
+    wrong_dates = F.when(_is_far_from_fleet(days), F.col("events")).otherwise(0)
+    return days.withColumn("wrong_dates", wrong_dates)
+
+
+def _is_far_from_fleet(days: DataFrame) -> Column:
+    """Whether ``event_date`` lies far outside the period in which the fleet's days fall."""
+    day = F.unix_date("event_date")
+    early, late = days.agg(F.percentile(day, [0.25, 0.75])).first()[0] or (0, 0)
+    allowance = _DATE_FENCE_RANGES * (late - early) + _DATE_FENCE_DAYS
+    return ~day.between(early - allowance, late + allowance)
+
+
+def _chances(symptom: str) -> Column:
+    """The number of events that could have shown a day's cases of the symptom."""
+    return F.col("vehicle_events" if symptom in CLOCK_SYMPTOMS else "events")
 
 
 def normal_rates(days: DataFrame) -> dict[str, float]:
@@ -73,7 +99,11 @@ def normal_rates(days: DataFrame) -> dict[str, float]:
     A first estimate gives every day the same weight, so that a tracker that floods the feed cannot
     define what is normal. The rates are then measured on the days that this estimate finds normal.
     """
-    rough = _rates(days, {x: F.avg(F.col(x) / F.col("events")) for x in SYMPTOMS})
+
+    def weighted(column: str, symptom: str) -> Column:
+        return F.sum(F.col(column) / _chances(symptom))
+
+    rough = _rates(days, {x: weighted(x, x) / weighted("events", x) for x in SYMPTOMS})
     normal = score(days, rough).where(~F.col("is_anomalous"))
     return _rates(normal, {x: F.sum(x) / F.sum("events") for x in SYMPTOMS})
 
@@ -99,8 +129,8 @@ def score(days: DataFrame, rates: dict[str, float]) -> DataFrame:
 
 def _surprise(symptom: str, rate: float) -> Column:
     """The binomial log-likelihood ratio of a day's own rate to the normal one; 0 if it is lower."""
-    hits, misses = F.col(symptom), F.col("events") - F.col(symptom)
-    own = hits / F.col("events")
+    hits, misses = F.col(symptom), _chances(symptom) - F.col(symptom)
+    own = hits / _chances(symptom)
     from_misses = F.when(misses > 0, misses * F.log((1 - own) / (1 - rate))).otherwise(0.0)
     return F.when(own > rate, hits * F.log(own / rate) + from_misses).otherwise(0.0)
 

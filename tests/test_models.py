@@ -14,11 +14,11 @@ from odograph.models.common_routes import discover_routes
 from odograph.models.driver_styles import MEASURES, segment_drivers
 from odograph.models.tracker_anomalies import score_vehicle_days
 from odograph.models.volume_forecast import forecast_week
-from odograph.plans import models
+from odograph.plans import models, sql
 from odograph.plans.inputs import timed_events, timed_points
 from odograph.plans.models import HOLDOUT
 from odograph.schema import STATUSES
-from tests.support import archive, assert_same_rows, at, event, rows, select, timed_archive
+from tests.support import archive, assert_same_rows, at, event, rows, run_sql, select, timed_archive
 
 WAITS = """
     SELECT report.event_id, report.event_time, confirmation.event_time AS known_at,
@@ -194,14 +194,50 @@ def test_planted_tracker_faults_are_found_and_named(spark):
     assert rows(anomalous, "vehicle_id", "main_symptom") == sorted(zip(faults, faults))
 
 
-def test_a_planted_detour_strays_from_its_route(spark):
-    def track(name, longitudes):
-        latitudes = (6.505 + 0.01 * n for n in range(len(longitudes)))
-        return [
-            event(60 * n, delivery_id=name, latitude=latitude, longitude=longitude)
-            for n, (latitude, longitude) in enumerate(zip(latitudes, longitudes))
-        ]
+def test_garbage_and_wrong_clocks_are_found_and_no_event_is_lost(spark):
+    clocks = {
+        "unreadable_times": lambda n: {"timestamp": "no fix"},
+        "wrong_dates": lambda n: {"timestamp": f"1970-01-01T00:{n:02}:00"},
+        **{f"V{number}": lambda n: {} if n else {"timestamp": None} for number in range(60)},
+    }
+    events = [
+        event(60 * n, vehicle_id=vehicle, latitude=6.5 + 0.0045 * n) | clock(n)
+        for vehicle, clock in clocks.items()
+        for n in range(60)
+    ]
+    scored = score_vehicle_days(archive(spark, events))
+    assert sum(count for (count,) in rows(scored, "events")) == len(events)
+    anomalous = rows(scored.where("is_anomalous"), "vehicle_id", "main_symptom")
+    assert anomalous == [("unreadable_times",) * 2, ("wrong_dates",) * 2]
+
+
+def track(name, longitudes):
+    latitudes = (6.505 + 0.01 * n for n in range(len(longitudes)))
+    return [
+        event(60 * n, delivery_id=name, latitude=latitude, longitude=longitude)
+        for n, (latitude, longitude) in enumerate(zip(latitudes, longitudes))
+    ]
+
 
+def between_the_same_ends(spark, corridors):
+    tracks = (track(f"D{n}", [3.305, *[x] * 8, 3.305]) for n, x in enumerate(corridors))
+    return discover_routes(timed_archive(spark, [x for events in tracks for x in events]))
+
+
+def test_two_corridors_between_the_same_ends_are_two_routes(spark):
+    routes = between_the_same_ends(spark, [3.255] * 4 + [3.355] * 3)
+    assert [row[1:] for row in rows(routes, "delivery_id", "route_id", "similarity")] == [
+        *[("216,110>219,110#1", 1.0)] * 4,
+        *[("216,110>219,110#2", 1.0)] * 3,
+    ]
+
+
+def test_unrelated_tracks_between_the_same_ends_are_no_route(spark):
+    routes = between_the_same_ends(spark, [3.255, 3.355, 3.405, 3.455])
+    assert rows(routes, "route_id", "is_stray") == [(None, False)] * 4
+
+
+def test_a_planted_detour_strays_from_its_route(spark):
     events = [x for n in range(5) for x in track(f"usual {n}", [3.305] * 10)]
     events += track("detour", [3.305] + [3.355] * 8 + [3.305]) + track("alone", [3.455] * 10)
     routes = discover_routes(timed_archive(spark, events))
@@ -218,7 +254,7 @@ def test_a_planted_detour_strays_from_its_route(spark):
         (
             models.telemetry_anomaly_scores,
             "SELECT DISTINCT vehicle_id, event_time::DATE FROM archived"
-            " WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL",
+            " WHERE vehicle_id IS NOT NULL",
         ),
         (
             models.common_route_discovery,
@@ -237,5 +273,5 @@ def test_a_planted_detour_strays_from_its_route(spark):
     ids=["anomalies", "routes", "arrivals", "styles"],
 )
 def test_every_subject_gets_one_row(spark, data_dir, plan, subjects):
-    expected = sorted(tuple(row.values()) for row in select(subjects, data_dir))
+    expected = rows(run_sql(sql.with_shared(subjects), data_dir))
     assert [row[:2] for row in rows(plan(spark, data_dir))] == expected
