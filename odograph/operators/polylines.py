@@ -1,28 +1,38 @@
 """Douglas-Peucker line simplification for lines of any length.
 
-Lines that are known to be short are thinned many at a time with NumPy. A longer line is first cut
-by Spark aggregations at the very points that the algorithm would keep, until every piece is short.
+Lines that are known to be short are thinned many at a time with NumPy. A longer line is first cut,
+pass by pass, at the very points that the algorithm would keep, until every piece is short.
+
+In a pass, one task gets the points near both ends of a long piece, and of its middle only the few
+corners that can be the farthest from some segment. It keeps cutting for as long as the cuts fall
+near an end. So every pass either halves a piece somewhere in its middle or uses up a whole end,
+even on a line that loses only one point with each cut.
 """
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odograph.functions.columns import named
+from odograph.operators.farthest import FarthestSearch, corner_mask, kept_mask, squared_distance
 from odograph.operators.sequences import Sequences, count_of
-from odograph.storage import materialize
+from odograph.storage import materialize, workspace
 
 # Executors receive this module's functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most points of one line that a task ever holds.
+# The most points of a short line. No task holds more than twice as many of any one line.
 MAX_PIECE_POINTS = 50_000
+# With this many corners in a piece's middle, only the farthest are sent and only one cut is made.
+_MAX_CORNERS = 1000
 
 _AXES = ("longitude", "latitude")
+_HEAD, _MIDDLE, _TAIL = range(3)
 
 
 def simplify(
@@ -51,48 +61,10 @@ def simplify(
     return kept.select(*keys, "point.*", "point_no", "line_points")
 
 
-def _squared_distance(point: Sequence, start: Sequence, end: Sequence, fraction: Callable):
-    """From a point to a segment, for NumPy arrays and Spark columns alike.
-
-    ``fraction(a, b)`` is a / b limited to the range 0 to 1, and 0 where b is 0.
-    """
-    (x, y), (start_x, start_y), (end_x, end_y) = point, start, end
-    run_x, run_y = end_x - start_x, end_y - start_y
-    along = fraction((x - start_x) * run_x + (y - start_y) * run_y, run_x * run_x + run_y * run_y)
-    off_x, off_y = x - (start_x + along * run_x), y - (start_y + along * run_y)
-    return off_x * off_x + off_y * off_y
-
-
-def _array_fraction(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return np.clip(np.divide(part, whole, out=np.zeros_like(part), where=whole > 0), 0, 1)
-
-
 def _column_fraction(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.least(F.greatest(part / whole, F.lit(0)), F.lit(1))).otherwise(0)
 
 
-def _kept_mask(xy: np.ndarray, low: np.ndarray, high: np.ndarray, tolerance: float) -> np.ndarray:
-    """Thin all lines ``xy[:, low:high + 1]`` together, splitting every open segment per pass."""
-    kept = np.zeros(xy.shape[1], dtype=bool)
-    while True:
-        kept[low] = kept[high] = True
-        has_inner = high - low > 1
-        low, high = low[has_inner], high[has_inner]
-        if not len(low):
-            return kept
-        sizes = high - low - 1
-        firsts = np.cumsum(sizes) - sizes
-        inner = np.arange(sizes.sum()) + np.repeat(low + 1 - firsts, sizes)
-        start, end = (np.repeat(xy[:, ends], sizes, axis=1) for ends in (low, high))
-        distance = np.sqrt(_squared_distance(xy[:, inner], start, end, _array_fraction))
-        greatest = np.maximum.reduceat(distance, firsts)
-        is_farthest = distance == np.repeat(greatest, sizes)
-        farthest = np.minimum.reduceat(np.where(is_farthest, inner, len(kept)), firsts)
-        splits = greatest > tolerance
-        low = np.concatenate([low[splits], farthest[splits]])
-        high = np.concatenate([farthest[splits], high[splits]])
-
-
 def _thin(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
     """Thin lines that are known to be short enough for one task."""
 
@@ -101,7 +73,7 @@ def _thin(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame
         sizes = xs.value_lengths().to_numpy().astype(np.int64)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         xy = np.stack([xs.flatten().to_numpy(), ys.flatten().to_numpy()])
-        kept = np.flatnonzero(_kept_mask(xy, bounds[:-1], bounds[1:] - 1, tolerance))
+        kept = np.flatnonzero(kept_mask(xy, bounds[:-1], bounds[1:] - 1, tolerance))
         offsets = np.searchsorted(kept, bounds)
         places = kept - np.repeat(bounds[:-1], np.diff(offsets))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32))
@@ -119,51 +91,118 @@ def _thin(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame
 def _thin_long(points: DataFrame, keys: list[str], tolerance: float, limit: int) -> DataFrame:
     """Thin lines of more than ``limit`` points, which carry their size in ``line_points``."""
     numbered = Sequences.of(points, keys, ["point"]).so_far(place=count_of()).rows
+    block = max(limit // 2, 1)
+    with workspace(points.sparkSession, "long-lines") as tables:
+        vertices = tables.store(_vertices(numbered, keys, block), "vertices")
+        ends = {"start": F.min("vertex"), "end": F.max("vertex"), "is_flat": F.lit(False)}
+        pieces = tables.store(vertices.groupBy(*keys).agg(*named(ends)), "pieces")
+        is_long = ~F.col("is_flat") & (F.col("end.place") - F.col("start.place") >= max(limit, 2))
+        while not pieces.where(is_long).isEmpty():
+            members = _with_pieces(vertices, pieces.where(is_long), keys, block)
+            cut = _split(members, keys, tolerance, block)
+            pieces = tables.replace(pieces, pieces.where(~is_long).unionByName(cut), "pieces")
+        kept = materialize(_thin_pieces(vertices, pieces, keys, tolerance, block), "kept")
+    return Sequences.of(kept, keys, ["point"]).so_far(point_no=count_of()).rows
+
+
+def _vertices(numbered: DataFrame, keys: list[str], block: int) -> DataFrame:
+    """Each point as a ``vertex``, with its ``block`` and whether it ``is_corner`` of that block."""
+
+    @F.arrow_udf("array<boolean>")
+    def corners(lines: pa.Array) -> pa.Array:
+        masks = [corner_mask(_coordinates(line.values)) for line in lines]
+        return pa.array(masks, pa.list_(pa.bool_()))
+
+    blocks = numbered.groupBy(*keys, "line_points", F.floor(F.col("place") / block).alias("block"))
     vertex = F.struct("place", *(F.col("point")[axis].alias(axis) for axis in _AXES))
-    vertices = materialize(numbered.withColumn("vertex", vertex), "long-line-points")
-
-    pieces = vertices.groupBy(*keys).agg(
-        F.min("vertex").alias("start"), F.max("vertex").alias("end"), F.lit(False).alias("is_flat")
+    return (
+        blocks.agg(F.sort_array(F.collect_list("point")).alias("point"), F.min("place").alias("at"))
+        .withColumn("is_corner", corners("point"))
+        .withColumn("place", F.sequence("at", F.col("at") + F.size("point") - 1))
+        .withColumn("members", F.arrays_zip("point", "place", "is_corner"))
+        .select(*keys, "line_points", "block", F.inline_outer("members"))
+        .withColumn("vertex", vertex)
     )
-    is_long = ~F.col("is_flat") & (F.col("end.place") - F.col("start.place") >= max(limit, 2))
-    while not (pieces := materialize(pieces, "pieces")).where(is_long).isEmpty():
-        members = _with_pieces(vertices, pieces.where(is_long), keys, limit)
-        pieces = pieces.where(~is_long).unionByName(_split(members, keys, tolerance))
 
+
+def _coordinates(points: pa.StructArray) -> np.ndarray:
+    return np.stack([points.field(axis).to_numpy() for axis in _AXES])
+
+
+def _thin_pieces(
+    vertices: DataFrame, pieces: DataFrame, keys: list[str], tolerance: float, block: int
+) -> DataFrame:
     is_end = F.col("place").isin(F.col("start.place"), F.col("end.place"))
-    members = _with_pieces(vertices, pieces, keys, limit).where(is_end | ~F.col("is_flat"))
+    members = _with_pieces(vertices, pieces, keys, block).where(is_end | ~F.col("is_flat"))
     members = members.withColumnRenamed("line_points", "whole_line")
     thinned = _thin(members, [*keys, "whole_line", "start"], tolerance)
     # A piece starts with the point that ends the piece before it.
     kept = thinned.where((F.col("point_no") > 1) | (F.col("start.place") == 1))
-    kept = kept.select(*keys, "point", F.col("whole_line").alias("line_points"))
-    return Sequences.of(materialize(kept, "kept"), keys, ["point"]).so_far(point_no=count_of()).rows
+    return kept.select(*keys, "point", F.col("whole_line").alias("line_points"))
+
+
+def _end_blocks(block: int) -> list[Column]:
+    return [F.floor(F.col(f"{end}.place") / block) for end in ("start", "end")]
 
 
 def _with_pieces(vertices: DataFrame, pieces: DataFrame, keys: list[str], block: int) -> DataFrame:
     """Pair vertices with the pieces they lie in, joining by blocks of a line to avoid a hot key."""
-    own, first, last = (F.floor(F.col(f"{x}.place") / block) for x in ("vertex", "start", "end"))
+    first, last = _end_blocks(block)
     covered = pieces.withColumn("block", F.explode(F.sequence(first, last)))
-    joined = vertices.withColumn("block", own).join(covered, [*keys, "block"])
+    joined = vertices.join(covered, [*keys, "block"])
     return joined.where(F.col("place").between(F.col("start.place"), F.col("end.place")))
 
 
-def _split(members: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
-    """Cut each piece in two at its farthest vertex, or mark it flat if none is far enough."""
-    corners = ([F.col(name)[axis] for axis in _AXES] for name in ("vertex", "start", "end"))
-    nearness = -F.sqrt(_squared_distance(*corners, _column_fraction))
-    farthest = members.groupBy(*keys, "start", "end").agg(
-        F.min(F.struct(nearness.alias("nearness"), "vertex")).alias("farthest")
+def _split(members: DataFrame, keys: list[str], tolerance: float, block: int) -> DataFrame:
+    """Cut each piece as often as its ends and corners allow, or mark it flat."""
+
+    @F.arrow_udf("array<struct<low: int, high: int, is_flat: boolean>>")
+    def parts(outlines: pa.Array) -> pa.Array:
+        shape = pa.struct({"low": pa.int32(), "high": pa.int32(), "is_flat": pa.bool_()})
+        return pa.array([_cut(x.values, tolerance) for x in outlines], pa.list_(shape))
+
+    piece = [*keys, "start", "end"]
+    first, last = _end_blocks(block)
+    zone = F.when(F.col("block") <= first + 1, _HEAD).when(F.col("block") < last - 1, _MIDDLE)
+    members = members.withColumn("zone", zone.otherwise(_TAIL))
+    triangle = ([F.col(name)[axis] for axis in _AXES] for name in ("vertex", "start", "end"))
+    distance = F.sqrt(squared_distance(*triangle, _column_fraction))
+    farthest_first = Window.partitionBy(*piece).orderBy(distance.desc(), "vertex")
+    corners = (
+        members.where((F.col("zone") == _MIDDLE) & F.col("is_corner"))
+        .groupBy(*piece, "zone", *(f"vertex.{axis}" for axis in _AXES))
+        .agg(F.min("vertex").alias("vertex"))
+        .withColumn("rank", F.row_number().over(farthest_first))
+        .where(F.col("rank") <= _MAX_CORNERS)
+        .select(*piece, "zone", "vertex")
     )
-
-    def piece(start: str, end: str, is_flat: bool) -> Column:
-        return F.struct(
-            F.col(start).alias("start"), F.col(end).alias("end"), F.lit(is_flat).alias("is_flat")
-        )
-
-    halves = F.array(
-        piece("start", "farthest.vertex", False), piece("farthest.vertex", "end", False)
+    outlines = (
+        corners.union(members.where(F.col("zone") != _MIDDLE).select(*corners.columns))
+        .groupBy(*piece)
+        .agg(F.sort_array(F.collect_list(F.struct("vertex", "zone"))).alias("outline"))
     )
-    whole = F.array(piece("start", "end", True))
-    is_bent = -F.col("farthest.nearness") > tolerance
-    return farthest.select(*keys, F.inline(F.when(is_bent, halves).otherwise(whole)))
+
+    def as_piece(part: Column) -> Column:
+        start, end = (F.get("outline", part[x])["vertex"] for x in ("low", "high"))
+        return F.struct(*named({"start": start, "end": end, "is_flat": part["is_flat"]}))
+
+    cut = outlines.withColumn("parts", parts("outline"))
+    return cut.select(*keys, F.inline(F.transform("parts", as_piece)))
+
+
+def _cut(outline: pa.StructArray, tolerance: float) -> list[tuple[int, int, bool]]:
+    """The parts of one piece, as places in its outline and whether the part is known to be flat."""
+    middle, tail = np.searchsorted(outline.field("zone").to_numpy(), [_MIDDLE, _TAIL])
+    search = FarthestSearch(_coordinates(outline.field("vertex")), tolerance)
+    low, high, parts = 0, len(outline) - 1, []
+    while (farthest := search.between(low, high)) is not None:
+        if farthest < middle:
+            parts.append((low, farthest, False))
+            low = farthest
+        else:
+            parts.append((farthest, high, False))
+            high = farthest
+        # The corners stand for the middle only if all of them are here, and only as a whole.
+        if high < tail or tail - middle == _MAX_CORNERS:
+            return [*parts, (low, high, False)]
+    return [*parts, (low, high, True)]

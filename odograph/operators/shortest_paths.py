@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.storage import materialize
+from odograph.storage import materialize, workspace
 
 # Executors receive this module's functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,9 +38,8 @@ def grid_distances(links: DataFrame, sources: DataFrame, tile_side: int = TILE_S
     def settle(key: tuple, tile_links: pa.Table, tile_cells: pa.Table) -> pa.Table:
         return _settle_tile(tuple(part.as_py() for part in key), tile_side, tile_links, tile_cells)
 
-    start = sources.select(*_CELL, F.lit(0.0).alias("distance"), F.lit(True).alias("is_pending"))
-    reached = materialize(start, "reached")
-    while not (pending := reached.where("is_pending")).isEmpty():
+    def advanced(reached: DataFrame) -> DataFrame:
+        pending = reached.where("is_pending")
         active = pending.withColumns(tile).select(*_TILE).distinct()
         active_links, active_cells = (
             rows.withColumns(tile).join(active, _TILE, "left_semi").groupBy(*_TILE)
@@ -53,8 +52,14 @@ def grid_distances(links: DataFrame, sources: DataFrame, tile_side: int = TILE_S
             .groupBy(*_CELL)
             .agg(F.min(F.struct("distance", "is_pending")).alias("best"))
         )
-        reached = materialize(best.select(*_CELL, "best.*"), "reached")
-    return reached.drop("is_pending")
+        return best.select(*_CELL, "best.*")
+
+    start = sources.select(*_CELL, F.lit(0.0).alias("distance"), F.lit(True).alias("is_pending"))
+    with workspace(links.sparkSession, "paths") as tables:
+        reached = tables.store(start, "reached")
+        while not reached.where("is_pending").isEmpty():
+            reached = tables.replace(reached, advanced(reached), "reached")
+        return materialize(reached.drop("is_pending"), "distances")
 
 
 def _settle_tile(tile: tuple[int, int], side: int, links: pa.Table, cells: pa.Table) -> pa.Table:
