@@ -13,8 +13,7 @@ from odograph.functions.columns import all_of, all_present, named, same_values
 from odograph.operators.clustering import refine_centres, with_nearest_centre
 from odograph.operators.components import with_components
 from odograph.operators.cubes import CUBE, CubeGrid
-from odograph.operators.sequences import Sequences, max_of
-from odograph.operators.sessions import sessions
+from odograph.operators.sequences import Sequences, count_of, max_of
 from odograph.operators.shortest_paths import grid_distances
 from odograph.schema import EVENT_ORDER
 from odograph.storage import materialize
@@ -190,18 +189,35 @@ def site_visits(
 ) -> DataFrame:
     """Geofencing: each stay of a vehicle within ``radius_m`` of a site.
 
-    ``sites``, of any number, have a latitude, a longitude and the id column ``site``. A visit ends
-    when the vehicle has not reported from there for longer than ``gap``.
+    ``sites``, of any number, have a latitude, a longitude and the id column ``site``. A stay ends
+    when the vehicle next reports from outside the fence, or is silent for longer than ``gap``.
     """
+
+    def is_inside(latitude: str, longitude: str) -> Column:
+        km = geo.great_circle_km(latitude, longitude, "centre.latitude", "centre.longitude")
+        return 1000 * km <= radius_m
+
     grid = CubeGrid(radius_m)
     fences = grid.in_reached_cubes(sites).select(site, *CUBE, F.struct(*_POSITION).alias("centre"))
-    distance_m = 1000 * geo.great_circle_km(*_POSITION, "centre.latitude", "centre.longitude")
+    is_prompt = F.col("gap_seconds") <= gap.total_seconds()
+    enters = ~(is_prompt & is_inside("prev_latitude", "prev_longitude")).eqNullSafe(True)
     inside = (
-        grid.in_own_cube(timed_points.where(all_present("vehicle_id")))
+        grid.in_own_cube(legs(timed_points).rows)
         .join(materialize(fences, "fences"), list(CUBE))
-        .where(distance_m <= radius_m)
+        .where(is_inside(*_POSITION))
+        .select(site, "vehicle_id", *EVENT_ORDER, enters.alias("enters"))
+    )
+    visits = (
+        Sequences.of(materialize(inside, "inside"), [site, "vehicle_id"], EVENT_ORDER)
+        .so_far(stay_no=count_of("enters"))
+        .rows.groupBy(site, "vehicle_id", "stay_no")
+        .agg(
+            F.min("event_time").alias("start_time"),
+            F.max("event_time").alias("end_time"),
+            F.count("*").alias("events"),
+        )
+        .drop("stay_no")
     )
-    visits = sessions(inside, [site, "vehicle_id"], gap)
     return visits.withColumn("dwell_seconds", times.seconds_between("start_time", "end_time"))
 
 

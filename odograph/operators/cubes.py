@@ -28,11 +28,11 @@ class CubeGrid:
 
     def in_own_cube(self, points: DataFrame) -> DataFrame:
         """Add the columns :data:`CUBE` of the cube that holds each position."""
-        return points.withColumns({name: self._cube(x) for name, x in _earth_centred().items()})
+        return points.withColumns({name: self._cube(x) for name, x in earth_centred().items()})
 
     def in_reached_cubes(self, points: DataFrame) -> DataFrame:
         """List each position once for every cube that its radius reaches into."""
-        points = points.withColumns(_earth_centred())
+        points = points.withColumns(earth_centred())
         for name in CUBE:
             ends = (self._cube(F.col(name) + side * self.reach_m) for side in (-1, 1))
             points = points.withColumn(name, F.explode(F.sequence(*ends)))
@@ -42,7 +42,7 @@ class CubeGrid:
         return F.floor(metres / (self.reach_m * self.side_in_radii))
 
 
-def _earth_centred() -> dict[str, Column]:
+def earth_centred() -> dict[str, Column]:
     """An event's position in metres from the Earth's centre, along the axes of the cubes."""
     north, east = F.radians("latitude"), F.radians("longitude")
     directions = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.analytics import places
+from odograph.analytics import dropoffs, places
 from odograph.plans.inputs import points, timed_points
+from odograph.sources.tables import SITES, read_table
 
 
 def congestion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,16 @@ def dropoff_hub_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.dropoff_hubs(points(spark, data_dir))
 
 
+def dropoff_site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each confirmed delivery's nearest customer site, and whether it was outside every fence."""
+    return dropoffs.match_sites(timed_points(spark, data_dir), read_table(spark, data_dir, SITES))
+
+
+def dropoff_tour_planning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's drop-offs of a vehicle and its driver, as driven and in a shorter order."""
+    return dropoffs.plan_tours(timed_points(spark, data_dir))
+
+
 def hub_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay of a vehicle within 500 metres of one of the eight hub sites."""
     hubs = dropoff_hub_centers(spark, data_dir)

@@ -61,6 +61,17 @@ API_RESPONSE = StructType(
     )
 )
 
+# A depot or a regular customer's address, with a circular geofence.
+SITE = StructType(
+    _fields(
+        site_id=LongType(),
+        kind=StringType(),
+        latitude=DoubleType(),
+        longitude=DoubleType(),
+        radius_m=DoubleType(),
+    )
+)
+
 EVENT_FIELDS = tuple(EVENT.names)
 TRACKING_FIELDS = tuple(TRACKING_ROW.names)
 FEED_FIELDS = tuple(FEED_EVENT.names)

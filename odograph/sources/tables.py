@@ -12,6 +12,7 @@ POSITION_TOPIC = "gps_updates"
 DASHBOARD_TOPIC = "dashboard_stream"
 TRACKING_TABLE = "vehicle_tracking"
 API_LOG = "api_responses"
+SITES = "sites"
 
 SCHEMAS = {
     ARCHIVE: schema.ARCHIVED_EVENT,
@@ -19,6 +20,7 @@ SCHEMAS = {
     DASHBOARD_TOPIC: schema.MESSAGE,
     TRACKING_TABLE: schema.TRACKING_ROW,
     API_LOG: schema.API_RESPONSE,
+    SITES: schema.SITE,
 }
 
 

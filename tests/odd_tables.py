@@ -56,9 +56,30 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
             if all(fields[name] is not None for name in MEASUREMENTS)
         ],
         "api_responses": _responses(chance, [fields for _, fields in live]),
+        "sites": _sites(chance),
     }
 
 
+def _sites(chance: random.Random) -> list[dict]:
+    """Fences near most depots, some at one position, and some unusable. None is near the pole."""
+    sites = []
+    for number in chance.sample(range(1000), 150):
+        latitude, longitude = chance.choice(_DEPOTS[:-1])
+        site = {
+            "site_id": number,
+            "kind": chance.choice(["customer"] * 9 + ["depot", "Customer", None]),
+            "latitude": round(latitude + chance.uniform(-0.02, 0.02), 6),
+            "longitude": round((longitude + chance.uniform(-0.02, 0.02) + 180) % 360 - 180, 6),
+            "radius_m": chance.choice([15.0, 120.0] * 9 + [900.0, 0.0, None, math.nan, math.inf]),
+        }
+        if sites and chance.random() < 0.1:
+            site |= {axis: sites[-1][axis] for axis in ("latitude", "longitude")}
+        elif chance.random() < 0.05:
+            site["latitude"] = chance.choice(_ODD_VALUES["latitude"])
+        sites.append(site)
+    return sites
+
+
 def _reports(chance: random.Random, journeys: int) -> list[tuple[datetime, dict]]:
     """Events beside the times at which they were sent."""
     reports = []

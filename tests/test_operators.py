@@ -7,15 +7,19 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from odograph.operators import polylines
 from odograph.operators.buckets import pair_across_owners
 from odograph.operators.clustering import refine_centres
 from odograph.operators.components import with_components
+from odograph.operators.nearest import with_nearest_site
 from odograph.operators.polylines import simplify
 from odograph.operators.quantiles import aggregate_with_percentiles
 from odograph.operators.shortest_paths import grid_distances
 from tests import brute_force
 from tests.support import frame, grouped, records, rows, settings
 
+TRIANGLE = [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0)]
+
 
 @pytest.fixture
 def chance():
@@ -46,7 +50,8 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, chance):
     edges += [(chance.randrange(3000, 3600), chance.randrange(3000, 3600)) for _ in range(300)]
     # One edge per Arrow batch keeps a task from following the whole graph at once.
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        labelled = with_components(spark.range(3700), "id", frame(spark, edges, "a long, b long"))
+        graph = frame(spark, edges, "a long, b long")
+        labelled = with_components(spark.range(3700), "id", graph, edges_at_once=1)
     found = [{x["id"] for x in group} for group in grouped(records(labelled), "component").values()]
     assert sorted(found, key=min) == sorted(brute_force.components(range(3700), edges), key=min)
 
@@ -76,6 +81,8 @@ def test_long_lines_are_thinned_like_short_ones(spark, chance, max_piece_points)
         "standing": [(1.0, 1.0)] * 50,
         "ties": [(0.0, 0.0), (1.0, 1.0), (1.05, 1.0), (2.0, 0.0)],
         "single": [(0.0, 0.0)],
+        "cycle": TRIANGLE * 250,
+        "spiral": [(math.cos(2 * x) * (600 - x), math.sin(2 * x) * (600 - x)) for x in range(600)],
     }
     lines["loop"].append(lines["loop"][0])
     data = [(name, n, *point) for name, line in lines.items() for n, point in enumerate(line)]
@@ -88,6 +95,36 @@ def test_long_lines_are_thinned_like_short_ones(spark, chance, max_piece_points)
     )
 
 
+def test_a_long_line_that_loses_one_point_per_cut_takes_few_passes(spark, monkeypatch):
+    # Every point of such a cycle stays, as the textbook version shows for a short one.
+    assert len(brute_force.douglas_peucker((TRIANGLE * 34)[:100], 0.1)) == 100
+    split, passes = polylines._split, []
+    monkeypatch.setattr(polylines, "_split", lambda *given: passes.append(1) or split(*given))
+    data = [("cycle", n, *TRIANGLE[n % 3]) for n in range(100_000)]
+    points = frame(spark, data, "name string, n int, longitude double, latitude double")
+    kept = rows(simplify(points, ["name"], ["n"], 0.1), "n", "point_no")
+    assert kept == [(n, n + 1) for n in range(100_000)]
+    assert len(passes) <= 2
+
+
+def test_the_nearest_site_is_found_through_many_levels(spark, chance):
+    def place():
+        spread = chance.choice([0.001, 0.02, 0.02, 1, 80])
+        return {axis: chance.uniform(-spread, spread) for axis in ("latitude", "longitude")}
+
+    sites = [place() | {"site_id": n, "radius_m": 30.0 if n % 99 else 900.0} for n in range(600)]
+    points = [place() | {"id": n} for n in range(300)]
+    expected = []
+    for point in points:
+        metres = [brute_force.metres_apart(point, site) for site in sites]
+        is_fenced = any(far <= site["radius_m"] for far, site in zip(metres, sites))
+        expected.append((point["id"], metres.index(min(metres)), is_fenced))
+    position = "latitude double, longitude double"
+    sites = frame(spark, sites, f"site_id long, radius_m double, {position}")
+    found = with_nearest_site(frame(spark, points, f"id long, {position}"), "id", sites, 3)
+    assert rows(found, "id", "site_id", "is_fenced") == expected
+
+
 @pytest.mark.parametrize("lane_rows", [4, 512])
 def test_salting_crowded_buckets_loses_and_repeats_no_pair(spark, chance, lane_rows):
     data = [(n, chance.choice([0, 0, 0, 1, n]), chance.choice("aaaabcd")) for n in range(120)]

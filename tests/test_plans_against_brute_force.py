@@ -2,17 +2,20 @@
 
 import json
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import groupby, pairwise, product
+from itertools import combinations, groupby, pairwise, permutations, product
 from statistics import fmean
 
 import pytest
 
+from odograph.analytics.dropoffs import plan_tours
+from odograph.analytics.places import site_visits
 from odograph.plans import estimates, fleet, loads, places, streams, vehicles
 from odograph.schema import EVENT_FIELDS, FEED_FIELDS
 from tests import brute_force
-from tests.support import grouped, records, rows, select
+from tests.support import at, event, frame, grouped, records, rows, select, timed_archive
 
 IN_EVENT_ORDER = "ORDER BY event_time, event_id"
 IN_ARRIVAL_ORDER = "ORDER BY kafka_time, kafka_partition, kafka_offset"
@@ -115,13 +118,15 @@ def test_hub_visits(spark, data_dir):
     query = f"SELECT * FROM timed_points WHERE vehicle_id IS NOT NULL {IN_EVENT_ORDER}"
     points, expected = select(query, data_dir), []
     for hub in expected_hubs(data_dir):
-        inside = [x for x in points if brute_force.metres_apart(x, hub) <= 500]
-        for vehicle, reports in grouped(inside, "vehicle_id").items():
-            visits = []
-            for time in present(reports, "event_time"):
-                if not visits or time - visits[-1][-1] > timedelta(minutes=5):
+        for vehicle, reports in grouped(points, "vehicle_id").items():
+            visits, has_left = [], True
+            for report in reports:
+                time, is_inside = report["event_time"], brute_force.metres_apart(report, hub) <= 500
+                if is_inside and (has_left or time - visits[-1][-1] > timedelta(minutes=5)):
                     visits.append([])
-                visits[-1].append(time)
+                if is_inside:
+                    visits[-1].append(time)
+                has_left = not is_inside
             expected += [
                 (hub["hub_no"], vehicle, x[0], x[-1], len(x), (x[-1] - x[0]).total_seconds())
                 for x in visits
@@ -129,6 +134,64 @@ def test_hub_visits(spark, data_dir):
     assert rows(places.hub_visits(spark, data_dir)) == sorted(expected)
 
 
+def test_leaving_and_returning_makes_two_stays(spark):
+    latitudes = [6.5, 6.5, 6.51, 6.52, 6.51, 6.5]
+    reports = timed_archive(spark, [event(40 * n, latitude=x) for n, x in enumerate(latitudes)])
+    hub = frame(spark, [(1, 6.5, 3.3)], "hub int, latitude double, longitude double")
+    stays = rows(site_visits(reports, hub, "hub"), "start_time", "end_time", "events")
+    assert stays == [(at(0), at(40), 2), (at(200), at(200), 1)]
+
+
+def assert_well_planned(planned, stops):
+    """``planned`` are the rows of one tour, and ``stops`` its events in driven order."""
+
+    def km(order):
+        return sum(brute_force.metres_apart(a, b) for a, b in pairwise(order)) / 1000
+
+    numbers = {x["driven_no"]: x["planned_no"] for x in planned}
+    assert sorted(numbers) == sorted(numbers.values()) == list(range(1, len(stops) + 1))
+    plan = [stops[driven - 1] for driven in sorted(numbers, key=numbers.get)]
+    ((driven_km, planned_km),) = {(x["driven_km"], x["planned_km"]) for x in planned}
+    assert (driven_km, planned_km) == pytest.approx((km(stops), km(plan)), abs=1e-6)
+    assert numbers[1] == 1 and planned_km <= driven_km
+    if len(stops) <= 8:
+        rivals = ([stops[0], *rest] for rest in permutations(stops[1:]))
+    else:
+        stretches = combinations(range(1, len(plan) + 1), 2)
+        rivals = (plan[:a] + plan[a:b][::-1] + plan[b:] for a, b in stretches)
+    assert planned_km <= min(map(km, rivals)) + 0.001
+
+
+def test_dropoff_tour_planning(spark, data_dir):
+    def tour(stop):
+        return stop["vehicle_id"], stop["driver_name"], stop["event_date"]
+
+    query = f"""
+        SELECT *, event_time::DATE AS event_date FROM timed_points
+        WHERE status = 'delivered' AND vehicle_id || driver_name || delivery_id IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY vehicle_id, driver_name, event_date, delivery_id {IN_EVENT_ORDER})
+    """
+    stops = sorted(select(query, data_dir), key=lambda x: (x["event_time"], x["event_id"]))
+    result = places.dropoff_tour_planning(spark, data_dir).sort("driven_no")
+    planned = grouped(records(result), tour)
+    assert planned.keys() == grouped(stops, tour).keys()
+    for key, own in grouped(stops, tour).items():
+        assert present(planned[key], "event_id") == present(own, "event_id")
+        assert_well_planned(planned[key], own)
+
+
+@pytest.mark.parametrize("size", [8, 9, 60])
+def test_scattered_stops_are_well_planned(spark, size):
+    chance = random.Random(size)
+    stops = [
+        event(n, delivery_id=f"D{n}", status="delivered")
+        | {"latitude": chance.uniform(6.4, 6.7), "longitude": chance.uniform(3.2, 3.5)}
+        for n in range(size)
+    ]
+    assert_well_planned(records(plan_tours(timed_archive(spark, stops))), stops)
+
+
 def test_cell_travel_times(spark, data_dir):
     points = select(f"SELECT * FROM delivery_legs {IN_EVENT_ORDER}", data_dir)
     moves = defaultdict(list)
@@ -223,6 +286,8 @@ def test_quarantine_recovery(spark, data_dir):
     recovered = records(loads.quarantine_recovery(spark, data_dir))
     assert bool(recovered) == bool(originals)
     assert len(set(map(position, recovered))) == len(recovered)
+    used = set(map(position, select("SELECT * FROM live", data_dir)))
+    assert used.isdisjoint(map(position, recovered))
     for event in recovered:
         original = originals[position(event)]
         original["timestamp"] = original["event_time"] and original["timestamp"]
