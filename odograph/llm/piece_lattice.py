@@ -27,18 +27,18 @@ def best_paths(words: DataFrame, model: PieceModel, keys: Sequence[str], carried
     A word occurs once per value of ``keys``, has at most :data:`MAX_WORD_LENGTH` characters, and
     each of them is a piece. If ``words`` is partitioned by ``keys``, nothing is shuffled.
     """
-    end, start = F.col("end"), F.col("start")
-    earliest = F.greatest(end - max(map(len, model.ids)), F.lit(0))
+    end, length = F.col("end"), F.col("length")
+    longest = F.least(end, F.lit(max(map(len, model.ids))))
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
-        .withColumn("piece", F.substr("word", start + 1, end - start))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
+        .withColumn("piece", F.substr("word", end - length + 1, length))
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     edges = substrings.join(F.broadcast(_piece_table(words.sparkSession, model)), "piece")
     # Grouping sorts the edges, which is quickest when a hash leads the key.
     lattices = edges.groupBy(F.xxhash64("word"), *keys, "word").agg(
-        F.sort_array(F.collect_list(F.struct("end", "start", "id", "gain"))).alias("edges"),
+        F.sort_array(F.collect_list(F.struct("end", "length", "id", "gain"))).alias("edges"),
         F.any_value(F.when(end == 1, F.col(carried)), True).alias(carried),
     )
     return lattices.select(*keys, carried, _viterbi(F.col("edges"), model.is_bpe).alias("ids"))
@@ -66,24 +66,33 @@ def _merge_gains(model: PieceModel) -> dict[str, list[int]]:
 
 
 def _viterbi(edges: Column, is_bpe: bool) -> Column:
-    """The ids on the best path. ``edges`` are sorted by end; ``best[i]`` ends at place ``i``."""
+    """The ids on the best path through ``edges``, which are sorted by end and then by length.
 
-    def gain_with(gain: Column, edge: Column) -> Column:
+    The state holds the best path to each place that is ``done``, and the best so far to the place
+    that is ``open``. The edge of a single character is the first to reach a new place.
+    """
+
+    def extended(path: Column, edge: Column, gain: Column) -> Column:
+        return F.struct(gain.alias("gain"), F.array_append(path["ids"], edge["id"]).alias("ids"))
+
+    def gain_with(path: Column, edge: Column) -> Column:
         if not is_bpe:
-            return gain + edge["gain"]
-        placed = F.transform(edge["gain"], lambda merge: merge - edge["start"])
-        merged = F.sort_array(F.concat(gain, placed), asc=False)
-        return F.when(F.size(edge["gain"]) == 0, gain).otherwise(merged)
-
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        path = F.struct(
-            gain_with(before["gain"], edge).alias("gain"),
-            F.concat(before["ids"], F.array(edge["id"])).alias("ids"),
-        )
-        better = F.greatest(F.get(best, edge["end"]), path)
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(better))
+            return path["gain"] + edge["gain"]
+        start = edge["end"] - edge["length"]
+        merges = F.aggregate(edge["gain"], path["gain"], lambda a, x: F.array_append(a, x - start))
+        return F.sort_array(merges, asc=False)
+
+    def state(done: Column, best: Column) -> Column:
+        return F.struct(done.alias("done"), best.alias("open"))
+
+    def relax(paths: Column, edge: Column) -> Column:
+        done, best = paths["done"], paths["open"]
+        stepped = extended(best, edge, best["gain"] if is_bpe else gain_with(best, edge))
+        before = done[edge["end"] - edge["length"]]
+        better = F.greatest(best, extended(before, edge, gain_with(before, edge)))
+        next_place = state(F.array_append(done, best), stepped)
+        return F.when(edge["length"] == 1, next_place).otherwise(state(done, better))
 
     nothing = F.array().cast("array<int>")
-    empty_path = F.struct((nothing if is_bpe else F.lit(0.0)).alias("gain"), nothing.alias("ids"))
-    return F.element_at(F.aggregate(edges, F.array(empty_path), relax), -1)["ids"]
+    no_path = F.struct((nothing if is_bpe else F.lit(0.0)).alias("gain"), nothing.alias("ids"))
+    return F.aggregate(edges, state(F.array_repeat(no_path, 0), no_path), relax)["open"]["ids"]

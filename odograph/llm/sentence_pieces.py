@@ -23,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from odograph.llm.blocks import MEGABYTE, as_bytes, blocks, hashes
 from odograph.llm.documents import texts
+from odograph.llm.expressions import let
 from odograph.llm.piece_lattice import MAX_WORD_LENGTH, best_paths
 from odograph.llm.piece_model import SPACE_MARK, PieceModel
 from odograph.operators.partitions import shuffle_partitions
@@ -35,6 +36,7 @@ _SHARDS = 1024
 _BLOCKS_PER_SALT = 256
 # Keeps the edges that a task sorts at a few hundred megabytes.
 _TASKS_PER_BLOCK = 3
+_BEYOND_LATIN_1 = chr(256)
 
 
 def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -84,17 +86,13 @@ def decode(ids: Column, model: PieceModel) -> Column:
     Control ids give nothing, and bytes that are not UTF-8 give U+FFFD. Decoding undoes
     :func:`encode`, except that U+2581 comes back as a space.
     """
-    surfaces, prefix = pa.array(model.surfaces), model.prefix
-
-    def text_of(row: pa.Array) -> str:
-        parts = pa.ListArray.from_arrays([0, len(row)], surfaces.take(row.drop_null()))
-        return pc.binary_join(parts, b"")[0].as_py().decode(errors="replace").removeprefix(prefix)
-
-    @F.arrow_udf("string")
-    def decoded(rows: pa.Array) -> pa.Array:
-        return pa.array([text_of(row.values) if row.is_valid else None for row in rows], "string")
-
-    return decoded(ids)
+    # As Latin-1, any bytes are text that can be joined, and one further character can part them.
+    listed = _BEYOND_LATIN_1.join(surface.decode("latin-1") for surface in model.surfaces)
+    surfaces = F.split(F.lit(listed), _BEYOND_LATIN_1)
+    joined = F.array_join(F.transform(ids, lambda number: surfaces[number]), "")
+    text = F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+    start = F.lit(len(model.prefix) + 1)
+    return let(text, lambda x: F.when(x.startswith(model.prefix), F.substr(x, start)).otherwise(x))
 
 
 def _numbered_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
