@@ -63,23 +63,27 @@ class Text:
     @property
     def n_repeat_words(self) -> Column:
         """Words in three-word windows that occur more than once, the first occurrence included."""
-        windows = F.size(self.words) - 2
-        starts = F.sequence(F.lit(0), windows - 1)
 
         def window(start: Column) -> list[Column]:
             return [self.words[start + step] for step in range(3)]
 
-        def keyed(code: Column, start: Column) -> Column:
-            # The hash saves most comparisons of words, but it is the words that decide.
-            return F.struct(F.struct(code, *window(start)).alias("key"), start.alias("start"))
+        def hashed(start: Column) -> Column:
+            return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
 
-        def covered(hashes: Column) -> Column:
-            has_repeats = F.size(F.array_distinct(hashes)) < windows
-            ordered = F.sort_array(F.transform(hashes, keyed))
-            return F.when(has_repeats, let(ordered, _words_in_equal_neighbours))
+        def spelled(packed: Column) -> Column:
+            start = packed.bitwiseAND(2**32 - 1).cast("int")
+            return F.concat_ws(" ", *window(start), start)
 
-        hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-        return F.coalesce(F.when(windows > 1, let(hashes, covered)), F.lit(0))
+        def places(spelling: Column) -> Column:
+            start = F.substring_index(spelling, " ", -1).cast("int")
+            return F.array(start, start + 1, start + 2)
+
+        # Numbers sort many times faster than structs. Only where hashes recur are words compared.
+        starts = F.sequence(F.lit(0), F.size(self.words) - 3)
+        likely = _recurring(F.transform(starts, hashed), lambda x: F.shiftright(x, 32))
+        repeated = _recurring(F.transform(likely, spelled), lambda x: F.substring_index(x, " ", 3))
+        covered = F.array_distinct(F.flatten(F.transform(repeated, places)))
+        return F.when(F.size(self.words) > 3, _size(covered)).otherwise(0)
 
     def count(self, pattern: str) -> Column:
         return F.regexp_count(self.characters, F.lit(pattern)).cast("long")
@@ -99,11 +103,15 @@ def _size(array: Column) -> Column:
     return F.size(array).cast("long")
 
 
-def _words_in_equal_neighbours(ordered: Column) -> Column:
-    def is_repeated(window: Column, i: Column) -> Column:
-        before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-        return (window["key"] == before["key"]) | (window["key"] == after["key"])
+def _recurring(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items of an array that have the same leading part as another one."""
+
+    def beside_an_equal(ordered: Column, keys: Column) -> Column:
+        return F.filter(
+            ordered, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1))
+        )
+
+    def search(ordered: Column) -> Column:
+        return let(F.transform(ordered, leading_part), lambda keys: beside_an_equal(ordered, keys))
 
-    repeated = F.filter(ordered, is_repeated)
-    places = F.transform(repeated, lambda window: F.sequence(window["start"], window["start"] + 2))
-    return _size(F.array_distinct(F.flatten(places)))
+    return let(F.sort_array(items), search)
