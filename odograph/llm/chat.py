@@ -100,8 +100,11 @@ def format_conversations(
         chat_format.escape(role).alias("role"),
         F.md5(text).alias("digest"),
         chat_format.escape(text).alias("content"),
+        # Only tells equal rows apart, so that even a flood of one row can be cut into slices.
+        F.monotonically_increasing_id().alias("copy"),
     )
-    ordered = Sequences.of(escaped, ["conv_id"], ["is_unnumbered", "turn", "role", "digest"])
+    order = ["is_unnumbered", "turn", "role", "digest", "copy"]
+    ordered = Sequences.of(escaped, ["conv_id"], order)
     numbered = ordered.so_far(number=count_of()).overall(total=count_of()).rows
     number = F.col("number")
     turn = F.struct(number - 1, "role", "content", number == F.col("total"))
