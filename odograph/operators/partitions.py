@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FILES_PER_SKETCH = 32
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -10,8 +12,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def for_sketching(rows: DataFrame) -> DataFrame:
     """``rows`` in no more tasks than keep the cluster busy, without a shuffle.
 
-    Every task sends a sketch per group to the one task that merges them. This keeps their number
-    in step with the cluster, however many files are read.
+    Every task sends a sketch per group to the one task that merges them, so there should not be one
+    for each file. A large input still gets many, even if the cluster has yet to grow for it.
     """
     spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))
+    for_cluster = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    return rows.coalesce(max(for_cluster, len(rows.inputFiles()) // _FILES_PER_SKETCH))
