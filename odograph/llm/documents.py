@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from odograph.sources.tables import table_path
 
 # The most rows of a few numbers each that are sent to every executor: under 100 MB as a hash table.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:

@@ -94,8 +94,7 @@ def _bucket_pairs(sketches: DataFrame, tables: Workspace) -> DataFrame:
     ends = members.groupBy("bucket").agg(F.min("b").alias("a"), F.max("b").alias("last"))
     # Joined as a stored table, so that adaptive execution can split a crowded bucket.
     shared = tables.store(ends.where("a < last").select("bucket", "a"), "shared-buckets")
-    paired = members.join(broadcast_if_small(shared), "bucket")
-    return paired.where("a < b").select("a", "b").distinct()
+    return members.join(shared, "bucket").where("a < b").select("a", "b").distinct()
 
 
 def _verified_components(
