@@ -35,7 +35,7 @@ def parse_enclosed(payload: ColumnOrName, shape: Shape) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``{}`` from
     broken text. Enclosed like this, only a single well-formed value of the given shape is directly
-    followed by the end mark, which :func:`enclosed_value` checks. Maps and arrays must hold text.
+    followed by the end mark, which :func:`enclosed_value` checks. Maps and arrays must accept text.
     """
     mark = json.dumps([_END_VALUE] if isinstance(shape, ArrayType) else {_END_KEY: _END_VALUE})
     if isinstance(shape, StructType):
@@ -48,7 +48,7 @@ def parse_enclosed(payload: ColumnOrName, shape: Shape) -> Column:
 def enclosed_value(parsed: ColumnOrName, shape: Shape) -> Column:
     """The value that :func:`parse_enclosed` found; null if the payload was anything else."""
     value, mark = F.get(parsed, 0), F.get(parsed, 1)
-    end = F.get(mark, 0) if isinstance(shape, ArrayType) else mark[_END_KEY]
+    end = F.get(mark, 0) if isinstance(shape, ArrayType) else mark[_END_KEY].cast("string")
     if isinstance(shape, StructType):
         return F.when(end == _END_VALUE, value).dropFields(_END_KEY)
     return F.when(end == _END_VALUE, value)
