@@ -103,42 +103,53 @@ def _verified_components(
     """Component labels that account for every link within the neighbourhoods of ``pairs``."""
     neighbourhoods = component_labels(pairs).toDF("doc_id", "scope")
     suspects = tables.store(docs.join(broadcast_if_small(neighbourhoods), "doc_id"), "suspects")
-    links = tables.store(_verified(pairs, suspects, shingle_words, percent), "links")
-    labels = component_labels(links)
 
-    def with_component(rows: DataFrame) -> DataFrame:
-        return relabelled(rows.withColumn("component", F.col("doc_id")), "component", labels)
+    def links_among(candidates: DataFrame) -> DataFrame:
+        return tables.store(_verified(candidates, suspects, shingle_words, percent), "links")
 
-    # A neighbourhood of two has had its only pair compared.
-    is_unsettled = (F.min("component") < F.max("component")) & (F.count("*") > 2)
-    scopes = with_component(neighbourhoods).groupBy("scope").agg(is_unsettled.alias("is_unsettled"))
-    scopes = tables.store(scopes.where("is_unsettled").select("scope"), "unsettled")
+    links = links_among(pairs)
+    labels = component_labels(links)
+    scopes = tables.store(_unsettled_scopes(_with_component(neighbourhoods, labels)), "unsettled")
     if scopes.isEmpty():
         return labels
 
-    unsettled = with_component(suspects.join(broadcast_if_small(scopes), "scope"))
+    unsettled = _with_component(suspects.join(broadcast_if_small(scopes), "scope"), labels)
     sets = tables.store(_distinct_sets(unsettled, shingle_words), "sets")
-    entries = tables.store(with_component(prefix_filter.prefixes(sets, percent, tables)), "entries")
-    for search in (prefix_filter.likeliest_pairs, prefix_filter.remaining_pairs):
-        found = _verified(search(entries, tables), suspects, shingle_words, percent)
-        found = tables.store(found, "links")
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = component_labels(links)
-            entries = with_component(entries)
-    return labels
+    entries = _with_component(prefix_filter.prefixes(sets, percent, tables), labels)
+    entries = tables.store(entries, "entries")
+    links = links.union(links_among(prefix_filter.likeliest_pairs(entries, tables)))
+
+    entries = tables.replace(entries, _with_component(entries, component_labels(links)), "entries")
+    rest = links_among(prefix_filter.remaining_pairs(entries, sets, percent, tables))
+    return component_labels(links.union(rest))
+
+
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return relabelled(rows.withColumn("component", F.col("doc_id")), "component", labels)
+
+
+def _unsettled_scopes(members: DataFrame) -> DataFrame:
+    """The neighbourhoods with several components. One of two documents has no further pair."""
+    is_unsettled = (F.min("component") < F.max("component")) & (F.count("*") > 2)
+    judged = members.groupBy("scope").agg(is_unsettled.alias("is_unsettled"))
+    return judged.where("is_unsettled").select("scope")
 
 
 def _distinct_sets(unsettled: DataFrame, shingle_words: int) -> DataFrame:
-    """The shingle hashes of one document for each text in a component."""
+    """The shingle hashes, and their parities, of one document for each text in a component."""
 
     def hashed(block: pa.RecordBatch) -> dict:
         sets = [shingle_hashes(text, shingle_words) for text in as_bytes(block["text"])]
-        items = [items.view(np.int64) for items in sets]
-        return {"doc_id": block["doc_id"], "scope": block["scope"], "items": items}
+        return {
+            "doc_id": block["doc_id"],
+            "scope": block["scope"],
+            "items": [items.view(np.int64) for items in sets],
+            "parities": list(map(prefix_filter.parities, sets)),
+        }
 
     distinct = unsettled.groupBy("scope", "component", "text").agg(F.min("doc_id").alias("doc_id"))
-    return map_blocks(distinct, hashed, "doc_id long, scope long, items array<long>")
+    shape = "doc_id long, scope long, items array<long>, parities array<long>"
+    return map_blocks(distinct, hashed, shape)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:

@@ -4,13 +4,29 @@ After Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate det
 set is ordered from its rarest item to its commonest. Two sets overlap by no more than what remains
 of each at the first item they share, so similar sets must share an early item. Boilerplate comes
 last, and documents that have only boilerplate in common never meet.
+
+Variants of one text that are each a little too far apart do meet. They are told apart inside the
+join, by a bitmap of each set's parities (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odograph.operators.buckets import pair_across_owners
 from odograph.storage import Workspace
 
+_PARITY_WORDS = 32
+# A component with so many documents under one token is matched as a whole before its members are.
+_LARGE_COMPONENT = 32
+_LANE_ROWS = 2048
+
+
+def parities(items: np.ndarray) -> np.ndarray:
+    """A bitmap of a set of hashes. Two sets differ in at least as many items as their bitmaps."""
+    bits = 64 * _PARITY_WORDS
+    return np.packbits(np.bincount(items.view(np.int64) % bits, minlength=bits) % 2).view(np.int64)
+
 
 def prefixes(sets: DataFrame, percent: int, tables: Workspace) -> DataFrame:
     """The early items of ``sets`` (``doc_id``, ``scope``, ``items``) that others in the scope have.
@@ -41,38 +57,56 @@ def likeliest_pairs(entries: DataFrame, tables: Workspace) -> DataFrame:
     """
     slack = F.col("reach") - F.col("size")
     best = F.max(F.struct(slack.alias("slack"), "doc_id", "component", "size", "reach"))
-    leaders = entries.where(slack >= 0).groupBy("token").agg(best.alias("other"))
-    return _pairs(_compatible(entries.join(tables.store(leaders, "leaders"), "token")))
+    leaders = entries.where(slack >= 0).groupBy("token").agg(best.alias("resident"))
+    matched = entries.alias("visitor").join(tables.store(leaders, "leaders"), "token")
+    are_apart = F.col("visitor.component") != F.col("resident.component")
+    return _pairs(matched.where(are_apart & _in_reach()))
 
 
-def remaining_pairs(entries: DataFrame, tables: Workspace) -> DataFrame:
+def remaining_pairs(
+    entries: DataFrame, sets: DataFrame, percent: int, tables: Workspace
+) -> DataFrame:
     """Pairs ``a``, ``b`` that include all similar documents in different components.
 
-    Documents are first matched with whole components, so that the members of one, however many, are
-    not paired with each other.
+    Each large component has a bucket of its own under a token, which its members do not visit, and
+    the small ones share a bucket. ``sets`` give each ``doc_id`` its :func:`parities`.
     """
     # The smaller set of a similar pair reaches at least its own size.
     smaller = entries.where(F.col("reach") >= F.col("size"))
-    bounds = F.struct("component", F.min("size").alias("size"), F.max("reach").alias("reach"))
-    components = smaller.groupBy("token", "component").agg(bounds.alias("other")).drop("component")
-    hopeful = _compatible(entries.join(tables.store(components, "bounds"), "token"))
-    members = smaller.select(
-        "token",
-        F.col("component").alias("target"),
-        F.struct("doc_id", "component", "size", "reach").alias("other"),
-    )
-    aimed = hopeful.withColumn("target", F.col("other.component")).drop("other")
-    return _pairs(_compatible(aimed.join(members, ["token", "target"])))
+    sizes = smaller.groupBy("token", "component").count()
+    large = tables.store(sizes.where(F.col("count") >= _LARGE_COMPONENT), "large-components")
+    bucket = F.xxhash64("token", F.when(F.col("count").isNotNull(), F.col("component")))
+    housed = smaller.join(large, ["token", "component"], "left").withColumn("bucket", bucket)
+    housed = tables.store(housed.drop("count"), "housed")
 
+    bounds = F.struct(
+        F.when(F.min("component") == F.max("component"), F.min("component")).alias("component"),
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+    ).alias("resident")
+    buckets = tables.store(housed.groupBy("token", "bucket").agg(bounds), "buckets")
+    are_apart = ~F.col("visitor.component").eqNullSafe(F.col("resident.component"))
+    hopeful = entries.alias("visitor").join(buckets, "token").where(are_apart & _in_reach())
+    bitmaps = sets.select("doc_id", "parities")
+    visitors = tables.store(hopeful.drop("resident").join(bitmaps, "doc_id"), "visitors")
+    visited = housed.join(tables.store(visitors.select("bucket").distinct(), "visited"), "bucket")
+    residents = tables.store(visited.join(bitmaps, "doc_id"), "residents")
 
-def _compatible(matched: DataFrame) -> DataFrame:
-    return matched.where(
-        (F.col("component") != F.col("other.component"))
-        & (F.col("size") <= F.col("other.reach"))
-        & (F.col("other.size") <= F.col("reach"))
-    )
+    matched = pair_across_owners(residents, visitors, ["bucket"], "component", _LANE_ROWS)
+    return _pairs(matched.where(_in_reach() & _have_close_parities(percent)))
+
+
+def _in_reach() -> Column:
+    return F.expr("visitor.size <= resident.reach AND resident.size <= visitor.reach")
+
+
+def _have_close_parities(percent: int) -> Column:
+    one, other = F.col("visitor.parities"), F.col("resident.parities")
+    differing = sum(F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(_PARITY_WORDS))
+    total = F.col("visitor.size") + F.col("resident.size")
+    return differing * (100 + percent) <= total * (100 - percent)
 
 
 def _pairs(matched: DataFrame) -> DataFrame:
-    ends = ("doc_id", "other.doc_id")
+    ends = ("visitor.doc_id", "resident.doc_id")
     return matched.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()

@@ -28,6 +28,19 @@ def plain_components(texts):
     return sorted((member, min(group)) for group in groups for member in group)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each step of the search has verified."""
+    verify, counts = near_duplicates._verified, []
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
 def test_sample_equals_its_sql(spark, sample_dir):
     expected = corpus.run_sql(definitions.NEAR_DUPLICATE_COMPONENTS, read(spark, sample_dir))
     assert_same_rows(queries.near_duplicate_components(spark, sample_dir), expected)
@@ -42,24 +55,25 @@ def test_odd_texts_and_the_threshold_equal_their_sql(spark):
     assert_same_rows(mark_near_duplicates(docs, shingle_words=2), expected)
 
 
-def test_links_that_no_first_member_shows_are_found_without_trying_all_pairs(spark, monkeypatch):
+def test_links_that_no_first_member_shows_are_found_without_trying_all_pairs(spark, compared):
     chance, passage = random.Random(1), corpus.prose(0, 100)
     texts = [f"{passage} {corpus.prose(n, chance.randint(10, 60))}" for n in range(1, 300)]
     texts += [edited(text, chance, chance.randint(1, 10)) for text in texts[200:]]
     texts += [edited(texts[100], chance, 2) for _ in range(300)]
-    verify, compared = near_duplicates._verified, []
-
-    def counting(pairs, *arguments):
-        compared.append(pairs.count())
-        return verify(pairs, *arguments)
-
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
     # Bands of one bin put nearly everything into the buckets of the common passage.
     marked = mark_near_duplicates(corpus.documents(spark, texts), 2, banding=Banding(12, 1))
     assert rows(marked, "doc_id", "component_id") == plain_components(texts)
     assert len(compared) == 3 and sum(compared) < 10 * len(texts)
 
 
+def test_a_family_just_below_the_threshold_is_not_verified_pair_by_pair(spark, compared):
+    chance, original = random.Random(2), corpus.prose(0, 100)
+    texts = [edited(original, chance, 5) for _ in range(600)]
+    marked = mark_near_duplicates(corpus.documents(spark, texts), 2)
+    assert rows(marked, "doc_id", "component_id") == plain_components(texts)
+    assert compared[-1] < len(texts)
+
+
 def test_dropping_keeps_columns_null_ids_and_empty_texts(spark):
     text = corpus.prose(1, 200)
     stay = [(None, text), (1, text), (1, text), (5, None), (6, ""), (7, corpus.prose(2, 200))]
