@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.analytics.deliveries import is_delivered
-from odograph.functions import geo, times
-from odograph.functions.columns import all_present, is_finite
+from odograph.analytics.places import usable_sites
+from odograph.functions import times
+from odograph.functions.columns import all_present
 from odograph.operators.nearest import with_nearest_site
 from odograph.operators.tours import tour_plan
 from odograph.schema import EVENT_ORDER
@@ -29,8 +30,7 @@ def match_sites(timed_points: DataFrame, sites: DataFrame) -> DataFrame:
     ``off_site`` flags a confirmation made outside every customer's fence. Sites without a valid
     position or radius are ignored; if none is left, the site and its distance are null.
     """
-    has_fence = is_finite("radius_m") & (F.col("radius_m") > 0)
-    customers = sites.where((F.col("kind") == CUSTOMER) & geo.is_on_globe() & has_fence)
+    customers = usable_sites(sites).where(F.col("kind") == CUSTOMER)
     dropoffs = _first_confirmations(timed_points, ["delivery_id"], "vehicle_id")
     off_site = (~F.col("is_fenced")).alias("off_site")
     return with_nearest_site(dropoffs, "delivery_id", customers).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from odograph.analytics.deliveries import is_delivered
 from odograph.analytics.tracks import DELIVERY_TRACK, legs
 from odograph.functions import geo, speeds, times
-from odograph.functions.columns import all_of, all_present, named, same_values
+from odograph.functions.columns import all_of, all_present, is_finite, named, same_values
 from odograph.operators.clustering import refine_centres, with_nearest_centre
 from odograph.operators.components import with_components
 from odograph.operators.cubes import CUBE, CubeGrid
@@ -180,30 +180,37 @@ def dropoff_hubs(points: DataFrame, hubs: int = 8, iterations: int = 10) -> Data
     return listed.toDF("hub_no", *_POSITION, "points")
 
 
+def usable_sites(sites: DataFrame) -> DataFrame:
+    """The sites of the register that have a valid position and a finite, positive radius."""
+    return sites.where(geo.is_on_globe() & is_finite("radius_m") & (F.col("radius_m") > 0))
+
+
 def site_visits(
-    timed_points: DataFrame,
-    sites: DataFrame,
-    site: str,
-    radius_m: float = 500.0,
-    gap: timedelta = timedelta(minutes=5),
+    timed_points: DataFrame, sites: DataFrame, site: str, gap: timedelta = timedelta(minutes=5)
 ) -> DataFrame:
-    """Geofencing: each stay of a vehicle within ``radius_m`` of a site.
+    """Geofencing: each stay of a vehicle within a site's ``radius_m``.
 
-    ``sites``, of any number, have a latitude, a longitude and the id column ``site``. A stay ends
-    when the vehicle next reports from outside the fence, or is silent for longer than ``gap``.
+    ``sites``, of any number, also have a position and the id column ``site``. A stay ends when the
+    vehicle next reports from outside the fence, or is silent for longer than ``gap``.
     """
 
     def is_inside(latitude: str, longitude: str) -> Column:
-        km = geo.great_circle_km(latitude, longitude, "centre.latitude", "centre.longitude")
-        return 1000 * km <= radius_m
-
-    grid = CubeGrid(radius_m)
-    fences = grid.in_reached_cubes(sites).select(site, *CUBE, F.struct(*_POSITION).alias("centre"))
+        km = geo.great_circle_km(latitude, longitude, "fence.latitude", "fence.longitude")
+        return 1000 * km <= F.col("fence.radius_m")
+
+    # Each power of four has a grid of its own, so that one estate does not coarsen all the buckets.
+    radius = F.least(F.greatest("radius_m", F.lit(64)), F.lit(2000 * geo.EARTH_RADIUS_KM))
+    graded = sites.withColumn("grid_m", F.pow(4, F.ceil(F.log(4.0, radius))))
+    grids = [size for (size,) in graded.select("grid_m").distinct().collect()]
+    grid = CubeGrid(F.col("grid_m"))
+    fence = F.struct(*_POSITION, "radius_m").alias("fence")
+    fences = grid.in_reached_cubes(graded).select(site, "grid_m", *CUBE, fence)
+    on_each_grid = F.explode(F.lit(grids).cast("array<double>"))
     is_prompt = F.col("gap_seconds") <= gap.total_seconds()
     enters = ~(is_prompt & is_inside("prev_latitude", "prev_longitude")).eqNullSafe(True)
     inside = (
-        grid.in_own_cube(legs(timed_points).rows)
-        .join(materialize(fences, "fences"), list(CUBE))
+        grid.in_own_cube(legs(timed_points).rows.withColumn("grid_m", on_each_grid))
+        .join(materialize(fences, "fences"), ["grid_m", *CUBE])
         .where(is_inside(*_POSITION))
         .select(site, "vehicle_id", *EVENT_ORDER, enters.alias("enters"))
     )

@@ -17,12 +17,12 @@ class CubeGrid:
     They are cubes around the Earth's centre, which need no special case for poles or date line.
     """
 
-    radius_m: float
+    radius_m: float | Column
     # Larger cubes mean that fewer are searched, and that more of their positions are too far.
     side_in_radii: int = 4
 
     @property
-    def reach_m(self) -> float:
+    def reach_m(self) -> float | Column:
         """A straight line is never longer than its arc; the margin only absorbs rounding."""
         return self.radius_m + 0.001
 

@@ -1,6 +1,7 @@
 """The archive on the map."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odograph.analytics import dropoffs, places
 from odograph.plans.inputs import points, timed_points
@@ -49,10 +50,16 @@ def dropoff_tour_planning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay of a vehicle within 500 metres of one of the eight hub sites."""
-    hubs = dropoff_hub_centers(spark, data_dir)
+    hubs = dropoff_hub_centers(spark, data_dir).withColumn("radius_m", F.lit(500.0))
     return places.site_visits(timed_points(spark, data_dir), hubs, "hub_no")
 
 
+def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay of a vehicle inside the geofence of a depot or customer site."""
+    sites = places.usable_sites(read_table(spark, data_dir, SITES))
+    return places.site_visits(timed_points(spark, data_dir), sites, "site_id")
+
+
 def cell_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest travel time from the busiest map cell to every other."""
     return places.travel_times(timed_points(spark, data_dir))

@@ -13,7 +13,7 @@ import pytest
 from odograph.analytics.dropoffs import plan_tours
 from odograph.analytics.places import site_visits
 from odograph.plans import estimates, fleet, loads, places, streams, vehicles
-from odograph.schema import EVENT_FIELDS, FEED_FIELDS
+from odograph.schema import EVENT_FIELDS, FEED_FIELDS, SITE
 from tests import brute_force
 from tests.support import at, event, frame, grouped, records, rows, select, timed_archive
 
@@ -114,31 +114,45 @@ def test_dropoff_hub_centers(spark, data_dir):
     assert hubs == [pytest.approx(hub, rel=1e-10) for hub in expected_hubs(data_dir)]
 
 
-def test_hub_visits(spark, data_dir):
+def expected_visits(data_dir, sites, key):
     query = f"SELECT * FROM timed_points WHERE vehicle_id IS NOT NULL {IN_EVENT_ORDER}"
-    points, expected = select(query, data_dir), []
-    for hub in expected_hubs(data_dir):
-        for vehicle, reports in grouped(points, "vehicle_id").items():
-            visits, has_left = [], True
-            for report in reports:
-                time, is_inside = report["event_time"], brute_force.metres_apart(report, hub) <= 500
-                if is_inside and (has_left or time - visits[-1][-1] > timedelta(minutes=5)):
-                    visits.append([])
-                if is_inside:
-                    visits[-1].append(time)
-                has_left = not is_inside
-            expected += [
-                (hub["hub_no"], vehicle, x[0], x[-1], len(x), (x[-1] - x[0]).total_seconds())
-                for x in visits
-            ]
-    assert rows(places.hub_visits(spark, data_dir)) == sorted(expected)
+    tracks, expected = grouped(select(query, data_dir), "vehicle_id"), []
+    for site, (vehicle, reports) in product(sites, tracks.items()):
+        visits, has_left = [], True
+        for report in reports:
+            time = report["event_time"]
+            is_inside = brute_force.metres_apart(report, site) <= site["radius_m"]
+            if is_inside and (has_left or time - visits[-1][-1] > timedelta(minutes=5)):
+                visits.append([])
+            if is_inside:
+                visits[-1].append(time)
+            has_left = not is_inside
+        expected += [
+            (site[key], vehicle, x[0], x[-1], len(x), (x[-1] - x[0]).total_seconds())
+            for x in visits
+        ]
+    return sorted(expected)
+
+
+def test_hub_visits(spark, data_dir):
+    hubs = [hub | {"radius_m": 500} for hub in expected_hubs(data_dir)]
+    assert rows(places.hub_visits(spark, data_dir)) == expected_visits(data_dir, hubs, "hub_no")
+
+
+def test_site_visits(spark, data_dir):
+    query = """
+        SELECT * FROM sites WHERE isfinite(radius_m) AND radius_m > 0
+        AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)
+    """
+    expected = expected_visits(data_dir, select(query, data_dir), "site_id")
+    assert rows(places.site_visits(spark, data_dir)) == expected
 
 
 def test_leaving_and_returning_makes_two_stays(spark):
     latitudes = [6.5, 6.5, 6.51, 6.52, 6.51, 6.5]
     reports = timed_archive(spark, [event(40 * n, latitude=x) for n, x in enumerate(latitudes)])
-    hub = frame(spark, [(1, 6.5, 3.3)], "hub int, latitude double, longitude double")
-    stays = rows(site_visits(reports, hub, "hub"), "start_time", "end_time", "events")
+    depot = frame(spark, [(1, "depot", 6.5, 3.3, 500.0)], SITE)
+    stays = rows(site_visits(reports, depot, "site_id"), "start_time", "end_time", "events")
     assert stays == [(at(0), at(40), 2), (at(200), at(200), 1)]
 
 
