@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from odograph.functions import geo, speeds, times
 from odograph.functions.columns import all_present, named
 from odograph.operators.quantiles import aggregate_with_percentiles
-from odograph.operators.sequences import Sequences, count_of, min_of
+from odograph.operators.sequences import Sequences, count_of, max_of, min_of
 from odograph.schema import DELIVERED, EVENT_ORDER
 from odograph.storage import materialize
 
@@ -49,19 +49,24 @@ def status_periods(events: DataFrame) -> DataFrame:
     opens_period = ~F.col("prev_status").eqNullSafe(F.col("status"))
     closes_period = F.col("next_status") != F.col("status")
     reports = events.where(all_present("delivery_id", "status"))
+    measures = {
+        "valid_from": min_of("event_time"),
+        "valid_to": max_of(F.when(closes_period, F.col("next_event_time"))),
+        "events": count_of(),
+    }
     periods = (
         Sequences.of(reports, ["delivery_id"], EVENT_ORDER)
         .neighbours(previous=["status"], following=["status", "event_time"])
-        .so_far(period_no=count_of(opens_period))
-        .rows.groupBy("delivery_id", "period_no", "status")
+        .runs(opens_period, ["status"], **measures)
     )
-    valid_from = F.min("event_time")
-    valid_to = F.max(F.when(closes_period, F.col("next_event_time")))
-    return periods.agg(
-        valid_from.alias("valid_from"),
-        valid_to.alias("valid_to"),
-        times.seconds_between(valid_from, valid_to).alias("dwell_seconds"),
-        F.count("*").alias("events"),
+    return periods.select(
+        "delivery_id",
+        F.col("run_no").alias("period_no"),
+        "status",
+        "valid_from",
+        "valid_to",
+        times.seconds_between("valid_from", "valid_to").alias("dwell_seconds"),
+        "events",
     )
 
 

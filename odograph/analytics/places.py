@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.analytics.deliveries import is_delivered
-from odograph.analytics.tracks import DELIVERY_TRACK, legs
+from odograph.analytics.tracks import DELIVERY_TRACK, legs, span_folds
 from odograph.functions import geo, speeds, times
 from odograph.functions.columns import all_of, all_present, is_finite, named, same_values
 from odograph.operators.clustering import refine_centres, with_nearest_centre
 from odograph.operators.components import with_components
 from odograph.operators.cubes import CUBE, CubeGrid
-from odograph.operators.sequences import Sequences, count_of, max_of
+from odograph.operators.sequences import Sequences, max_of
 from odograph.operators.shortest_paths import grid_distances
 from odograph.schema import EVENT_ORDER
 from odograph.storage import materialize
@@ -214,17 +214,8 @@ def site_visits(
         .where(is_inside(*_POSITION))
         .select(site, "vehicle_id", *EVENT_ORDER, enters.alias("enters"))
     )
-    visits = (
-        Sequences.of(materialize(inside, "inside"), [site, "vehicle_id"], EVENT_ORDER)
-        .so_far(stay_no=count_of("enters"))
-        .rows.groupBy(site, "vehicle_id", "stay_no")
-        .agg(
-            F.min("event_time").alias("start_time"),
-            F.max("event_time").alias("end_time"),
-            F.count("*").alias("events"),
-        )
-        .drop("stay_no")
-    )
+    ordered = Sequences.of(materialize(inside, "inside"), [site, "vehicle_id"], EVENT_ORDER)
+    visits = ordered.runs(F.col("enters"), **span_folds()).drop("run_no")
     return visits.withColumn("dwell_seconds", times.seconds_between("start_time", "end_time"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from odograph.functions import geo, speeds, times
 from odograph.functions.columns import all_present, named
 from odograph.operators import polylines
-from odograph.operators.sequences import Sequences, count_of, max_of
+from odograph.operators.sequences import Fold, Sequences, count_of, max_of, min_of, sum_of
 from odograph.schema import DELIVERED, EVENT_ORDER, MEASUREMENTS
 from odograph.storage import materialize
 
@@ -73,11 +73,9 @@ def trips(points: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFr
     """
     starts_trip = F.coalesce(F.col("gap_seconds") > pause.total_seconds(), F.lit(True))
     is_driven = ~starts_trip & (implied_kmh() <= speeds.IMPOSSIBLE_ABOVE)
-    numbered = legs(points).so_far(trip_no=count_of(starts_trip)).rows
-    return numbered.groupBy("vehicle_id", "trip_no").agg(
-        *_stretch_measures(),
-        F.sum(F.when(is_driven, F.col("distance_km")).otherwise(0.0)).alias("distance_km"),
-    )
+    driven = sum_of(F.when(is_driven, F.col("distance_km")).otherwise(0.0))
+    found = legs(points).runs(starts_trip, **_stretch_folds(), distance_km=driven)
+    return found.select("vehicle_id", F.col("run_no").alias("trip_no"), *_stretch(), "distance_km")
 
 
 def utilisation(points: DataFrame, max_gap: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -130,27 +128,28 @@ def speed_episodes(events: DataFrame, pause: timedelta = timedelta(minutes=5)) -
     kind = F.when(speeds.is_speeding(), "speeding").when(speeds.is_crawling(), "slow")
     is_prompt = times.micros_between("prev_event_time", "event_time") <= times.micros(pause)
     continues = F.coalesce((F.col("kind") == F.col("prev_kind")) & is_prompt, F.lit(False))
-    numbered = (
+    first_event_id = max_of(F.when(~continues, F.col("event_id")))
+    return (
         _in_order(events.withColumn("kind", kind))
         .neighbours(previous=["kind", "event_time"])
-        .so_far(episode_no=count_of(~continues))
-        .rows.where(all_present("kind"))
-    )
-    episodes = numbered.groupBy("vehicle_id", "episode_no", "kind").agg(
-        F.max(F.when(~continues, F.col("event_id"))).alias("first_event_id"),
-        F.struct(*_stretch_measures()).alias("measures"),
+        .runs(~continues, ["kind"], first_event_id=first_event_id, **_stretch_folds())
+        .where(all_present("kind"))
+        .select("first_event_id", "vehicle_id", "kind", *_stretch())
     )
-    return episodes.select("first_event_id", "vehicle_id", "kind", "measures.*")
 
 
-def _stretch_measures() -> list[Column]:
-    return [
-        F.min("event_time").alias("start_time"),
-        F.max("event_time").alias("end_time"),
-        F.count("*").alias("events"),
-        F.avg("speed").alias("avg_speed"),
-        F.max("speed").alias("max_speed"),
-    ]
+def span_folds() -> dict[str, Fold]:
+    """When a run of events starts and ends, and how many it has."""
+    ends = {"start_time": min_of("event_time"), "end_time": max_of("event_time")}
+    return ends | {"events": count_of()}
+
+
+def _stretch_folds() -> dict[str, Fold]:
+    return span_folds() | {"speed_sum": sum_of("speed"), "max_speed": max_of("speed")}
+
+
+def _stretch() -> list[Column | str]:
+    return [*span_folds(), (F.col("speed_sum") / F.col("events")).alias("avg_speed"), "max_speed"]
 
 
 def resample(

@@ -11,6 +11,7 @@ keys by *range*, so that order survives:
    A span holds at least its mark, so every row finds its neighbours.
 4. For running aggregates, each slice's total is carried into the other slices of its key. That
    reads the hot rows twice, so they are stored once, and all other rows go on in a plain window.
+5. Runs are aggregated within their slices first, and only the results are joined up.
 
 Results are exact, and the same whichever rows are sampled. Without a hot key the plan is an
 ordinary window.
@@ -125,8 +126,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
-        whole = self._frame if self._ordinary is None else self._frame.unionByName(self._ordinary)
-        return whole.drop(_SLICE)
+        return self._with_ordinary(self._frame).drop(_SLICE)
 
     @property
     def is_sliced(self) -> bool:
@@ -176,13 +176,57 @@ class Sequences:
         folds = {name: replace(fold, combine=F.coalesce) for name, fold in folds.items()}
         return self._fold(folds, self._window(), whole_key)
 
+    def runs(self, starts: Column, constant: Sequence[str] = (), **folds: Fold) -> DataFrame:
+        """Aggregate each run of rows, from one that ``starts`` it up to the next that does.
+
+        Gives the keys, ``run_no`` (the starts so far), the columns that are ``constant`` within a
+        run, and the aggregates. Even with a hot key, the rows are read and shuffled only once.
+        """
+        frame = self._with_ordinary(self._in_slices())
+        up_to_here = self._window().orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
+        parts = (
+            frame.withColumn("run_no", F.count_if(starts).over(up_to_here))
+            .groupBy(*self._identity, "run_no", *constant)
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        )
+        if not self.is_sliced:
+            return parts
+
+        parts, is_hot = materialize(parts, "runs"), F.col(_SLICE) != _UNSLICED
+        starts_in = parts.where(is_hot).groupBy(*self._identity).agg(F.max("run_no").alias("n"))
+        earlier = F.sum("n").over(Window.partitionBy(*self._keys).orderBy(_SLICE)) - F.col("n")
+        run_no = (F.col("own.run_no") + F.col("rest.n")).alias("run_no")
+        joined = (
+            self._beside_carried(parts.where(is_hot), starts_in.withColumn("n", earlier))
+            .groupBy(*(f"own.{key}" for key in self._keys), run_no, *constant)
+            .agg(*(fold.aggregate(f"own.{name}").alias(name) for name, fold in folds.items()))
+        )
+        return joined.unionByName(parts.where(~is_hot).drop(_SLICE))
+
+    @property
+    def _identity(self) -> list[str]:
+        return [*self._keys, _SLICE] if self.is_sliced else list(self._keys)
+
+    def _in_slices(self) -> DataFrame:
+        if not self.is_sliced or _SLICE in self._frame.columns:
+            return self._frame
+        return self._marks.with_span(self._frame).withColumn(_SLICE, _own_slice()).drop(_SPAN)
+
+    def _with_ordinary(self, frame: DataFrame) -> DataFrame:
+        return frame if self._ordinary is None else frame.unionByName(self._ordinary)
+
+    def _beside_carried(self, own: DataFrame, rest: DataFrame) -> DataFrame:
+        """Join one row per slice of a hot key, of which there are fewer than marks."""
+        condition = same_values("own", "rest", self._identity)
+        return own.alias("own").join(F.broadcast(rest).alias("rest"), condition, "left")
+
     def _extended(self, frame: DataFrame, columns: Mapping[str, Column]) -> Sequences:
         """These sequences with a new ``frame``; rows that were split off just get ``columns``."""
         ordinary = None if self._ordinary is None else self._ordinary.withColumns(columns)
         return replace(self, _frame=frame, _ordinary=ordinary)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, *([_SLICE] if self.is_sliced else []))
+        return Window.partitionBy(*self._identity)
 
     def _running(
         self, folds: Mapping[str, Fold], direction: Callable[[str], Column], last_row: int
@@ -201,30 +245,22 @@ class Sequences:
         if not self.is_sliced:
             return self.derive(**local)
 
-        frame = self._frame
-        if _SLICE not in frame.columns:
-            frame = self._marks.with_span(frame).withColumn(_SLICE, _own_slice()).drop(_SPAN)
+        frame = self._in_slices()
         if not self._is_cheap_to_reread:
             hot = materialize(frame.where(self._marks.is_hot), "hot-rows")
             ordinary = frame.where(~self._marks.is_hot)
             split = replace(self, _frame=hot, _ordinary=ordinary, _is_cheap_to_reread=True)
             return split._fold(folds, rows, slices)
 
-        identity = [*self._keys, _SLICE]
         totals = (
             frame.where(self._marks.is_hot)
-            .groupBy(*identity)
+            .groupBy(*self._identity)
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
         carried = totals.withColumns(
             {name: fold.aggregate(name).over(slices) for name, fold in folds.items()}
         )
-        # One carried row per slice of a hot key, so there are fewer of them than marks.
-        joined = (
-            frame.withColumns(local)
-            .alias("own")
-            .join(F.broadcast(carried).alias("rest"), same_values("own", "rest", identity), "left")
-        )
+        joined = self._beside_carried(frame.withColumns(local), carried)
         unchanged = [f"own.{name}" for name in frame.columns if name not in folds]
         combined = [
             fold.combine(F.col(f"rest.{name}"), F.col(f"own.{name}")).alias(name)

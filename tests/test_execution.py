@@ -12,6 +12,7 @@ from odograph import plans, storage
 from odograph.analytics.places import speed_outliers, status_sample
 from odograph.analytics.report import metrics_report
 from odograph.jobs.tracking import merge_messages
+from odograph.operators import sequences
 from odograph.plans import sql
 from odograph.plans.inputs import enriched_events, points
 from odograph.session import concurrently, default_settings
@@ -59,11 +60,22 @@ def test_no_more_shuffles_than_needed(physical_plan, name, shuffles):
 
 
 @pytest.mark.parametrize("name", ["vehicle_trips", "speed_episodes", "delivery_status_history"])
-def test_only_the_stored_rows_of_a_hot_key_are_reread(physical_plan, odd_dir, tiny_slices, name):
-    plan = physical_plan(name, odd_dir)
+def test_runs_take_one_scan_and_one_shuffle_of_the_events_despite_a_hot_key(
+    physical_plan, odd_dir, tiny_slices, monkeypatch, name
+):
+    def explain_and_store(frame, label):
+        frame.explain()
+        return storage.materialize(frame, label)
+
+    monkeypatch.setattr(sequences, "materialize", explain_and_store)
+    _, of_events, of_runs = physical_plan(name, odd_dir).split("== Physical Plan ==")
+    assert (of_events.count("gps_events.parquet"), of_events.count("Exchange")) == (1, 1)
+    assert "gps_events.parquet" not in of_runs
+
+
+def test_a_running_aggregate_rereads_only_the_stored_hot_rows(physical_plan, odd_dir, tiny_slices):
+    plan = physical_plan("track_resampling", odd_dir)
     assert (plan.count("gps_events.parquet"), plan.count("/hot-rows-")) == (1, 2)
-    # One shuffle of the ordinary rows, one of the hot rows, and three of partial aggregates.
-    assert plan.count("Exchange hashpartitioning") <= 5
 
 
 def test_the_report_scans_the_archive_three_times_after_sampling_it(spark, sample_dir, capsys):

@@ -73,6 +73,14 @@ def test_runs_are_numbered_across_slices(table):
     assert_same_rows(result.rows, paired.withColumn("run", F.count_if(rises).over(plain())))
 
 
+def test_runs_are_aggregated_across_slices(table):
+    starts = F.col("x") % 20 == 0
+    result = sliced(table).runs(starts, total=sum_of("x"), least=min_of("id"))
+    numbered = table.withColumn("run_no", F.count_if(starts).over(plain()))
+    measures = (F.sum("x").alias("total"), F.min("id").alias("least"))
+    assert_same_rows(result, numbered.groupBy("key", "run_no").agg(*measures))
+
+
 def test_evenly_spread_keys_get_a_plain_window(spark):
     even = spark.range(400_000).withColumn("key", F.col("id") % 100)
     assert not Sequences.of(even, ["key"], ["id"]).is_sliced
