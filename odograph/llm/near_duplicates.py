@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.llm import prefix_filter
 from odograph.llm.blocks import as_bytes, map_blocks
 from odograph.llm.documents import broadcast_if_small, texts
+from odograph.llm.prefix_filter import likeliest_pairs, parities, prefixes, remaining_pairs
 from odograph.llm.similarity_sketch import Banding, shingle_hashes, shingles
 from odograph.operators.components import component_labels, relabelled
 from odograph.storage import Workspace, materialize, workspace
@@ -115,12 +115,12 @@ def _verified_components(
 
     unsettled = _with_component(suspects.join(broadcast_if_small(scopes), "scope"), labels)
     sets = tables.store(_distinct_sets(unsettled, shingle_words), "sets")
-    entries = _with_component(prefix_filter.prefixes(sets, percent, tables), labels)
+    entries = _with_component(prefixes(sets, percent, tables), labels)
     entries = tables.store(entries, "entries")
-    links = links.union(links_among(prefix_filter.likeliest_pairs(entries, tables)))
+    links = links.union(links_among(likeliest_pairs(entries, tables)))
 
     entries = tables.replace(entries, _with_component(entries, component_labels(links)), "entries")
-    rest = links_among(prefix_filter.remaining_pairs(entries, sets, percent, tables))
+    rest = links_among(remaining_pairs(entries, sets, percent, tables))
     return component_labels(links.union(rest))
 
 
@@ -144,7 +144,7 @@ def _distinct_sets(unsettled: DataFrame, shingle_words: int) -> DataFrame:
             "doc_id": block["doc_id"],
             "scope": block["scope"],
             "items": [items.view(np.int64) for items in sets],
-            "parities": list(map(prefix_filter.parities, sets)),
+            "parities": list(map(parities, sets)),
         }
 
     distinct = unsettled.groupBy("scope", "component", "text").agg(F.min("doc_id").alias("doc_id"))

@@ -17,10 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.llm import weak_labels
 from odograph.llm.blocks import MEGABYTE, as_bytes, combined, gram_hashes, hashes, map_blocks
 from odograph.llm.documents import bounded_sample, texts
-from odograph.llm.weak_labels import LABELLERS, Labeller, LabelModel
+from odograph.llm.weak_labels import (
+    LABELLERS,
+    Labeller,
+    LabelModel,
+    fit_label_model,
+    logistic,
+    votes,
+)
 
 TRAINING_DOCS = 10_000
 FEATURES = 2**16
@@ -75,9 +81,9 @@ def train_scorer(
 
     Only ``doc_id`` and ``text`` are read. Without any rows, every text will score 0.5.
     """
-    label_model = weak_labels.fit_label_model(docs, labellers)
+    label_model = fit_label_model(docs, labellers)
     sample = bounded_sample(texts(docs), training_docs, 1 + training_docs // _DOCS_PER_TASK)
-    voted = sample.select("text", weak_labels.votes(F.col("text"), labellers).alias("votes"))
+    voted = sample.select("text", votes(F.col("text"), labellers).alias("votes"))
     local = map_blocks(
         voted,
         lambda block: _descend(block, label_model),
@@ -104,7 +110,7 @@ def score_quality(docs: DataFrame, scorer: QualityScorer, threshold: float = 0.5
         if not text.strip():
             return 0.0
         indices, values = features(text)
-        return weak_labels.logistic(scorer.weights[indices] @ values + scorer.intercept)
+        return logistic(scorer.weights[indices] @ values + scorer.intercept)
 
     def score(block: pa.RecordBatch) -> dict:
         return {"doc_id": block["doc_id"], "score": list(map(probability, as_bytes(block["text"])))}
@@ -123,7 +129,7 @@ def _descend(block: pa.RecordBatch, label_model: LabelModel) -> dict:
     weights = np.zeros(FEATURES + 1)
     for rate in np.linspace(_LEARNING_RATE, 0, _EPOCHS, endpoint=False):
         for (indices, values), belief in zip(examples, beliefs):
-            error = belief - weak_labels.logistic(weights[indices] @ values)
+            error = belief - logistic(weights[indices] @ values)
             np.add.at(weights, indices, rate * error * values)
     used = np.union1d(np.flatnonzero(weights), [FEATURES])
     return {"feature": used, "weight": weights[used], "docs": np.full(len(used), len(block))}
