@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph import storage
-from odograph.functions import times
 from odograph.functions.columns import same_values
 
 BATCH_ID = "batch_id"

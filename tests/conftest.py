@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -20,19 +21,17 @@ _LESS_BOOKKEEPING = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
-    session = create_session(
-        "odograph-tests",
-        # A task gets a second attempt, as on a cluster.
-        master="local[*,2]",
-        config={
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
-            "spark.ui.showConsoleProgress": "false",
-            **_LESS_BOOKKEEPING,
-        },
-    )
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+        **_LESS_BOOKKEEPING,
+    }
+    # As on a cluster, a task gets a second attempt and cannot import the package from its folder.
+    with chdir(home):
+        session = create_session("odograph-tests", master="local[*,2]", config=config)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(home / "shared"))
