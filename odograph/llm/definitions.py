@@ -86,14 +86,15 @@ split AS (
         [line FOR line IN string_split(content, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split
+),
 windows AS (
-    SELECT
-        doc_id,
-        unnest(range(1, len(words) - 1)) AS start,
-        unnest([words[i : i + 2] FOR i IN range(1, len(words) - 1)]) AS phrase
-    FROM split
+    SELECT *, word || ' ' || lead(word) OVER ahead || ' ' || lead(word, 2) OVER ahead AS phrase
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY start)
 ),
-repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+repeated AS (FROM windows QUALIFY count(phrase) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(3) AS steps (step)
     GROUP BY doc_id
