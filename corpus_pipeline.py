@@ -13,6 +13,9 @@ from odograph.llm.documents import read
 from odograph.llm.queries import token_pieces
 from odograph.storage import materialize, workspace
 
+# Here the pieces carry their token ids, so that a shard of this many is a few dozen megabytes.
+SHARD_PIECES = 8192
+
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, among them all null and empty texts."""
@@ -38,7 +41,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences: one row per piece. A null text is an empty one."""
     pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids"))
-    return packing.pack(pieces, expected_pieces=docs.count()).select(
+    return packing.pack(pieces, docs.count(), shard_pieces=SHARD_PIECES).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids"
     )
 
