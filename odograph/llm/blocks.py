@@ -29,6 +29,8 @@ def map_blocks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):
             yield pa.record_batch(function(block), schema=shape)
+        # A worker outlives its task, and should not sit on memory that the next stage needs.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

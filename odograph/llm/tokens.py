@@ -17,7 +17,7 @@ from odograph.llm.documents import texts
 # Ids are stored side by side in a binary column, each a little-endian unsigned 32-bit number.
 ID_BYTES = 4
 
-_BLOCK_BYTES = 8 * MEGABYTE
+_BLOCK_BYTES = 4 * MEGABYTE
 # Room for a worker to remember the ids of between one and two million words.
 _REMEMBERED_BYTES = 64 * MEGABYTE
 _TEXTS_AT_ONCE = 256
