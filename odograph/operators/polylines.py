@@ -5,7 +5,7 @@ pass by pass, at the very points that the algorithm would keep, until every piec
 
 In a pass, one task gets the points near both ends of a long piece, and of its middle only the few
 corners that can be the farthest from some segment. It keeps cutting for as long as the cuts fall
-near an end. So every pass either halves a piece somewhere in its middle or uses up a whole end,
+near an end. So every pass either splits a piece somewhere in its middle or uses up a whole end,
 even on a line that loses only one point with each cut.
 """
 
@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_PIECE_POINTS = 50_000
 # With this many corners in a piece's middle, only the farthest are sent and only one cut is made.
 _MAX_CORNERS = 1000
+_STRETCH = 128
 
 _AXES = ("longitude", "latitude")
 _HEAD, _MIDDLE, _TAIL = range(3)
@@ -98,10 +99,10 @@ def _thin_long(points: DataFrame, keys: list[str], tolerance: float, limit: int)
         pieces = tables.store(vertices.groupBy(*keys).agg(*named(ends)), "pieces")
         is_long = ~F.col("is_flat") & (F.col("end.place") - F.col("start.place") >= max(limit, 2))
         while not pieces.where(is_long).isEmpty():
-            members = _with_pieces(vertices, pieces.where(is_long), keys, block)
+            members = _with_pieces(vertices, pieces.where(is_long), keys)
             cut = _split(members, keys, tolerance, block)
             pieces = tables.replace(pieces, pieces.where(~is_long).unionByName(cut), "pieces")
-        kept = materialize(_thin_pieces(vertices, pieces, keys, tolerance, block), "kept")
+        kept = materialize(_thin_pieces(vertices, pieces, keys, tolerance), "kept")
     return Sequences.of(kept, keys, ["point"]).so_far(point_no=count_of()).rows
 
 
@@ -130,10 +131,10 @@ def _coordinates(points: pa.StructArray) -> np.ndarray:
 
 
 def _thin_pieces(
-    vertices: DataFrame, pieces: DataFrame, keys: list[str], tolerance: float, block: int
+    vertices: DataFrame, pieces: DataFrame, keys: list[str], tolerance: float
 ) -> DataFrame:
     is_end = F.col("place").isin(F.col("start.place"), F.col("end.place"))
-    members = _with_pieces(vertices, pieces, keys, block).where(is_end | ~F.col("is_flat"))
+    members = _with_pieces(vertices, pieces, keys).where(is_end | ~F.col("is_flat"))
     members = members.withColumnRenamed("line_points", "whole_line")
     thinned = _thin(members, [*keys, "whole_line", "start"], tolerance)
     # A piece starts with the point that ends the piece before it.
@@ -145,11 +146,11 @@ def _end_blocks(block: int) -> list[Column]:
     return [F.floor(F.col(f"{end}.place") / block) for end in ("start", "end")]
 
 
-def _with_pieces(vertices: DataFrame, pieces: DataFrame, keys: list[str], block: int) -> DataFrame:
-    """Pair vertices with the pieces they lie in, joining by blocks of a line to avoid a hot key."""
-    first, last = _end_blocks(block)
-    covered = pieces.withColumn("block", F.explode(F.sequence(first, last)))
-    joined = vertices.join(covered, [*keys, "block"])
+def _with_pieces(vertices: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair vertices with the pieces they lie in, joining by short stretches to avoid a hot key."""
+    covered = pieces.withColumn("stretch", F.explode(F.sequence(*_end_blocks(_STRETCH))))
+    placed = vertices.withColumn("stretch", F.floor(F.col("place") / _STRETCH))
+    joined = placed.join(covered, [*keys, "stretch"])
     return joined.where(F.col("place").between(F.col("start.place"), F.col("end.place")))
 
 

@@ -72,8 +72,9 @@ def test_shortest_paths_cross_tiles_and_come_back(spark, chance, tile_side):
     assert rows(grid_distances(table, source, tile_side)) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_piece_points", [40, 1000])
-def test_long_lines_are_thinned_like_short_ones(spark, chance, max_piece_points):
+@pytest.mark.parametrize("longest, corners", [(40, 1000), (200, 4), (1000, 1000)])
+def test_long_lines_are_thinned_like_short_ones(spark, chance, monkeypatch, longest, corners):
+    monkeypatch.setattr(polylines, "_MAX_CORNERS", corners)
     lines = {
         "wave": [(x / 10, math.sin(x / 15) + chance.random() / 5) for x in range(150)],
         "loop": [(math.cos(x * math.tau / 60), math.sin(x * math.tau / 60)) for x in range(60)],
@@ -82,12 +83,13 @@ def test_long_lines_are_thinned_like_short_ones(spark, chance, max_piece_points)
         "ties": [(0.0, 0.0), (1.0, 1.0), (1.05, 1.0), (2.0, 0.0)],
         "single": [(0.0, 0.0)],
         "cycle": TRIANGLE * 250,
-        "spiral": [(math.cos(2 * x) * (600 - x), math.sin(2 * x) * (600 - x)) for x in range(600)],
+        "spiral": [(math.cos(2 * x) * (200 - x), math.sin(2 * x) * (200 - x)) for x in range(200)],
+        "arc": [(9 * math.cos(x / 300), 9 * math.sin(x / 300)) for x in range(900)],
     }
     lines["loop"].append(lines["loop"][0])
     data = [(name, n, *point) for name, line in lines.items() for n, point in enumerate(line)]
     points = frame(spark, data, "name string, n int, longitude double, latitude double")
-    kept = simplify(points, ["name"], ["n"], 0.1, max_piece_points)
+    kept = simplify(points, ["name"], ["n"], 0.1, longest)
     assert rows(kept, "name", "point_no", "n", "line_points") == sorted(
         (name, number, place, len(line))
         for name, line in lines.items()

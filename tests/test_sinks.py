@@ -17,11 +17,20 @@ from odograph.schema import ARRIVAL_ORDER, EVENT_FIELDS, TRACKING_FIELDS
 from odograph.sinks import topics
 from odograph.sinks.console import ConsoleSink
 from odograph.sinks.reports import ReportSink
-from odograph.sinks.tables import KeyedTable, committed_batches
+from odograph.sinks.tables import KeyedTable, committed_batches, periods_near
 from odograph.sinks.topics import FeedSink, FolderTopic, KafkaTopic
 from odograph.sinks.tracking import ExistingFolderSink, FolderTrackingSink, JdbcTrackingSink
 from odograph.streaming.job import usable_events
-from tests.support import assert_same_rows, event, frame, messages, records, report_section, rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    messages,
+    records,
+    report_section,
+    rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -199,6 +208,17 @@ def test_a_snapshot_rewrites_only_recent_batches_and_remembers_deletions(spark,
     assert rows(keyed.read()) == sorted([("new", 8), *((f"old {n}", 1) for n in range(1, 50))])
 
 
+def test_a_lookup_by_time_finds_long_periods_in_snapshots_however_scattered(spark, tmp_path):
+    shape = "key int, start timestamp, end timestamp"
+    table = KeyedTable(spark, str(tmp_path), shape, ["key"], 2, period=("start", "end"))
+    days = [(day, at(86_400 * day), at(86_400 * day + 60)) for day in range(100)]
+    for batch_id, changes in enumerate([days, [(0, at(0), at(86_400 * 61))], [], []]):
+        table.upsert(frame(spark, changes, shape), batch_id)
+    during = periods_near(frame(spark, days[60:], shape), "end")
+    found = table.lookup(frame(spark, days, shape).select("key"), 4, during)
+    assert rows(found, "key") == [(key,) for key in (0, *range(60, 100))]
+
+
 def test_a_replayed_merge_counts_once(spark, keyed):
     def add_up(versions):
         return versions.groupBy("key").agg(F.sum("n").alias("n"))
