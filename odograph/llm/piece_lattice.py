@@ -1,7 +1,8 @@
 """The best segmentation of words into pieces, as a join and a fold.
 
 A word's substrings are joined to the table of pieces, which leaves the edges of its lattice. The
-edges are grouped by word, and Viterbi's algorithm is folded over them with ``aggregate``.
+edges are grouped by word, and Viterbi's algorithm is folded over them with ``aggregate``. A
+character that is no piece has an edge too, and is spelled in bytes if the best path takes it.
 
 For a unigram model the gain of a path is the sum of its pieces' scores. The scores of a BPE model
 are ranks, which mean nothing when added. There, a path's gain is the list of the merges that form
@@ -15,17 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odograph.llm.expressions import let, matches
 from odograph.llm.piece_model import PieceModel
 
 # The fold takes time with the square of a word's length.
 MAX_WORD_LENGTH = 64
 
+# A unigram model scores an unknown character this far below its least likely piece.
+_UNKNOWN_PENALTY = 10.0
+
 
 def best_paths(words: DataFrame, model: PieceModel, keys: Sequence[str], carried: str) -> DataFrame:
     """The ``ids`` of each ``word``, beside its columns ``keys`` and ``carried``.
 
-    A word occurs once per value of ``keys``, has at most :data:`MAX_WORD_LENGTH` characters, and
-    each of them is a piece. If ``words`` is partitioned by ``keys``, nothing is shuffled.
+    A word occurs once per value of ``keys`` and has from 1 to :data:`MAX_WORD_LENGTH` characters.
+    If ``words`` is partitioned by ``keys``, nothing is shuffled.
     """
     end, length = F.col("end"), F.col("length")
     longest = F.least(end, F.lit(max(map(len, model.ids))))
@@ -35,13 +40,33 @@ def best_paths(words: DataFrame, model: PieceModel, keys: Sequence[str], carried
         .withColumn("piece", F.substr("word", end - length + 1, length))
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
-    edges = substrings.join(F.broadcast(_piece_table(words.sparkSession, model)), "piece")
+    matched = substrings.join(F.broadcast(_piece_table(words.sparkSession, model)), "piece", "left")
+    # Until it is spelled, an unknown character goes by its place in the word, negated.
+    unknown_gain = F.lit(None if model.is_bpe else min(model.scores.values()) - _UNKNOWN_PENALTY)
+    edges = matched.where(F.col("id").isNotNull() | (length == 1)).withColumns(
+        {"id": F.coalesce("id", -end), "gain": F.coalesce("gain", unknown_gain)}
+    )
     # Grouping sorts the edges, which is quickest when a hash leads the key.
     lattices = edges.groupBy(F.xxhash64("word"), *keys, "word").agg(
         F.sort_array(F.collect_list(F.struct("end", "length", "id", "gain"))).alias("edges"),
         F.any_value(F.when(end == 1, F.col(carried)), True).alias(carried),
     )
-    return lattices.select(*keys, carried, _viterbi(F.col("edges"), model.is_bpe).alias("ids"))
+    path = _viterbi(F.col("edges"), model.is_bpe)
+    ids = let(path, lambda best: _with_bytes(best, F.col("word"), model.byte_ids))
+    return lattices.select(*keys, carried, ids.alias("ids"))
+
+
+def _with_bytes(path: Column, word: Column, byte_ids: Sequence[int]) -> Column:
+    """The path with each unknown character replaced by the ids of its bytes in UTF-8."""
+
+    def id_of(byte: Column) -> Column:
+        return F.lit(list(byte_ids))[F.conv(byte, 16, 10).cast("int")]
+
+    def spelled(step: Column) -> Column:
+        in_hex = matches(F.hex(F.substr(word, -step, F.lit(1))), "..")
+        return F.when(step < 0, F.transform(in_hex, id_of)).otherwise(F.array(step))
+
+    return F.when(F.array_min(path) < 0, F.flatten(F.transform(path, spelled))).otherwise(path)
 
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:

@@ -20,13 +20,15 @@ _UNIGRAM, _BPE = 1, 2
 class PieceModel:
     """``ids`` and ``scores`` are those of the ordinary pieces, spelled with plain spaces.
 
-    ``surfaces`` has the bytes that each id decodes to, and ``file`` the whole model.
+    ``byte_ids`` spell a character that is no piece, ``surfaces`` has the bytes that each id decodes
+    to, and ``file`` is the whole model.
     """
 
     is_bpe: bool
     prefix: str
     ids: Mapping[str, int]
     scores: Mapping[str, float]
+    byte_ids: tuple[int, ...]
     surfaces: tuple[bytes, ...]
     file: bytes
 
@@ -56,7 +58,8 @@ class PieceModel:
                 ids[piece] = number
         scores = {piece: processor.get_score(number) for piece, number in ids.items()}
         prefix = " " if normalizer.get(_DUMMY_PREFIX, True) else ""
-        return cls(kind == _BPE, prefix, ids, scores, tuple(surfaces), file)
+        byte_ids = sorted(filter(processor.is_byte, range(len(surfaces))), key=surfaces.__getitem__)
+        return cls(kind == _BPE, prefix, ids, scores, tuple(byte_ids), tuple(surfaces), file)
 
     def merges(self, piece: str) -> list[tuple[float, int]] | None:
         """The score and place of each merge by which BPE forms ``piece``; none if it never does."""

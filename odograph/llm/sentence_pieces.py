@@ -59,7 +59,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
         .withColumn("salt", salt)
         .repartition(max(n_blocks * _TASKS_PER_BLOCK, shuffle_partitions(spark)), "salt", "shard")
     )
-    asked = F.posexplode(F.split("words", splitter.separator)).alias("slot", "word")
+    asked = F.posexplode(F.split("words", SPACE_MARK)).alias("slot", "word")
     words = (
         requests.select("*", asked)
         .groupBy("word", "salt", "shard")
@@ -109,8 +109,7 @@ class _Splitter:
 
     def __init__(self, model: PieceModel) -> None:
         self._prefix, self._file = model.prefix, model.file
-        self._alphabet = "".join(piece for piece in model.ids if len(piece) == 1)
-        self.separator = next(chr(code) for code in range(32) if chr(code) not in model.ids)
+        self._no_piece = next(chr(code) for code in range(32) if chr(code) not in model.ids)
         # Whether a cut is possible between two bytes: not inside a character, or inside any piece.
         self._can_cut = np.ones((256, 256), bool)
         self._can_cut[:, 0x80:0xC0] = False
@@ -118,7 +117,7 @@ class _Splitter:
             self._can_cut[list(piece[:-1]), list(piece[1:])] = False
 
     def requests(self, block: pa.Table) -> pa.Table:
-        """The block's distinct words, joined by the separator into one row for each shard."""
+        """The block's distinct words, a row per shard, joined by the one mark that none has."""
         vocabulary = self._sharded(self._words(block).values.dictionary)
         asked = vocabulary.filter(pc.less(vocabulary["shard"], _SHARDS))
         shards = asked.group_by("shard", use_threads=False).aggregate([("word", "list")])
@@ -126,7 +125,7 @@ class _Splitter:
             {
                 "block": pa.repeat(block["block"][0], len(shards)),
                 "shard": shards["shard"],
-                "words": pc.binary_join(shards["word_list"], self.separator),
+                "words": pc.binary_join(shards["word_list"], SPACE_MARK),
             }
         )
 
@@ -161,17 +160,16 @@ class _Splitter:
         return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words.dictionary_encode())
 
     def _sharded(self, words: pa.Array) -> pa.Table:
-        """Distinct words in a fixed order. Those that suit no lattice come after the last shard."""
+        """Distinct words in a fixed order. Overlong ones come after the last shard."""
         shards = (hashes(as_bytes(words)) % _SHARDS).astype(np.int32)
-        is_foreign = pc.binary_length(pc.utf8_ltrim(words, self._alphabet)).to_numpy() > 0
-        shards[is_foreign | (pc.utf8_length(words).to_numpy() > MAX_WORD_LENGTH)] = _SHARDS
+        shards[pc.utf8_length(words).to_numpy() > MAX_WORD_LENGTH] = _SHARDS
         table = pa.table({"shard": shards, "word": words, "number": np.arange(len(words))})
         return table.sort_by([("shard", "ascending"), ("word", "ascending")])
 
     def _spell_directly(self, words: list[str]) -> pa.ListArray:
-        """Ids of the words that are overlong or have a character that must be spelled in bytes."""
+        """Ids of the words that are too long for a lattice."""
         processor = SentencePieceProcessor(model_proto=self._file)
-        # After the separator, a word is encoded as in the middle of a text.
-        skipped = len(processor.encode(self.separator))
-        ids = [processor.encode(self.separator + word)[skipped:] for word in words]
+        # After a character that is no piece, a word is encoded as in the middle of a text.
+        skipped = len(processor.encode(self._no_piece))
+        ids = [processor.encode(self._no_piece + word)[skipped:] for word in words]
         return pa.array(ids, pa.list_(pa.int32()))

@@ -5,6 +5,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from odograph.llm import queries
+from odograph.llm.piece_lattice import best_paths
 from odograph.llm.piece_model import PieceModel
 from odograph.llm.sentence_pieces import decode, encode
 from odograph.llm.tokens import tokenizer_path
@@ -55,6 +56,12 @@ def test_odd_texts_and_jumbled_pieces_have_the_librarys_ids(spark, model):
     assert encoded == list(enumerate(library_ids(model, texts)))
 
 
+def test_the_lattice_itself_spells_unknown_characters_in_bytes(spark, model):
+    texts = ["\n", "\x00", "a\tb", "the\U0001f69aend", "\u0b83\u0b83ing", "\U0010ffff\x7f", "plain"]
+    words = frame(spark, [(f" {text}", i) for i, text in enumerate(texts)], "word string, i int")
+    assert rows(best_paths(words, model, [], "i")) == list(enumerate(library_ids(model, texts)))
+
+
 def test_a_unigram_model_takes_the_likeliest_path(spark, tmp_path):
     chance = random.Random(2)
     pieces = {"".join(chance.sample("▁abcd", chance.randint(1, 4))) for _ in range(150)}
