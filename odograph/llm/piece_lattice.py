@@ -44,12 +44,17 @@ def best_paths(words: DataFrame, model: PieceModel, keys: Sequence[str], carried
     # Until it is spelled, an unknown character goes by its place in the word, negated.
     unknown_gain = F.lit(None if model.is_bpe else min(model.scores.values()) - _UNKNOWN_PENALTY)
     edges = matched.where(F.col("id").isNotNull() | (length == 1)).withColumns(
-        {"id": F.coalesce("id", -end), "gain": F.coalesce("gain", unknown_gain)}
+        {
+            "id": F.coalesce("id", -end),
+            "gain": F.coalesce("gain", unknown_gain),
+            # Only a word's first edge takes this along, or the sort would copy it for every edge.
+            carried: F.when(end == 1, F.col(carried)),
+        }
     )
     # Grouping sorts the edges, which is quickest when a hash leads the key.
     lattices = edges.groupBy(F.xxhash64("word"), *keys, "word").agg(
         F.sort_array(F.collect_list(F.struct("end", "length", "id", "gain"))).alias("edges"),
-        F.any_value(F.when(end == 1, F.col(carried)), True).alias(carried),
+        F.any_value(carried, True).alias(carried),
     )
     path = _viterbi(F.col("edges"), model.is_bpe)
     ids = let(path, lambda best: _with_bytes(best, F.col("word"), model.byte_ids))

@@ -31,6 +31,8 @@ from odograph.storage import materialize_bucketed
 
 BLOCK_BYTES = 16 * MEGABYTE
 
+# A block is cut and spelled in slices of this size, which keeps temporary arrays and batches small.
+_SLICE_BYTES = MEGABYTE // 2
 _SHARDS = 1024
 # About this many blocks share the segmentation of a word.
 _BLOCKS_PER_SALT = 256
@@ -118,7 +120,7 @@ class _Splitter:
 
     def requests(self, block: pa.Table) -> pa.Table:
         """The block's distinct words, a row per shard, joined by the one mark that none has."""
-        vocabulary = self._sharded(self._words(block).values.dictionary)
+        vocabulary = self._sharded(self._words(block)[0])
         asked = vocabulary.filter(pc.less(vocabulary["shard"], _SHARDS))
         shards = asked.group_by("shard", use_threads=False).aggregate([("word", "list")])
         return pa.table(
@@ -131,21 +133,34 @@ class _Splitter:
 
     def spell(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's rows with their ids, given the answers to its :meth:`requests`."""
-        words = self._words(block)
-        vocabulary = self._sharded(words.values.dictionary)
+        distinct, slices = self._words(block)
+        vocabulary = self._sharded(distinct)
         answers = answers.sort_by("shard")
         sizes, ids = (answers[name].combine_chunks().flatten() for name in ("sizes", "ids"))
         answered = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), ids)
         unasked = self._spell_directly(vocabulary["word"][len(answered) :].to_pylist())
         spellings = pa.concat_arrays([answered, unasked]).take(np.argsort(vocabulary["number"]))
 
-        in_order = spellings.take(words.values.indices)
-        ids = pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
+        def spelled(words: pa.ListArray) -> pa.ListArray:
+            in_order = spellings.take(words.values)
+            return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
+
+        ids = pa.chunked_array(map(spelled, slices))
         return block.select(["doc_id", "text"]).append_column("ids", ids)
 
-    def _words(self, block: pa.Table) -> pa.ListArray:
-        """Each text as a list of dictionary-encoded words."""
-        plain = pc.replace_substring(block["text"].combine_chunks(), SPACE_MARK, " ")
+    def _words(self, block: pa.Table) -> tuple[pa.Array, list[pa.ListArray]]:
+        """The distinct words, and slice by slice each text as a list of their numbers."""
+        slices = blocks(block.to_batches(), _SLICE_BYTES)
+        bounds, words = zip(*(self._cut(rows["text"]) for rows in slices))
+        encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        numbers = np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, words))))
+        del words
+        pa.default_memory_pool().release_unused()
+        return encoded.dictionary, list(map(pa.ListArray.from_arrays, bounds, numbers))
+
+    def _cut(self, strings: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Where each text starts among the words of all, and those words."""
+        plain = pc.replace_substring(strings, SPACE_MARK, " ")
         prefixes = pc.if_else(pc.equal(plain, ""), "", self._prefix)
         plain = pc.binary_join_element_wise(prefixes, plain, "")
         _, bounds, content = plain.buffers()
@@ -153,18 +168,19 @@ class _Splitter:
         data = np.frombuffer(content, np.uint8, bounds[-1])
 
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._can_cut[data[:-1], data[1:]]
+        is_cut[1:-1] = self._can_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words.dictionary_encode())
+        return np.searchsorted(cuts, bounds), words
 
     def _sharded(self, words: pa.Array) -> pa.Table:
         """Distinct words in a fixed order. Overlong ones come after the last shard."""
-        shards = (hashes(as_bytes(words)) % _SHARDS).astype(np.int32)
-        shards[pc.utf8_length(words).to_numpy() > MAX_WORD_LENGTH] = _SHARDS
-        table = pa.table({"shard": shards, "word": words, "number": np.arange(len(words))})
-        return table.sort_by([("shard", "ascending"), ("word", "ascending")])
+        draws = hashes(as_bytes(words)) % (_SHARDS << 32)
+        draws[pc.utf8_length(words).to_numpy() > MAX_WORD_LENGTH] = _SHARDS << 32
+        table = pa.table({"draw": draws, "word": words, "number": np.arange(len(words))})
+        table = table.append_column("shard", pa.array(draws >> 32, pa.int32()))
+        return table.sort_by([("draw", "ascending"), ("word", "ascending")])
 
     def _spell_directly(self, words: list[str]) -> pa.ListArray:
         """Ids of the words that are too long for a lattice."""

@@ -56,6 +56,12 @@ def test_odd_texts_and_jumbled_pieces_have_the_librarys_ids(spark, model):
     assert encoded == list(enumerate(library_ids(model, texts)))
 
 
+def test_a_block_of_many_slices_some_without_words_has_the_librarys_ids(spark, model):
+    texts = [""] * 9_000 + [f"{corpus.prose(seed, 50)} " * 400 for seed in range(12)] + [None]
+    encoded = rows(encode(corpus.documents(spark, texts).coalesce(1), model), "doc_id", "ids")
+    assert encoded == list(enumerate(library_ids(model, texts)))
+
+
 def test_the_lattice_itself_spells_unknown_characters_in_bytes(spark, model):
     texts = ["\n", "\x00", "a\tb", "the\U0001f69aend", "\u0b83\u0b83ing", "\U0010ffff\x7f", "plain"]
     words = frame(spark, [(f" {text}", i) for i, text in enumerate(texts)], "word string, i int")
