@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions import speeds, times
 from odograph.functions.columns import all_present, named
-from odograph.operators.partitions import for_sketching
+from odograph.operators.partitions import LANE, TASKS_PER_LANE, for_sketching, in_lanes
 
 # HyperLogLog with 2 ** 14 buckets: at most 16 KB, with a standard error of 0.8 %.
 DISTINCT_PRECISION = 14
@@ -27,11 +27,17 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(all_present(column), F.xxhash64(column)), DISTINCT_PRECISION)
 
 
-def daily_sketches(timed_events: DataFrame) -> DataFrame:
+def daily_sketches(timed_events: DataFrame, tasks_per_lane: int = TASKS_PER_LANE) -> DataFrame:
     """One small summary per UTC date: its event count and sketches of its ids."""
     sketches = {name: distinct_sketch(column) for name, column in _COUNTED_IDS.items()}
-    by_date = for_sketching(timed_events).groupBy(times.utc_date("event_time").alias("event_date"))
-    return by_date.agg(F.count("*").alias("events"), *named(sketches))
+    merged = {name: F.hll_union_agg(name) for name in sketches}
+    return (
+        in_lanes(timed_events, tasks_per_lane)
+        .groupBy(times.utc_date("event_time").alias("event_date"), LANE)
+        .agg(F.count("*").alias("events"), *named(sketches))
+        .groupBy("event_date")
+        .agg(F.sum("events").alias("events"), *named(merged))
+    )
 
 
 def rolling_distincts(summaries: DataFrame) -> DataFrame:
@@ -71,7 +77,12 @@ def speed_quantiles(timed_events: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def dominant_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0.01) -> DataFrame:
+def dominant_values(
+    rows: DataFrame,
+    fields: Sequence[str],
+    min_share: float = 0.01,
+    tasks_per_lane: int = TASKS_PER_LANE,
+) -> DataFrame:
     """The values of text fields that occur in more than ``min_share`` of all rows.
 
     One pass fills a frequent-items sketch per field. Values down to three quarters of the share are
@@ -79,11 +90,16 @@ def dominant_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
     """
     cut_off = 0.75 * min_share
     most, tracked = F.lit(min(int(1 / cut_off) + 1, TRACKED_VALUES)), F.lit(TRACKED_VALUES)
-    tops = {name: F.call_function("approx_top_k", name, most, tracked) for name in fields}
+    sketches = {name: F.call_function("approx_top_k_accumulate", name, tracked) for name in fields}
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    top = F.call_function("approx_top_k_estimate", merged, most)
     candidates = (
-        for_sketching(rows)
-        .agg(F.count("*").alias("total_events"), *named(tops))
-        .unpivot("total_events", list(fields), "field_name", "top")
+        in_lanes(rows, tasks_per_lane)
+        .groupBy(LANE)
+        .agg(F.count("*").alias("events"), *named(sketches))
+        .unpivot("events", list(fields), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("events").alias("total_events"), top.alias("top"))
         .select("field_name", F.inline("top").alias("field_value", "approx_events"), "total_events")
     )
     is_frequent = F.col("approx_events") >= cut_off * F.col("total_events")

@@ -1,6 +1,11 @@
 """How many tasks share a piece of work."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LANE = "merge_lane"
+# With up to a million scanning tasks, no group merges more sketches than this at either level.
+TASKS_PER_LANE = 1000
 
 _FILES_PER_SKETCH = 32
 
@@ -9,11 +14,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_lanes(rows: DataFrame, tasks_per_lane: int = TASKS_PER_LANE) -> DataFrame:
+    """Add :data:`LANE`, to merge sketches in two levels: grouped with it first, then without.
+
+    The scan keeps all its tasks, however few executors there are when it is planned.
+    """
+    return rows.withColumn(LANE, F.floor(F.spark_partition_id() / tasks_per_lane))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """``rows`` in no more tasks than keep the cluster busy, without a shuffle.
 
-    Every task sends a sketch per group to the one task that merges them, so there should not be one
-    for each file. A large input still gets many, even if the cluster has yet to grow for it.
+    This is for ``percentile_approx``, whose sketches cannot be merged :func:`in_lanes`. Every task
+    sends a sketch per group to the one task that merges them, so there should not be one for each
+    file. A large input still gets many, even if the cluster has yet to grow for it.
     """
     spark = rows.sparkSession
     for_cluster = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
