@@ -7,7 +7,7 @@ import random
 import pytest
 
 from odograph.llm.chat import ChatFormat, chatml, chatml_digests, format_conversations
-from odograph.llm.chat_templates import TemplateError, compile_template, parse
+from odograph.llm.chat_templates import Output, TemplateError, compile_template, parse
 from odograph.llm.documents import read
 from tests.llm import corpus
 from tests.support import evaluate, frame, grouped, records, rows
@@ -114,3 +114,16 @@ def test_nothing_outside_the_language_compiles(body):
 
 def test_no_rows_give_no_rows(spark):
     assert digests(frame(spark, [], TURN)) == []
+
+
+@pytest.mark.parametrize(
+    "comparison, expected",
+    [("<", "0"), ("<=", "01"), ("==", "1"), ("!=", "02"), (">=", "12"), (">", "2")],
+)
+def test_every_comparison_compiles(comparison, expected):
+    body = "{% if loop.index0 " + comparison + " 1 %}{{ loop.index0 }}{% endif %}"
+    template = compile_template("{% for message in messages %}" + body + "{% endfor %}")
+    output = Output()
+    for index in range(3):
+        template.turn({"loop.index0": index}, output)
+    assert "".join(output.parts) == expected
