@@ -3,15 +3,20 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with the columns that they were given, whatever those are. Odd rows
 are treated as each stage's operator says, and an empty table passes through every stage.
+
+As a script, under ``python`` or ``spark-submit``, it writes the sequences as Parquet.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.llm import exact_duplicates, near_duplicates, packing, personal_data, quality_rules
 from odograph.llm.documents import read
 from odograph.llm.queries import token_pieces
-from odograph.storage import materialize, workspace
+from odograph.session import create_session, stop
+from odograph.storage import exists, materialize, workspace
 
 # Here the pieces carry their token ids, so that a shard of this many is a few dozen megabytes.
 SHARD_PIECES = 8192
@@ -63,3 +68,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in middle:
             docs = tables.replace(docs, stage(spark, docs, sf_dir), name)
         return materialize(last(spark, docs, sf_dir), last_name)
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Run all stages and write one row per sequence. An existing ``output`` is refused at once."""
+    if exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
+    packing.assemble_sequences(run(spark, data_dir)).write.parquet(output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    spark = create_session("corpus-pipeline")
+    try:
+        write_sequences(spark, args.data_dir, args.output)
+    except FileExistsError as error:
+        parser.error(str(error))
+    finally:
+        stop(spark)
+
+
+if __name__ == "__main__":
+    main()

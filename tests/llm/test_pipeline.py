@@ -54,6 +54,11 @@ def test_a_stage_survives_tasks_that_die_halfway(spark, name, stage):
     assert rows(stage(spark, failing, "")) == rows(stage(spark, docs, ""))
 
 
+def test_an_existing_output_is_refused_before_anything_is_read(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_sequences(spark, str(tmp_path / "missing"), str(tmp_path))
+
+
 def test_the_sample_loses_its_junk_and_keeps_its_distinct_good_documents(spark, sample_dir):
     packed = {number for (number,) in rows(corpus_pipeline.run(spark, sample_dir), "doc_id")}
     texts = {doc["doc_id"]: doc["text"] for doc in corpus.stored(sample_dir)}
