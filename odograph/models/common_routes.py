@@ -3,15 +3,22 @@
 A track is the set of map cells that a vehicle passed on one delivery, and two tracks are as similar
 as the share of their cells that both passed. Tracks with the same start and end area are put into
 buckets by MinHash bands of their cells. Each bucket proposes its most typical track as a prototype,
-and a track follows the most typical proposal that it really resembles. That takes a few comparisons
-per track, and none of all pairs.
+and a track follows the most typical proposal that it really resembles. That places the crowds with
+a few comparisons per track.
+
+The rest are searched exactly, by a join on their ends and rarest cells: first for a route that they
+resemble, then for each other. So no track is left over that resembles a route's prototype, or
+enough other left-over tracks to be one.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions import geo
 from odograph.functions.columns import all_present, named
+from odograph.operators.buckets import pair_across_owners
 from odograph.storage import Workspace, materialize, workspace
 
 # The areas in which routes start and end are this many cells wide, about 3.3 km.
@@ -36,8 +43,10 @@ def discover_routes(
     """
     with workspace(timed_points.sparkSession, "routes") as tables:
         tracks = tables.store(_tracks(timed_points), "tracks")
-        followed = tables.store(_with_prototypes(tracks, min_similarity, tables), "followed")
-        routes = tables.store(_routes(followed, max(min_deliveries, 2)), "routes")
+        tracks = tables.replace(tracks, _with_rare_cells(tracks, min_similarity), "tracks")
+        followed = _with_prototypes(tracks, max(min_deliveries, 2), min_similarity, tables)
+        followed = tables.store(followed, "followed")
+        routes = tables.store(_routes(followed), "routes")
 
         own = routes.select("prototype", F.col("route").alias("own"))
         usual = routes.where("is_usual").select("ends", F.col("route").alias("usual"))
@@ -91,8 +100,62 @@ def _tracks(timed_points: DataFrame) -> DataFrame:
     return tracks.withColumn("buckets", F.transform(F.lit(list(range(_BANDS))), bucket))
 
 
-def _with_prototypes(tracks: DataFrame, min_similarity: float, tables: Workspace) -> DataFrame:
-    """Each track with the ``prototype`` that it follows, else itself, and that one's ``shape``."""
+def _with_rare_cells(tracks: DataFrame, min_similarity: float) -> DataFrame:
+    """Add ``rare_cells``: so many of a track's rarest cells that similar tracks must share one."""
+    passes = tracks.select("track", "ends", F.explode("cells").alias("cell"))
+    ranked = (
+        passes.join(passes.groupBy("ends", "cell").count(), ["ends", "cell"])
+        .groupBy("track")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"].alias("rare_cells"))
+    )
+    enough = F.size("cells") - F.floor(F.size("cells") * min(min_similarity, 1.0)) + 1
+    rarest = F.slice("rare_cells", 1, enough.cast("int"))
+    return tracks.join(ranked, "track").withColumn("rare_cells", rarest)
+
+
+def _with_prototypes(
+    tracks: DataFrame, min_deliveries: int, min_similarity: float, tables: Workspace
+) -> DataFrame:
+    """Each track with the ``prototype`` of the route that it follows, if any, and its ``shape``."""
+    as_prototype = F.col("track").alias("prototype")
+    shapes = tracks.select(as_prototype, F.col("cells").alias("shape"))
+
+    def verified(proposals: DataFrame) -> DataFrame:
+        compared = proposals.join(shapes, "prototype").join(tracks, "track")
+        links = compared.select(*proposals.columns, _similarity("shape"))
+        return tables.store(links.where(F.col("similarity") >= min_similarity), "links")
+
+    placed, left, is_crowded = [], tracks, True
+    # Buckets are the cheaper search for as long as they place most of the tracks.
+    while is_crowded:
+        links = verified(_bucket_leaders(left, tables))
+        led = tables.store(_followers(links, min_deliveries), "led")
+        prototypes = left.join(led.select(F.col("prototype").alias("track")), "track", "semi")
+        missed = left.join(led, "track", "anti")
+        found = verified(_sharing_a_rare_cell(missed, prototypes))
+        placed += [led, _best_prototypes(found, "similarity")]
+        rest = tables.store(missed.join(found, "track", "anti"), "left")
+        left, is_crowded = rest, 0 < 2 * rest.count() < left.count()
+
+    links = verified(_sharing_a_rare_cell(left, left)).drop("similarity")
+    # The prototype with the most company keeps all of it, so every pass forms a route.
+    while True:
+        company = links.groupBy("prototype").agg(F.count("*").alias("company"))
+        viable = links.join(company.where(F.col("company") >= min_deliveries), "prototype")
+        viable = tables.store(viable, "viable")
+        if viable.isEmpty():
+            break
+        led = tables.store(_followers(viable, min_deliveries), "led")
+        placed.append(led)
+        links = viable.drop("company").join(led.select("track"), "track", "anti")
+        links = links.join(led.select(as_prototype), "prototype", "anti")
+
+    followers = reduce(DataFrame.unionByName, placed).join(shapes, "prototype")
+    return tracks.join(followers, "track", "left").drop("buckets", "rare_cells")
+
+
+def _bucket_leaders(tracks: DataFrame, tables: Workspace) -> DataFrame:
+    """Each ``track`` with the ``prototype`` of each of its buckets, and that one's ``company``."""
     members = tracks.select("track", F.explode("buckets").alias("bucket"))
     sizes = tables.store(members.groupBy("bucket").count().where("count > 1"), "buckets")
     # The fuller a track's buckets, the more tracks resemble it.
@@ -100,27 +163,40 @@ def _with_prototypes(tracks: DataFrame, min_similarity: float, tables: Workspace
     members = tables.store(members.join(sizes, "bucket").withColumn("company", company), "members")
     leader = F.max(F.struct("company", F.col("track").alias("prototype"))).alias("leader")
     leaders = tables.store(members.groupBy("bucket").agg(leader), "leaders")
+    return members.join(leaders, "bucket").select("track", "leader.*").distinct()
 
-    alone = tracks.select("track", F.lit(0).alias("company"), F.col("track").alias("prototype"))
-    proposals = members.join(leaders, "bucket").select("track", "leader.*").distinct().union(alone)
-    shapes = tracks.select(F.col("track").alias("prototype"), F.col("cells").alias("shape"))
-    return (
-        proposals.join(shapes, "prototype")
-        .join(tracks, "track")
-        .where(_similarity("shape") >= min_similarity)
-        .groupBy("track", "ends", "cells")
-        .agg(F.max(F.struct("company", "prototype", "shape")).alias("best"))
-        .select("track", "ends", "cells", "best.prototype", "best.shape")
+
+def _sharing_a_rare_cell(tracks: DataFrame, prototypes: DataFrame) -> DataFrame:
+    """Each ``track`` with every ``prototype`` that it may resemble, which can be itself."""
+    residents, visitors = (
+        side.select("track", "ends", F.explode("rare_cells").alias("cell"))
+        for side in (prototypes, tracks)
     )
+    pairs = pair_across_owners(residents, visitors, ["ends", "cell"], "track")
+    others = pairs.select("visitor.track", F.col("resident.track").alias("prototype")).distinct()
+    selves = tracks.join(prototypes.select("track"), "track", "semi")
+    return others.union(selves.select("track", F.col("track").alias("prototype")))
+
+
+def _best_prototypes(links: DataFrame, merit: str) -> DataFrame:
+    best = F.max(F.struct(merit, "prototype"))["prototype"]
+    return links.groupBy("track").agg(best.alias("prototype"))
+
+
+def _followers(links: DataFrame, min_deliveries: int) -> DataFrame:
+    """Each track's most typical ``prototype``, of those that enough tracks prefer to any other."""
+    votes = _best_prototypes(links, "company").groupBy("prototype").count()
+    accepted = votes.where(F.col("count") >= min_deliveries)
+    return _best_prototypes(links.join(accepted, "prototype", "semi"), "company")
 
 
-def _routes(followed: DataFrame, min_deliveries: int) -> DataFrame:
-    """The prototypes with enough followers. ``is_usual`` marks the route that others stray from."""
+def _routes(followed: DataFrame) -> DataFrame:
+    """The route of each prototype. ``is_usual`` marks the route that others stray from."""
     counted = followed.groupBy("ends", "prototype", "shape").count()
     traffic = followed.groupBy("ends").agg(F.count("*").alias("traffic"))
     between = Window.partitionBy("ends")
     rank = F.row_number().over(between.orderBy(F.desc("count"), "prototype"))
     is_usual = (rank == 1) & (2 * F.sum("count").over(between) > F.col("traffic"))
     route = F.struct(F.concat_ws("#", "ends", rank).alias("route_id"), "shape")
-    common = counted.where(F.col("count") >= min_deliveries).join(traffic, "ends")
+    common = counted.where(F.col("prototype").isNotNull()).join(traffic, "ends")
     return common.select("ends", "prototype", route.alias("route"), is_usual.alias("is_usual"))

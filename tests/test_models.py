@@ -248,6 +248,24 @@ def test_a_planted_detour_strays_from_its_route(spark):
     ]
 
 
+def test_no_track_is_left_over_that_could_follow_or_form_a_route(spark):
+    chance = random.Random(2)
+    lanes = [3.255, 3.355, 3.405, 3.455, 3.505]
+    ways = {f"D{n}": [3.305, *chance.choices(lanes, k=8), 3.305] for n in range(300)}
+    events = [x for name, way in ways.items() for x in track(name, way)]
+    result = rows(discover_routes(timed_archive(spark, events)), "delivery_id", "similarity")
+    cells = {name: set(enumerate(way)) for name, way in ways.items()}
+    prototypes = [cells[name] for name, similarity in result if similarity == 1]
+    left = [cells[name] for name, similarity in result if (similarity or 0) < 0.5]
+
+    def lookalikes(own, others):
+        return sum(2 * len(own & other) >= len(own | other) for other in others)
+
+    assert len(result) == len(ways) and prototypes and left
+    assert sum(lookalikes(own, prototypes) for own in left) == 0
+    assert max(lookalikes(own, left) for own in left) < 3
+
+
 @pytest.mark.parametrize(
     "plan, subjects",
     [
