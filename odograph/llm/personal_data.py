@@ -26,6 +26,8 @@ _CONTEXT_WEIGHT = 0.35
 # Words that announce a number or address which belongs to no person.
 _IMPERSONAL_WORDS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+_MAX_CHARACTER_BYTES = 4
+
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
@@ -246,17 +248,26 @@ def _spans_of(
     """One recogniser's spans, or null. Positions follow from the lengths of matches and gaps."""
 
     def located(found: Column, gaps: Column) -> Column:
-        def span(end: Column, i: Column) -> Column:
+        def ends(size: Callable[[Column], Column]) -> Column:
+            strides = F.transform(found, lambda match, i: size(gaps[i]) + size(match))
+            return running(strides, operator.add)
+
+        def span(known: Column, match: Column, i: Column) -> Column:
+            end, byte_end = known["ends"][i], known["byte_ends"][i]
+            context = _context(known["data"], byte_end - F.octet_length(match), byte_end)
             fields = {
                 "kind": F.lit(recogniser.kind),
-                "start": end - measure(found[i]),
+                "start": end - measure(match),
                 "end": end,
-                "score": _score(recogniser, gaps[i], gaps[i + 1]),
+                "score": let(context, lambda around: _score(recogniser, around)),
             }
-            return F.when(recogniser.confirm(found[i]), F.struct(*named(fields)))
+            return F.when(recogniser.confirm(match), F.struct(*named(fields)))
 
-        strides = F.transform(found, lambda match, i: measure(gaps[i]) + measure(match))
-        spans = F.transform(running(strides, operator.add), span)
+        def all_spans(known: Column) -> Column:
+            return F.transform(found, lambda match, i: span(known, match, i))
+
+        places = {"ends": ends(measure), "byte_ends": ends(F.octet_length)}
+        spans = let(F.struct(text.cast("binary").alias("data"), *named(places)), all_spans)
         return F.filter(spans, lambda one: one["score"] >= (0 if recogniser.always else min_score))
 
     def confirmed(found: Column) -> Column:
@@ -266,10 +277,16 @@ def _spans_of(
     return let(matches(text, recogniser.pattern), confirmed)
 
 
-def _score(recogniser: Recogniser, before: Column, after: Column) -> Column:
-    reach = F.lit(_CONTEXT_REACH)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _context(data: Column, start: Column, end: Column) -> Column:
+    """The characters around a span given in bytes, which are cut without scanning the text."""
+    reach, most_bytes = F.lit(_CONTEXT_REACH), F.lit(_CONTEXT_REACH * _MAX_CHARACTER_BYTES)
+    first = F.greatest(start - most_bytes, F.lit(0))
+    before = F.substr(data, first + 1, start - first).cast("string")
+    after = F.substr(data, end + 1, most_bytes).cast("string")
+    return F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+
 
+def _score(recogniser: Recogniser, context: Column) -> Column:
     def mentions(words: Sequence[str]) -> Column:
         return context.rlike(rf"(?iU)\b(?:{'|'.join(words)})\b").cast("int") if words else F.lit(0)
 

@@ -91,6 +91,30 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
     assert [[span[0] for span in spans] for spans in found(spark, cases)] == list(cases.values())
 
 
+def test_context_reaches_past_neighbouring_matches(spark):
+    # The numbers are made up for the test.
+    cases = {
+        "phone: 202 555 0143 or 202 555 0199": "phone: <LOCAL_PHONE> or <LOCAL_PHONE>",
+        "202 555 0143 or 202 555 0199 by fax": "<LOCAL_PHONE> or <LOCAL_PHONE> by fax",
+        "Amex (exp 12/25): 3782 822463 10005": "Amex (exp 12/25): <SHORT_CARD>",
+        "é SSN 000-45-6789, 123-45-6789": "é SSN 000-45-6789, <SSN>",
+    }
+    assert list(map(len, found(spark, cases))) == [text.count("<") for text in cases.values()]
+    redacted = records(redact_personal_data(corpus.documents(spark, cases)))
+    assert [row["text"] for row in redacted] == list(cases.values())
+
+
+def test_context_is_forty_characters_of_any_width(spark):
+    number = "202 555 0143"  # Made up for the test.
+    cases = {
+        f"{filler * 99} {left}{filler * gap}{right} {filler * 99}": int(gap == 37)
+        for filler in ",§€\U0001f69a"
+        for left, right in (("fax", number), (number, "fax"))
+        for gap in (37, 38)
+    }
+    assert list(map(len, found(spark, cases))) == list(cases.values())
+
+
 def test_context_moves_a_base_score_but_never_drops_the_span(spark):
     result = found(spark, ["server 1.2.3.4", "at 1.2.3.4", "version 1.2.3.4"])
     assert [spans[0][3] for spans in result] == pytest.approx([0.95, 0.6, 0.25])
