@@ -9,12 +9,19 @@ from odograph.analytics.deliveries import is_delivered
 from odograph.analytics.places import usable_sites
 from odograph.functions import times
 from odograph.functions.columns import all_present
+from odograph.operators.long_tours import plan_long_tours
 from odograph.operators.nearest import with_nearest_site
-from odograph.operators.tours import tour_plan
+from odograph.operators.sequences import Sequences, count_of
+from odograph.operators.tours import EXACT_STOPS, tour_plan
 from odograph.schema import EVENT_ORDER
+from odograph.storage import materialize, workspace
 
 CUSTOMER = "customer"
 
+# A tour with more stops than this is shared between tasks.
+TASK_STOPS_SETTING = "spark.odograph.tourStopsPerTask"
+DEFAULT_TASK_STOPS = 1000
+
 _TOUR = ("vehicle_id", "driver_name", "event_date")
 
 
@@ -45,10 +52,30 @@ def plan_tours(timed_points: DataFrame) -> DataFrame:
     delivery. The plan starts at the same stop and is never longer than what was driven.
     """
     dated = timed_points.withColumn("event_date", times.utc_date("event_time"))
+    stops = materialize(_first_confirmations(dated, [*_TOUR, "delivery_id"]), "stops")
+    setting = stops.sparkSession.conf.get(TASK_STOPS_SETTING, str(DEFAULT_TASK_STOPS))
+    task_stops = max(int(setting), EXACT_STOPS)
+    long = stops.groupBy(*_TOUR).count().where(F.col("count") > task_stops)
+    if long.isEmpty():
+        return _planned_whole(stops)
+    long = materialize(long, "long-tours")
+    in_stretches = _planned_in_stretches(stops.join(long, list(_TOUR), "semi"), task_stops)
+    return _planned_whole(stops.join(long, list(_TOUR), "anti")).unionByName(in_stretches)
+
+
+def _planned_in_stretches(stops: DataFrame, task_stops: int) -> DataFrame:
+    with workspace(stops.sparkSession, "tours") as tables:
+        numbered = Sequences.of(stops, _TOUR, EVENT_ORDER).so_far(driven_no=count_of()).rows
+        numbered = tables.store(numbered.withColumn("tour", F.struct(*_TOUR)), "stops")
+        plans = plan_long_tours(numbered, task_stops, tables)
+        details = numbered.select("event_id", *_TOUR, "delivery_id", "tour", "driven_no")
+        return materialize(details.join(plans, ["tour", "driven_no"]).drop("tour"), "tours")
+
+
+def _planned_whole(stops: DataFrame) -> DataFrame:
     stop = F.struct(*EVENT_ORDER, "delivery_id", "latitude", "longitude")
     return (
-        _first_confirmations(dated, [*_TOUR, "delivery_id"])
-        .groupBy(*_TOUR)
+        stops.groupBy(*_TOUR)
         .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
         .withColumn("plan", tour_plan(F.col("stops.latitude"), F.col("stops.longitude")))
         .select(*_TOUR, "plan", F.posexplode("stops").alias("place", "stop"))

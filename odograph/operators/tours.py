@@ -1,6 +1,7 @@
 """Short orders in which to visit the stops of a tour, from its first stop and without returning."""
 
 import sys
+from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
@@ -18,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EXACT_STOPS = 8
 
 _NEGLIGIBLE_KM = 1e-4
+# Well above what is negligible, so that rounding never stops a reported reversal from being made.
+_WORTHWHILE_KM = 5e-4
 
 
 def tour_plan(latitudes: Column, longitudes: Column) -> Column:
@@ -42,6 +45,69 @@ def tour_plan(latitudes: Column, longitudes: Column) -> Column:
     return plans(latitudes, longitudes)
 
 
+def stretch_order(stops: Column) -> Column:
+    """A short order of an array of positions, as indexes, that keeps both ends in place."""
+
+    def order(stops: np.ndarray) -> np.ndarray:
+        given = np.arange(len(stops))
+        greedy = np.append(_nearest_first(stops[:-1]), given[-1])
+        start = min(given, greedy, key=lambda x: _length(stops[x]))
+        return _two_opt(stops, start, given < given[-1])
+
+    @F.arrow_udf("array<bigint>")
+    def orders(stretches: pa.Array) -> pa.Array:
+        return pa.array([order(_positions(stretch)) for stretch in stretches])
+
+    return orders(stops)
+
+
+def piece_order(ends: Column) -> Column:
+    """A short order, as indexes, of the two ends of each piece of a tour. Pieces stay whole."""
+
+    def order(ends: np.ndarray) -> np.ndarray:
+        return _two_opt(ends, np.arange(len(ends)), np.arange(len(ends)) % 2 == 1)
+
+    @F.arrow_udf("array<bigint>")
+    def orders(tours: pa.Array) -> pa.Array:
+        return pa.array([order(_positions(tour)) for tour in tours])
+
+    return orders(ends)
+
+
+def best_reversals(stops: Column, other_stops: Column, other_ends_tour: Column) -> Column:
+    """For the legs of a stretch, the ``other_leg`` up to which reversing has the best ``saving``.
+
+    A leg has the index of the stop that it leaves. A tour's last stop has one of no length.
+    """
+
+    def best(own: np.ndarray, other: np.ndarray, ends_tour: bool) -> Iterator[tuple]:
+        other_legs, from_start = _km(other[:-1], other[1:]), _km(own[0], other)
+        for leg, length in enumerate(_km(own[:-1], own[1:])):
+            savings, from_end = length - from_start, _km(own[leg + 1], other)
+            savings[:-1] += other_legs - from_end[1:]
+            savings[-1] *= ends_tour
+            if own is other:
+                savings[: leg + 1] = 0
+            if savings.max() > _WORTHWHILE_KM:
+                yield savings.max(), leg, savings.argmax()
+            from_start = from_end
+
+    @F.arrow_udf("array<struct<saving: double, leg: bigint, other_leg: bigint>>")
+    def reversals(stretches: pa.Array, others: pa.Array, end_tours: pa.Array) -> pa.Array:
+        rows = []
+        for stretch, other, ends_tour in zip(stretches, others, end_tours.to_pylist()):
+            own = _positions(stretch)
+            rows.append(list(best(own, own if stretch == other else _positions(other), ends_tour)))
+        fields = {"saving": pa.float64(), "leg": pa.int64(), "other_leg": pa.int64()}
+        return pa.array(rows, pa.list_(pa.struct(fields)))
+
+    return reversals(stops, other_stops, other_ends_tour)
+
+
+def _positions(stops: pa.ListScalar) -> np.ndarray:
+    return _unit_vectors(*(stops.values.field(x).to_numpy() for x in ("latitude", "longitude")))
+
+
 def _unit_vectors(latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
     north, east = np.radians(latitudes), np.radians(longitudes)
     return np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)], 1)
@@ -76,13 +142,19 @@ def _nearest_first(stops: np.ndarray) -> np.ndarray:
 
 def _untangled(stops: np.ndarray) -> np.ndarray:
     order = min(np.arange(len(stops)), _nearest_first(stops), key=lambda x: _length(stops[x]))
+    return _two_opt(stops, order, np.full(len(stops), True))
+
+
+def _two_opt(stops: np.ndarray, order: np.ndarray, may_cut: np.ndarray) -> np.ndarray:
+    """Reverse stretches of ``order`` while that shortens it, cutting only after marked places."""
     has_improved = True
     while has_improved:
         has_improved = False
-        for first in range(1, len(stops) - 1):
+        for first in np.flatnonzero(may_cut[:-2]) + 1:
             before, rest = stops[order[first - 1]], stops[order[first:]]
             savings = _km(before, rest[0]) - _km(before, rest)
             savings[:-1] += _km(rest[:-1], rest[1:]) - _km(rest[0], rest[1:])
+            savings *= may_cut[first:]
             if savings.max() > _NEGLIGIBLE_KM:
                 stretch = slice(first, first + savings.argmax() + 1)
                 order[stretch] = order[stretch][::-1]

@@ -9,13 +9,15 @@ from itertools import combinations, groupby, pairwise, permutations, product
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
-from odograph.analytics.dropoffs import plan_tours
+from odograph.analytics.dropoffs import TASK_STOPS_SETTING, plan_tours
 from odograph.analytics.places import site_visits
+from odograph.operators.tours import tour_plan
 from odograph.plans import estimates, fleet, loads, places, streams, vehicles
 from odograph.schema import EVENT_FIELDS, FEED_FIELDS, SITE
 from tests import brute_force
-from tests.support import at, event, frame, grouped, records, rows, select, timed_archive
+from tests.support import at, event, frame, grouped, records, rows, select, settings, timed_archive
 
 IN_EVENT_ORDER = "ORDER BY event_time, event_id"
 IN_ARRIVAL_ORDER = "ORDER BY kafka_time, kafka_partition, kafka_offset"
@@ -206,6 +208,27 @@ def test_scattered_stops_are_well_planned(spark, size):
     assert_well_planned(records(plan_tours(timed_archive(spark, stops))), stops)
 
 
+def test_long_tours_are_well_planned_without_being_held_whole(spark, monkeypatch, tiny_slices):
+    def bounded_plan(latitudes, longitudes):
+        refusal = F.raise_error("a long tour went whole to one task")
+        return tour_plan(F.when(F.size(latitudes) > 12, refusal).otherwise(latitudes), longitudes)
+
+    monkeypatch.setattr("odograph.analytics.dropoffs.tour_plan", bounded_plan)
+    chance = random.Random(3)
+    tours = {"Ann": (60, 0.3), "Bob": (37, 0.3), "Cyd": (13, 0.3), "Dee": (12, 0.3), "Eve": (30, 0)}
+    stops = [
+        event(n, driver_name=name, delivery_id=f"D{n}", status="delivered")
+        | {"latitude": 6.4 + chance.uniform(0, width), "longitude": 3.2 + chance.uniform(0, width)}
+        for name, (size, width) in tours.items()
+        for n in range(size)
+    ]
+    with settings(spark, {TASK_STOPS_SETTING: "12"}):
+        result = records(plan_tours(timed_archive(spark, stops)).sort("driver_name", "driven_no"))
+    assert [row["event_id"] for row in result] == list(range(1, len(stops) + 1))
+    for name, own in grouped(stops, "driver_name").items():
+        assert_well_planned(grouped(result, "driver_name")[name], own)
+
+
 def test_cell_travel_times(spark, data_dir):
     points = select(f"SELECT * FROM delivery_legs {IN_EVENT_ORDER}", data_dir)
     moves = defaultdict(list)
