@@ -1,23 +1,26 @@
 """Common routes, and the deliveries that stray from them.
 
 A track is the set of map cells that a vehicle passed on one delivery, and two tracks are as similar
-as the share of their cells that both passed. Tracks with the same start and end area are put into
-buckets by MinHash bands of their cells. Each bucket proposes its most typical track as a prototype,
-and a track follows the most typical proposal that it really resembles. That places the crowds with
-a few comparisons per track.
+as the share of their cells that both passed. Tracks with the same ends and cells have one shape,
+which is searched once and counts for all of them.
+
+Shapes with the same start and end area are put into buckets by MinHash bands of their cells. Each
+bucket proposes its most typical shape as a prototype, and a shape follows the most typical proposal
+that it really resembles. That places the crowds with a few comparisons per shape.
 
 The rest are searched exactly, by a join on their ends and rarest cells: first for a route that they
 resemble, then for each other. So no track is left over that resembles a route's prototype, or
-enough other left-over tracks to be one.
+enough other left-over tracks to be one. Bitmaps of the cells rule out unlike pairs inside the join.
 """
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions import geo
-from odograph.functions.columns import all_present, named
+from odograph.functions.columns import all_present
 from odograph.operators.buckets import pair_across_owners
 from odograph.storage import Workspace, materialize, workspace
 
@@ -29,6 +32,9 @@ _BANDS, _HASHES_PER_BAND = 16, 2
 
 _TRACK = ["vehicle_id", "delivery_id"]
 _CELL = ["cell_row", "cell_col"]
+# What tracks of one shape have in common. The digest comes first, as it is the quickest to sort.
+_OUTLINE = ["digest", "ends", "cells"]
+_BITMAP = [f"bits_{word}" for word in range(4)]
 
 
 def discover_routes(
@@ -43,8 +49,9 @@ def discover_routes(
     """
     with workspace(timed_points.sparkSession, "routes") as tables:
         tracks = tables.store(_tracks(timed_points), "tracks")
-        tracks = tables.replace(tracks, _with_rare_cells(tracks, min_similarity), "tracks")
-        followed = _with_prototypes(tracks, max(min_deliveries, 2), min_similarity, tables)
+        shapes = tables.store(_shapes(tracks), "shapes")
+        shapes = tables.replace(shapes, _numbered(shapes), "shapes")
+        followed = _with_prototypes(shapes, max(min_deliveries, 2), min_similarity, tables)
         followed = tables.store(followed, "followed")
         routes = tables.store(_routes(followed), "routes")
 
@@ -54,13 +61,16 @@ def discover_routes(
             followed.join(own, "prototype", "left")
             .join(usual, "ends", "left")
             .withColumn("route", F.coalesce("own", "usual"))
-            .select("track", "cells", "route.route_id", _similarity("route.shape"))
+            .select(*_OUTLINE, "tracks", "route.route_id", _similarity("route.prototype_cells"))
         )
         placed = tables.store(placed, "placed")
+        summed_similarity = F.sum(F.col("similarity") * F.col("tracks"))
         totals = placed.groupBy("route_id").agg(
-            F.count("*").alias("route_deliveries"), F.avg("similarity").alias("route_similarity")
+            F.sum("tracks").alias("route_deliveries"),
+            (summed_similarity / F.sum("tracks")).alias("route_similarity"),
         )
-        result = placed.join(tables.store(totals, "totals"), "route_id", "left").select(
+        placed = placed.join(tables.store(totals, "totals"), "route_id", "left")
+        result = tracks.join(placed, _OUTLINE).select(
             "track.*",
             F.size("cells").cast("long").alias("track_cells"),
             "route_id",
@@ -72,131 +82,187 @@ def discover_routes(
         return materialize(result, "routes")
 
 
-def _similarity(shape: str) -> Column:
-    shared, either = F.array_intersect("cells", shape), F.array_union("cells", shape)
-    return (F.array_size(shared) / F.array_size(either)).alias("similarity")
+def _similarity(other_cells: str) -> Column:
+    shared = F.array_size(F.array_intersect("cells", other_cells))
+    either = F.array_size("cells") + F.array_size(other_cells) - shared
+    return (shared / either).alias("similarity")
 
 
 def _tracks(timed_points: DataFrame) -> DataFrame:
-    """Each ``track`` with its ``ends``, its ``buckets`` and its ``cells``, which the map bounds."""
-    visits = (
+    """Each ``track`` with its ``ends``, its ``cells``, which the map bounds, and their digest."""
+    visit = F.struct("event_time", *_CELL)
+
+    def area(end: Column) -> Column:
+        return F.concat_ws(",", *(F.floor(end[axis] / AREA_CELLS) for axis in _CELL))
+
+    tracks = (
         timed_points.where(all_present(*_TRACK))
-        .groupBy(*_TRACK, *named(geo.grid_square("cell", geo.CELLS_PER_DEGREE)))
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-    )
-    area = F.concat_ws(",", *(F.floor(F.col(axis) / AREA_CELLS) for axis in _CELL))
-    first, last = (F.struct(time, *_CELL) for time in ("first", "last"))
-    ends = F.concat_ws(">", F.min_by(area, first), F.max_by(area, last))
-    tracks = visits.groupBy(F.struct(*_TRACK).alias("track")).agg(
-        ends.alias("ends"), F.collect_list(F.xxhash64(*_CELL)).alias("cells")
+        .withColumns(geo.grid_square("cell", geo.CELLS_PER_DEGREE))
+        # Ids tend to begin alike, so groups are much quicker to sort by a hash of them.
+        .groupBy(F.xxhash64(*_TRACK), *_TRACK)
+        .agg(
+            F.concat_ws(">", area(F.min(visit)), area(F.max(visit))).alias("ends"),
+            F.sort_array(F.collect_set(F.xxhash64(*_CELL))).alias("cells"),
+        )
+        .withColumn("digest", F.xxhash64("ends", "cells"))
     )
+    return tracks.select(F.struct(*_TRACK).alias("track"), *_OUTLINE)
 
-    def least_hash(band: Column, row: int) -> Column:
-        return F.array_min(F.transform("cells", lambda cell: F.xxhash64(cell, band, F.lit(row))))
 
-    def bucket(band: Column) -> Column:
-        return F.xxhash64("ends", *(least_hash(band, row) for row in range(_HASHES_PER_BAND)))
+def _shapes(tracks: DataFrame) -> DataFrame:
+    """Each distinct outline with its number of ``tracks`` and the last of them by id."""
+    return tracks.groupBy(*_OUTLINE).agg(F.count("*").alias("tracks"), F.max("track").alias("last"))
 
-    return tracks.withColumn("buckets", F.transform(F.lit(list(range(_BANDS))), bucket))
 
+def _numbered(shapes: DataFrame) -> DataFrame:
+    """Number each ``shape``. Between the same ends, numbers follow the ids and so settle ties."""
+    ordered = shapes.orderBy(F.xxhash64("ends"), "last")
+    return ordered.select(F.monotonically_increasing_id().alias("shape"), *_OUTLINE, "tracks")
 
-def _with_rare_cells(tracks: DataFrame, min_similarity: float) -> DataFrame:
-    """Add ``rare_cells``: so many of a track's rarest cells that similar tracks must share one."""
-    passes = tracks.select("track", "ends", F.explode("cells").alias("cell"))
-    ranked = (
-        passes.join(passes.groupBy("ends", "cell").count(), ["ends", "cell"])
-        .groupBy("track")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"].alias("rare_cells"))
-    )
-    enough = F.size("cells") - F.floor(F.size("cells") * min(min_similarity, 1.0)) + 1
-    rarest = F.slice("rare_cells", 1, enough.cast("int"))
-    return tracks.join(ranked, "track").withColumn("rare_cells", rarest)
+
+def _as_prototypes(shapes: DataFrame) -> DataFrame:
+    return shapes.select(F.col("shape").alias("prototype"), F.col("cells").alias("prototype_cells"))
+
+
+def _track_count(shapes: DataFrame) -> int:
+    return shapes.agg(F.sum("tracks")).first()[0] or 0
 
 
 def _with_prototypes(
-    tracks: DataFrame, min_deliveries: int, min_similarity: float, tables: Workspace
+    shapes: DataFrame, min_deliveries: int, min_similarity: float, tables: Workspace
 ) -> DataFrame:
-    """Each track with the ``prototype`` of the route that it follows, if any, and its ``shape``."""
-    as_prototype = F.col("track").alias("prototype")
-    shapes = tracks.select(as_prototype, F.col("cells").alias("shape"))
+    """Each shape with the ``prototype`` of the route that it follows, if any."""
+    as_prototype = F.col("shape").alias("prototype")
 
-    def verified(proposals: DataFrame) -> DataFrame:
-        compared = proposals.join(shapes, "prototype").join(tracks, "track")
-        links = compared.select(*proposals.columns, _similarity("shape"))
+    def verified(proposals: DataFrame, among: DataFrame) -> DataFrame:
+        own = among.select("shape", "tracks", "cells")
+        compared = proposals.join(own, "shape").join(_as_prototypes(among), "prototype")
+        links = compared.select(*proposals.columns, "tracks", _similarity("prototype_cells"))
         return tables.store(links.where(F.col("similarity") >= min_similarity), "links")
 
-    placed, left, is_crowded = [], tracks, True
+    placed, left, is_crowded = [], shapes, True
     # Buckets are the cheaper search for as long as they place most of the tracks.
     while is_crowded:
-        links = verified(_bucket_leaders(left, tables))
+        links = verified(_bucket_leaders(left, tables), left)
         led = tables.store(_followers(links, min_deliveries), "led")
-        prototypes = left.join(led.select(F.col("prototype").alias("track")), "track", "semi")
-        missed = left.join(led, "track", "anti")
-        found = verified(_sharing_a_rare_cell(missed, prototypes))
+        prototypes = left.join(led.select(F.col("prototype").alias("shape")), "shape", "semi")
+        missed = left.join(led, "shape", "anti").withColumn("leads", F.lit(False))
+        searched = missed.unionByName(prototypes.withColumn("leads", F.lit(True)))
+        searched = tables.store(searched, "searched")
+        rare = tables.store(_rare_cells(searched, min_similarity), "rare")
+        proposals = _lookalikes(rare.where("NOT leads"), rare.where("leads"), min_similarity)
+        found = verified(proposals, searched)
         placed += [led, _best_prototypes(found, "similarity")]
-        rest = tables.store(missed.join(found, "track", "anti"), "left")
-        left, is_crowded = rest, 0 < 2 * rest.count() < left.count()
+        rest = searched.where("NOT leads").drop("leads").join(found, "shape", "anti")
+        rest = tables.store(rest, "left")
+        left, is_crowded = rest, 0 < 2 * _track_count(rest) < _track_count(left)
 
-    links = verified(_sharing_a_rare_cell(left, left)).drop("similarity")
+    rare = tables.store(_rare_cells(left, min_similarity), "rare")
+    proposals = _lookalikes(rare, rare, min_similarity).union(left.select("shape", as_prototype))
+    links = verified(proposals, left).drop("similarity")
     # The prototype with the most company keeps all of it, so every pass forms a route.
     while True:
-        company = links.groupBy("prototype").agg(F.count("*").alias("company"))
+        company = links.groupBy("prototype").agg(F.sum("tracks").alias("company"))
         viable = links.join(company.where(F.col("company") >= min_deliveries), "prototype")
         viable = tables.store(viable, "viable")
         if viable.isEmpty():
             break
         led = tables.store(_followers(viable, min_deliveries), "led")
         placed.append(led)
-        links = viable.drop("company").join(led.select("track"), "track", "anti")
+        links = viable.drop("company").join(led.select("shape"), "shape", "anti")
         links = links.join(led.select(as_prototype), "prototype", "anti")
 
-    followers = reduce(DataFrame.unionByName, placed).join(shapes, "prototype")
-    return tracks.join(followers, "track", "left").drop("buckets", "rare_cells")
+    return shapes.join(reduce(DataFrame.unionByName, placed).drop("tracks"), "shape", "left")
 
 
-def _bucket_leaders(tracks: DataFrame, tables: Workspace) -> DataFrame:
-    """Each ``track`` with the ``prototype`` of each of its buckets, and that one's ``company``."""
-    members = tracks.select("track", F.explode("buckets").alias("bucket"))
-    sizes = tables.store(members.groupBy("bucket").count().where("count > 1"), "buckets")
-    # The fuller a track's buckets, the more tracks resemble it.
-    company = F.sum("count").over(Window.partitionBy("track"))
-    members = tables.store(members.join(sizes, "bucket").withColumn("company", company), "members")
-    leader = F.max(F.struct("company", F.col("track").alias("prototype"))).alias("leader")
+def _buckets(shapes: DataFrame) -> DataFrame:
+    """Each ``shape`` with its ``tracks`` and its ``buckets``, one for each band."""
+
+    def bucket(band: int) -> Column:
+        hashes = (F.xxhash64("cell", F.lit(band), F.lit(row)) for row in range(_HASHES_PER_BAND))
+        return F.xxhash64("ends", *map(F.min, hashes))
+
+    passes = shapes.select("shape", "tracks", "ends", F.explode("cells").alias("cell"))
+    buckets = F.array(*map(bucket, range(_BANDS))).alias("buckets")
+    return passes.groupBy("shape", "tracks", "ends").agg(buckets).drop("ends")
+
+
+def _bucket_leaders(shapes: DataFrame, tables: Workspace) -> DataFrame:
+    """Each ``shape`` with the ``prototype`` of each of its buckets, and that one's ``company``."""
+    banded = tables.store(_buckets(shapes), "banded")
+    members = banded.select("shape", "tracks", F.explode("buckets").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.sum("tracks").alias("size"))
+    sizes = tables.store(sizes.where("size > 1"), "buckets")
+    # The fuller a shape's buckets, the more tracks resemble it.
+    company = F.sum("size").over(Window.partitionBy("shape")).alias("company")
+    members = members.join(sizes, "bucket").select("shape", "bucket", company)
+    members = tables.replace(banded, members, "members")
+    leader = F.max(F.struct("company", F.col("shape").alias("prototype"))).alias("leader")
     leaders = tables.store(members.groupBy("bucket").agg(leader), "leaders")
-    return members.join(leaders, "bucket").select("track", "leader.*").distinct()
+    # One shuffle by shape serves both to drop repeats and to look up the shape's cells.
+    proposals = members.join(leaders, "bucket").select("shape", "leader.*")
+    return proposals.repartition("shape").distinct()
+
 
+def _rare_cells(shapes: DataFrame, min_similarity: float) -> DataFrame:
+    """A row for so many of a shape's rarest cells that similar shapes must share one.
 
-def _sharing_a_rare_cell(tracks: DataFrame, prototypes: DataFrame) -> DataFrame:
-    """Each ``track`` with every ``prototype`` that it may resemble, which can be itself."""
-    residents, visitors = (
-        side.select("track", "ends", F.explode("rare_cells").alias("cell"))
-        for side in (prototypes, tracks)
+    A ``spot`` is a cell between given ends; one that no other shape passed needs no row. In place
+    of the shape's cells, rows have their number, ``size``, and a bitmap of them.
+    """
+    passes = (
+        shapes.withColumn("size", F.size("cells"))
+        .withColumn("spot", F.explode("cells"))
+        .withColumn("spot", F.xxhash64("ends", "spot"))
+        .drop(*_OUTLINE)
+    )
+    by_rarity = Window.partitionBy("shape").orderBy("count", "spot")
+    whole = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.pmod(F.shiftright("spot", 6), len(_BITMAP)), F.expr("1L << int(spot & 63)")
+    bitmap = {
+        name: F.bit_or(F.when(word == number, bit).otherwise(0)).over(whole)
+        for number, name in enumerate(_BITMAP)
+    }
+    enough = F.col("size") - F.floor(F.col("size") * min(min_similarity, 1.0)) + 1
+    return (
+        passes.join(passes.groupBy("spot").count(), "spot")
+        .withColumns({**bitmap, "rank": F.row_number().over(by_rarity)})
+        .where((F.col("rank") <= enough) & (F.col("count") > 1))
+        .drop("tracks", "count", "rank")
     )
-    pairs = pair_across_owners(residents, visitors, ["ends", "cell"], "track")
-    others = pairs.select("visitor.track", F.col("resident.track").alias("prototype")).distinct()
-    selves = tracks.join(prototypes.select("track"), "track", "semi")
-    return others.union(selves.select("track", F.col("track").alias("prototype")))
+
+
+def _lookalikes(shapes: DataFrame, prototypes: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``shape`` with every other ``prototype`` that it may resemble, from their rare cells."""
+    pairs = pair_across_owners(prototypes, shapes, ["spot"], "shape")
+    own, other = F.col("visitor.size"), F.col("resident.size")
+    # A bit that only one of two shapes has stands for at least one cell that only that one passed.
+    unshared = (F.col(f"visitor.{name}").bitwiseXOR(F.col(f"resident.{name}")) for name in _BITMAP)
+    apart = F.greatest(reduce(operator.add, map(F.bit_count, unshared)), F.abs(own - other))
+    alike = pairs.where((own + other - apart) / (own + other + apart) >= min_similarity)
+    return alike.select("visitor.shape", F.col("resident.shape").alias("prototype")).distinct()
 
 
 def _best_prototypes(links: DataFrame, merit: str) -> DataFrame:
     best = F.max(F.struct(merit, "prototype"))["prototype"]
-    return links.groupBy("track").agg(best.alias("prototype"))
+    return links.groupBy("shape", "tracks").agg(best.alias("prototype"))
 
 
 def _followers(links: DataFrame, min_deliveries: int) -> DataFrame:
-    """Each track's most typical ``prototype``, of those that enough tracks prefer to any other."""
-    votes = _best_prototypes(links, "company").groupBy("prototype").count()
-    accepted = votes.where(F.col("count") >= min_deliveries)
+    """Each shape's most typical ``prototype``, of those that enough tracks prefer to any other."""
+    preferred = _best_prototypes(links, "company")
+    votes = preferred.groupBy("prototype").agg(F.sum("tracks").alias("votes"))
+    accepted = votes.where(F.col("votes") >= min_deliveries)
     return _best_prototypes(links.join(accepted, "prototype", "semi"), "company")
 
 
 def _routes(followed: DataFrame) -> DataFrame:
     """The route of each prototype. ``is_usual`` marks the route that others stray from."""
-    counted = followed.groupBy("ends", "prototype", "shape").count()
-    traffic = followed.groupBy("ends").agg(F.count("*").alias("traffic"))
+    counted = followed.groupBy("ends", "prototype").agg(F.sum("tracks").alias("count"))
+    traffic = followed.groupBy("ends").agg(F.sum("tracks").alias("traffic"))
     between = Window.partitionBy("ends")
     rank = F.row_number().over(between.orderBy(F.desc("count"), "prototype"))
     is_usual = (rank == 1) & (2 * F.sum("count").over(between) > F.col("traffic"))
-    route = F.struct(F.concat_ws("#", "ends", rank).alias("route_id"), "shape")
-    common = counted.where(F.col("prototype").isNotNull()).join(traffic, "ends")
+    route = F.struct(F.concat_ws("#", "ends", rank).alias("route_id"), "prototype_cells")
+    common = counted.join(_as_prototypes(followed), "prototype").join(traffic, "ends")
     return common.select("ends", "prototype", route.alias("route"), is_usual.alias("is_usual"))

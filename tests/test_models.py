@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions import times
 from odograph.models import missing_status, next_delay, remaining_time
-from odograph.models.common_routes import discover_routes
+from odograph.models.common_routes import _lookalikes, _rare_cells, discover_routes
 from odograph.models.driver_styles import MEASURES, segment_drivers
 from odograph.models.tracker_anomalies import score_vehicle_days
 from odograph.models.volume_forecast import forecast_week
@@ -18,7 +19,18 @@ from odograph.plans import models, sql
 from odograph.plans.inputs import timed_events, timed_points
 from odograph.plans.models import HOLDOUT
 from odograph.schema import STATUSES
-from tests.support import archive, assert_same_rows, at, event, rows, run_sql, select, timed_archive
+from odograph.storage import Workspace
+from tests.support import (
+    archive,
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    rows,
+    run_sql,
+    select,
+    timed_archive,
+)
 
 WAITS = """
     SELECT report.event_id, report.event_time, confirmation.event_time AS known_at,
@@ -266,6 +278,48 @@ def test_no_track_is_left_over_that_could_follow_or_form_a_route(spark):
     assert max(lookalikes(own, left) for own in left) < 3
 
 
+def test_tracks_of_one_shape_are_searched_once_but_all_counted(spark, monkeypatch):
+    store, stored_rows = Workspace.store, []
+
+    def store_and_count(*arguments):
+        table = store(*arguments)
+        stored_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "store", store_and_count)
+    straight, bent = [3.305] * 10, [3.305] * 4 + [3.315] + [3.305] * 5
+    ways = [straight] * 400 + [bent] * 100
+    events = [x for n, way in enumerate(ways) for x in track(f"D{n}", way)]
+    routes = discover_routes(timed_archive(spark, events))
+    mean = pytest.approx((400 + 100 * 9 / 11) / 500)
+    assert rows(routes, "similarity", "route_deliveries", "route_similarity") == [
+        *[(9 / 11, 500, mean)] * 100,
+        *[(1.0, 500, mean)] * 400,
+    ]
+    assert sum(stored_rows) < 2 * len(ways)
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.5, 0.7])
+def test_the_exact_search_proposes_all_similar_shapes_and_few_others(spark, min_similarity):
+    chance = random.Random(3)
+    ways = [set(chance.sample(range(20), chance.randint(4, 12))) for _ in range(200)]
+    # Long enough to set nearly every bit of a bitmap.
+    ways += [set(range(start, start + 900)) for start in (100, 200, 400)]
+    shapes = frame(
+        spark,
+        [(n, "a>b", sorted(way)) for n, way in enumerate(ways)],
+        "shape long, ends string, cells array<long>",
+    )
+    rare = _rare_cells(shapes, min_similarity)
+    proposed = set(rows(_lookalikes(rare, rare, min_similarity)))
+    similar = {
+        (n, m)
+        for (n, own), (m, other) in permutations(enumerate(ways), 2)
+        if len(own & other) / len(own | other) >= min_similarity
+    }
+    assert similar <= proposed and len(proposed) < 2 * len(similar)
+
+
 @pytest.mark.parametrize(
     "plan, subjects",
     [
