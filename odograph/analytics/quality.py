event_deduplication: shuffle plain rows by vehicle and hour

Symptom: Removing resent events shuffled three times the size of the archive.
Evidence: The partial aggregate cut 2,141,650 rows only to 2,091,950 and sent each with three copies of its content, 183 MB written and read for 0.06 GB of input.
Fix: Shuffle rows as they are, keeping a vehicle's hour together so that they compress, and group them afterwards; only stretches that flood the archive are still combined first.
Effect: at 1 GB of input CPU 378 -> 350 s, shuffle 2.32 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.84 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1631 -> 1190 s, shuffle 13.98 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 5.03 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 460 -> 320 s, shuffle 2.31 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.83 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
@@ -18,6 +18,8 @@ from odograph.operators.sequences import Sequences
 from odograph.schema import EVENT_FIELDS, EVENT_IDENTITY
 from odograph.storage import materialize
 
+_REPORT_KEY = ("vehicle_id", "timestamp")
+
 
 def cleaning_outcomes(raw_events: DataFrame) -> DataFrame:
     """Per vehicle, how many events cleaning keeps, and the first reason it removes the others."""
@@ -39,11 +41,27 @@ def deduplicate(raw_events: DataFrame) -> DataFrame:
 
     ``conflicting`` says that the copies disagree in some field. A report that lacks its vehicle or
     timestamp cannot be recognised again and stands alone.
+
+    Most reports come once, so combining them ahead of the shuffle would only widen them. They are
+    shuffled as they are, in stretches of a vehicle's hour, whose like rows compress well. Only a
+    stretch that would swamp a task, such as a stuck tracker's, is combined first.
     """
-    key = ("vehicle_id", "timestamp")
-    details = [name for name in EVENT_FIELDS if name not in key]
+    alone = F.when(~all_present(*_REPORT_KEY), F.col("event_id"))
+    # Copies have the same text, so any prefix keeps them together, whether it is an hour or not.
+    hour = F.substring("timestamp", 1, len("YYYY-MM-DDThh"))
+    stretch = F.xxhash64("vehicle_id", hour, alone)
+    events = raw_events.withColumn("stretch", stretch)
+    is_hot = Sequences.of(events, ["stretch"], ["event_id"]).is_hot
+
+    ordinary = events.where(~is_hot).drop("stretch").repartition(stretch)
+    flooding = events.where(is_hot)
+    return _first_reports(ordinary, stretch, alone).unionByName(_first_reports(flooding, alone))
+
+
+def _first_reports(events: DataFrame, *further_keys: Column) -> DataFrame:
+    details = [name for name in EVENT_FIELDS if name not in _REPORT_KEY]
     content = F.struct(*details)
-    groups = raw_events.groupBy(*key, F.when(~all_present(*key), F.col("event_id"))).agg(
+    groups = events.groupBy(*further_keys, *_REPORT_KEY).agg(
         F.min("event_id").alias("event_id"),
         F.min_by(content, "event_id").alias("first"),
         F.count("*").alias("copies"),

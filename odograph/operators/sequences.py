@@ -132,6 +132,11 @@ class Sequences:
     def is_sliced(self) -> bool:
         return self._marks is not None
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot; never null."""
+        return self._marks.is_hot if self.is_sliced else F.lit(False)
+
     def derive(self, **columns: Column) -> Sequences:
         """Add columns computed from each row alone."""
         return self._extended(self._frame.withColumns(columns), columns)

@@ -9,7 +9,7 @@ import math
 import pytest
 
 from odograph import schema
-from odograph.analytics import dashboard, fleet
+from odograph.analytics import dashboard, fleet, quality
 from odograph.functions.payloads import json_objects
 from odograph.operators import prepare
 from odograph.operators.messages import check_required_fields, decode_events, decode_feed
@@ -166,3 +166,27 @@ def test_commonest_status_ties_go_to_the_smallest(spark):
 def test_histogram_of_one_speed_has_one_bin(spark):
     feed = decode_feed(messages(spark, [event(), event()]))
     assert rows(dashboard.speed_histogram(feed)) == [(0, 30.0, 30.0, 2, 30.0)]
+
+
+@pytest.mark.parametrize("stuck", [1, 1000])
+def test_resends_are_counted_alike_with_and_without_a_stuck_tracker(spark, tiny_slices, stuck):
+    reports = [
+        event(speed=1.0),
+        event(timestamp="2025-03-03 08:00:00"),
+        *[event(3600, speed=math.nan, status=None)] * 2,
+        event(timestamp="", driver_name=None),
+        event(timestamp="", driver_name=""),
+        *[event(vehicle_id=None)] * 2,
+        *[event(timestamp=None)] * 2,
+        *[event()] * stuck,
+    ]
+    stored = archive(spark, reports)
+    found = quality.deduplicate(stored.union(stored.where("event_id IN (3, 7)")))
+    assert rows(found, "event_id", "driver_name", "copies", "conflicting") == [
+        (1, "Ann", stuck + 1, True),
+        (2, "Ann", 1, False),
+        (3, "Ann", 3, False),
+        (5, None, 2, True),
+        (7, "Ann", 2, False),
+        *((alone, "Ann", 1, False) for alone in (8, 9, 10)),
+    ]

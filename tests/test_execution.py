@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from odograph import plans, storage
 from odograph.analytics.places import speed_outliers, status_sample
+from odograph.analytics.quality import deduplicate
 from odograph.analytics.report import metrics_report
 from odograph.jobs.tracking import merge_messages
 from odograph.operators import sequences
@@ -18,7 +19,7 @@ from odograph.plans.inputs import enriched_events, points
 from odograph.session import concurrently, default_settings
 from odograph.sinks.tables import KeyedTable
 from odograph.sources.tables import POSITION_TOPIC, TRACKING_TABLE, read_table
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import archive, assert_same_rows, event, run_sql, settings
 
 
 @pytest.fixture
@@ -83,6 +84,17 @@ def test_the_report_scans_the_archive_three_times_after_sampling_it(spark, sampl
     assert capsys.readouterr().out.count("FileScan") == 3
 
 
+def test_ordinary_reports_are_shuffled_without_aggregation_state(physical_plan):
+    _, ahead_of_shuffle = physical_plan("event_deduplication").split("Exchange")
+    assert "Aggregate" not in ahead_of_shuffle
+
+
+def test_only_a_stuck_trackers_reports_are_combined_before_the_shuffle(spark, tiny_slices, capsys):
+    deduplicate(archive(spark, [event()] * 1000 + [event(vehicle_id="V2")])).explain()
+    shuffled = re.findall(r"Exchange .*\n(.*)", capsys.readouterr().out)
+    assert ["partial_count" in step for step in shuffled] == [False, True]
+
+
 def test_a_workspace_frees_superseded_tables_at_once_and_the_rest_at_its_end(spark):
     def folder_of(table):
         return Path(table.inputFiles()[0].removeprefix("file://")).parent
