@@ -65,6 +65,8 @@ def gps_stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_events bigint, average_speed double, max_eta_minutes double,"
         " delay_flag boolean, count bigint"
     )
+    # Only these sections hold the figures, and the others grow with the fleet in every batch.
+    reports = reports.where(F.col(SECTION).isin("summary", "delay_metrics"))
     stored = FolderTrackingSink(spark, settings["TRACKING_DIR"]).read()
     figures = StructType([FEED_EVENT[name] for name in ("speed", "delay_flag", "eta_minutes")])
     published = with_payload(FolderTopic(spark, settings["FEED_DIR"]).read(), figures)

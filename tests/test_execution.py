@@ -95,6 +95,11 @@ def test_only_a_stuck_trackers_reports_are_combined_before_the_shuffle(spark, ti
     assert ["partial_count" in step for step in shuffled] == [False, True]
 
 
+def test_measuring_the_sinks_opens_only_two_sections_of_each_report(physical_plan):
+    plan = physical_plan("gps_stream_fanout")
+    assert re.search(r"PartitionFilters: \[section#\d+ IN \(summary,delay_metrics\)\]", plan)
+
+
 def test_a_workspace_frees_superseded_tables_at_once_and_the_rest_at_its_end(spark):
     def folder_of(table):
         return Path(table.inputFiles()[0].removeprefix("file://")).parent
